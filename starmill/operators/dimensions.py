@@ -1,59 +1,80 @@
 """Building dimensions from coded lists, and finding each fact's members in them.
 
-A dimension called ``x`` has the columns ``x_key``, ``x_code`` and ``x_name``. No join here has a
-broadcast hint: Spark broadcasts a dimension while its size is under the session's threshold, and
-beyond that shuffles and splits skewed partitions.
+All dimensions share one DataFrame of ``dimension``, ``member_key``, ``member_code`` and
+``member_name``, so that they are built and checked in one go.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.calendar import FISCAL_START_MONTH, calendar_attributes
 from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_NAME, surrogate_key
-from starmill.schemas import MASTER_LIST
+from starmill.operators.joins import as_lookup
+from starmill.schemas import MASTER_MEMBERS
 from starmill.session import literal_rows
 
 
-def build_dimension(members: DataFrame, dimension: str) -> DataFrame:
-    """One row per ``member_code``, plus exactly one Unknown member.
+def build_dimensions(members: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each named list, one row per code, plus exactly one Unknown member.
 
     The key is hashed from the code alone, so renaming a member does not orphan its facts. A code
-    that was given several names takes the least of them.
+    that was given several names takes the least of them. Where codes share a name, only the
+    lowest has ``owns_name``, so that a lookup by name never multiplies facts.
     """
-    listed = members.where(F.col("member_code") != UNKNOWN_CODE).select(*MASTER_LIST.names)
-    unknown = literal_rows(members.sparkSession, [(UNKNOWN_CODE, UNKNOWN_NAME)], MASTER_LIST)
-    key = F.when(F.col("member_code") == UNKNOWN_CODE, UNKNOWN_KEY)
-    return (
-        listed.unionByName(unknown)
-        .groupBy("member_code")
-        .agg(F.min(F.trim("member_name")).alias(f"{dimension}_name"))
+    code = F.col("member_code")
+    listed = members.where(F.col("list_name").isin(*names) & (code != UNKNOWN_CODE))
+    unknown = [(name, UNKNOWN_CODE, UNKNOWN_NAME) for name in names]
+    real_code = F.nullif(code, F.lit(UNKNOWN_CODE))
+    lowest_namesake = F.min(real_code).over(Window.partitionBy("dimension", "member_name"))
+    key = F.when(code == UNKNOWN_CODE, UNKNOWN_KEY).otherwise(surrogate_key("member_code"))
+    return as_lookup(
+        listed.select(*MASTER_MEMBERS.names)
+        .union(literal_rows(members.sparkSession, unknown, MASTER_MEMBERS))
+        .groupBy(F.col("list_name").alias("dimension"), "member_code")
+        .agg(F.min(F.trim("member_name")).alias("member_name"))
         .select(
-            key.otherwise(surrogate_key("member_code")).alias(f"{dimension}_key"),
-            F.col("member_code").alias(f"{dimension}_code"),
-            f"{dimension}_name",
+            "dimension",
+            key.alias("member_key"),
+            "member_code",
+            "member_name",
+            code.eqNullSafe(lowest_namesake).alias("owns_name"),
         )
     )
 
 
-def keys_by_name(members: DataFrame, dimension: str) -> DataFrame:
-    """One key per name of a real member: that of its lowest code, so facts never multiply."""
-    key, code, name = (f"{dimension}_{part}" for part in ("key", "code", "name"))
-    real = members.where(F.col(code) != UNKNOWN_CODE)
-    return real.groupBy(name).agg(F.min_by(key, code).alias(key))
+def dimension_table(dimensions: DataFrame, name: str) -> DataFrame:
+    """One dimension on its own, as ``<name>_key``, ``<name>_code`` and ``<name>_name``."""
+    renamed = (f"member_{part} AS {name}_{part}" for part in ("key", "code", "name"))
+    return dimensions.where(F.col("dimension") == name).selectExpr(*renamed)
+
 
+def dimension_rows(table: DataFrame, name: str) -> DataFrame:
+    """The reverse of ``dimension_table``."""
+    renamed = (f"{name}_{part} AS member_{part}" for part in ("key", "code", "name"))
+    return table.selectExpr(f"'{name}' AS dimension", *renamed)
 
-def resolve_by_name(facts: DataFrame, value: str, members: DataFrame, dimension: str) -> DataFrame:
-    """Add the key and name of the member that is named exactly ``value``, or those of Unknown."""
-    key, name = f"{dimension}_key", f"{dimension}_name"
-    found = facts.join(keys_by_name(members, dimension), F.col(value) == F.col(name), "left")
-    return found.fillna({key: UNKNOWN_KEY, name: UNKNOWN_NAME})
 
+def resolve_by_name(facts: DataFrame, dimensions: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Add the key and name of the member that each column names exactly, or those of Unknown.
 
-def resolve_by_code(facts: DataFrame, value: str, members: DataFrame, dimension: str) -> DataFrame:
-    """Add the key of the member whose code is ``value``, or that of Unknown."""
-    key, code = f"{dimension}_key", f"{dimension}_code"
-    found = facts.join(members.select(key, code), F.col(value) == F.col(code), "left")
-    return found.fillna({key: UNKNOWN_KEY}).drop(code)
+    ``values`` maps a dimension to the fact column that holds its member's name.
+    """
+    named, defaults = dimensions.where("owns_name"), {}
+    for name, value in values.items():
+        members = dimension_table(named, name).drop(f"{name}_code")
+        facts = facts.join(members, F.col(value) == F.col(f"{name}_name"), "left")
+        defaults |= {f"{name}_key": UNKNOWN_KEY, f"{name}_name": UNKNOWN_NAME}
+    return facts.fillna(defaults)
+
+
+def resolve_by_code(facts: DataFrame, dimensions: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Like ``resolve_by_name``, for facts that hold their members' codes."""
+    for name, value in values.items():
+        members = dimension_table(dimensions, name)
+        facts = facts.join(members, F.col(value) == F.col(f"{name}_code"), "left")
+    return facts.fillna({f"{name}_key": UNKNOWN_KEY for name in values})
 
 
 def build_calendar(years: DataFrame, fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:

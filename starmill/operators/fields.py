@@ -11,15 +11,17 @@ from starmill.functions.convert import parse, parse_or_fail
 from starmill.operators.rules import first_broken
 
 
-def with_columns_once(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def with_columns_once(
+    rows: DataFrame, added: Mapping[str, Column], kept: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Add costly columns to the ``kept`` ones so that each is computed once per row.
 
     Spark pushes a filter below a projection by repeating the projected expression at each place
     the filter names it. It cannot push one below a generator, so the columns come from one that
     yields a single row.
     """
     values = F.struct(*(value.alias(name) for name, value in added.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select(*kept, F.inline(F.array(values)))
 
 
 def split_fields(lines: DataFrame, line: str, names: Sequence[str]) -> DataFrame:
@@ -29,8 +31,8 @@ def split_fields(lines: DataFrame, line: str, names: Sequence[str]) -> DataFrame
     """
     padded = F.concat(F.col(line), F.lit("," * len(names)))
     split = with_columns_once(lines, {"_fields": F.split(padded, ",", len(names) + 1)})
-    fields = (F.get("_fields", place).alias(name) for place, name in enumerate(names))
-    return split.select(*lines.columns, *fields)
+    fields = (f"_fields[{place}] AS {name}" for place, name in enumerate(names))
+    return split.selectExpr(*lines.columns, *fields)
 
 
 def check_records(lines: DataFrame, line: str, schema: StructType, width: int) -> DataFrame:

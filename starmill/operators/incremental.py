@@ -15,12 +15,7 @@ EPOCH = date(1970, 1, 1)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch, plus the target rows whose key it does not have. Null keys match nothing."""
-    return target.join(batch, list(keys), "left_anti").unionByName(batch)
-
-
-def upsert_null_safe(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``upsert``, for summaries in which null is a key value of its own."""
+    """The batch, plus the target rows whose key it does not have. Null is a key like any other."""
     return join_null_safe(target, batch, keys, "left_anti").unionByName(batch)
 
 

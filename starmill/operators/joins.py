@@ -1,16 +1,38 @@
-"""Joins for keys that may be null, and for keys that may hold a large share of all rows."""
+"""Joins that hold up at any size: checked broadcasts, null keys, and keys with very many rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.session import task_count
+from starmill.session import materialize, task_count
 
+LOOKUP_ROWS = 20_000
+BROADCAST_KEYS = 500_000
 HOT_KEYS = 100
 HOT_KEY_ROWS = 10_000
 
 
+def as_lookup(rows: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
+    """Compute once what several joins are going to look values up in.
+
+    Up to ``max_rows`` rows become a literal relation, which Spark broadcasts. More are written to
+    shared Parquet and joined like any other table.
+    """
+    head = rows.limit(max_rows + 1).toArrow()
+    if len(head) > max_rows:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def sized_for_join(keys: DataFrame, count: int, max_rows: int = BROADCAST_KEYS) -> DataFrame:
+    """Broadcast keys whose counted number is small, and shuffle them otherwise.
+
+    Spark's own estimate comes from compressed file sizes, and is far too low for a key column.
+    """
+    return keys.hint("broadcast" if count <= max_rows else "merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns are those of the left side."""
     renamed = {key: f"_right_{key}" for key in keys}

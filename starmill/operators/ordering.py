@@ -13,18 +13,25 @@ from starmill.session import freeze, literal_rows
 PARTITION_SHIFT = 33
 
 
+def sort_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into ranges of similar size, even if a large share of them are equal.
+
+    Spark keeps rows with equal sort keys in one range, so their input partition is added as the
+    last key.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order_by, "_origin").drop("_origin")
+
+
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
 ) -> DataFrame:
     """Put a column of consecutive numbers in front, following ``order_by`` if it is given.
 
-    The rows are sorted into ranges, each partition counts its own rows, and the sizes of the
-    partitions before it are added on. The input partition is the last sort key, which lets a
-    huge run of equal rows span several ranges. The result stays in numbered order.
+    Each partition counts its own rows, and the sizes of the partitions before it are added on.
+    The result stays in numbered order.
     """
-    if order_by:
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        rows = tagged.orderBy(*order_by, "_origin").drop("_origin")
+    rows = sort_evenly(rows, order_by) if order_by else rows
     placed = freeze(rows.withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_id", PARTITION_SHIFT))
     sizes = dict(sorted(placed.groupBy("_partition").count().collect()))

@@ -48,7 +48,8 @@ def first_broken(rules: Mapping[str | int, Column]) -> Column:
 def violating_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that break a rule, with the names of all they break in ``failed_rules``."""
     names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    return rows.where(reduce(or_, rules.values())).withColumn("failed_rules", F.array_compact(names))
+    violating = rows.where(reduce(or_, rules.values()))
+    return violating.withColumn("failed_rules", F.array_compact(names))
 
 
 def count_violations(rows: DataFrame, rules: Rules, shown: Sequence[str] = ()) -> DataFrame:

@@ -110,10 +110,14 @@ def resume_archiving(
     run = _archive_by_stem(warehouse, missing, archived, run_time)
 
     new_copies = run.log.select(F.col("source_filename").alias("path"), "bronze_path")
-    action = F.when(F.isnotnull("intact_copy"), "skipped").when(F.isnotnull("bronze_path"), "copied")
+    action = (
+        F.when(F.isnotnull("intact_copy"), "skipped")
+        .when(F.isnotnull("bronze_path"), "copied")
+        .otherwise("failed")
+    )
     actions = files.join(new_copies, "path", "left").select(
         F.col("path").alias("source_filename"),
-        action.otherwise("failed").alias("action"),
+        action.alias("action"),
         F.coalesce("intact_copy", "bronze_path").alias("bronze_path"),
         F.col("sha256").alias("checksum_sha256"),
     )

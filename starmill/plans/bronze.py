@@ -25,13 +25,13 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> int:
     """
     ledger = warehouse.loaded_files
     known = ledger.current()
-    new = files.join(known.read(), ["root", "path"], "left_anti")
+    new = files.join(known.rows, ["root", "path"], "left_anti")
     blocks = index_lines(new).select(*schemas.FILE_BLOCKS.names)
     ledger.append(blocks, batch=f"files-{known.number + 1:010d}")
 
     entered = ledger.current()
     pending = sorted(entered.batches - warehouse.bronze.current().batches)
-    return sum(_load_batch(warehouse, entered.read_batch(batch), batch) for batch in pending)
+    return sum(_load_batch(warehouse, entered.rows_of_batch(batch), batch) for batch in pending)
 
 
 def load_archive(warehouse: Warehouse) -> int:
@@ -60,5 +60,5 @@ def _load_batch(warehouse: Warehouse, blocks: DataFrame, batch: str) -> int:
     ).first()
     if undecodable:
         ledger = warehouse.loaded_files.path
-        logger.warning("%d files are not valid UTF-8 and gave no lines; see %s", undecodable, ledger)
+        logger.warning("%d files are not UTF-8 and gave no lines; see %s", undecodable, ledger)
     return lines or 0

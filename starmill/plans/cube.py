@@ -116,7 +116,7 @@ def process_cube(warehouse: Warehouse, shop: WebShop) -> tuple[DataFrame, int]:
     table = warehouse.table("cube/sales_cells", cube.schema)
     draft, lines = run_together(warehouse.spark, lambda: table.draft(cube), shop.lines.count)
 
-    cells = draft.read()
+    cells = draft.rows
     used = cells.where(F.col("all_mask") == 0).agg(F.sum("line_count")).first()[0]
     unmatched = lines - (used or 0)
     draft.publish(unmatched_lines=unmatched)
@@ -217,11 +217,12 @@ def wrong_amounts(lines: DataFrame) -> DataFrame:
         "revenue": ("extended_amount", "unit_price"),
         "cost": ("total_product_cost", "standard_cost"),
     }
+    quantity = F.col("order_quantity")
     checks = [
         F.struct(
             F.lit(name).alias("check_name"),
             F.col(stored).cast(schemas.TOTAL_MONEY).alias("stored_amount"),
-            (F.col("order_quantity") * F.col(unit)).cast(schemas.TOTAL_MONEY).alias("expected_amount"),
+            (quantity * F.col(unit)).cast(schemas.TOTAL_MONEY).alias("expected_amount"),
         )
         for name, (stored, unit) in totals.items()
     ]

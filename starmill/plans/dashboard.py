@@ -38,7 +38,7 @@ def sales_from_silver(
     orders: DataFrame, members: DataFrame, dimensions: Sequence[str] = CHARTED
 ) -> DataFrame:
     """Orders with the member names that gold would give them."""
-    return gold.with_members(orders, gold.dimensions_of(members, dimensions))
+    return gold.with_members(orders, gold.dimensions_of(members), dimensions)
 
 
 def order_month() -> Column:

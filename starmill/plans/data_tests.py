@@ -1,6 +1,6 @@
 """The data tests of silver and gold. All tests of a suite run, whatever the others find."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +14,8 @@ from starmill.functions import amounts
 from starmill.functions.times import instant
 from starmill.operators.contracts import contract_report
 from starmill.operators.fields import union_all
-from starmill.operators.keys import repeated_keys
+from starmill.operators.joins import as_lookup
+from starmill.operators.keys import count_by, repeated_keys
 from starmill.operators.rules import (
     Rules,
     any_broken,
@@ -88,61 +89,47 @@ def run_silver_tests(warehouse: Warehouse, orders: DataFrame, run_time: datetime
 def run_gold_tests(
     warehouse: Warehouse,
     fact: DataFrame,
-    dimensions: Mapping[str, DataFrame],
+    dimensions: DataFrame,
     silver: DataFrame,
     run_time: datetime,
     warn_only: Collection[str] = (),
 ) -> Verdict:
     """Test the star for required values, keys, references and totals, and log the outcomes."""
-    tests = {
-        "fact_required": any_broken(
-            {name: F.isnull(name) for name in (*REQUIRED, *(f"{d}_key" for d in dimensions))}
-        ),
-        **{f"references_{name}": F.isnull(f"{name}_found") for name in dimensions},
+    members = as_lookup(dimensions)
+    keys = as_lookup(count_by(members, ["dimension", "member_key"]))
+    linked = fact
+    for name in schemas.DIMENSIONS:
+        known = keys.where(F.col("dimension") == name)
+        found = known.selectExpr(f"member_key AS {name}_key", f"true AS {name}_found")
+        linked = linked.join(found, f"{name}_key", "left")
+
+    required = (*REQUIRED, *(f"{name}_key" for name in schemas.DIMENSIONS))
+    fact_tests = {
+        "fact_required": any_broken({name: F.isnull(name) for name in required}),
+        **{f"references_{name}": F.isnull(f"{name}_found") for name in schemas.DIMENSIONS},
         "revenue_matches": _wrong_total("total_revenue", amounts.revenue()),
         "cost_matches": _wrong_total("total_cost", amounts.cost()),
         "units_positive": F.col("units_sold") <= 0,
         "price_non_negative": F.col("unit_price") < 0,
         "order_date_lte_ship_date": earlier_than("ship_date", "order_date"),
     }
-    linked = fact
-    for name, members in dimensions.items():
-        keys = members.select(f"{name}_key", F.lit(True).alias(f"{name}_found")).distinct()
-        linked = linked.join(keys, f"{name}_key", "left")
-
+    nameless = F.col("dimension").isin(*NAME_REQUIRED) & F.isnull("member_name")
     balance = fact.select(F.lit(1).alias("side")).union(silver.select(F.lit(-1)))
-    row_counts = balance.agg(
-        F.lit("row_count_matches").alias("test_name"),
-        F.abs(F.coalesce(F.sum("side"), F.lit(0))).alias("failure_count"),
-        F.lit(None).cast("string").alias("details"),
-    )
-    counts = [count_violations(linked, tests), count_dimension_faults(dimensions), row_counts]
+    counts = [
+        count_violations(linked, fact_tests),
+        count_violations(members, {"dimension_required": nameless}),
+        count_violations(keys, {"dimension_unique": F.col("row_count") > 1}),
+        balance.agg(
+            F.lit("row_count_matches").alias("test_name"),
+            F.abs(F.coalesce(F.sum("side"), F.lit(0))).alias("failure_count"),
+            F.lit(None).cast("string").alias("details"),
+        ),
+    ]
     return record(warehouse, union_all(counts), run_time, warn_only)
 
 
-def count_dimension_faults(dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """How many members lack a required name, and how many keys are repeated in a dimension."""
-    members = stack_dimensions(dimensions)
-    nameless = F.col("dimension").isin(*NAME_REQUIRED) & F.isnull("member_name")
-    repeated = repeated_keys(members, ["dimension", "member_key"])
-    return count_violations(members, {"dimension_required": nameless}).unionByName(
-        count_violations(repeated, {"dimension_unique": F.lit(True)})
-    )
-
-
-def stack_dimensions(dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Several dimensions as one DataFrame, told apart by ``dimension``."""
-    return union_all(
-        members.select(
-            F.lit(name).alias("dimension"),
-            *(F.col(f"{name}_{part}").alias(f"member_{part}") for part in ("key", "code", "name")),
-        )
-        for name, members in dimensions.items()
-    )
-
-
 def check_silver_contract(orders: DataFrame) -> Verdict:
-    """Hold silver to its published columns; ``failed`` names the columns that break the contract."""
+    """Hold silver to its published contract; ``failed`` names the columns that break it."""
     report = contract_report(orders, SILVER_CONTRACT, REQUIRED)
     findings = report.collect()
     broken = [row.column_name for row in findings if row.verdict != "ok"]
@@ -188,7 +175,7 @@ def record(
 def log_outcomes(
     warehouse: Warehouse, counts: DataFrame, run_time: datetime, warn_only: Collection[str] = ()
 ) -> DataFrame:
-    """Append failure counts to the test results. The ``warn_only`` tests warn instead of failing."""
+    """Append failure counts to the test results. Tests in ``warn_only`` never fail."""
     status = (
         F.when(F.col("failure_count") == 0, "pass")
         .when(F.col("test_name").isin(list(warn_only)), "warn")

@@ -1,7 +1,9 @@
 """The sales feed: how a raw line becomes an order, why it may be rejected, and which line wins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from starmill import schemas
 from starmill.functions.convert import parse
 from starmill.functions.times import instant
 from starmill.operators.dedup import keep_latest
-from starmill.operators.fields import split_fields
-from starmill.operators.rules import Rules, earlier_than, first_broken
+from starmill.operators.fields import split_fields, with_columns_once
+from starmill.operators.rules import first_broken
 
 STAGING_VIEW = "staged_sales"
 MAX_UNITS = 10_000
@@ -35,30 +37,40 @@ FIELDS = {
 # Of an order's valid lines, the one that is greatest in these columns wins.
 RECENCY = ("ingested_at", "source_file", "line_number", "raw_line")
 
-RuleSet = Callable[[], Rules]
+ALL_COLUMNS = tuple(FIELDS.values())
 
 
-def basic_rules() -> Rules:
-    """What a line needs to be an order at all. The names are the logged rejection reasons."""
-    return {
-        "NULL or empty order_id": F.coalesce("order_id", F.lit("")) == "",
-        "Invalid order_date format (expected DATE)": F.isnull("order_date"),
-        "Invalid units_sold format (not parseable to INTEGER)": F.isnull("units_sold"),
-        "units_sold must be greater than 0": F.col("units_sold") <= 0,
-    }
+class RuleSet(NamedTuple):
+    """Rejection reasons in their order, each with its SQL condition, and the columns they read."""
 
+    columns: tuple[str, ...]
+    reasons: dict[str, str]
 
-def strict_rules() -> Rules:
-    """The basic rules, then everything that would fail silver's data tests and halt a run."""
-    return {
-        **basic_rules(),
-        f"units_sold above {MAX_UNITS}": F.col("units_sold") > MAX_UNITS,
-        "Invalid unit_price": F.isnull("unit_price"),
-        "Negative unit_price": F.col("unit_price") < 0,
-        "Invalid unit_cost": F.isnull("unit_cost"),
-        "Negative unit_cost": F.col("unit_cost") < 0,
-        "ship_date before order_date": earlier_than("ship_date", "order_date"),
-    }
+
+# What a line needs to be an order at all.
+BASIC = RuleSet(
+    ("order_id", "order_date", "units_sold"),
+    {
+        "NULL or empty order_id": "order_id IS NULL OR order_id = ''",
+        "Invalid order_date format (expected DATE)": "order_date IS NULL",
+        "Invalid units_sold format (not parseable to INTEGER)": "units_sold IS NULL",
+        "units_sold must be greater than 0": "units_sold <= 0",
+    },
+)
+
+# The basic rules, then everything that would fail silver's data tests and halt a run.
+STRICT = RuleSet(
+    (*BASIC.columns, "unit_price", "unit_cost", "ship_date"),
+    {
+        **BASIC.reasons,
+        f"units_sold above {MAX_UNITS}": f"units_sold > {MAX_UNITS}",
+        "Invalid unit_price": "unit_price IS NULL",
+        "Negative unit_price": "unit_price < 0",
+        "Invalid unit_cost": "unit_cost IS NULL",
+        "Negative unit_cost": "unit_cost < 0",
+        "ship_date before order_date": "ship_date < order_date",
+    },
+)
 
 
 def stage(lines: DataFrame) -> DataFrame:
@@ -72,28 +84,30 @@ def publish_staging_view(lines: DataFrame, name: str = STAGING_VIEW) -> DataFram
     return lines.sparkSession.table(name)
 
 
+@cache
 def typed_field(staged: str) -> Column:
     """A staged field without its outer spaces, in the type of its order column, or null."""
     return parse(F.trim(staged), schemas.ORDER[FIELDS[staged]].dataType)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed order columns. Spark converts only those that a later step uses."""
-    typed = (typed_field(staged).alias(name) for staged, name in FIELDS.items())
-    return stage(lines).select(*lines.columns, *typed)
+def parse_lines(lines: DataFrame, names: Sequence[str] = ALL_COLUMNS) -> DataFrame:
+    """Add the named order columns. The other fields are not converted."""
+    typed = {name: typed_field(staged) for staged, name in FIELDS.items() if name in names}
+    return with_columns_once(stage(lines), typed, kept=lines.columns)
 
 
-def classify(lines: DataFrame, rules: RuleSet = basic_rules) -> DataFrame:
-    """Parse lines and add the ``rejection_reason``, which is null for a valid line."""
-    return parse_lines(lines).withColumn("rejection_reason", first_broken(rules()))
+def classify(lines: DataFrame, rules: RuleSet = BASIC) -> DataFrame:
+    """Add the columns that the rules read, and the ``rejection_reason``: null for a valid line."""
+    reason = first_broken({name: F.expr(broken) for name, broken in rules.reasons.items()})
+    return parse_lines(lines, rules.columns).withColumn("rejection_reason", reason)
 
 
-def valid_lines(lines: DataFrame, rules: RuleSet = basic_rules) -> DataFrame:
-    """The parsed lines that break no rule."""
+def valid_lines(lines: DataFrame, rules: RuleSet = BASIC) -> DataFrame:
+    """The lines that break no rule, with the columns that the rules read."""
     return classify(lines, rules).where(F.isnull("rejection_reason")).drop("rejection_reason")
 
 
-def rejected_lines(lines: DataFrame, run_time: datetime, rules: RuleSet = basic_rules) -> DataFrame:
+def rejected_lines(lines: DataFrame, run_time: datetime, rules: RuleSet = BASIC) -> DataFrame:
     """A rejection log entry for each line that breaks a rule, repeats included."""
     rejected = classify(lines, rules).where(F.isnotnull("rejection_reason"))
     return rejected.select(
@@ -106,15 +120,20 @@ def rejected_lines(lines: DataFrame, run_time: datetime, rules: RuleSet = basic_
 
 
 def winning_orders(
-    lines: DataFrame, rules: RuleSet = basic_rules, per: Sequence[str] = ()
+    lines: DataFrame,
+    rules: RuleSet = BASIC,
+    names: Sequence[str] = ALL_COLUMNS,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """The latest valid line of each order, parsed; one for each value of ``per`` if given.
+    """The latest valid line of each order, with the named order columns.
 
     Lines are validated first, so a newer invalid line displaces nothing. Only the raw line goes
-    through the shuffle; its fields are converted afterwards, for the winners alone.
+    through the shuffle; its fields are converted afterwards, for the winners alone. With ``per``,
+    an order has one winner for each value of those columns.
     """
     contenders = valid_lines(lines, rules).select(*per, "order_id", *RECENCY)
-    return parse_lines(keep_latest(contenders, ["order_id", *per], RECENCY).drop("order_id"))
+    winners = keep_latest(contenders, ["order_id", *per], RECENCY)
+    return parse_lines(winners.drop("order_id"), names)
 
 
 def as_silver(orders: DataFrame, run_time: datetime) -> DataFrame:

@@ -26,23 +26,21 @@ def publish_valid_loads(
     """
     spark = warehouse.spark
     failing, dimensions = run_together(
-        spark, lambda: _failing_rows(orders), lambda: gold.draft_dimensions(warehouse, members)
+        spark, lambda: _failing_rows(orders), lambda: gold.dimensions_of(members)
     )
-    held_back, _ = run_together(
+    held_back, dimension_tables, _ = run_together(
         spark,
         lambda: materialize(count_by(failing, LOAD, "failing_rows")),
+        lambda: gold.draft_dimensions(warehouse, dimensions),
         lambda: data_tests.log_outcomes(warehouse, _failed_tests(failing), run_time),
     )
 
-    for draft in dimensions.values():
-        draft.publish()
     clean = join_null_safe(orders, held_back, LOAD, "left_anti")
-    warehouse.fact.merge(gold.fact_rows(clean, gold.read_dimensions(dimensions)), ["order_id"])
+    fact, _ = warehouse.fact.current().upsert(gold.fact_rows(clean, dimensions), ["order_id"])
+    gold.GoldTables(dimension_tables, fact).publish()
 
-    in_gold = (
-        warehouse.fact.read()
-        .groupBy(*LOAD)
-        .agg(F.count("*").alias("gold_rows"), amounts.total("total_revenue").alias("gold_revenue"))
+    in_gold = fact.rows.groupBy(*LOAD).agg(
+        F.count("*").alias("gold_rows"), amounts.total("total_revenue").alias("gold_revenue")
     )
     loads = join_null_safe(count_by(orders, LOAD), held_back, LOAD, "left")
     loads = loads.withColumn("published", F.isnull("failing_rows"))

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from starmill import schemas
 from starmill.errors import RunFailed
 from starmill.functions import amounts
-from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_KEY
-from starmill.operators.dimensions import build_dimension, resolve_by_name
+from starmill.functions.keys import UNKNOWN_KEY
+from starmill.operators.dimensions import (
+    build_dimensions,
+    dimension_rows,
+    dimension_table,
+    resolve_by_name,
+)
+from starmill.operators.fields import union_all
 from starmill.operators.keys import count_by
 from starmill.operators.ordering import number_rows
 from starmill.operators.rules import count_violations
@@ -31,92 +37,118 @@ LOOKUPS = {
     "channel": "sales_channel",
 }
 
-MISS_TESTS = {name: f"lookup_misses_{name}" for name in LOOKUPS}
+MISS_TEST_PREFIX = "lookup_misses_"
+MISS_TESTS = {name: MISS_TEST_PREFIX + name for name in LOOKUPS}
 
 # The load time comes first, so that a later load changes no earlier key.
 FACT_KEY_ORDER = ("loaded_at", "order_id", "order_date", "units_sold", "unit_price", "unit_cost")
 
-Dimensions = Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class DimensionTables:
+    """The six stored dimensions, as drafts or as published."""
+
+    versions: Mapping[str, Version]
+
+    @property
+    def rows(self) -> DataFrame:
+        """What the tables hold, as one DataFrame told apart by ``dimension``."""
+        return union_all(dimension_rows(table.rows, name) for name, table in self.versions.items())
+
+    def publish(self) -> None:
+        """Make the drafts current."""
+        for version in self.versions.values():
+            version.publish()
 
 
 @dataclass(frozen=True)
-class GoldDraft:
-    """A written star that readers do not see yet."""
+class GoldTables:
+    """The stored star, as drafts that readers do not see yet, or as published."""
 
-    dimensions: Mapping[str, Version]
+    dimensions: DimensionTables
     fact: Version
 
     def publish(self) -> None:
-        """Make the star current, the dimensions before the fact that refers to them."""
-        for version in (*self.dimensions.values(), self.fact):
-            version.publish()
+        """Make the drafts current, the dimensions before the fact that refers to them."""
+        self.dimensions.publish()
+        self.fact.publish()
+
+
+def published_gold(warehouse: Warehouse) -> GoldTables:
+    """The star that readers see."""
+    dimensions = {name: table.current() for name, table in warehouse.dimensions.items()}
+    return GoldTables(DimensionTables(dimensions), warehouse.fact.current())
 
 
-def dimensions_of(members: DataFrame, names: Sequence[str] = schemas.DIMENSIONS) -> Dimensions:
-    """The named dimensions, each from the master list of that name."""
-    return {name: build_dimension(members.where(F.col("list_name") == name), name) for name in names}
+def dimensions_of(members: DataFrame) -> DataFrame:
+    """The six dimensions, each from the master list of its name."""
+    return build_dimensions(members, schemas.DIMENSIONS)
 
 
-def read_dimensions(stored: Mapping) -> Dimensions:
-    """The rows of dimension tables, or of drafts of them."""
-    return {name: table.read() for name, table in stored.items()}
+def draft_dimensions(warehouse: Warehouse, dimensions: DataFrame) -> DimensionTables:
+    """Write the six dimension tables, and make sure that their keys are present and unique."""
 
+    def write(name: str) -> Version:
+        return warehouse.dimensions[name].draft(dimension_table(dimensions, name))
 
-def draft_dimensions(warehouse: Warehouse, members: DataFrame) -> dict[str, Version]:
-    """Write the six dimensions and make sure that their keys are present and unique."""
-    built = dimensions_of(members)
-    writes = (partial(warehouse.dimensions[name].draft, rows) for name, rows in built.items())
-    drafts = dict(zip(built, run_together(warehouse.spark, *writes)))
-    stacked = data_tests.stack_dimensions(read_dimensions(drafts))
-    keys = count_by(stacked, ["dimension", "member_key"])
-    if fault := keys.where(F.isnull("member_key") | (F.col("row_count") > 1)).first():
+    keys = count_by(dimensions, ["dimension", "member_key"])
+    bad_keys = keys.where(F.isnull("member_key") | (F.col("row_count") > 1))
+    writes = (partial(write, name) for name in LOOKUPS)
+    fault, *drafts = run_together(warehouse.spark, bad_keys.first, *writes)
+    if fault:
         raise RunFailed(f"dimension {fault.dimension} has a bad key: {fault.member_key}")
-    return drafts
+    return DimensionTables(dict(zip(LOOKUPS, drafts)))
 
 
-def rebuild_dimensions(warehouse: Warehouse, members: DataFrame) -> Dimensions:
-    """Replace the six dimensions, keeping no history of their members."""
-    drafts = draft_dimensions(warehouse, members)
-    for draft in drafts.values():
-        draft.publish()
-    return read_dimensions(drafts)
+def rebuild_dimensions(warehouse: Warehouse, members: DataFrame) -> DataFrame:
+    """Replace the six dimensions, keeping no history of their members, and return them."""
+    tables = draft_dimensions(warehouse, dimensions_of(members))
+    tables.publish()
+    return tables.rows
 
 
 def with_totals(sales: DataFrame) -> DataFrame:
     """Add ``total_revenue`` and ``total_cost``; null where they do not fit their type."""
-    totals = {"total_revenue": amounts.revenue(), "total_cost": amounts.cost()}
-    return sales.withColumns({n: total.try_cast(schemas.ORDER_AMOUNT) for n, total in totals.items()})
+    return sales.withColumns(
+        {
+            "total_revenue": amounts.revenue().try_cast(schemas.ORDER_AMOUNT),
+            "total_cost": amounts.cost().try_cast(schemas.ORDER_AMOUNT),
+        }
+    )
 
 
-def with_members(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add each order's member key and member name in the given dimensions."""
-    for name, members in dimensions.items():
-        orders = resolve_by_name(orders, LOOKUPS[name], members, name)
-    return orders
+def with_members(
+    orders: DataFrame, dimensions: DataFrame, names: Sequence[str] = schemas.DIMENSIONS
+) -> DataFrame:
+    """Add each order's member key and member name in the named dimensions."""
+    return resolve_by_name(orders, dimensions, {name: LOOKUPS[name] for name in names})
 
 
-def fact_rows(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+def fact_rows(orders: DataFrame, dimensions: DataFrame) -> DataFrame:
     """Exactly one fact row for each silver row."""
     return with_totals(with_members(orders, dimensions)).select(*schemas.FACT.names)
 
 
 def draft_gold(
     warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
-) -> GoldDraft:
+) -> GoldTables:
     """Write the dimensions, then the fact, and log how many facts fell back to Unknown."""
-    dimensions = draft_dimensions(warehouse, members)
-    fact = warehouse.fact.draft(fact_rows(orders, read_dimensions(dimensions)))
+    dimensions = dimensions_of(members)
+    dimension_tables = draft_dimensions(warehouse, dimensions)
+    fact = warehouse.fact.draft(fact_rows(orders, dimensions))
     unknown = {test: F.col(f"{name}_key") == UNKNOWN_KEY for name, test in MISS_TESTS.items()}
-    misses = count_violations(fact.read(), unknown)
+    misses = count_violations(fact.rows, unknown)
     data_tests.log_outcomes(warehouse, misses, run_time, warn_only=MISS_TESTS.values())
-    return GoldDraft(dimensions, fact)
+    return GoldTables(dimension_tables, fact)
 
 
 def rebuild_gold(
     warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
-) -> None:
+) -> GoldTables:
     """Replace the star. Nothing is published until all seven tables are written."""
-    draft_gold(warehouse, orders, members, run_time).publish()
+    star = draft_gold(warehouse, orders, members, run_time)
+    star.publish()
+    return star
 
 
 def read_fact(warehouse: Warehouse, first: date, last: date, **keys: Sequence[str]) -> DataFrame:
@@ -124,36 +156,31 @@ def read_fact(warehouse: Warehouse, first: date, last: date, **keys: Sequence[st
 
     Only the folders of those months are opened, and the filters reach the Parquet reader.
     """
-    rows = warehouse.fact.current().read_months(first, last)
+    rows = warehouse.fact.current().rows_of_months(first, last)
     for name, wanted in keys.items():
         rows = rows.where(F.col(name).isin(list(wanted)))
     return rows.where(F.col("order_date").between(first, last))
 
 
 def with_fact_keys(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Give rows consecutive ``fact_key`` values in an order that does not depend on their layout."""
+    """Give rows consecutive ``fact_key`` values, in an order that no file layout affects."""
     return number_rows(rows, "fact_key", FACT_KEY_ORDER, start)
 
 
 def looked_up_values(orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Each ``value`` that orders have in a ``dimension``, its ``row_count``, and if it ``missed``."""
+    """Each ``value`` that orders give a ``dimension``, its ``row_count``, and if it ``missed``."""
     values = orders.select(*(F.col(column).alias(name) for name, column in LOOKUPS.items()))
     pair = ["dimension", "value"]
     counts = count_by(values.unpivot([], list(LOOKUPS), *pair), pair)
-    names = (
-        members.where(F.col("member_code") != UNKNOWN_CODE)
-        .groupBy(F.col("list_name").alias("dimension"), "member_code")
-        .agg(F.min(F.trim("member_name")).alias("value"))
-        .select(*pair, F.lit(False).alias("missed"))
-        .distinct()
-    )
-    return counts.join(names, pair, "left").fillna({"missed": True})
+    known = dimensions_of(members).where("owns_name").withColumnRenamed("member_name", "value")
+    missed = F.isnull("member_key").alias("missed")
+    return counts.join(known, pair, "left").select(*pair, "row_count", missed)
 
 
 def record_misses(
     warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Count, per dimension, the orders and the distinct values that match no member, and log it."""
+    """Count and log, per dimension, the orders and the distinct values that match no member."""
     missed = F.col("missed")
     counts = (
         looked_up_values(orders, members)
@@ -168,7 +195,7 @@ def record_misses(
     rows = (found.get(name, (name, 0, 0, 0)) for name in LOOKUPS)
     report = literal_rows(warehouse.spark, rows, counts.schema)
     outcomes = report.select(
-        F.concat(F.lit("lookup_misses_"), "dimension").alias("test_name"),
+        F.concat(F.lit(MISS_TEST_PREFIX), "dimension").alias("test_name"),
         F.col("missed_rows").alias("failure_count"),
         F.to_json(F.struct("fact_rows", "missed_values")).alias("details"),
     )

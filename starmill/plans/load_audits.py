@@ -22,7 +22,7 @@ def late_orders(lines: DataFrame, silver: DataFrame, mark: date) -> DataFrame:
 
     ``is_correction`` tells a change to a stored order from an order that silver never got.
     """
-    late = feed.winning_orders(lines).where(~is_new("order_date", mark))
+    late = feed.winning_orders(lines, names=feed.BASIC.columns).where(~is_new("order_date", mark))
     stored = silver.select("order_id").distinct().withColumn("stored", F.lit(True))
     return late.join(stored, "order_id", "left").select(
         "order_id",
@@ -79,7 +79,7 @@ def reconcile_files(lines: DataFrame, mark: date) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.count("rejection_reason").alias("rejected"))
     )
     won = (
-        feed.winning_orders(lines)
+        feed.winning_orders(lines, names=["order_date"])
         .groupBy("source_file")
         .agg(F.count_if(~loaded).alias("late"), F.count_if(loaded).alias("loaded"))
     )
@@ -106,7 +106,8 @@ def conversion_profile(lines: DataFrame) -> DataFrame:
                 )
             )
     per_feed = feed.stage(lines).groupBy(feed_name("source_file").alias("source_name"))
-    return per_feed.agg(F.array(*profiles).alias("fields")).select("source_name", F.inline("fields"))
+    counted = per_feed.agg(F.array(*profiles).alias("fields"))
+    return counted.select("source_name", F.inline("fields"))
 
 
 def _unfold(rows: DataFrame) -> DataFrame:
@@ -115,4 +116,5 @@ def _unfold(rows: DataFrame) -> DataFrame:
     slices = rows.withColumn("start", F.explode(starts))
     spread = slices.repartition(task_count(rows.sparkSession), *slices.columns)
     size = F.least(F.col("copies") - F.col("start"), F.lit(COPIES_PER_SLICE))
-    return spread.withColumn("copies", F.explode(F.sequence(F.lit(1), size))).drop("copies", "start")
+    repeated = spread.withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
+    return repeated.drop("copies", "start", "copy")

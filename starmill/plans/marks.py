@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.functions.times import in_utc, instant
-from starmill.operators.incremental import EPOCH, insert_missing
+from starmill.operators.incremental import EPOCH, insert_missing, upsert
 from starmill.session import literal_rows
 from starmill.warehouse import Warehouse
 
 # The source name of the mark that covers all feeds together.
 SALES = "sales"
+SOURCE = ["source_name"]
 
 
 def stored_mark(warehouse: Warehouse, source: str = SALES) -> date | None:
@@ -29,18 +30,20 @@ def read_mark(warehouse: Warehouse, source: str = SALES) -> date:
 def set_mark(warehouse: Warehouse, mark: date, run_time: datetime, source: str = SALES) -> None:
     """Overwrite a mark. Setting it back makes the next load take what it had dropped as late."""
     row = literal_rows(warehouse.spark, [(source, mark, in_utc(run_time))], schemas.WATERMARKS)
-    warehouse.watermarks.merge(row, ["source_name"])
+    warehouse.watermarks.replace(upsert(warehouse.watermarks.read(), row, SOURCE))
 
 
 def set_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> None:
     """Overwrite the marks of the given feeds."""
-    warehouse.feed_watermarks.merge(_stamped(marks, run_time), ["source_name"])
+    table = warehouse.feed_watermarks
+    table.replace(upsert(table.read(), _stamped(marks, run_time), SOURCE))
 
 
 def add_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> None:
     """Store the marks of feeds that have none yet, a null one as the epoch. Others are kept."""
     complete = marks.withColumn("watermark", F.coalesce("watermark", F.lit(EPOCH)))
-    warehouse.feed_watermarks.merge(_stamped(complete, run_time), ["source_name"], insert_missing)
+    table = warehouse.feed_watermarks
+    table.replace(insert_missing(table.read(), _stamped(complete, run_time), SOURCE))
 
 
 def _stamped(marks: DataFrame, run_time: datetime) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import schemas
+from starmill.errors import RunFailed
+from starmill.functions.convert import parse
 from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_NAME
-from starmill.operators.fields import conform, union_all
+from starmill.operators.fields import union_all
 from starmill.operators.keys import count_by, repeated_keys
+from starmill.operators.rules import first_broken
 from starmill.session import literal_rows, run_together
 from starmill.sources.delimited import read_quoted
 from starmill.sources.tables import Version
@@ -30,10 +33,29 @@ def list_file(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
-def read_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One list's file as text: ``member_code``, ``member_name`` and any ``malformed`` record."""
-    records = read_quoted(spark, list_file(folder, name), HEADERS[name])
-    return records.toDF(*schemas.MASTER_LIST.names, "malformed")
+def read_list(spark: SparkSession, folder: str, name: str, width: int | None = None) -> DataFrame:
+    """One list's typed records, each with its text and first fault like a checked extract line.
+
+    With a ``width`` the list is read strictly: a longer name and a missing code are faults too.
+    A quoted record may span lines, so none has a line number.
+    """
+    path = list_file(folder, name)
+    records = read_quoted(spark, path, HEADERS[name]).toDF("code", "member_name", "malformed")
+    code = parse(F.trim("code"), schemas.INT)
+    malformed = F.isnotnull("malformed")
+    too_wide = F.length("member_name") > width if width else F.lit(False)
+    unreadable = code.isNull() if width else code.isNull() & F.isnotnull("code")
+    faults = {"layout": malformed, "truncation": too_wide, "conversion": unreadable}
+    text = F.array_join(F.array("code", "member_name"), ",", "")
+    return records.select(
+        F.lit(path).alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_number"),
+        first_broken(faults).alias("error_kind"),
+        F.when(~malformed, first_broken({2: too_wide, 1: unreadable})).alias("field_number"),
+        F.coalesce("malformed", text).alias("raw_line"),
+        code.alias("member_code"),
+        "member_name",
+    )
 
 
 def load_master_lists(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -44,11 +66,10 @@ def load_master_lists(warehouse: Warehouse, folder: str) -> DataFrame:
     """
 
     def draft(name: str) -> Version:
-        refusal = F.raise_error(F.concat(F.lit(f"{name} has a malformed record: "), "malformed"))
-        records = read_list(warehouse.spark, folder, name).withColumn(
-            "member_code", F.when(F.isnull("malformed"), F.col("member_code")).otherwise(refusal)
-        )
-        return warehouse.master_lists[name].draft(conform(records, schemas.MASTER_LIST))
+        records = read_list(warehouse.spark, folder, name)
+        if bad := records.where(F.isnotnull("error_kind")).first():
+            raise RunFailed(f"{bad.file_path} has a {bad.error_kind} error in: {bad.raw_line}")
+        return warehouse.master_lists[name].draft(records.select(*schemas.MASTER_LIST.names))
 
     for version in run_together(warehouse.spark, *(partial(draft, name) for name in HEADERS)):
         version.publish()

@@ -60,7 +60,7 @@ def run_nightly(
             mark = marks.stored_mark(warehouse)
 
         with log.task("run_silver") as task:
-            batch = silver.write_silver(warehouse, mark, run_time, full_refresh, feed.strict_rules)
+            batch = silver.write_silver(warehouse, mark, run_time, full_refresh, feed.STRICT)
             task.records_processed = batch.records
 
         with log.task("test_silver"):
@@ -71,14 +71,13 @@ def run_nightly(
             star = gold.draft_gold(warehouse, orders, members, run_time)
 
         with log.task("test_gold"):
-            fact, dimensions = star.fact.read(), gold.read_dimensions(star.dimensions)
             data_tests.run_gold_tests(
-                warehouse, fact, dimensions, orders, run_time, WARN_ONLY
+                warehouse, star.fact.rows, star.dimensions.rows, orders, run_time, WARN_ONLY
             ).raise_if_failed()
             star.publish()
 
         with log.task("update_watermark"):
-            silver.finish_load(warehouse, mark, batch.records, run_time)
+            silver.finish_load(warehouse, mark, run_time)
 
         with log.task("refresh_metrics"):
             deliveries = monitoring.latest_deliveries(delivered, prefix, run_time)

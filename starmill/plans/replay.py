@@ -8,14 +8,17 @@ instead of one job after another.
 from datetime import UTC, date, datetime, time, timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill import schemas
 from starmill.functions.times import instant, utc_day
-from starmill.operators.incremental import is_new
+from starmill.operators.dedup import keep_latest
+from starmill.operators.incremental import is_new, upsert
+from starmill.operators.keys import count_by
 from starmill.plans import feed, marks
-from starmill.schemas import BIGINT, DATE, REPLAY_LOG, columns
-from starmill.session import literal_rows, materialize
+from starmill.schemas import BIGINT, DATE, columns
+from starmill.session import literal_rows, materialize, run_together
 from starmill.warehouse import Warehouse
 
 DAYS_PER_COMMIT = 35
@@ -69,47 +72,38 @@ def _load_days(
 
     latest = dict(candidates.groupBy("load_day").agg(F.max("order_date")).collect())
     chain = list(accumulate((latest.get(day, date.min) for day in days), max, initial=mark))
-    calendar = literal_rows(warehouse.spark, zip(days, chain, chain[1:], rejected.values()), _DAY)
-    judged = candidates.join(F.broadcast(calendar), "load_day")
+    marked_days = zip(days, chain, chain[1:], rejected.values())
+    one_per_day = literal_rows(warehouse.spark, marked_days, _DAY)
+    judged = candidates.join(F.broadcast(one_per_day), "load_day")
     judged = judged.withColumn("loaded", is_new("order_date", F.col("mark_before")))
-
-    # An order has at most one candidate per day, so these windows are as short as the commit.
-    order = Window.partitionBy("order_id")
-    day_if_loaded = F.when(F.col("loaded"), F.col("load_day"))
-    judged = judged.withColumns(
-        {
-            "first_load": F.min(day_if_loaded).over(order),
-            "last_load": F.max(day_if_loaded).over(order),
-        }
-    )
-
-    # The log needs silver as it was, so it is stored first; a restart overwrites these days.
-    counts = _count_fates(judged, warehouse.silver.read())
-    log = calendar.join(counts, "load_day", "left").fillna(0).select(*REPLAY_LOG.names)
-    warehouse.replay_log.merge(log, ["load_day"])
-    final = feed.as_silver(judged.where(F.col("load_day") == F.col("last_load")), run_time)
-    warehouse.silver.merge(
-        materialize(final),
-        ["order_id"],
-        replayed_through=days[-1].isoformat(),
-        replayed_mark=chain[-1].isoformat(),
+    loaded = judged.where("loaded").select("load_day", *schemas.ORDER.names, "source_file")
+    final = feed.as_silver(keep_latest(loaded, ["order_id"], ["load_day"]), run_time)
+
+    # The log is published before silver, whose earlier state it needs. A restart replaces it.
+    silver, log = warehouse.silver.current(), warehouse.replay_log
+    entries = one_per_day.join(_count_fates(judged, silver.rows), "load_day", "left").fillna(0)
+    (draft, _), _ = run_together(
+        warehouse.spark,
+        lambda: silver.upsert(final, ["order_id"]),
+        lambda: log.replace(upsert(log.read(), entries, ["load_day"])),
     )
+    draft.publish(replayed_through=days[-1].isoformat(), replayed_mark=chain[-1].isoformat())
     marks.set_mark(warehouse, chain[-1], run_time)
     return chain[-1]
 
 
 def _count_fates(judged: DataFrame, silver: DataFrame) -> DataFrame:
-    stored = silver.select("order_id").distinct().withColumn("stored", F.lit(True))
-    known = F.isnotnull("stored") | (F.col("load_day") > F.col("first_load"))
-    return (
-        judged.join(stored, "order_id", "left")
-        .groupBy("load_day")
-        .agg(
-            F.count_if(~F.col("loaded")).alias("late"),
-            F.count_if(F.col("loaded") & ~known).alias("inserted"),
-            F.count_if(F.col("loaded") & known).alias("updated"),
-        )
+    """An order that silver lacks is inserted on the first day it loads. Any other load updates."""
+    stored = silver.select("order_id").distinct().hint("shuffle_hash")
+    first_day = F.min("load_day").alias("load_day")
+    first_loads = judged.where("loaded").groupBy("order_id").agg(first_day)
+    inserts = count_by(first_loads.join(stored, "order_id", "left_anti"), ["load_day"], "inserted")
+    days = judged.groupBy("load_day").agg(
+        F.count_if(~F.col("loaded")).alias("late"), F.count_if("loaded").alias("loads")
     )
+    updated = (F.col("loads") - F.col("inserted")).alias("updated")
+    counts = days.join(inserts, "load_day", "left").fillna(0)
+    return counts.select("load_day", "late", "inserted", updated)
 
 
 def _midnight(day: date, days_later: int = 0) -> datetime:

@@ -34,12 +34,12 @@ def load_silver(
     warehouse: Warehouse,
     run_time: datetime,
     full_refresh: bool = False,
-    rules: feed.RuleSet = feed.basic_rules,
+    rules: feed.RuleSet = feed.BASIC,
 ) -> SilverBatch:
     """Bring silver and the rejection log up to date with bronze, then advance the mark."""
     mark = marks.stored_mark(warehouse)
     batch = write_silver(warehouse, mark, run_time, full_refresh, rules)
-    finish_load(warehouse, mark, batch.records, run_time)
+    finish_load(warehouse, mark, run_time)
     return batch
 
 
@@ -48,7 +48,7 @@ def write_silver(
     mark: date | None,
     run_time: datetime,
     full_refresh: bool = False,
-    rules: feed.RuleSet = feed.basic_rules,
+    rules: feed.RuleSet = feed.BASIC,
 ) -> SilverBatch:
     """Write silver and the rejection log, leaving the mark as it is.
 
@@ -69,7 +69,7 @@ def write_silver(
     def write_rejects() -> None:
         log = warehouse.rejection_log
         seen = 0 if rebuild else log.current().progress.get("bronze_version", 0)
-        rejects = feed.rejected_lines(bronze.read_added_after(seen), run_time, rules)
+        rejects = feed.rejected_lines(bronze.rows_added_after(seen), run_time, rules)
         if rebuild:
             log.replace(rejects, bronze_version=bronze.number)
         elif seen < bronze.number:
@@ -78,25 +78,30 @@ def write_silver(
     return run_together(warehouse.spark, write_orders, write_rejects)[0]
 
 
-def finish_load(warehouse: Warehouse, mark: date | None, records: int, run_time: datetime) -> date:
+def finish_load(warehouse: Warehouse, mark: date | None, run_time: datetime) -> date:
     """Move the mark to the latest order date loaded, never backwards, and log the load.
 
-    That date is noted with the silver table itself, so a restarted run still finds it.
+    That date and a running count of loaded records are noted with the silver table itself, so a
+    restarted run still finds what its stopped attempt loaded.
     """
-    noted = warehouse.silver.current().progress.get("latest_order_date")
-    candidates = [mark, noted and date.fromisoformat(noted)]
-    new_mark = max(filter(None, candidates), default=EPOCH)
+    spark, log = warehouse.spark, warehouse.load_log
+    progress = warehouse.silver.current().progress
+    latest, loaded = progress.get("latest_order_date"), progress.get("records_loaded", 0)
+    new_mark = max(filter(None, [mark, latest and date.fromisoformat(latest)]), default=EPOCH)
+    records = loaded - log.current().progress.get("records_loaded", 0)
     entry = (in_utc(run_time), marks.SALES, records, mark or EPOCH, new_mark)
     run_together(
-        warehouse.spark,
+        spark,
         lambda: marks.set_mark(warehouse, new_mark, run_time),
-        lambda: warehouse.load_log.append(literal_rows(warehouse.spark, [entry], schemas.LOAD_LOG)),
+        lambda: log.append(literal_rows(spark, [entry], log.schema), records_loaded=loaded),
     )
     logger.info("loaded %d new records; the mark is now %s", records, new_mark)
     return new_mark
 
 
-def reload_from(warehouse: Warehouse, mark: date, run_time: datetime) -> DataFrame:
+def reload_from(
+    warehouse: Warehouse, mark: date, run_time: datetime, rules: feed.RuleSet = feed.BASIC
+) -> DataFrame:
     """Set the mark back, load again, and report what that did to each order of the batch.
 
     ``recovered`` marks the orders that a load with the earlier mark would have dropped as late.
@@ -104,7 +109,7 @@ def reload_from(warehouse: Warehouse, mark: date, run_time: datetime) -> DataFra
     usual_mark = marks.read_mark(warehouse)
     before = warehouse.silver.read()
     marks.set_mark(warehouse, mark, run_time)
-    batch = load_silver(warehouse, run_time)
+    batch = load_silver(warehouse, run_time, rules=rules)
     replaced = count_by(before, ["order_id"], "replaced_rows")
     return batch.rows.join(replaced, "order_id", "left").select(
         "order_id",
@@ -153,7 +158,7 @@ def load_silver_by_feed(warehouse: Warehouse, lines: DataFrame, run_time: dateti
     )
     batch = judged.where(new).select(*schemas.SILVER.names)
     report, _ = run_together(
-        spark, lambda: materialize(report), lambda: warehouse.silver.merge(batch, ["order_id"])
+        spark, lambda: materialize(report), lambda: warehouse.silver.upsert(batch, ["order_id"])
     )
     advanced = report.where(F.col("new_records") > 0).withColumnRenamed("new_mark", "watermark")
     marks.set_feed_marks(warehouse, advanced, run_time)
@@ -163,13 +168,13 @@ def load_silver_by_feed(warehouse: Warehouse, lines: DataFrame, run_time: dateti
 def rebuild_rejection_log(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the rejection log by the invalid lines of all of bronze."""
     bronze = warehouse.bronze.current()
-    rejects = feed.rejected_lines(bronze.read(), run_time)
+    rejects = feed.rejected_lines(bronze.rows, run_time)
     return warehouse.rejection_log.replace(rejects, bronze_version=bronze.number)
 
 
 def rebuild_quarantine(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the quarantine by the bronze lines that break a strict rule."""
-    rejects = feed.rejected_lines(warehouse.bronze.read(), run_time, feed.strict_rules)
+    rejects = feed.rejected_lines(warehouse.bronze.read(), run_time, feed.STRICT)
     return warehouse.quarantine.replace(rejects)
 
 
@@ -187,12 +192,9 @@ def append_reject_history(warehouse: Warehouse, lines: DataFrame, run_time: date
 def _rebuild_orders(
     warehouse: Warehouse, bronze: Version, run_time: datetime, rules: feed.RuleSet
 ) -> SilverBatch:
-    orders = feed.winning_orders(bronze.read(), rules)
+    orders = feed.winning_orders(bronze.rows, rules)
     draft = warehouse.silver.draft(feed.as_silver(orders, run_time))
-    rows = draft.read()
-    records, latest = _extent(rows)
-    draft.publish(bronze_version=bronze.number, latest_order_date=latest, dropped_through=None)
-    return SilverBatch(rows, records)
+    return _publish(draft, draft.rows, bronze, mark=None)
 
 
 def _merge_orders(
@@ -205,19 +207,19 @@ def _merge_orders(
     seen = 0 if rewound else silver.progress.get("bronze_version", 0)
     if seen == bronze.number:
         return SilverBatch(literal_rows(silver.table.spark, [], schemas.SILVER), 0)
-    orders = feed.winning_orders(bronze.read_added_after(seen), rules)
-    batch = materialize(feed.as_silver(orders.where(is_new("order_date", mark)), run_time))
-    records, latest = _extent(batch)
-    noted = filter(None, [latest, silver.progress.get("latest_order_date")])
-    silver.table.merge(
-        batch,
-        ["order_id"],
+    orders = feed.winning_orders(bronze.rows_added_after(seen), rules)
+    new = feed.as_silver(orders.where(is_new("order_date", mark)), run_time)
+    return _publish(*silver.upsert(new, ["order_id"]), bronze, mark)
+
+
+def _publish(draft: Version, batch: DataFrame, bronze: Version, mark: date | None) -> SilverBatch:
+    """Publish silver with the notes that the next load and ``finish_load`` start from."""
+    records, latest = batch.agg(F.count("*"), F.max("order_date").cast("string")).first()
+    earlier = draft.progress.get("latest_order_date") if mark else None
+    draft.publish(
         bronze_version=bronze.number,
-        latest_order_date=max(noted, default=None),
-        dropped_through=mark.isoformat(),
+        dropped_through=mark and mark.isoformat(),
+        latest_order_date=max(filter(None, [latest, earlier]), default=None),
+        records_loaded=draft.progress.get("records_loaded", 0) + records,
     )
     return SilverBatch(batch, records)
-
-
-def _extent(rows: DataFrame) -> tuple[int, str | None]:
-    return tuple(rows.agg(F.count("*"), F.max("order_date").cast("string")).first())

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
+from starmill.plans.cube import WebShop
 from starmill.session import scratch_folder
 from starmill.warehouse import Warehouse
 
@@ -37,6 +38,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def orders_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of the star: silver and the master lists."""
+    return (
+        read_table(spark, data_dir, "silver_orders"),
+        read_table(spark, data_dir, "master_members"),
+    )
+
+
+def web_shop(spark: SparkSession, data_dir: str) -> WebShop:
+    """The cube over the dataset's tables."""
+    return WebShop(
+        lines=read_table(spark, data_dir, "web_order_lines"),
+        reasons=read_table(spark, data_dir, "web_order_reasons"),
+        products=read_table(spark, data_dir, "web_products"),
+        customers=read_table(spark, data_dir, "web_customers"),
+        territories=read_table(spark, data_dir, "web_territories"),
+    )
+
+
 def scratch_warehouse(spark: SparkSession, data_dir: str = "", **adopted: str) -> Warehouse:
     """A new warehouse that lasts as long as the application.
 

@@ -45,7 +45,8 @@ REPLAY_DAILY_LOADS = f"""
                               WHERE c.load_day <= d.load_day)) AS mark_after,
             rejected
         FROM (SELECT load_day, count(reason) AS rejected FROM dated GROUP BY 1) d),
-    marked AS (SELECT *, order_date > mark_before AS loads FROM candidates JOIN days USING (load_day)),
+    marked AS (
+        SELECT *, order_date > mark_before AS loads FROM candidates JOIN days USING (load_day)),
     fates AS (
         SELECT load_day, CASE WHEN NOT loads THEN 'late'
             WHEN EXISTS (FROM silver_orders s WHERE s.order_id = m.order_id) THEN 'updated'

@@ -69,7 +69,7 @@ QUALITY_TREND = f"""
 
 RUN_LOG_RETENTION = """
     SELECT * FROM task_runs
-    WHERE coalesce(coalesce(started_at, finished_at) >= TIMESTAMPTZ '2025-04-02 02:00:00+00', true)"""
+    WHERE coalesce(started_at, finished_at, 'infinity') >= TIMESTAMPTZ '2025-04-02 02:00:00+00'"""
 
 SOURCE_FRESHNESS = f"""
     WITH feeds AS (

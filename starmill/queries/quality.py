@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from starmill.operators.keys import repeated_keys_with_variants
 from starmill.operators.rules import violating_rows
 from starmill.plans import data_tests, feed, gold, master_data
-from starmill.queries.dataset import RUN_TIME, read_table, scratch_warehouse, table_path
-from starmill.queries.star import orders_and_members, warehouse_with_gold
+from starmill.queries.dataset import (
+    RUN_TIME,
+    orders_and_members,
+    read_table,
+    scratch_warehouse,
+    table_path,
+)
 
 
 def silver_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +23,10 @@ def silver_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, run its fifteen data tests on the stored tables, and return the outcomes."""
-    warehouse = warehouse_with_gold(spark, data_dir)
-    fact, dimensions = warehouse.fact.read(), gold.read_dimensions(warehouse.dimensions)
-    orders = read_table(spark, data_dir, "silver_orders")
+    warehouse = scratch_warehouse(spark)
+    orders, members = orders_and_members(spark, data_dir)
+    star = gold.rebuild_gold(warehouse, orders, members, RUN_TIME)
+    fact, dimensions = star.fact.rows, star.dimensions.rows
     verdict = data_tests.run_gold_tests(warehouse, fact, dimensions, orders, RUN_TIME)
     return verdict.outcomes.select("test_name", "status", "failure_count")
 

@@ -77,7 +77,8 @@ SILVER_QUALITY_REPORT = f"""
             (SELECT count(reason) FROM judged) AS "rejection_log contains rejected records"
         FROM silver_orders)
     SELECT 'Test: ' || name AS test_name,
-        CASE WHEN (record_count > 0) = (name LIKE '% records') THEN 'PASS' ELSE 'FAIL' END AS result,
+        CASE WHEN (record_count > 0) = (name LIKE '% records')
+            THEN 'PASS' ELSE 'FAIL' END AS result,
         record_count
     FROM counts UNPIVOT (record_count FOR name IN (COLUMNS(*)))"""
 

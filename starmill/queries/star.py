@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
 from starmill.functions.keys import surrogate_key
-from starmill.plans import dashboard, data_tests, feed, forecast, gate, gold
-from starmill.queries.dataset import RUN_TIME, read_table, scratch_warehouse
-from starmill.warehouse import Warehouse
+from starmill.plans import dashboard, feed, forecast, gate, gold
+from starmill.queries.dataset import RUN_TIME, orders_and_members, read_table, scratch_warehouse
 
 LOOKUP_DATES = (date(2024, 10, 15), date(2025, 1, 15))
 LOOKUP_COUNTRY_CODES = (1, 4)
@@ -24,28 +23,14 @@ SLICE_MEMBERS = {
 FIRST_FORECAST_MONTH = date(2024, 10, 1)
 
 
-def orders_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of the star: silver and the master lists."""
-    return (
-        read_table(spark, data_dir, "silver_orders"),
-        read_table(spark, data_dir, "master_members"),
-    )
-
-
-def warehouse_with_gold(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with the star built from the dataset's silver table."""
-    warehouse = scratch_warehouse(spark)
-    gold.rebuild_gold(warehouse, *orders_and_members(spark, data_dir), RUN_TIME)
-    return warehouse
-
-
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sales_from_silver(*orders_and_members(spark, data_dir))
 
 
 def margin_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost and margin by order year and region, in one plan from the raw lines."""
-    orders = feed.winning_orders(read_table(spark, data_dir, "bronze_lines"))
+    needed = ["order_date", "region_raw", "units_sold", "unit_price", "unit_cost"]
+    orders = feed.winning_orders(read_table(spark, data_dir, "bronze_lines"), names=needed)
     members = read_table(spark, data_dir, "master_members")
     sales = dashboard.sales_from_silver(orders, members, ["region"])
     return dashboard.margin_by_year(sales, "region")
@@ -54,19 +39,22 @@ def margin_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six dimensions, each with hashed keys and one Unknown member."""
     members = read_table(spark, data_dir, "master_members")
-    return data_tests.stack_dimensions(gold.rebuild_dimensions(scratch_warehouse(spark), members))
+    return gold.rebuild_dimensions(scratch_warehouse(spark), members)
 
 
 def build_gold_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star and return its fact: six keys and two totals for each silver row."""
-    return warehouse_with_gold(spark, data_dir).fact.read().drop("source_file")
+    orders, members = orders_and_members(spark, data_dir)
+    star = gold.rebuild_gold(scratch_warehouse(spark), orders, members, RUN_TIME)
+    return star.fact.rows.drop("source_file")
 
 
 def clustered_fact_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month and keys, then look up one season of two countries in it."""
     keys = [hashlib.md5(str(code).encode()).hexdigest() for code in LOOKUP_COUNTRY_CODES]
-    found = gold.read_fact(warehouse_with_gold(spark, data_dir), *LOOKUP_DATES, country_key=keys)
-    return found.select(*schemas.SALE.names)
+    warehouse = scratch_warehouse(spark)
+    gold.rebuild_gold(warehouse, *orders_and_members(spark, data_dir), RUN_TIME)
+    return gold.read_fact(warehouse, *LOOKUP_DATES, country_key=keys).select(*schemas.SALE.names)
 
 
 def publish_gold_if_valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,29 +5,18 @@ from pyspark.sql import functions as F
 
 from starmill.operators import cells
 from starmill.plans import cube
-from starmill.plans.cube import SALES, SALES_AND_COST, WebShop
-from starmill.queries.dataset import read_table, scratch_warehouse
+from starmill.plans.cube import SALES, SALES_AND_COST
+from starmill.queries.dataset import read_table, scratch_warehouse, web_shop
 
 TOP_PRODUCTS = 7
 TOP_SEGMENTS = 3
 FIRST_NAME_THRESHOLD = 130_000
 HOME_COUNTRY = "Velmoria"
-REPORT_SECTIONS = ("territory_group", "territory_country", "product_line", "education", "occupation")
+SECTIONS = ("territory_group", "territory_country", "product_line", "education", "occupation")
 
 YEAR = "order_calendar_year"
 
 
-def web_shop(spark: SparkSession, data_dir: str) -> WebShop:
-    """The cube over the dataset's tables."""
-    return WebShop(
-        lines=read_table(spark, data_dir, "web_order_lines"),
-        reasons=read_table(spark, data_dir, "web_order_reasons"),
-        products=read_table(spark, data_dir, "web_products"),
-        customers=read_table(spark, data_dir, "web_customers"),
-        territories=read_table(spark, data_dir, "web_territories"),
-    )
-
-
 def _sales_by_product(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     shop = web_shop(spark, data_dir)
     sold = shop.sales.cells([name], SALES)
@@ -85,8 +74,8 @@ def customers_of_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for the three months of the first calendar quarter, over all years."""
-    month = ["month_number", "english_month_name"]
-    months = cube.drill_down(web_shop(spark, data_dir), "order", "calendar_quarter", 1, month, SALES)
+    shop, month = web_shop(spark, data_dir), ["month_number", "english_month_name"]
+    months = cube.drill_down(shop, "order", "calendar_quarter", 1, month, SALES)
     return months.withColumnRenamed("english_month_name", "month_name")
 
 
@@ -98,7 +87,7 @@ def cube_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, margin, share and growth per fiscal year, by territory, product and customer."""
-    return cube.analytics_report(web_shop(spark, data_dir), REPORT_SECTIONS)
+    return cube.analytics_report(web_shop(spark, data_dir), SECTIONS)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _fiscal_quarter(day: str) -> str:
     return f"([3, 4, 1, 2])[quarter({day})]"
 
 
-SALES_BY_YEAR_NON_EMPTY = f"SELECT {_YEAR} AS calendar_year, {_SALES} FROM web_order_lines GROUP BY 1"
+SALES_BY_YEAR_NON_EMPTY = f"""
+    SELECT {_YEAR} AS calendar_year, {_SALES} FROM web_order_lines GROUP BY 1"""
 
 SALES_BY_YEAR = f"""
     SELECT calendar_year, sales_amount
@@ -62,7 +63,8 @@ QUARTER_DRILL_DOWN = f"""
     LEFT JOIN web_order_lines ON month(order_date) = month_number GROUP BY 1, 2"""
 
 CUBE_PROCESS = f"""
-    SELECT grouping(order_year, territory_country, product_line, promotion_key)::INTEGER AS all_mask,
+    SELECT
+        grouping(order_year, territory_country, product_line, promotion_key)::INTEGER AS all_mask,
         order_year, territory_country, product_line, promotion_key, count(*) AS line_count,
         sum(revision_number)::BIGINT AS revision_number,
         sum(order_quantity)::BIGINT AS order_quantity, sum(unit_price) AS unit_price,

@@ -124,6 +124,14 @@ DASHBOARD_ROLLUP = columns(
     total_revenue=TOTAL_AMOUNT,
     total_cost=TOTAL_AMOUNT,
 )
+MONTHLY_TOTALS = columns(
+    order_month=DATE,
+    sales_channel=STRING,
+    order_count=BIGINT,
+    priced_orders=BIGINT,
+    units_sold=BIGINT,
+    total_revenue=TOTAL_AMOUNT,
+)
 MONTHLY_REVENUE = columns(
     order_month=DATE,
     channel=STRING,

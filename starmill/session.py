@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Ten years of month folders are listed faster directly than by a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -35,12 +35,17 @@ class DelimitedTable(Table):
     The files of sorted rows are in that order when taken by name.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, header: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.header = header
+
     def scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).options(mode="FAILFAST", **VERBATIM)
         return reader.csv(folders).fillna("")
 
-    def save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**VERBATIM).csv(folder)
+    def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
+        rows.toDF(*self.header).write.options(**VERBATIM).csv(self.folder.resolve(name))
+        return [(name, None)]
 
 
 def read_quoted(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
@@ -49,9 +54,11 @@ def read_quoted(spark: SparkSession, path: str, header: Sequence[str]) -> DataFr
     ``malformed`` holds the text of a record with too few or too many fields, else null.
     """
     declared = columns(**dict.fromkeys(header, STRING), malformed=STRING)
-    options = {"columnNameOfCorruptRecord": "malformed", "columnPruning": False, **QUOTED}
-    first = spark.read.schema(declared).options(**options).csv(path).first()
+    reader = spark.read.schema(declared).options(
+        columnNameOfCorruptRecord="malformed", columnPruning=False, **QUOTED
+    )
+    first = reader.csv(path, header=False).first()
     if first is None or tuple(first) != (*header, None):
         found = first and (first.malformed or ",".join(field or "" for field in first[:-1]))
         raise UnexpectedHeader(f"{path} should start with {','.join(header)!r}, not {found!r}")
-    return spark.read.schema(declared).options(header=True, enforceSchema=False, **options).csv(path)
+    return reader.csv(path, header=True, enforceSchema=False)

@@ -19,6 +19,14 @@ class Folder:
     def _child(self, name: str):
         return self._path(self._root, name)
 
+    def resolve(self, name: str) -> str:
+        """The URI of something inside the folder. A name that is a URI already stays as it is."""
+        return name if ":/" in name else f"{self.uri}/{name}"
+
+    def create(self) -> None:
+        """Create the folder if it is missing."""
+        self._fs.mkdirs(self._root)
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._child(name))

@@ -1,4 +1,4 @@
-"""Warehouse tables on plain Parquet, changed by writing new folders and then moving a pointer.
+"""Warehouse tables on plain Parquet, changed by writing a new folder and then moving a pointer.
 
 Spark writes every change to a fresh folder under ``data/``. A small JSON file under
 ``versions/`` then names the folders that make up the table. Until that file exists readers see
@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -21,115 +21,153 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.errors import ConcurrentWrite, StarmillError
+from starmill.errors import ConcurrentWrite
 from starmill.operators.contracts import require_same_columns
-from starmill.operators.incremental import upsert
-from starmill.session import literal_rows
+from starmill.operators.joins import sized_for_join
+from starmill.operators.ordering import sort_evenly
+from starmill.session import freeze, literal_rows
 from starmill.sources.folders import Folder
 
+# A data file is known by the last two segments of its path, which survive moving the warehouse.
+FILE = "substring_index(_metadata.file_path, '/', -2)"
 MONTH = "month"
 
 
-@dataclass(frozen=True)
-class Monthly:
-    """A layout with one folder per month of a date expression, sorted within each file.
-
-    Date filters then skip folders, key filters skip Parquet pages, and an update rewrites only
-    the months it touches.
-    """
-
-    date_expression: str
-    sort_by: tuple[str, ...] = ()
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each month into files of even size; a heavy month is split over many tasks."""
-        dated = rows.withColumn(MONTH, F.trunc(F.expr(self.date_expression), "month"))
-        return dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *self.sort_by)
-
-
 class Part(NamedTuple):
-    """One folder of a table. An adopted folder lies elsewhere and may hold any month."""
+    """One folder of a table: a path inside it, or the URI of adopted data."""
 
     folder: str
     added_in: int
     batch: str | None = None
     month: str | None = None
-    adopted: bool = False
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment, published or still a draft.
-
-    ``progress`` is where a job notes how far it has got, so that the note and the rows it
-    describes are published together.
-    """
+    """A table at one moment. Changing one writes data and gives a draft, to be published."""
 
     table: Table
-    number: int
     schema: StructType
-    parts: tuple[Part, ...]
-    progress: dict
+    number: int = 0
+    parts: tuple[Part, ...] = ()
+    retired_files: frozenset[str] = frozenset()
+    progress: dict = field(default_factory=dict)
 
     @property
     def batches(self) -> set[str]:
-        """The labels under which rows were appended."""
+        """The labels under which rows were added."""
         return {part.batch for part in self.parts if part.batch}
 
-    def read(self, wanted: Callable[[Part], bool] = lambda part: True) -> DataFrame:
-        """The rows of the wanted folders."""
-        data = f"{self.table.folder.uri}/data"
-        folders = [
-            part.folder if part.adopted else f"{data}/{part.folder}"
-            for part in filter(wanted, self.parts)
-        ]
-        if not folders:
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of this version, which stay the same when the table changes later."""
+        if not self.parts:
             return literal_rows(self.table.spark, [], self.schema)
-        return self.table.scan(folders, self.schema)
+        folders = [self.table.folder.resolve(part.folder) for part in self.parts]
+        rows = self.table.scan(folders, self.schema)
+        return rows.where(~_from_files(self.retired_files)) if self.retired_files else rows
+
+    def only(self, wanted: Callable[[Part], bool]) -> Version:
+        """This version, reduced to some of its folders."""
+        return replace(self, parts=tuple(filter(wanted, self.parts)))
 
-    def read_added_after(self, number: int) -> DataFrame:
-        """The rows appended since an earlier version."""
-        return self.read(lambda part: part.added_in > number)
+    def rows_added_after(self, number: int) -> DataFrame:
+        """The rows written since an earlier version."""
+        return self.only(lambda part: part.added_in > number).rows
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows appended under a label."""
-        return self.read(lambda part: part.batch == batch)
+    def rows_removed_after(self, number: int) -> DataFrame:
+        """The rows of an earlier version's files that have been rewritten or dropped since."""
+        earlier = self.table.version(number)
+        return earlier.rows_of_files(earlier._files() - self._files())
+
+    def rows_of_files(self, files: set[str]) -> DataFrame:
+        """The rows of some data files."""
+        return self.rows.where(_from_files(files))
+
+    def rows_of_batch(self, batch: str) -> DataFrame:
+        """The rows added under a label."""
+        return self.only(lambda part: part.batch == batch).rows
 
-    def read_months(self, first: date, last: date) -> DataFrame:
+    def rows_of_months(self, first: date, last: date) -> DataFrame:
         """The rows of the folders that may hold dates from ``first`` to ``last``."""
         low, high = first.replace(day=1).isoformat(), last.isoformat()
-        return self.read(lambda part: part.month is None or low <= part.month <= high)
+        return self.only(lambda part: part.month is None or low <= part.month <= high).rows
 
-    def months_changed_since(self, number: int) -> set[str | None]:
-        """The months that gained or lost a folder since an earlier version; None means any."""
-        earlier = self.table.version(number)
-        return {part.month for part in set(self.parts) ^ set(earlier.parts)}
+    def add(self, rows: DataFrame, batch: str | None = None) -> tuple[Version, DataFrame]:
+        """A draft with more rows, and those rows as stored. Differing columns are refused."""
+        require_same_columns(self.schema, rows.schema)
+        written = self.table.save(rows.select(*self.schema.names), f"data/{uuid.uuid4().hex}")
+        added = tuple(Part(folder, self.number + 1, batch, month) for folder, month in written)
+        draft = replace(self, parts=self.parts + added)
+        return draft, (draft.only(added.__contains__) if self.parts else draft).rows
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> tuple[Version, DataFrame]:
+        """Like ``add``, but the rows replace all stored ones with their keys.
+
+        The rows are computed once, and only the files that hold one of their keys are rewritten.
+        """
+        draft, batch = self.add(rows)
+        files, replaced = self.find_keys(batch, keys)
+        return draft.rewrite(files, lambda old: old.join(replaced, list(keys), "left_anti")), batch
+
+    def find_keys(self, batch: DataFrame, keys: Sequence[str]) -> tuple[set[str], DataFrame]:
+        """The files that hold a key of the batch, and those keys. Only key columns are read."""
+        wanted = batch.select(*keys)
+        if not self.parts:
+            return set(), wanted.limit(0)
+        stored = self.rows.select(*keys, F.expr(FILE).alias("_file")).distinct()
+        found = freeze(stored.join(sized_for_join(wanted, wanted.count()), list(keys), "left_semi"))
+        per_file = dict(found.groupBy("_file").count().collect())
+        return set(per_file), sized_for_join(found.drop("_file"), sum(per_file.values()))
+
+    def find_rows(self, condition: Column) -> set[str]:
+        """The files that hold a row for which the condition is true."""
+        if not self.parts:
+            return set()
+        return {row[0] for row in self.rows.where(condition).selectExpr(FILE).distinct().collect()}
+
+    def rewrite(self, files: set[str], change: Callable[[DataFrame], DataFrame]) -> Version:
+        """A draft in which the rows of some files give way to what ``change`` makes of them."""
+        if not files:
+            return self
+        draft, _ = self.add(change(self.rows_of_files(files)))
+        retired, parts = self.retired_files | files, list(draft.parts)
+        parents = {file.split("/")[0] for file in files}
+        for part in self.parts:
+            if not part.folder.startswith("data/") or part.folder.split("/")[-1] in parents:
+                held = replace(self, parts=(part,), retired_files=frozenset())._files()
+                if held <= retired:
+                    retired -= held
+                    parts.remove(part)
+        return replace(draft, parts=tuple(parts), retired_files=retired)
 
     def publish(self, **progress) -> None:
-        """Make this draft the table's current version."""
+        """Make this draft the table's next version.
+
+        ``progress`` is a job's note on how far it has got. It is published together with the rows
+        that it describes, and is kept until a later note of the same name replaces it.
+        """
         pointer = {
             "schema": self.schema.jsonValue(),
             "parts": [part._asdict() for part in self.parts],
+            "retired_files": sorted(self.retired_files),
             "progress": self.progress | progress,
         }
-        if not self.table.folder.create_text(_pointer_name(self.number), json.dumps(pointer)):
-            raise ConcurrentWrite(f"{self.table.path} was changed by another job")
+        if not self.table.folder.create_text(_pointer_name(self.number + 1), json.dumps(pointer)):
+            raise ConcurrentWrite(f"{self.table.path} already has a version {self.number + 1}")
 
-
-def _pointer_name(number: int) -> str:
-    return f"versions/{number:010d}.json"
+    def _files(self) -> set[str]:
+        listed = {"/".join(path.split("/")[-2:]) for path in self.rows.inputFiles()}
+        return listed - self.retired_files
 
 
 class Table:
     """A stored table with declared columns. It reads as empty until it is first written."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, layout: Monthly | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.layout = layout
 
     @cached_property
     def folder(self) -> Folder:
@@ -140,21 +178,24 @@ class Table:
         """Read data folders in this table's file format."""
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def save(self, rows: DataFrame, folder: str) -> None:
-        """Write one new data folder in this table's file format."""
-        if self.layout:
-            self.layout.arrange(rows).write.partitionBy(MONTH).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+    def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
+        """Write rows under a new name, and return the folders made, each with its month if any."""
+        rows.write.parquet(self.folder.resolve(name))
+        return [(name, None)]
 
     def version(self, number: int) -> Version:
         """A published version. Number 0 is the table before its first write."""
         if number == 0:
-            return Version(self, 0, self.schema, (), {})
+            return Version(self, self.schema)
         pointer = json.loads(self.folder.read_text(_pointer_name(number)))
-        schema = StructType.fromJson(pointer["schema"])
-        parts = tuple(Part(**part) for part in pointer["parts"])
-        return Version(self, number, schema, parts, pointer["progress"])
+        return Version(
+            self,
+            StructType.fromJson(pointer["schema"]),
+            number,
+            tuple(Part(**part) for part in pointer["parts"]),
+            frozenset(pointer["retired_files"]),
+            pointer["progress"],
+        )
 
     def current(self) -> Version:
         """The latest published version. Numbers have no gaps, so a few probes find the last."""
@@ -169,104 +210,80 @@ class Table:
         return self.version(first_missing - 1)
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them when the table changes later."""
-        return self.current().read()
+        """The current rows."""
+        return self.current().rows
 
     def adopt(self, path: str) -> None:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        if self.current().number:
-            raise StarmillError(f"{self.path} already has contents")
-        part = Part(Folder(self.spark, path).uri, added_in=1, adopted=True)
-        Version(self, 1, self.spark.read.parquet(path).schema, (part,), {}).publish()
+        """Start a new table from existing Parquet data, which is neither copied nor changed."""
+        part = Part(Folder(self.spark, path).uri, added_in=1)
+        Version(self, self.spark.read.parquet(path).schema, parts=(part,)).publish()
 
     def draft(self, rows: DataFrame) -> Version:
         """Write the table's next contents, which can be tested before they are published."""
-        return self._write(self.current(), self.schema, rows, kept=())
-
-    def draft_months(self, rows: DataFrame, months: set[str]) -> Version:
-        """Like ``draft``, but the rows replace only the given months."""
         base = self.current()
-        kept = [part for part in base.parts if part.month not in months]
-        return self._write(base, base.schema, rows, kept)
+        return Version(self, self.schema, base.number, progress=base.progress).add(rows)[0]
 
     def replace(self, rows: DataFrame, **progress) -> DataFrame:
-        """Replace all contents and return them as stored."""
+        """Replace all contents and return them as stored. The rows may be read from this table."""
         draft = self.draft(rows)
         draft.publish(**progress)
-        return draft.read()
+        return draft.rows
 
     def append(self, rows: DataFrame, batch: str | None = None, **progress) -> DataFrame:
         """Add rows and return them as stored. A ``batch`` label is only ever appended once."""
         base = self.current()
         if batch in base.batches:
-            return base.read_batch(batch)
-        draft = self._write(base, base.schema, rows, base.parts, batch)
+            return base.rows_of_batch(batch)
+        draft, stored = base.add(rows, batch)
         draft.publish(**progress)
-        return draft.read_added_after(base.number)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = upsert,
-        **progress,
-    ) -> None:
-        """Combine new rows with the stored ones that share their keys; by default, replace them.
-
-        With a monthly layout only the folders that hold one of the keys are rewritten. ``rows``
-        is read more than once, so materialize it first if it is costly.
-        """
-        base = self.current()
-        require_same_columns(base.schema, rows.schema)
-        touched = self._parts_with(base, lambda stored: stored.join(rows, list(keys), "left_semi"))
-        merged = combine(base.read(touched.__contains__), rows, keys)
-        kept = [part for part in base.parts if part not in touched]
-        self._write(base, base.schema, merged, kept).publish(**progress)
+        return stored
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **progress) -> DataFrame:
+        """Store rows in place of all those with their keys, and return them as stored."""
+        draft, stored = self.current().upsert(rows, keys)
+        draft.publish(**progress)
+        return stored
 
     def remove_rows(self, condition: Column) -> None:
         """Publish the table without the rows for which the condition is true."""
         base = self.current()
-        touched = self._parts_with(base, lambda stored: stored.where(condition))
-        if touched:
-            survivors = base.read(touched.__contains__).where(~condition.eqNullSafe(True))
-            kept = [part for part in base.parts if part not in touched]
-            self._write(base, base.schema, survivors, kept).publish()
+        if files := base.find_rows(condition):
+            base.rewrite(files, lambda old: old.where(~condition.eqNullSafe(True))).publish()
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not name, for storage housekeeping."""
-        used = {part.folder for part in self.current().parts}
-        written = [folder for name in self.folder.names("data") for folder, _ in self._split(name)]
-        return [f"{self.folder.uri}/data/{folder}" for folder in written if folder not in used]
-
-    def _write(
-        self,
-        base: Version,
-        schema: StructType,
-        rows: DataFrame,
-        kept: Iterable[Part],
-        batch: str | None = None,
-    ) -> Version:
-        require_same_columns(schema, rows.schema)
-        name, number = uuid.uuid4().hex, base.number + 1
-        self.save(rows.select(*schema.names), f"{self.folder.uri}/data/{name}")
-        added = [Part(folder, number, batch, month) for folder, month in self._split(name)]
-        return Version(self, number, schema, (*kept, *added), base.progress)
-
-    def _split(self, name: str) -> list[tuple[str, str | None]]:
-        """The folders of one write, each with its month."""
-        if not self.layout:
-            return [(name, None)]
-        prefix = f"{MONTH}="
-        entries = [entry for entry in self.folder.names(f"data/{name}") if entry.startswith(prefix)]
-        return [(f"{name}/{entry}", entry.removeprefix(prefix)) for entry in entries]
-
-    def _parts_with(self, base: Version, matches: Callable[[DataFrame], DataFrame]) -> set[Part]:
-        """The folders that hold matching rows. A table without a layout counts as one folder."""
-        if not (self.layout and base.parts):
-            return set(base.parts)
-        files = base.read().withColumn("_file", F.col("_metadata.file_path"))
-        folder = F.substring_index(F.substring_index("_file", "/", -3), "/", 2)
-        found = {row[0] for row in matches(files).select(folder).distinct().collect()}
-        own = {part for part in base.parts if part.folder in found}
-        found_elsewhere = len(found) > len(own)
-        return own | {part for part in base.parts if part.adopted and found_elsewhere}
+        """The data folders that the current version does not need, for storage housekeeping."""
+        used = {part.folder.split("/")[1] for part in self.current().parts}
+        unused = (name for name in self.folder.names("data") if name not in used)
+        return [self.folder.resolve(f"data/{name}") for name in unused]
+
+
+class ClusteredTable(Table):
+    """A table with one folder per month of a date, whose files cover narrow ranges of some keys.
+
+    A lookup by date then skips folders, and one by key skips files and pages. The rows are cut
+    into ranges of equal size, so a heavy month or key gets more files rather than a slower task.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, day: str, keys: Sequence[str]
+    ):
+        super().__init__(spark, path, schema)
+        self.day = day
+        self.keys = keys
+
+    def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
+        dated = rows.withColumn(MONTH, F.trunc(self.day, "month"))
+        arranged = sort_evenly(dated, [MONTH, *self.keys, self.day])
+        arranged.write.partitionBy(MONTH).parquet(self.folder.resolve(name))
+        months = [entry for entry in self.folder.names(name) if entry.startswith(f"{MONTH}=")]
+        return [(f"{name}/{entry}", entry.removeprefix(f"{MONTH}=")) for entry in months]
+
+
+def _pointer_name(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
+def _from_files(files: Collection[str]) -> Column:
+    """Whether a row comes from one of the files. Spark applies this before it opens any."""
+    quoted = ", ".join("'" + file.replace("'", r"\'") + "'" for file in sorted(files))
+    return F.expr(f"{FILE} IN ({quoted})" if files else "false")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.paths import feed_name
 from starmill.functions.times import utc_day
-from starmill.operators.incremental import upsert_null_safe
+from starmill.operators.incremental import upsert
 from starmill.operators.keys import count_by
 from starmill.plans import feed
 from starmill.sources.tables import Table
@@ -64,7 +64,7 @@ def _store_totals(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int
     def store(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         try:
-            table.merge(changed, keys, upsert_null_safe)
+            table.replace(upsert(table.read(), changed, keys))
         finally:
             changed.unpersist()
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
-from starmill.operators.dedup import keep_latest
+from starmill.functions import amounts
+from starmill.operators.star import sums
 from starmill.plans import dashboard, feed
 from starmill.session import run_together
 from starmill.streaming.runner import start_stream
@@ -41,40 +42,57 @@ def start_order_stream(
 
 def apply_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Apply one batch of raw lines. Applying it again changes nothing."""
-    orders = feed.winning_orders(lines).select(*schemas.LIVE_ORDERS.names).persist()
     rejects = feed.rejected_lines(lines, datetime.now(UTC))
-    try:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.live_orders.merge(orders, KEY, _keep_newer),
-            lambda: warehouse.live_rejects.append(rejects, batch=f"orders-{batch_id}"),
-        )
-    finally:
-        orders.unpersist()
+    run_together(
+        warehouse.spark,
+        lambda: _merge_orders(warehouse, lines),
+        lambda: warehouse.live_rejects.append(rejects, batch=f"orders-{batch_id}"),
+    )
 
 
 def refresh_revenue(warehouse: Warehouse, members: DataFrame) -> None:
-    """Sum again the months of the live orders that changed since the summary was last stored.
+    """Bring the monthly revenue up to date with the live orders, reading only what changed.
 
-    A correction changes both the month that it leaves and the one that it enters, so its earlier
-    amounts are taken back without any bookkeeping of differences.
+    The running totals are kept by the channel as the feed wrote it, so that amounts are taken
+    back from where they were put even if the master list has changed in between.
     """
-    orders, summary = warehouse.live_orders.current(), warehouse.live_revenue.current()
-    months = orders.months_changed_since(summary.progress.get("orders_version", 0))
-    if not months:
-        return
-    changed = orders.read(lambda part: part.month in months)
-    fresh = dashboard.summarize(
-        dashboard.sales_from_silver(changed, members, ["channel"]),
-        [dashboard.order_month(), dashboard.member("channel")],
-        ["order_count", "units_sold", "total_revenue"],
+    totals = dashboard.sales_from_silver(_update_totals(warehouse), members, ["channel"])
+    revenue = F.when(F.sum("priced_orders") > 0, amounts.total("total_revenue"))
+    summary = totals.groupBy("order_month", dashboard.member("channel")).agg(
+        *sums(totals, ["order_count", "units_sold"]), revenue.alias("total_revenue")
     )
-    unchanged = summary.read().where(~F.col("order_month").cast("string").isin(*months))
-    warehouse.live_revenue.replace(unchanged.unionByName(fresh), orders_version=orders.number)
-
+    warehouse.live_revenue.replace(summary)
+
+
+def _merge_orders(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the batch's winners, unless the table already has a later line of the same order."""
+    stored = warehouse.live_orders.current()
+    files, known = stored.find_keys(feed.parse_lines(lines, KEY).select(*KEY).distinct(), KEY)
+    challenged = stored.rows_of_files(files).join(known, KEY, "left_semi")
+    contenders = challenged.select(*schemas.BRONZE.names).unionByName(lines)
+    winners = feed.winning_orders(contenders).select(*schemas.LIVE_ORDERS.names)
+    draft, _ = stored.add(winners)
+    draft.rewrite(files, lambda old: old.join(known, KEY, "left_anti")).publish()
+
+
+def _update_totals(warehouse: Warehouse) -> DataFrame:
+    """Add the orders written since the totals were stored, and take back those they replaced."""
+    orders, totals = warehouse.live_orders.current(), warehouse.live_totals.current()
+    counted = totals.progress.get("orders_version", 0)
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(
+            dashboard.order_month(),
+            "sales_channel",
+            F.lit(sign).alias("order_count"),
+            F.when(F.isnotnull("unit_price"), sign).otherwise(0).alias("priced_orders"),
+            (F.col("units_sold") * sign).alias("units_sold"),
+            (amounts.revenue() * sign).alias("total_revenue"),
+        )
 
-def _keep_newer(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Only the stored orders that the batch challenges are ranked again."""
-    challenged = stored.join(batch, keys, "left_semi")
-    winners = keep_latest(challenged.unionByName(batch), keys, feed.RECENCY)
-    return stored.join(batch, keys, "left_anti").unionByName(winners)
+    terms = totals.rows.unionByName(signed(orders.rows_added_after(counted), 1)).unionByName(
+        signed(orders.rows_removed_after(counted), -1)
+    )
+    summed = terms.groupBy(*terms.columns[:2]).agg(*sums(terms, terms.columns[2:]))
+    remaining = summed.where(F.col("order_count") > 0)
+    return warehouse.live_totals.replace(remaining, orders_version=orders.number)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starmill.sources.folders import Folder
 from starmill.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -15,6 +16,7 @@ def read_landing(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, a bounded number at a time."""
+    Folder(spark, folder).create()
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 

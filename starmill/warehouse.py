@@ -4,10 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmill import schemas
-from starmill.sources.tables import Monthly, Table
-
-BY_ORDER_MONTH = Monthly("order_date")
-BY_MONTH_AND_KEYS = Monthly("order_date", sort_by=("country_key", "product_key", "order_date"))
+from starmill.sources.tables import ClusteredTable, Table
 
 
 class Warehouse:
@@ -31,11 +28,11 @@ class Warehouse:
 
         self.bronze = table("bronze/raw_sales_records", schemas.BRONZE)
 
-        self.silver = table("silver/sales_records", schemas.SILVER, BY_ORDER_MONTH)
+        self.silver = table("silver/sales_records", schemas.SILVER)
         self.rejection_log = table("silver/rejection_log", schemas.REJECTS)
         self.reject_history = table("silver/reject_history", schemas.REJECT_HISTORY)
         self.quarantine = table("silver/quarantine", schemas.REJECTS)
-        self.live_orders = table("silver/live_orders", schemas.LIVE_ORDERS, BY_ORDER_MONTH)
+        self.live_orders = table("silver/live_orders", schemas.LIVE_ORDERS)
         self.live_rejects = table("silver/live_rejection_log", schemas.REJECTS)
 
         self.master_lists = {
@@ -44,16 +41,13 @@ class Warehouse:
         self.dimensions = {
             name: table(f"gold/dim_{name}", schemas.dimension(name)) for name in schemas.DIMENSIONS
         }
-        self.fact = table("gold/fact_sales", schemas.FACT, BY_MONTH_AND_KEYS)
-        self.fact_history = table("gold/fact_sales_history", schemas.SALE, BY_MONTH_AND_KEYS)
+        self.fact = self._fact_table("gold/fact_sales", schemas.FACT)
+        self.fact_history = self._fact_table("gold/fact_sales_history", schemas.SALE)
         self.dashboard_rollup = table("gold/dashboard_rollup", schemas.DASHBOARD_ROLLUP)
+        self.live_totals = table("gold/live_monthly_totals", schemas.MONTHLY_TOTALS)
         self.live_revenue = table("gold/live_monthly_revenue", schemas.MONTHLY_REVENUE)
 
-        self.task_runs = table(
-            "observability/task_runs",
-            schemas.TASK_RUNS,
-            Monthly("coalesce(started_at, finished_at)"),
-        )
+        self.task_runs = table("observability/task_runs", schemas.TASK_RUNS)
         self.test_results = table("observability/test_results", schemas.TEST_RESULTS)
         self.row_counts = table("observability/layer_row_counts", schemas.ROW_COUNTS)
         self.freshness = table("observability/freshness", schemas.FRESHNESS)
@@ -64,6 +58,10 @@ class Warehouse:
         """The folder of this name inside the warehouse."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType, layout: Monthly | None = None) -> Table:
+    def table(self, name: str, schema: StructType) -> Table:
         """The table of this name inside the warehouse."""
-        return Table(self.spark, self.path(name), schema, layout)
+        return Table(self.spark, self.path(name), schema)
+
+    def _fact_table(self, name: str, schema: StructType) -> Table:
+        keys = ["country_key", "product_key", "channel_key"]
+        return ClusteredTable(self.spark, self.path(name), schema, "order_date", keys)

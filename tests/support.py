@@ -1,17 +1,27 @@
 """Comparing results, and building the small inputs that tests start from."""
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from starmill import schemas
+from starmill.plans import feed, master_data
 from starmill.queries.dataset import TABLES, table_path
+from starmill.session import literal_rows
+from starmill.sources.tables import Table, Version
+
+MEMBER_NAMES = dict(zip(schemas.DIMENSIONS, ["Aland", "North", "Quay", "Rope", "Bulk", "Shop"]))
 
 
 def at(text: str) -> datetime:
@@ -49,7 +59,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    """Equal column names and equal rows in any order. Only floats may differ, in their last bits."""
+    """Equal column names and equal rows in any order. Floats may differ in their last bits."""
     assert actual.columns == expected.column_names
     floats = [pa.types.is_floating(field.type) for field in expected.schema]
 
@@ -76,6 +86,49 @@ def put_file(root: Path, path: str, content: bytes | Sequence[str], modified="20
     os.utime(file, (at(modified).timestamp(),) * 2)
 
 
+def put_master_files(root: Path) -> None:
+    """Write the six master files, each with the one member that ``feed_line`` names."""
+    for name, header in master_data.HEADERS.items():
+        put_file(root, f"{name}.csv", [",".join(header), f"1,{MEMBER_NAMES[name]}"])
+
+
+def bronze_rows(spark: SparkSession, *lines: str, day="2025-04-02", file="a/1.csv") -> DataFrame:
+    """Lines as the bronze rows of one file."""
+    rows = [(file, at(day), number, line) for number, line in enumerate(lines, 1)]
+    return literal_rows(spark, rows, schemas.BRONZE)
+
+
+def silver_rows(spark: SparkSession, *lines: str, file="a/1.csv") -> DataFrame:
+    """The silver rows that valid lines give."""
+    orders = feed.winning_orders(bronze_rows(spark, *lines, file=file))
+    return feed.as_silver(orders, at("2025-04-02"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the rows were already collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def interrupted_at(table: Table) -> Iterator[None]:
+    """Expect the block to die just before it would publish to the table."""
+    publish = Version.publish
+
+    def dying(version: Version, **progress) -> None:
+        if version.table.path == table.path:
+            raise Interrupted("Interrupted")
+        publish(version, **progress)
+
+    with patch.object(Version, "publish", dying), pytest.raises(Exception, match="Interrupted"):
+        yield
+
+
 def feed_line(order_id="1", order_date="2025-04-01", units="2", **changed: str) -> str:
     """A made-up feed line, valid unless a field is changed."""
     fields = {
