@@ -16,6 +16,7 @@ from starmill import schemas
 from starmill.errors import RunFailed, StarmillError
 from starmill.functions.paths import SOURCE_PREFIX
 from starmill.plans import (
+    alerts,
     archive,
     bronze,
     dashboard,
@@ -24,8 +25,8 @@ from starmill.plans import (
     feed,
     gate,
     gold,
+    housekeeping,
     master_data,
-    monitoring,
     nightly,
     replay,
     silver,
@@ -54,7 +55,8 @@ OPTIONS = {
     "stop-after": {"choices": nightly.TASKS, "help": "stop once this task is done"},
     "mark": {"type": date.fromisoformat, "required": True, "help": "date to set the mark back to"},
     "through": {"type": date.fromisoformat, "default": date.max, "help": "last day to replay"},
-    "days": {"type": int, "default": monitoring.RETENTION_DAYS, "help": "days to keep"},
+    "days": {"type": int, "default": housekeeping.RETENTION_DAYS, "help": "days to keep"},
+    "statement": {"required": True, "help": "the SQL text"},
     "lists": {"required": True, "help": "folder with the six master-data files"},
     "extracts": {"required": True, "help": "folder with the older system's export folders"},
     "folders": {"nargs": "+", "required": True, "help": "export folders to read"},
@@ -203,8 +205,34 @@ def _refresh_dashboard(warehouse: Warehouse, args: Namespace) -> None:
 
 @command("purge-logs", "days")
 def _purge_logs(warehouse: Warehouse, args: Namespace) -> None:
-    """Remove expired entries from the run log."""
-    monitoring.purge_run_log(warehouse, args.run_time, args.days)
+    """Remove expired entries from the run log, and gather the logs' small files."""
+    housekeeping.purge_run_log(warehouse, args.run_time, args.days)
+    housekeeping.compact_logs(warehouse)
+
+
+@command("list-unused")
+def _list_unused(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the data folders that no table needs any more."""
+    for folder in housekeeping.unused_folders(warehouse):
+        print(folder)
+
+
+@command("alerts")
+def _alerts(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the last day's failed or slow runs, failed tests and stale feeds."""
+    logs = warehouse.task_runs.read(), warehouse.test_results.read(), warehouse.freshness.read()
+    raised = materialize(alerts.collect_alerts(*logs, args.run_time))
+    _show(raised)
+    if count := raised.count():
+        raise RunFailed(f"{count} alerts")
+
+
+@command("sql", "statement")
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables, which have names such as gold_fact_sales."""
+    warehouse.create_views()
+    feed.publish_staging_view(warehouse.bronze.read())
+    _show(warehouse.spark.sql(args.statement))
 
 
 @command("copy-extracts", *EXTRACT_OPTIONS, "target")

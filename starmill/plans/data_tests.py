@@ -1,5 +1,6 @@
 """The data tests of silver and gold. All tests of a suite run, whatever the others find."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -28,15 +29,12 @@ from starmill.plans.feed import MAX_UNITS
 from starmill.session import literal_rows
 from starmill.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 REQUIRED = ("order_id", "order_date", "units_sold", "unit_price", "unit_cost")
 SHOWN = ("order_id", "order_date", "ship_date", "units_sold", "unit_price", "unit_cost")
 NAME_REQUIRED = ("country", "product", "category", "channel")
 
-# Silver's published contract does not cover the branch and category columns.
-SILVER_CONTRACT = StructType(
-    [field for field in schemas.SILVER if field.name not in ("branch_raw", "category_raw")]
-)
-
 
 @dataclass(frozen=True)
 class Verdict:
@@ -128,11 +126,13 @@ def run_gold_tests(
     return record(warehouse, union_all(counts), run_time, warn_only)
 
 
-def check_silver_contract(orders: DataFrame) -> Verdict:
-    """Hold silver to its published contract; ``failed`` names the columns that break it."""
-    report = contract_report(orders, SILVER_CONTRACT, REQUIRED)
+def check_silver_contract(orders: DataFrame, declared: StructType = schemas.SILVER) -> Verdict:
+    """Hold silver to the declared columns; ``failed`` names those that break the contract."""
+    report = contract_report(orders, declared, REQUIRED)
     findings = report.collect()
     broken = [row.column_name for row in findings if row.verdict != "ok"]
+    if broken:
+        logger.warning("silver's contract is broken by %s", ", ".join(broken))
     return Verdict(literal_rows(orders.sparkSession, findings, report.schema), broken)
 
 

@@ -124,15 +124,17 @@ def winning_orders(
     rules: RuleSet = BASIC,
     names: Sequence[str] = ALL_COLUMNS,
     per: Sequence[str] = (),
+    count_as: str | None = None,
 ) -> DataFrame:
     """The latest valid line of each order, with the named order columns.
 
     Lines are validated first, so a newer invalid line displaces nothing. Only the raw line goes
     through the shuffle; its fields are converted afterwards, for the winners alone. With ``per``,
-    an order has one winner for each value of those columns.
+    an order has one winner for each value of those columns. ``count_as`` names an added column
+    with the number of valid lines that the winner was chosen from.
     """
     contenders = valid_lines(lines, rules).select(*per, "order_id", *RECENCY)
-    winners = keep_latest(contenders, ["order_id", *per], RECENCY)
+    winners = keep_latest(contenders, ["order_id", *per], RECENCY, count_as)
     return parse_lines(winners.drop("order_id"), names)
 
 

@@ -1,7 +1,8 @@
 """Forecasting monthly units: a straight trend per item, times a season that all items share.
 
 One item's few Decembers say little about its December, so the seasonal index is pooled. Each
-item's trend is then fitted to its history with the season taken out.
+item's trend is then fitted to its history with the season taken out. A freak month, such as a file
+loaded many times over, is clipped first so that it bends neither trend nor season.
 """
 
 from datetime import date
@@ -14,6 +15,10 @@ from starmill.session import materialize
 HORIZON_MONTHS = 6
 MIN_ACTIVE_MONTHS = 24
 
+# A month counts for at most twice what the item sells in its 90th-percentile month.
+CLIP_PERCENTILE = 0.9
+CLIP_FACTOR = 2
+
 
 def forecast_units(
     orders: DataFrame,
@@ -27,19 +32,23 @@ def forecast_units(
     hold for the forecast months is given beside the prediction as ``actual_units``.
     """
     origin = F.lit(first_month.replace(day=1))
-    series = materialize(_monthly_series(orders, origin, horizon, min_active_months))
-    series = series.withColumn("season", F.pmod("step", F.lit(12)))
     past = F.col("step") < 0
-    past_units = F.when(past, F.col("units"))
+    sold = F.when(past & (F.col("units") > 0), F.col("units"))
+    good_month = F.percentile(sold, CLIP_PERCENTILE).over(Window.partitionBy("item_type"))
+    series = materialize(
+        _monthly_series(orders, origin, horizon, min_active_months)
+        .withColumn("history", F.when(past, F.least("units", good_month * CLIP_FACTOR)))
+        .withColumn("season", F.pmod("step", F.lit(12)))
+    )
 
     seasons = (
-        series.withColumn("trend", _trend(past_units))
+        series.withColumn("trend", _trend(F.col("history")))
         .where(past)
         .groupBy("season")
-        .agg(F.try_divide(F.sum("units"), F.sum("trend")).alias("index"))
+        .agg(F.try_divide(F.sum("history"), F.sum("trend")).alias("index"))
     )
     seasoned = series.join(seasons, "season", "left").fillna({"index": 1.0})
-    predicted = _trend(F.try_divide(past_units, "index")) * F.col("index")
+    predicted = _trend(F.try_divide("history", "index")) * F.col("index")
     return (
         seasoned.withColumn("predicted_units", F.round(predicted, 2))
         .where(~past)

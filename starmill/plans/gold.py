@@ -1,7 +1,7 @@
 """Building the star: six dimensions from the master lists, and the sales fact from silver."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
@@ -22,7 +22,7 @@ from starmill.operators.fields import union_all
 from starmill.operators.keys import count_by
 from starmill.operators.ordering import number_rows
 from starmill.operators.rules import count_violations
-from starmill.plans import data_tests
+from starmill.plans import data_tests, silver
 from starmill.session import literal_rows, run_together
 from starmill.sources.tables import Version
 from starmill.warehouse import Warehouse
@@ -67,11 +67,12 @@ class GoldTables:
 
     dimensions: DimensionTables
     fact: Version
+    notes: dict = field(default_factory=dict)
 
     def publish(self) -> None:
         """Make the drafts current, the dimensions before the fact that refers to them."""
         self.dimensions.publish()
-        self.fact.publish()
+        self.fact.publish(**self.notes)
 
 
 def published_gold(warehouse: Warehouse) -> GoldTables:
@@ -89,7 +90,7 @@ def draft_dimensions(warehouse: Warehouse, dimensions: DataFrame) -> DimensionTa
     """Write the six dimension tables, and make sure that their keys are present and unique."""
 
     def write(name: str) -> Version:
-        return warehouse.dimensions[name].draft(dimension_table(dimensions, name))
+        return warehouse.dimensions[name].draft(dimension_table(dimensions, name).hint("rebalance"))
 
     keys = count_by(dimensions, ["dimension", "member_key"])
     bad_keys = keys.where(F.isnull("member_key") | (F.col("row_count") > 1))
@@ -129,28 +130,42 @@ def fact_rows(orders: DataFrame, dimensions: DataFrame) -> DataFrame:
     return with_totals(with_members(orders, dimensions)).select(*schemas.FACT.names)
 
 
-def draft_gold(
-    warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
-) -> GoldTables:
-    """Write the dimensions, then the fact, and log how many facts fell back to Unknown."""
-    dimensions = dimensions_of(members)
-    dimension_tables = draft_dimensions(warehouse, dimensions)
-    fact = warehouse.fact.draft(fact_rows(orders, dimensions))
-    unknown = {test: F.col(f"{name}_key") == UNKNOWN_KEY for name, test in MISS_TESTS.items()}
-    misses = count_violations(fact.rows, unknown)
-    data_tests.log_outcomes(warehouse, misses, run_time, warn_only=MISS_TESTS.values())
-    return GoldTables(dimension_tables, fact)
-
-
 def rebuild_gold(
     warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
 ) -> GoldTables:
     """Replace the star. Nothing is published until all seven tables are written."""
-    star = draft_gold(warehouse, orders, members, run_time)
+    dimensions = dimensions_of(members)
+    dimension_tables = draft_dimensions(warehouse, dimensions)
+    star = GoldTables(dimension_tables, warehouse.fact.draft(fact_rows(orders, dimensions)))
+    _log_unknown_keys(warehouse, star.fact.rows, run_time)
     star.publish()
     return star
 
 
+def draft_gold_update(warehouse: Warehouse, members: DataFrame, run_time: datetime) -> GoldTables:
+    """Write the star that rebuilding it from silver would give, without publishing it.
+
+    When every name still leads to the same key and silver has only had incremental loads since
+    the last update, just the orders of those loads are merged into the fact.
+    """
+    dimensions = dimensions_of(members)
+    dimension_tables, lookups = run_together(
+        warehouse.spark,
+        lambda: draft_dimensions(warehouse, dimensions),
+        lambda: dimensions.agg(F.bit_xor(F.xxhash64(*dimensions.columns))).first()[0],
+    )
+    orders, fact = warehouse.silver.current(), warehouse.fact.current()
+    merged = None
+    if fact.notes.get("lookups") == lookups:
+        merged = silver.orders_merged_since(orders, fact.notes["silver_version"])
+    if merged is None:
+        fact = warehouse.fact.draft(fact_rows(orders.rows, dimensions))
+    else:
+        fact, _ = fact.upsert(fact_rows(merged, dimensions), ["order_id"])
+    _log_unknown_keys(warehouse, fact.rows, run_time)
+    return GoldTables(dimension_tables, fact, {"lookups": lookups, "silver_version": orders.number})
+
+
 def read_fact(warehouse: Warehouse, first: date, last: date, **keys: Sequence[str]) -> DataFrame:
     """The facts ordered in a date range that have one of the given keys in each key column.
 
@@ -201,3 +216,9 @@ def record_misses(
     )
     data_tests.log_outcomes(warehouse, outcomes, run_time, warn_only=MISS_TESTS.values())
     return report
+
+
+def _log_unknown_keys(warehouse: Warehouse, fact: DataFrame, run_time: datetime) -> None:
+    unknown = {test: F.col(f"{name}_key") == UNKNOWN_KEY for name, test in MISS_TESTS.items()}
+    misses = count_violations(fact, unknown)
+    data_tests.log_outcomes(warehouse, misses, run_time, warn_only=MISS_TESTS.values())

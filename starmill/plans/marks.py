@@ -30,20 +30,19 @@ def read_mark(warehouse: Warehouse, source: str = SALES) -> date:
 def set_mark(warehouse: Warehouse, mark: date, run_time: datetime, source: str = SALES) -> None:
     """Overwrite a mark. Setting it back makes the next load take what it had dropped as late."""
     row = literal_rows(warehouse.spark, [(source, mark, in_utc(run_time))], schemas.WATERMARKS)
-    warehouse.watermarks.replace(upsert(warehouse.watermarks.read(), row, SOURCE))
+    warehouse.watermarks.update(lambda stored: upsert(stored, row, SOURCE))
 
 
 def set_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> None:
     """Overwrite the marks of the given feeds."""
-    table = warehouse.feed_watermarks
-    table.replace(upsert(table.read(), _stamped(marks, run_time), SOURCE))
+    rows = _stamped(marks, run_time)
+    warehouse.feed_watermarks.update(lambda stored: upsert(stored, rows, SOURCE))
 
 
 def add_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> None:
     """Store the marks of feeds that have none yet, a null one as the epoch. Others are kept."""
-    complete = marks.withColumn("watermark", F.coalesce("watermark", F.lit(EPOCH)))
-    table = warehouse.feed_watermarks
-    table.replace(insert_missing(table.read(), _stamped(complete, run_time), SOURCE))
+    rows = _stamped(marks.withColumn("watermark", F.coalesce("watermark", F.lit(EPOCH))), run_time)
+    warehouse.feed_watermarks.update(lambda stored: insert_missing(stored, rows, SOURCE))
 
 
 def _stamped(marks: DataFrame, run_time: datetime) -> DataFrame:

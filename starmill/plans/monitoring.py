@@ -1,6 +1,6 @@
 """Watching the pipeline itself: runs, durations, test trends, table sizes and freshness."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,10 @@ from starmill.session import materialize
 from starmill.warehouse import Warehouse
 
 HISTORY_DAYS = 30
-RETENTION_DAYS = 90
 STALE_AFTER_HOURS = 24
 SLOW_FACTOR = 2
 
 
-def _duration_micros() -> Column:
-    return times.micros_between("started_at", "finished_at")
-
-
 def run_history(runs: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
     """The task attempts that started in the last days, with their durations."""
     return runs.where(times.within_last_days("started_at", as_of, days)).select(
@@ -73,34 +68,24 @@ def timed_runs(runs: DataFrame) -> DataFrame:
     return runs.where(usable).withColumn("micros", _duration_micros())
 
 
-def slow_runs(runs: DataFrame, factor: int = SLOW_FACTOR) -> DataFrame:
+def slow_tasks(runs: DataFrame, factor: int = SLOW_FACTOR) -> DataFrame:
     """The timed runs that took more than ``factor`` times the mean of their task's earlier runs."""
+    timed = timed_runs(runs).select("run_id", "task_id", "source_name", "started_at", "micros")
+    return _slower_than_before(timed, "task_id", factor)
 
-    def too_slow(micros: str) -> Column:
-        exact = F.col(micros).cast("decimal(19,0)")
-        return exact * F.col("runs_before") > F.col("total_before") * factor
 
-    timed, moment = timed_runs(runs), ["task_id", "started_at"]
-    instants = timed.groupBy(*moment).agg(
-        F.count("*").alias("runs"),
-        F.sum(F.col("micros").cast("decimal(18,0)")).alias("total"),
-        F.max("micros").alias("longest"),
-    )
-    history = with_totals_before(instants, *moment, ["runs", "total"]).where(too_slow("longest"))
-    mean_micros = F.col("total_before").cast("double") / F.col("runs_before")
-    return (
-        timed.join(history, moment)
-        .where(too_slow("micros"))
-        .select(
-            "run_id",
-            "task_id",
-            "source_name",
-            "started_at",
-            times.as_seconds(F.col("micros")).alias("duration_secs"),
-            F.col("runs_before").alias("history_runs"),
-            (mean_micros / times.MICROS_PER_SECOND).alias("history_avg_secs"),
-        )
+def slow_nights(runs: DataFrame, factor: int = SLOW_FACTOR) -> DataFrame:
+    """The nightly runs that took more than ``factor`` times the mean of their feed's earlier ones.
+
+    A night lasts from its first start to its last finish, retries and waits included.
+    """
+    nights = (
+        runs.dropna(subset=["dag_run_id", "source_name"])
+        .groupBy("dag_run_id", "source_name")
+        .agg(F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"))
+        .select("dag_run_id", "source_name", "started_at", _duration_micros().alias("micros"))
     )
+    return _slower_than_before(nights.where(F.col("micros") >= 0), "source_name", factor)
 
 
 def duration_percentiles(runs: DataFrame) -> DataFrame:
@@ -155,13 +140,17 @@ def duration_model(runs: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
+def has_status(status: str) -> Column:
+    """Whether a test result has this status. Older tools logged it in upper case."""
+    return F.col("status").rlike(rf"(?i)\A{status}\z")
+
+
 def quality_trend(results: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
     """Each data test's pass and fail rates per UTC day, over the last days."""
     recent = results.where(times.within_last_days("snapshot_at", as_of, days))
     daily = recent.groupBy("test_name", times.utc_day("snapshot_at").alias("check_day"))
     runs = F.count("*")
-    passes = F.count_if(F.col("status").rlike(r"(?i)\Apass\z"))
-    fails = F.count_if(F.col("status").rlike(r"(?i)\Afail\z"))
+    passes, fails = F.count_if(has_status("pass")), F.count_if(has_status("fail"))
     return daily.agg(
         runs.alias("run_count"),
         passes.alias("pass_count"),
@@ -172,13 +161,6 @@ def quality_trend(results: DataFrame, as_of: datetime, days: int = HISTORY_DAYS)
     )
 
 
-def purge_run_log(warehouse: Warehouse, as_of: datetime, days: int = RETENTION_DAYS) -> None:
-    """Remove the run log's entries that are older than the retention period; undated ones stay."""
-    cut_off = times.instant(times.in_utc(as_of) - timedelta(days=days))
-    finished_early = F.isnull("started_at") & (F.col("finished_at") < cut_off)
-    warehouse.task_runs.remove_rows((F.col("started_at") < cut_off) | finished_early)
-
-
 def record_row_counts(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Count the stored rows of every bronze, silver and gold table, and log the counts."""
     tables = [warehouse.bronze, warehouse.silver, warehouse.rejection_log, warehouse.fact]
@@ -217,18 +199,17 @@ def latest_gold_updates(runs: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def record_freshness(
-    warehouse: Warehouse,
+def freshness(
     deliveries: DataFrame,
     updates: DataFrame,
     as_of: datetime,
     stale_after_hours: float = STALE_AFTER_HOURS,
 ) -> DataFrame:
-    """Log how long each feed's latest file took to reach gold, or has been waiting so far."""
+    """How long each feed's latest file took to reach gold, or has been waiting so far."""
     loaded = F.col("updated_at") >= F.col("delivered_at")
     until = F.when(loaded, F.col("updated_at")).otherwise(times.instant(as_of))
     lag = times.micros_between("delivered_at", until) / times.MICROS_PER_HOUR
-    measured = deliveries.join(updates, "source_name", "left").select(
+    return deliveries.join(updates, "source_name", "left").select(
         times.instant(as_of).alias("measured_at"),
         "source_name",
         F.col("delivered_at").alias("last_source_file_ts"),
@@ -236,4 +217,34 @@ def record_freshness(
         lag.alias("freshness_lag_hours"),
         (lag > stale_after_hours).alias("is_stale"),
     )
-    return warehouse.freshness.append(measured)
+
+
+def _slower_than_before(timed: DataFrame, key: str, factor: int) -> DataFrame:
+    """Compare each duration, in whole numbers, with the mean of the key's strictly earlier ones."""
+
+    def too_slow(micros: str) -> Column:
+        exact = F.col(micros).cast("decimal(19,0)")
+        return exact * F.col("runs_before") > F.col("total_before") * factor
+
+    moment = [key, "started_at"]
+    instants = timed.groupBy(*moment).agg(
+        F.count("*").alias("runs"),
+        F.sum(F.col("micros").cast("decimal(18,0)")).alias("total"),
+        F.max("micros").alias("longest"),
+    )
+    history = with_totals_before(instants, *moment, ["runs", "total"]).where(too_slow("longest"))
+    mean_micros = F.col("total_before").cast("double") / F.col("runs_before")
+    return (
+        timed.join(history, moment)
+        .where(too_slow("micros"))
+        .select(
+            *timed.drop("micros").columns,
+            times.as_seconds(F.col("micros")).alias("duration_secs"),
+            F.col("runs_before").alias("history_runs"),
+            (mean_micros / times.MICROS_PER_SECOND).alias("history_avg_secs"),
+        )
+    )
+
+
+def _duration_micros() -> Column:
+    return times.micros_between("started_at", "finished_at")

@@ -68,7 +68,7 @@ def run_nightly(
             data_tests.run_silver_tests(warehouse, orders, run_time).raise_if_failed()
 
         with log.task("run_gold"):
-            star = gold.draft_gold(warehouse, orders, members, run_time)
+            star = gold.draft_gold_update(warehouse, members, run_time)
 
         with log.task("test_gold"):
             data_tests.run_gold_tests(
@@ -82,10 +82,11 @@ def run_nightly(
         with log.task("refresh_metrics"):
             deliveries = monitoring.latest_deliveries(delivered, prefix, run_time)
             updates = deliveries.select("source_name", instant(run_time).alias("updated_at"))
+            lags = monitoring.freshness(deliveries, updates, run_time)
             run_together(
                 spark,
                 lambda: monitoring.record_row_counts(warehouse, run_time),
-                lambda: monitoring.record_freshness(warehouse, deliveries, updates, run_time),
+                lambda: warehouse.freshness.append(lags),
             )
 
 

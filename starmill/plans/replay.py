@@ -23,7 +23,7 @@ from starmill.warehouse import Warehouse
 
 DAYS_PER_COMMIT = 35
 
-_DAY = columns(load_day=DATE, mark_before=DATE, mark_after=DATE, rejected=BIGINT)
+_DAY = columns(load_day=DATE, mark_before=DATE, mark_after=DATE, lines=BIGINT)
 
 
 def replay_loads(
@@ -48,31 +48,26 @@ def replay_loads(
             marks.set_mark(warehouse, mark, run_time)
 
     lines = lines.withColumn("load_day", utc_day("ingested_at"))
-    per_day = feed.classify(lines).groupBy("load_day").agg(F.count("rejection_reason"))
-    rejected = dict(per_day.collect())
-    days = sorted(day for day in rejected if day <= through)
-    for first in range(0, len(days), days_per_commit):
-        step = {day: rejected[day] for day in days[first : first + days_per_commit]}
+    sizes = sorted(count_by(lines.where(F.col("load_day") <= through), ["load_day"]).collect())
+    for first in range(0, len(sizes), days_per_commit):
+        step = dict(sizes[first : first + days_per_commit])
         mark = _load_days(warehouse, lines, step, mark, run_time)
     return warehouse.replay_log.read()
 
 
 def _load_days(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    rejected: dict[date, int],
-    mark: date,
-    run_time: datetime,
+    warehouse: Warehouse, lines: DataFrame, sizes: dict[date, int], mark: date, run_time: datetime
 ) -> date:
-    """Load the days that ``rejected`` has as keys, and return the mark they leave."""
-    days = list(rejected)
+    """Load some days, given with their numbers of lines, and return the mark that they leave."""
+    days = list(sizes)
     start, end = instant(_midnight(days[0])), instant(_midnight(days[-1], days_later=1))
     lines = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
-    candidates = materialize(feed.winning_orders(lines, per=["load_day"]).drop("raw_line"))
+    winners = feed.winning_orders(lines, per=["load_day"], count_as="valid_lines")
+    candidates = materialize(winners.drop("raw_line"))
 
     latest = dict(candidates.groupBy("load_day").agg(F.max("order_date")).collect())
     chain = list(accumulate((latest.get(day, date.min) for day in days), max, initial=mark))
-    marked_days = zip(days, chain, chain[1:], rejected.values())
+    marked_days = zip(days, chain, chain[1:], sizes.values())
     one_per_day = literal_rows(warehouse.spark, marked_days, _DAY)
     judged = candidates.join(F.broadcast(one_per_day), "load_day")
     judged = judged.withColumn("loaded", is_new("order_date", F.col("mark_before")))
@@ -81,29 +76,35 @@ def _load_days(
 
     # The log is published before silver, whose earlier state it needs. A restart replaces it.
     silver, log = warehouse.silver.current(), warehouse.replay_log
-    entries = one_per_day.join(_count_fates(judged, silver.rows), "load_day", "left").fillna(0)
+    entries = _log_entries(one_per_day, judged, silver.rows)
     (draft, _), _ = run_together(
         warehouse.spark,
         lambda: silver.upsert(final, ["order_id"]),
-        lambda: log.replace(upsert(log.read(), entries, ["load_day"])),
+        lambda: log.update(lambda stored: upsert(stored, entries, ["load_day"])),
     )
     draft.publish(replayed_through=days[-1].isoformat(), replayed_mark=chain[-1].isoformat())
     marks.set_mark(warehouse, chain[-1], run_time)
     return chain[-1]
 
 
-def _count_fates(judged: DataFrame, silver: DataFrame) -> DataFrame:
+def _log_entries(days: DataFrame, judged: DataFrame, silver: DataFrame) -> DataFrame:
     """An order that silver lacks is inserted on the first day it loads. Any other load updates."""
-    stored = silver.select("order_id").distinct().hint("shuffle_hash")
     first_day = F.min("load_day").alias("load_day")
     first_loads = judged.where("loaded").groupBy("order_id").agg(first_day)
-    inserts = count_by(first_loads.join(stored, "order_id", "left_anti"), ["load_day"], "inserted")
-    days = judged.groupBy("load_day").agg(
-        F.count_if(~F.col("loaded")).alias("late"), F.count_if("loaded").alias("loads")
+    inserts = first_loads.join(silver.select("order_id").distinct(), "order_id", "left_anti")
+    counts = judged.groupBy("load_day").agg(
+        F.sum("valid_lines").alias("valid_lines"),
+        F.count_if(~F.col("loaded")).alias("late"),
+        F.count_if("loaded").alias("loads"),
+    )
+    return (
+        days.join(counts, "load_day", "left")
+        .join(count_by(inserts, ["load_day"], "inserted"), "load_day", "left")
+        .fillna(0)
+        .withColumn("rejected", F.col("lines") - F.col("valid_lines"))
+        .withColumn("updated", F.col("loads") - F.col("inserted"))
+        .select(*schemas.REPLAY_LOG.names)
     )
-    updated = (F.col("loads") - F.col("inserted")).alias("updated")
-    counts = days.join(inserts, "load_day", "left").fillna(0)
-    return counts.select("load_day", "late", "inserted", updated)
 
 
 def _midnight(day: date, days_later: int = 0) -> datetime:

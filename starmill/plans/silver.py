@@ -99,6 +99,19 @@ def finish_load(warehouse: Warehouse, mark: date | None, run_time: datetime) ->
     return new_mark
 
 
+def orders_merged_since(silver: Version, number: int) -> DataFrame | None:
+    """The orders that incremental loads have written since an earlier version of silver.
+
+    None if the table was also changed in another way, as by a full refresh.
+    """
+    later = range(number + 1, silver.number + 1)
+    run_times = [silver.table.version(version).notes.get("merged_at") for version in later]
+    if None in run_times:
+        return None
+    stamps = [datetime.fromisoformat(run_time) for run_time in run_times]
+    return silver.rows_added_after(number).where(F.col("loaded_at").isin(stamps))
+
+
 def reload_from(
     warehouse: Warehouse, mark: date, run_time: datetime, rules: feed.RuleSet = feed.BASIC
 ) -> DataFrame:
@@ -194,32 +207,36 @@ def _rebuild_orders(
 ) -> SilverBatch:
     orders = feed.winning_orders(bronze.rows, rules)
     draft = warehouse.silver.draft(feed.as_silver(orders, run_time))
-    return _publish(draft, draft.rows, bronze, mark=None)
+    return _publish(draft, draft.rows, None, bronze_version=bronze.number, dropped_through=None)
 
 
 def _merge_orders(
     silver: Version, bronze: Version, mark: date, run_time: datetime, rules: feed.RuleSet
 ) -> SilverBatch:
-    """Earlier loads dropped orders up to ``dropped_through``. A mark below that was set back to
-    recover them, so bronze is then read from its start.
-    """
+    # A mark below the last one applied was set back to recover orders, so bronze is read again.
     rewound = mark.isoformat() < (silver.progress.get("dropped_through") or "")
     seen = 0 if rewound else silver.progress.get("bronze_version", 0)
     if seen == bronze.number:
         return SilverBatch(literal_rows(silver.table.spark, [], schemas.SILVER), 0)
     orders = feed.winning_orders(bronze.rows_added_after(seen), rules)
     new = feed.as_silver(orders.where(is_new("order_date", mark)), run_time)
-    return _publish(*silver.upsert(new, ["order_id"]), bronze, mark)
+    draft, batch = silver.upsert(new, ["order_id"])
+    return _publish(
+        draft,
+        batch,
+        silver.progress.get("latest_order_date"),
+        bronze_version=bronze.number,
+        dropped_through=mark.isoformat(),
+        merged_at=in_utc(run_time).isoformat(),
+    )
 
 
-def _publish(draft: Version, batch: DataFrame, bronze: Version, mark: date | None) -> SilverBatch:
-    """Publish silver with the notes that the next load and ``finish_load`` start from."""
+def _publish(draft: Version, batch: DataFrame, latest_before: str | None, **notes) -> SilverBatch:
+    """Publish silver, adding the notes from which ``finish_load`` works."""
     records, latest = batch.agg(F.count("*"), F.max("order_date").cast("string")).first()
-    earlier = draft.progress.get("latest_order_date") if mark else None
     draft.publish(
-        bronze_version=bronze.number,
-        dropped_through=mark and mark.isoformat(),
-        latest_order_date=max(filter(None, [latest, earlier]), default=None),
+        latest_order_date=max(filter(None, [latest, latest_before]), default=None),
         records_loaded=draft.progress.get("records_loaded", 0) + records,
+        **notes,
     )
     return SilverBatch(batch, records)

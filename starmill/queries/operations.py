@@ -5,10 +5,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.paths import SOURCE_PREFIX
-from starmill.plans import gold, monitoring, silver
+from starmill.plans import alerts, gold, housekeeping, monitoring, silver
 from starmill.queries.dataset import RUN_TIME, read_table, scratch_warehouse
 
 TRAINING_ENDS = datetime(2025, 6, 1, 2, tzinfo=UTC)
+ALERT_DAYS = 7
+
+
+def _freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "bucket_objects").withColumnsRenamed(
+        {"object_path": "path", "last_modified": "modified_at"}
+    )
+    deliveries = monitoring.latest_deliveries(files, SOURCE_PREFIX, RUN_TIME)
+    updates = monitoring.latest_gold_updates(read_table(spark, data_dir, "task_runs"), RUN_TIME)
+    return monitoring.freshness(deliveries, updates, RUN_TIME)
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +33,12 @@ def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task runs that took more than twice the mean of that task's earlier runs."""
-    return monitoring.slow_runs(read_table(spark, data_dir, "task_runs"))
+    return monitoring.slow_tasks(read_table(spark, data_dir, "task_runs"))
+
+
+def slow_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly runs that took more than twice the mean of their feed's earlier nights."""
+    return monitoring.slow_nights(read_table(spark, data_dir, "task_runs"))
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +59,20 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the entries older than 90 days from the run log, and return what it still holds."""
     warehouse = scratch_warehouse(spark, data_dir, task_runs="task_runs")
-    monitoring.purge_run_log(warehouse, RUN_TIME)
+    housekeeping.purge_run_log(warehouse, RUN_TIME)
     return warehouse.task_runs.read()
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and log each feed's lag from its latest file to gold, flagging lags above a day."""
-    files = read_table(spark, data_dir, "bucket_objects").withColumnsRenamed(
-        {"object_path": "path", "last_modified": "modified_at"}
-    )
-    deliveries = monitoring.latest_deliveries(files, SOURCE_PREFIX, RUN_TIME)
-    updates = monitoring.latest_gold_updates(read_table(spark, data_dir, "task_runs"), RUN_TIME)
-    return monitoring.record_freshness(scratch_warehouse(spark), deliveries, updates, RUN_TIME)
+    return scratch_warehouse(spark).freshness.append(_freshness(spark, data_dir))
+
+
+def operational_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last week's failed runs, slow runs, failed data tests and stale feeds, as one list."""
+    runs = read_table(spark, data_dir, "task_runs")
+    results = read_table(spark, data_dir, "check_results")
+    return alerts.collect_alerts(runs, results, _freshness(spark, data_dir), RUN_TIME, ALERT_DAYS)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

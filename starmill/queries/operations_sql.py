@@ -3,6 +3,7 @@
 from starmill.queries.common_sql import LISTS, MEMBERS, RUN_TIME, WINNERS
 
 _MONTH_AGO = "TIMESTAMPTZ '2025-06-01 02:00:00+00'"
+_WEEK_AGO = "TIMESTAMPTZ '2025-06-24 02:00:00+00'"
 _MICROS = "(epoch_us(finished_at) - epoch_us(started_at))"
 _SECONDS = f"({_MICROS} * 0.000001)::DECIMAL(18, 6)"
 
@@ -41,6 +42,19 @@ SLOW_TASK_RUNS = f"""
                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY micros::HUGEINT * history_runs > 2 * sum(micros) OVER history"""
 
+SLOW_NIGHTLY_RUNS = f"""
+    WITH nights AS (
+        SELECT dag_run_id, source_name, min(started_at) AS started_at,
+            max(finished_at) AS finished_at
+        FROM task_runs WHERE dag_run_id IS NOT NULL AND source_name IS NOT NULL GROUP BY 1, 2)
+    SELECT dag_run_id, source_name, started_at, {_SECONDS} AS duration_secs,
+        count(*) OVER history AS history_runs,
+        avg({_MICROS}) OVER history / 1e6 AS history_avg_secs
+    FROM nights WHERE finished_at >= started_at
+    WINDOW history AS (PARTITION BY source_name ORDER BY epoch_us(started_at)
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY {_MICROS}::HUGEINT * history_runs > 2 * sum({_MICROS}) OVER history"""
+
 SORTED_DURATIONS = f"""
     WITH {_TIMED}
     SELECT task_id, list(micros / 1e6 ORDER BY micros) AS durations FROM timed GROUP BY task_id"""
@@ -88,6 +102,20 @@ SOURCE_FRESHNESS = f"""
         freshness_lag_hours > 24 AS is_stale
     FROM both_times"""
 
+OPERATIONAL_ALERTS = f"""
+    WITH alerts (kind, subject, raised_at, size) AS (
+        SELECT 'run_failed', dag_run_id, finished_at, failed_attempts::DOUBLE
+            FROM ({DAILY_RUN_OUTCOMES}) WHERE outcome = 'failed'
+        UNION ALL SELECT 'run_slow', dag_run_id, started_at, duration_secs::DOUBLE
+            FROM ({SLOW_NIGHTLY_RUNS})
+        UNION ALL SELECT 'test_failed', test_name, max(snapshot_at), sum(failure_count)::DOUBLE
+            FROM check_results
+            WHERE lower(status) = 'fail' AND snapshot_at BETWEEN {_WEEK_AGO} AND {RUN_TIME}
+            GROUP BY test_name
+        UNION ALL SELECT 'feed_stale', source_name, measured_at, freshness_lag_hours
+            FROM ({SOURCE_FRESHNESS}) WHERE is_stale)
+    SELECT * FROM alerts WHERE raised_at BETWEEN {_WEEK_AGO} AND {RUN_TIME}"""
+
 LAYER_ROW_COUNTS = f"""
     WITH {WINNERS}, {MEMBERS},
     counts (layer, table_name, row_count) AS (

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starmill import schemas
 from starmill.operators.keys import repeated_keys_with_variants
 from starmill.operators.rules import violating_rows
 from starmill.plans import data_tests, feed, gold, master_data
@@ -14,6 +16,11 @@ from starmill.queries.dataset import (
     table_path,
 )
 
+# The contract that silver's consumers were given, before it had a branch and a category.
+PUBLISHED_CONTRACT = StructType(
+    [field for field in schemas.SILVER if field.name not in ("branch_raw", "category_raw")]
+)
+
 
 def silver_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver's eleven data tests and return their logged outcomes, with sample failures."""
@@ -40,7 +47,7 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_model_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare silver's stored columns and their nulls with its published contract."""
     as_stored = spark.read.parquet(table_path(data_dir, "silver_orders"))
-    return data_tests.check_silver_contract(as_stored).outcomes
+    return data_tests.check_silver_contract(as_stored, PUBLISHED_CONTRACT).outcomes
 
 
 def check_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:

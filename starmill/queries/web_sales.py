@@ -42,6 +42,14 @@ def top_products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.top(products, TOP_PRODUCTS, order, "sales_rank")
 
 
+def top_products_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top seven as a cube client shows them, with the all-products total taking one place."""
+    products = _sales_by_product(spark, data_dir, "spanish_name")
+    members = cells.with_all_member(products, "spanish_name", SALES)
+    order = [F.desc_nulls_last("sales_amount"), F.desc("is_all"), F.asc("spanish_name")]
+    return cells.top(members, TOP_PRODUCTS, order, "sales_rank")
+
+
 def products_ordered_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-products total, then every French product name by descending sales."""
     products = _sales_by_product(spark, data_dir, "french_name")

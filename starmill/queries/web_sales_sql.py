@@ -32,6 +32,14 @@ TOP_PRODUCTS_BY_SALES = f"""
           FROM web_products LEFT JOIN web_order_lines USING (product_key) GROUP BY 1)
     QUALIFY sales_rank <= 7"""
 
+TOP_PRODUCTS_WITH_TOTAL = f"""
+    SELECT row_number() OVER (
+        ORDER BY sales_amount DESC NULLS LAST, is_all DESC, spanish_name)::INTEGER AS sales_rank, *
+    FROM (SELECT grouping(spanish_name) = 1 AS is_all, spanish_name, {_SALES}
+          FROM web_products LEFT JOIN web_order_lines USING (product_key)
+          GROUP BY ROLLUP (spanish_name) HAVING count(*) > 0)
+    QUALIFY sales_rank <= 7"""
+
 PRODUCTS_ORDERED_BY_SALES = f"""
     WITH sold AS (
         SELECT french_name, {_SALES}

@@ -27,6 +27,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Ten years of month folders are listed faster directly than by a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A stream checkpoints in every batch, and would otherwise fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A nightly run generates several hundred classes, and its tasks reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

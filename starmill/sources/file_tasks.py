@@ -12,12 +12,14 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 
 CHUNK_BYTES = 4 << 20
 PEEK_BYTES = 16 << 10
+ENTRIES_PER_BATCH = 10_000
 ROWS_PER_BATCH = 8
 LINE_END = re.compile(rb"\r\n|\r|\n")
 
@@ -151,7 +153,8 @@ def list_folders(root: str, recursive: bool, levels: int, schema: pa.Schema) ->
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder).cast(schema)
             for folder in batch["path"].filter(is_folder).to_pylist():
-                if entries := list(expand(store, folder, levels)):
+                found = expand(store, folder, levels)
+                while entries := list(islice(found, ENTRIES_PER_BATCH)):
                     yield pa.record_batch(list(zip(*entries)), schema=schema)
 
     return run

@@ -44,7 +44,11 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment. Changing one writes data and gives a draft, to be published."""
+    """A table at one moment. Changing one writes data and gives a draft, to be published.
+
+    ``notes`` are what the job that published it said about how far it had got. ``progress`` holds
+    the latest note of each name, from this version or an earlier one.
+    """
 
     table: Table
     schema: StructType
@@ -52,6 +56,7 @@ class Version:
     parts: tuple[Part, ...] = ()
     retired_files: frozenset[str] = frozenset()
     progress: dict = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     @property
     def batches(self) -> set[str]:
@@ -141,17 +146,14 @@ class Version:
                     parts.remove(part)
         return replace(draft, parts=tuple(parts), retired_files=retired)
 
-    def publish(self, **progress) -> None:
-        """Make this draft the table's next version.
-
-        ``progress`` is a job's note on how far it has got. It is published together with the rows
-        that it describes, and is kept until a later note of the same name replaces it.
-        """
+    def publish(self, **notes) -> None:
+        """Make this draft the table's next version, together with the notes that describe it."""
         pointer = {
             "schema": self.schema.jsonValue(),
             "parts": [part._asdict() for part in self.parts],
             "retired_files": sorted(self.retired_files),
-            "progress": self.progress | progress,
+            "progress": self.progress | notes,
+            "notes": notes,
         }
         if not self.table.folder.create_text(_pointer_name(self.number + 1), json.dumps(pointer)):
             raise ConcurrentWrite(f"{self.table.path} already has a version {self.number + 1}")
@@ -195,6 +197,7 @@ class Table:
             tuple(Part(**part) for part in pointer["parts"]),
             frozenset(pointer["retired_files"]),
             pointer["progress"],
+            pointer["notes"],
         )
 
     def current(self) -> Version:
@@ -220,28 +223,34 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Version:
         """Write the table's next contents, which can be tested before they are published."""
-        base = self.current()
-        return Version(self, self.schema, base.number, progress=base.progress).add(rows)[0]
+        return self._emptied(self.current()).add(rows)[0]
 
-    def replace(self, rows: DataFrame, **progress) -> DataFrame:
-        """Replace all contents and return them as stored. The rows may be read from this table."""
+    def replace(self, rows: DataFrame, **notes) -> DataFrame:
+        """Replace all contents and return them as stored."""
         draft = self.draft(rows)
-        draft.publish(**progress)
+        draft.publish(**notes)
         return draft.rows
 
-    def append(self, rows: DataFrame, batch: str | None = None, **progress) -> DataFrame:
+    def update(self, change: Callable[[DataFrame], DataFrame], **notes) -> DataFrame:
+        """Replace all contents by what ``change`` makes of them. Meant for small tables."""
+        base = self.current()
+        draft, stored = self._emptied(base).add(change(base.rows))
+        draft.publish(**notes)
+        return stored
+
+    def append(self, rows: DataFrame, batch: str | None = None, **notes) -> DataFrame:
         """Add rows and return them as stored. A ``batch`` label is only ever appended once."""
         base = self.current()
         if batch in base.batches:
             return base.rows_of_batch(batch)
         draft, stored = base.add(rows, batch)
-        draft.publish(**progress)
+        draft.publish(**notes)
         return stored
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **progress) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> DataFrame:
         """Store rows in place of all those with their keys, and return them as stored."""
         draft, stored = self.current().upsert(rows, keys)
-        draft.publish(**progress)
+        draft.publish(**notes)
         return stored
 
     def remove_rows(self, condition: Column) -> None:
@@ -256,6 +265,9 @@ class Table:
         unused = (name for name in self.folder.names("data") if name not in used)
         return [self.folder.resolve(f"data/{name}") for name in unused]
 
+    def _emptied(self, base: Version) -> Version:
+        return Version(self, self.schema, base.number, progress=base.progress)
+
 
 class ClusteredTable(Table):
     """A table with one folder per month of a date, whose files cover narrow ranges of some keys.

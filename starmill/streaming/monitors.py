@@ -64,7 +64,7 @@ def _store_totals(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int
     def store(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         try:
-            table.replace(upsert(table.read(), changed, keys))
+            table.update(lambda stored: upsert(stored, changed, keys))
         finally:
             changed.unpersist()
 

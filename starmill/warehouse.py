@@ -54,6 +54,18 @@ class Warehouse:
         self.line_outcomes = table("observability/line_outcomes", schemas.LINE_OUTCOMES)
         self.failure_alerts = table("observability/failure_alerts", schemas.FAILURE_ALERTS)
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The standing tables by their names, such as ``gold/fact_sales``."""
+        found = [*vars(self).values(), *self.master_lists.values(), *self.dimensions.values()]
+        tables = (table for table in found if isinstance(table, Table))
+        return {table.path.removeprefix(f"{self.root}/"): table for table in tables}
+
+    def create_views(self) -> None:
+        """Let SQL read each table as it is now, under a name such as ``gold_fact_sales``."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name.replace("/", "_"))
+
     def path(self, name: str) -> str:
         """The folder of this name inside the warehouse."""
         return f"{self.root}/{name}"

@@ -120,10 +120,10 @@ def interrupted_at(table: Table) -> Iterator[None]:
     """Expect the block to die just before it would publish to the table."""
     publish = Version.publish
 
-    def dying(version: Version, **progress) -> None:
+    def dying(version: Version, **notes) -> None:
         if version.table.path == table.path:
             raise Interrupted("Interrupted")
-        publish(version, **progress)
+        publish(version, **notes)
 
     with patch.object(Version, "publish", dying), pytest.raises(Exception, match="Interrupted"):
         yield

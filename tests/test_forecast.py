@@ -48,3 +48,11 @@ def test_short_histories_are_left_out_and_a_dying_item_stays_at_zero(spark):
         dying=lambda number, _: 2400 - 100 * number,
     )
     assert {(item, actual, predicted) for item, _, actual, predicted in rows} == {("dying", 0, 0)}
+
+
+def test_one_freak_month_does_not_spoil_the_forecast(spark):
+    def freak(number, month):
+        return 10**7 if number == 35 else seasonal(number, month)
+
+    for *_, actual, predicted in forecast(spark, rope=freak, twine=seasonal):
+        assert predicted == pytest.approx(actual, rel=0.15)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starmill.errors import RunFailed, UnexpectedHeader
 from starmill.operators.fields import union_all
-from starmill.plans import dashboard, data_tests, gate, gold, master_data
+from starmill.plans import dashboard, data_tests, gate, gold, master_data, silver
 from tests.support import (
     at,
     bag,
+    bronze_rows,
     feed_line,
     interrupted_at,
     plan_of,
@@ -69,6 +70,24 @@ def test_a_failed_build_leaves_gold_as_it_was(spark, warehouse, members):
     assert values(warehouse.dimensions["country"].read(), "country_name") == ["Aland", "Unknown"]
 
 
+def test_an_update_merges_only_new_orders_yet_equals_a_rebuild(spark, warehouse, members):
+    def night(number, lines, lists=members, full_refresh=False):
+        run_time = at(f"2025-07-0{number}")
+        warehouse.bronze.append(bronze_rows(spark, *lines, day=f"2025-07-0{number}"))
+        silver.load_silver(warehouse, run_time, full_refresh)
+        gold.draft_gold_update(warehouse, lists, run_time).publish()
+        fact = warehouse.fact.current()
+        rebuilt = gold.fact_rows(warehouse.silver.read(), gold.dimensions_of(lists))
+        assert bag(fact.rows) == bag(rebuilt)
+        return values(fact.rows_added_after(fact.number - 1), "order_id")
+
+    night(1, [feed_line("kept", "2025-01-05"), feed_line("moved", "2025-02-05")])
+    assert night(2, [feed_line("moved", "2025-03-05"), feed_line("new")]) == ["moved", "new"]
+    fewer = members.where("list_name <> 'country'")
+    assert night(3, [], fewer) == ["kept", "moved", "new"]
+    assert night(4, [], fewer, full_refresh=True) == ["kept", "moved", "new"]
+
+
 def test_a_fact_lookup_prunes_months_and_pushes_its_filters(spark, warehouse, members):
     lines = [feed_line(str(month), f"2025-0{month}-15") for month in range(1, 5)]
     gold.rebuild_gold(warehouse, silver_rows(spark, *lines), members, RUN_TIME)
@@ -100,10 +119,10 @@ def test_each_gold_test_finds_its_planted_fault(spark, warehouse, members):
 
 
 def test_the_contract_check_names_the_columns_that_break_it(spark):
-    covered = silver_rows(spark, feed_line()).drop("branch_raw", "category_raw")
-    assert data_tests.check_silver_contract(covered).passed
+    orders = silver_rows(spark, feed_line())
+    assert data_tests.check_silver_contract(orders).passed
     with pytest.raises(RunFailed, match="unit_cost"):
-        data_tests.check_silver_contract(covered.drop("unit_cost")).raise_if_failed()
+        data_tests.check_silver_contract(orders.drop("unit_cost")).raise_if_failed()
 
 
 def test_a_failing_load_leaves_gold_unchanged_and_holds_back_no_other(spark, warehouse, members):

@@ -111,8 +111,8 @@ def test_other_columns_are_refused_before_anything_is_written(table, pairs, sele
 
 
 def test_adopted_data_is_never_changed(table, pairs, tmp_path):
-    source = tmp_path / "theirs"
-    pairs(("a", 1), ("b", 2), ("c", None)).write.parquet(str(source))
+    source = tmp_path / "someone's 100% dätä"
+    pairs(("a", 1), ("b", 2), ("c", None)).repartition(3).write.parquet(str(source))
     before = {file: file.read_bytes() for file in source.iterdir()}
     table.adopt(str(source))
     table.upsert(pairs(("a", 9)), ["key"])
