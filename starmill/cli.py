@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -237,14 +238,17 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 @command("copy-extracts", *EXTRACT_OPTIONS, "target")
 def _copy_extracts(warehouse: Warehouse, args: Namespace) -> None:
-    """Copy export folders to a delimited output."""
-    extracts.copy_files(*_extract_input(warehouse, args), args.target).raise_if_failed()
+    """Copy export folders to a delimited output, and print its folder."""
+    run = extracts.copy_files(*_extract_input(warehouse, args), args.target)
+    print(*extracts.delimited_output(warehouse, args.target).current().folders)
+    run.raise_if_failed()
 
 
 @command("merge-extracts", *EXTRACT_OPTIONS, "target", "distinct")
 def _merge_extracts(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge export folders into one sorted delimited output."""
+    """Merge export folders into one sorted delimited output, and print its folder."""
     run = extracts.merge_sorted(*_extract_input(warehouse, args), args.target, args.distinct)
+    print(*extracts.delimited_output(warehouse, args.target).current().folders)
     run.raise_if_failed()
 
 
@@ -339,12 +343,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             if args.output:
                 result.write.parquet(args.output)
             else:
-                _show(result)
+                _show(result.orderBy(*result.columns))
         else:
             args.run_time = args.run_time or datetime.now(UTC)
             job, _ = COMMANDS[args.command]
             job(Warehouse(spark, args.warehouse, args.archive_root), args)
-    except StarmillError as error:
+    except (StarmillError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0

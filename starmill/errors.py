@@ -19,6 +19,10 @@ class ConcurrentWrite(StarmillError):
     """Another job changed the table while this one was preparing its own change."""
 
 
+class MissingInput(StarmillError):
+    """A folder or table that a job was told to read is not there."""
+
+
 class UnexpectedHeader(StarmillError):
     """A delimited file does not start with the declared column names."""
 

@@ -52,7 +52,7 @@ def discover_files(spark: SparkSession, root: str, prefix: str, since: datetime)
 
 def list_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """All files in the archive."""
-    return list_files(spark, archive_root, paths.ARCHIVE_PREFIX, ARCHIVE_DEPTH)
+    return list_files(spark, archive_root, paths.ARCHIVE_PREFIX, ARCHIVE_DEPTH, missing_ok=True)
 
 
 def archive_new_files(
@@ -63,11 +63,11 @@ def archive_new_files(
     Copies are named after the file's stem alone. Of files that would share a name, the least
     path gets it and the others fail; a name already in the archive is never reused.
     """
-    spark = warehouse.spark
+    spark, folder = warehouse.spark, paths.archive_folder(run_time)
     delivered, taken = run_together(
         spark,
         lambda: discover_files(spark, source_root, prefix, since),
-        lambda: list_files(spark, warehouse.archive_root, paths.archive_folder(run_time)),
+        lambda: list_files(spark, warehouse.archive_root, folder, missing_ok=True),
     )
     return _archive_by_stem(warehouse, delivered, taken, run_time)
 

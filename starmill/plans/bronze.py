@@ -24,10 +24,8 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> int:
     one, and finding the new files never needs a scan of bronze.
     """
     ledger = warehouse.loaded_files
-    known = ledger.current()
-    new = files.join(known.rows, ["root", "path"], "left_anti")
-    blocks = index_lines(new).select(*schemas.FILE_BLOCKS.names)
-    ledger.append(blocks, batch=f"files-{known.number + 1:010d}")
+    blocks = index_lines(not_yet_loaded(warehouse, files)).select(*schemas.FILE_BLOCKS.names)
+    ledger.append(blocks, batch=f"files-{ledger.current().number + 1:010d}")
 
     entered = ledger.current()
     pending = sorted(entered.batches - warehouse.bronze.current().batches)
@@ -41,6 +39,13 @@ def load_archive(warehouse: Warehouse) -> int:
     return load_files(warehouse, feed_files(files).withColumns(lineage))
 
 
+def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The files that bronze has neither from this path nor from another copy of their delivery."""
+    ledger = warehouse.loaded_files.read()
+    unread = files.join(ledger, "path", "left_anti")
+    return unread.join(ledger, ["source_file", "modified_at"], "left_anti")
+
+
 def feed_files(files: DataFrame) -> DataFrame:
     """The files that hold feed lines, going by their names."""
     return files.where(F.col("path").endswith(FEED_SUFFIX))

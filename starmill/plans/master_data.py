@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import schemas
-from starmill.errors import RunFailed
+from starmill.errors import MissingInput, RunFailed
 from starmill.functions.convert import parse
 from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_NAME
 from starmill.operators.fields import union_all
@@ -78,9 +78,11 @@ def load_master_lists(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def stored_members(warehouse: Warehouse) -> DataFrame:
     """The six stored lists as one DataFrame, told apart by ``list_name``."""
+    lists = {name: table.current() for name, table in warehouse.master_lists.items()}
+    if missing := [name for name, stored in lists.items() if not stored.number]:
+        raise MissingInput(f"master lists were never loaded: {', '.join(missing)}")
     return union_all(
-        table.read().select(F.lit(name).alias("list_name"), "*")
-        for name, table in warehouse.master_lists.items()
+        stored.rows.select(F.lit(name).alias("list_name"), "*") for name, stored in lists.items()
     )
 
 

@@ -98,5 +98,6 @@ def _archived_feed_files(warehouse: Warehouse) -> DataFrame:
         F.col("bronze_path").alias("path"),
         F.col("file_size_bytes").alias("size"),
         F.col("source_filename").alias("source_file"),
+        F.col("source_modified_at").alias("modified_at"),
         "ingested_at",
     )

@@ -48,6 +48,7 @@ FILE_BLOCKS = columns(
     root=STRING,
     path=STRING,
     source_file=STRING,
+    modified_at=TIMESTAMP,
     ingested_at=TIMESTAMP,
     encoding=STRING,
     decodable=BOOLEAN,

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,7 +31,8 @@ class Store:
     def __init__(self, root: str):
         local = re.sub(r"^file:(//)?", "", root)
         if "://" in local:
-            self.fs, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
+            uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@")
+            self.fs, base = fs.FileSystem.from_uri(uri)
         else:
             self.fs, base = fs.LocalFileSystem(), os.path.abspath(local)
         self.base = base.rstrip("/") + "/"

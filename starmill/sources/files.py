@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from starmill.errors import MissingInput
 from starmill.schemas import BIGINT, BOOLEAN, STRING, columns
 from starmill.session import freeze, literal_rows, task_count
 from starmill.sources import file_tasks
+from starmill.sources.folders import Folder
 
 # The steps travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -25,12 +27,18 @@ BLOCK_BYTES = 8 << 20
 _ENTRY = columns(path=STRING, is_folder=BOOLEAN, size=BIGINT, modified_micros=BIGINT)
 
 
-def list_files(spark: SparkSession, root: str, prefix: str = "", depth: int = 1) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, prefix: str = "", depth: int = 1, missing_ok: bool = False
+) -> DataFrame:
     """A snapshot of all files whose path starts with ``prefix``, whatever their name or size.
 
     The folders found ``depth`` levels below the prefix are shared out among the executors, which
-    list them to any depth.
+    list them to any depth. A root that does not exist is an error, unless ``missing_ok``.
     """
+    folder = Folder(spark, root)
+    root = folder.uri
+    if not (missing_ok or folder.exists(".")):
+        raise MissingInput(f"{root} does not exist")
     entry = to_arrow_schema(_ENTRY)
     top = literal_rows(spark, [(posixpath.dirname(prefix), True, None, None)], _ENTRY)
     files = (

@@ -63,13 +63,17 @@ class Version:
         """The labels under which rows were added."""
         return {part.batch for part in self.parts if part.batch}
 
+    @property
+    def folders(self) -> list[str]:
+        """Where the data lies."""
+        return [self.table.folder.resolve(part.folder) for part in self.parts]
+
     @cached_property
     def rows(self) -> DataFrame:
         """The rows of this version, which stay the same when the table changes later."""
         if not self.parts:
             return literal_rows(self.table.spark, [], self.schema)
-        folders = [self.table.folder.resolve(part.folder) for part in self.parts]
-        rows = self.table.scan(folders, self.schema)
+        rows = self.table.scan(self.folders, self.schema)
         return rows.where(~_from_files(self.retired_files)) if self.retired_files else rows
 
     def only(self, wanted: Callable[[Part], bool]) -> Version:

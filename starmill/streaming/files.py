@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
 from starmill.functions.paths import SOURCE_PREFIX
+from starmill.operators.dedup import keep_latest
 from starmill.plans import bronze
 from starmill.sources.files import list_files
 from starmill.streaming.runner import read_landing, start_stream
@@ -23,15 +24,15 @@ ARRIVALS = "audit/arrivals"
 def announce_arrivals(warehouse: Warehouse, source_root: str, prefix: str = SOURCE_PREFIX) -> None:
     """Write a notice for each delivered feed file that is not loaded yet, however old it is."""
     delivered = bronze.feed_files(list_files(warehouse.spark, source_root, prefix))
-    waiting = delivered.join(warehouse.loaded_files.read(), ["root", "path"], "left_anti")
-    waiting.write.mode("append").parquet(warehouse.path(ARRIVALS))
+    waiting = bronze.not_yet_loaded(warehouse, delivered.withColumn("source_file", F.col("path")))
+    waiting.select(*schemas.FILES.names).write.mode("append").parquet(warehouse.path(ARRIVALS))
 
 
 def start_file_ingest(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the numbered lines of announced files to bronze; repeated notices are harmless."""
 
     def load(notices: DataFrame, batch_id: int) -> None:
-        files = notices.groupBy("root", "path").agg(F.max_by("size", "modified_at").alias("size"))
+        files = keep_latest(notices, ["path"], ["modified_at"])
         lineage = {"source_file": F.col("path"), "ingested_at": F.current_timestamp()}
         bronze.load_files(warehouse, files.withColumns(lineage))
 

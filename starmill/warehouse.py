@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmill import schemas
+from starmill.sources.folders import Folder
 from starmill.sources.tables import ClusteredTable, Table
 
 
@@ -15,8 +16,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, archive_root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.archive_root = archive_root or f"{self.root}/archive"
+        self.root = Folder(spark, root).uri
+        self.archive_root = Folder(spark, archive_root or self.path("archive")).uri
         table = self.table
 
         self.file_log = table("audit/file_ingestion_log", schemas.FILE_LOG)

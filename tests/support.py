@@ -78,6 +78,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
+def local_path(uri: str) -> Path:
+    """The path of a ``file:`` URI."""
+    return Path(uri.removeprefix("file:"))
+
+
 def put_file(root: Path, path: str, content: bytes | Sequence[str], modified="2025-06-25") -> None:
     """Write a file, from bytes or from lines, with a given modification time."""
     file = root / path

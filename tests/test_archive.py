@@ -1,4 +1,5 @@
 import hashlib
+import shutil
 from pathlib import Path
 
 import pytest
@@ -99,3 +100,10 @@ def test_a_stopped_bronze_load_is_completed_by_the_next(warehouse, bucket):
     put_file(bucket, today("second"), ["b"])
     bronze.load_archive(warehouse)
     assert values(warehouse.bronze.read(), "raw_line") == ["a", "b"]
+
+
+def test_a_moved_archive_is_not_loaded_again(spark, warehouse, bucket, tmp_path):
+    put_file(bucket, earlier("first"), ["a"])
+    bronze.load_archive(warehouse)
+    moved = shutil.copytree(bucket, tmp_path / "moved", copy_function=shutil.copy)
+    assert bronze.load_archive(Warehouse(spark, warehouse.root, str(moved))) == 0

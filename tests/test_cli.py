@@ -41,6 +41,18 @@ def test_bad_extract_lines_fail_the_command_after_the_good_ones_loaded(run, ware
     assert values(extracts.typed_table(warehouse, "both").read(), "order_id") == [1, 2]
 
 
+def test_missing_inputs_fail_instead_of_loading_nothing(run, warehouse, bucket, caplog):
+    put_master_files(bucket)
+    assert run("nightly", "--source", bucket) == 1
+    assert run("load-master", "--lists", bucket / "typo") == 1
+    assert run("load-master", "--lists", bucket) == 0
+    assert run("nightly", "--source", bucket / "typo") == 1
+    assert run("copy-extracts", "--extracts", bucket, "--folders", "typo", "--target", "out") == 1
+    for message in ("never loaded", "typo/branch.csv", "typo does not exist", "no files in typo"):
+        assert message in caplog.text
+    assert warehouse.silver.current().number == 0
+
+
 def test_a_query_can_be_shown_or_written(run, spark, sample_dir, tmp_path, capsys):
     assert cli.main(["query", "quarter_drill_down", "--data", sample_dir]) == 0
     assert "February" in capsys.readouterr().out

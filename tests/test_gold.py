@@ -40,7 +40,7 @@ def test_one_bad_master_file_leaves_all_lists_unchanged(warehouse, bucket, lines
     put_file(bucket, "region.csv", lines)
     with pytest.raises(error, match=message):
         master_data.load_master_lists(warehouse, str(bucket))
-    assert master_data.stored_members(warehouse).isEmpty()
+    assert not any(table.current().number for table in warehouse.master_lists.values())
 
 
 def test_master_files_replace_the_lists(warehouse, bucket):

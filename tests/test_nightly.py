@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmill.errors import RunFailed, RunStopped
 from starmill.plans import gold, marks
 from starmill.plans.nightly import TASKS, run_nightly
+from starmill.streaming import files
 from tests.support import at, bag, feed_line, put_file, silver_rows, tuples, values
 
 FIRST_NIGHT, SECOND_NIGHT = at("2025-06-24T02:00"), at("2025-07-01T02:00")
@@ -45,6 +46,16 @@ def test_a_stopped_night_is_finished_without_losing_or_doubling(warehouse, bucke
     assert values(warehouse.fact.read(), "order_id") == ["1", "2", "late"]
 
 
+def test_a_streamed_file_is_archived_at_night_but_not_loaded_again(warehouse, bucket, members):
+    put_file(bucket, "source/a/sales.csv", [feed_line()])
+    files.announce_arrivals(warehouse, str(bucket))
+    files.start_file_ingest(warehouse).awaitTermination()
+    with pytest.raises(RunStopped):
+        run_nightly(warehouse, str(bucket), members, SECOND_NIGHT, stop_after="ingest_bronze")
+    assert values(warehouse.file_log.read(), "status") == ["success"]
+    assert warehouse.bronze.read().count() == 1
+
+
 def test_a_failed_silver_test_stops_all_later_tasks(spark, warehouse, bucket, members):
     warehouse.silver.replace(silver_rows(spark, feed_line("unpriced", price="")))
     put_file(bucket, "source/a/sales.csv", [feed_line()])

@@ -1,6 +1,5 @@
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from starmill.errors import ConcurrentWrite, SchemaChanged
 from starmill.schemas import DATE, INT, STRING, columns
 from starmill.session import literal_rows
 from starmill.sources.tables import ClusteredTable, Table
-from tests.support import bag, values
+from tests.support import bag, local_path, values
 
 PAIR = columns(key=STRING, value=INT)
 
@@ -89,7 +88,7 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, pairs):
 def test_a_moved_table_keeps_its_rows(spark, table, pairs, tmp_path):
     table.replace(pairs(("a", 1), ("b", 2)).repartition(2))
     table.upsert(pairs(("a", 9)), ["key"])
-    moved = shutil.copytree(table.path, tmp_path / "elsewhere")
+    moved = shutil.copytree(local_path(table.path), tmp_path / "elsewhere")
     assert bag(Table(spark, str(moved), PAIR).read()) == bag([("a", 9), ("b", 2)])
 
 
@@ -132,7 +131,7 @@ def test_a_table_does_without_its_unused_folders(table, pairs):
     table.append(pairs(("b", 2)))
     table.upsert(pairs(("a", 3)), ["key"])
     (unused,) = table.unused_folders()
-    shutil.rmtree(Path(table.path, "data", unused.rsplit("/", 1)[1]))
+    shutil.rmtree(local_path(unused))
     assert bag(table.read()) == bag([("a", 3), ("b", 2)])
 
 
