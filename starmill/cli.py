@@ -213,9 +213,9 @@ def _purge_logs(warehouse: Warehouse, args: Namespace) -> None:
 
 @command("list-unused")
 def _list_unused(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the data folders that no table needs any more."""
-    for folder in housekeeping.unused_folders(warehouse):
-        print(folder)
+    """Print the folders and files that no table needs any more."""
+    for path in housekeeping.unused_paths(warehouse):
+        print(path)
 
 
 @command("alerts")

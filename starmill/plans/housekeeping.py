@@ -36,10 +36,10 @@ def compact_logs(warehouse: Warehouse, max_folders: int = FOLDERS_BEFORE_COMPACT
             log.update(lambda rows: rows.hint("rebalance"))
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no table needs any more.
+def unused_paths(warehouse: Warehouse) -> list[str]:
+    """The folders and files that no table needs any more.
 
     No job deletes them, since a reader may still be on an older version. Whoever runs the storage
     can, at a time when no job is running.
     """
-    return [folder for table in warehouse.tables.values() for folder in table.unused_folders()]
+    return [path for table in warehouse.tables.values() for path in table.unused_paths()]

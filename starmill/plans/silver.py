@@ -1,8 +1,17 @@
-"""Loading the typed order table and the logs of rejected lines from bronze."""
+"""Loading the typed order table from bronze.
+
+Each load publishes these notes together with its rows, which is what makes it safe to repeat:
+
+* ``bronze_version``: how much of bronze it has read;
+* ``dropped_through``: the mark that it applied;
+* ``merged_at``: its run time, if it was incremental;
+* ``latest_order_date`` and ``records_loaded``: totals so far, for the mark and the load log.
+"""
 
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +22,7 @@ from starmill.functions.times import in_utc
 from starmill.operators.contracts import require_same_columns
 from starmill.operators.incremental import EPOCH, is_new, still_at_epoch, with_marks
 from starmill.operators.keys import count_by
-from starmill.operators.ordering import number_rows
-from starmill.plans import feed, marks
+from starmill.plans import feed, marks, rejects
 from starmill.session import literal_rows, materialize, run_together
 from starmill.sources.tables import Version
 from starmill.warehouse import Warehouse
@@ -57,33 +65,19 @@ def write_silver(
     winning orders dated after the mark. Running it again therefore changes nothing.
     """
     bronze, silver = warehouse.bronze.current(), warehouse.silver.current()
-    rebuild = full_refresh or not silver.number
-    if not rebuild:
+    if full_refresh or not silver.number:
+        write_orders = partial(_rebuild_orders, silver, bronze, run_time, rules)
+        write_rejects = partial(rejects.rebuild_log, warehouse, run_time, rules)
+    else:
         require_same_columns(silver.schema, schemas.SILVER)
-
-    def write_orders() -> SilverBatch:
-        if rebuild:
-            return _rebuild_orders(warehouse, bronze, run_time, rules)
-        return _merge_orders(silver, bronze, mark or EPOCH, run_time, rules)
-
-    def write_rejects() -> None:
-        log = warehouse.rejection_log
-        seen = 0 if rebuild else log.current().progress.get("bronze_version", 0)
-        rejects = feed.rejected_lines(bronze.rows_added_after(seen), run_time, rules)
-        if rebuild:
-            log.replace(rejects, bronze_version=bronze.number)
-        elif seen < bronze.number:
-            log.append(rejects, bronze_version=bronze.number)
-
-    return run_together(warehouse.spark, write_orders, write_rejects)[0]
+        write_orders = partial(_merge_orders, silver, bronze, mark or EPOCH, run_time, rules)
+        write_rejects = partial(rejects.extend_log, warehouse, run_time, rules)
+    batch, _ = run_together(warehouse.spark, write_orders, write_rejects)
+    return batch
 
 
 def finish_load(warehouse: Warehouse, mark: date | None, run_time: datetime) -> date:
-    """Move the mark to the latest order date loaded, never backwards, and log the load.
-
-    That date and a running count of loaded records are noted with the silver table itself, so a
-    restarted run still finds what its stopped attempt loaded.
-    """
+    """Move the mark to the latest order date loaded, never backwards, and log the load."""
     spark, log = warehouse.spark, warehouse.load_log
     progress = warehouse.silver.current().progress
     latest, loaded = progress.get("latest_order_date"), progress.get("records_loaded", 0)
@@ -178,35 +172,11 @@ def load_silver_by_feed(warehouse: Warehouse, lines: DataFrame, run_time: dateti
     return report
 
 
-def rebuild_rejection_log(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Replace the rejection log by the invalid lines of all of bronze."""
-    bronze = warehouse.bronze.current()
-    rejects = feed.rejected_lines(bronze.rows, run_time)
-    return warehouse.rejection_log.replace(rejects, bronze_version=bronze.number)
-
-
-def rebuild_quarantine(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Replace the quarantine by the bronze lines that break a strict rule."""
-    rejects = feed.rejected_lines(warehouse.bronze.read(), run_time, feed.STRICT)
-    return warehouse.quarantine.replace(rejects)
-
-
-def append_reject_history(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> DataFrame:
-    """Add the invalid lines to the cumulative log, numbered on from its highest id.
-
-    Each run time is appended only once, so a repeated run adds nothing.
-    """
-    history = warehouse.reject_history
-    last_id = history.read().agg(F.max("reject_id")).first()[0] or 0
-    entries = number_rows(feed.rejected_lines(lines, run_time), "reject_id", start=last_id + 1)
-    return history.append(entries, batch=in_utc(run_time).isoformat())
-
-
 def _rebuild_orders(
-    warehouse: Warehouse, bronze: Version, run_time: datetime, rules: feed.RuleSet
+    silver: Version, bronze: Version, run_time: datetime, rules: feed.RuleSet
 ) -> SilverBatch:
     orders = feed.winning_orders(bronze.rows, rules)
-    draft = warehouse.silver.draft(feed.as_silver(orders, run_time))
+    draft = silver.table.draft(feed.as_silver(orders, run_time))
     return _publish(draft, draft.rows, None, bronze_version=bronze.number, dropped_through=None)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.times import instant
-from starmill.plans import feed, load_audits, marks, replay, silver
+from starmill.plans import feed, load_audits, marks, rejects, replay, silver
 from starmill.queries.dataset import RUN_TIME, STORED_MARK, read_table, scratch_warehouse
 from starmill.warehouse import Warehouse
 
@@ -60,13 +60,13 @@ def source_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the log of invalid raw lines, each with its position and first failing rule."""
     warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_lines")
-    return silver.rebuild_rejection_log(warehouse, RUN_TIME)
+    return rejects.rebuild_log(warehouse, RUN_TIME)
 
 
 def silver_strict_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw line that is invalid or would fail one of silver's data tests."""
     warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_lines")
-    return silver.rebuild_quarantine(warehouse, RUN_TIME).drop("rejected_at")
+    return rejects.rebuild_quarantine(warehouse, RUN_TIME).drop("rejected_at")
 
 
 def append_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def append_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     lines = read_table(spark, data_dir, "bronze_lines")
     earlier = (F.col("ingested_at") < instant(EARLIER_CUT_OFF)).eqNullSafe(True)
-    silver.append_reject_history(warehouse, lines.where(earlier), EARLIER_RUN_TIME)
-    silver.append_reject_history(warehouse, lines.where(~earlier), RUN_TIME)
+    rejects.append_history(warehouse, lines.where(earlier), EARLIER_RUN_TIME)
+    rejects.append_history(warehouse, lines.where(~earlier), RUN_TIME)
     return warehouse.reject_history.read()
 
 

@@ -17,6 +17,7 @@ from starmill.errors import StarmillError
 from starmill.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -91,7 +92,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks to spread work whose cost Spark cannot see from the size of the rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

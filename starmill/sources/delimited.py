@@ -40,10 +40,12 @@ class DelimitedTable(Table):
         self.header = header
 
     def scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        """Read the files back, with empty fields as empty text."""
         reader = self.spark.read.schema(schema).options(mode="FAILFAST", **VERBATIM)
         return reader.csv(folders).fillna("")
 
     def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
+        """Write one file per partition."""
         rows.toDF(*self.header).write.options(**VERBATIM).csv(self.folder.resolve(name))
         return [(name, None)]
 

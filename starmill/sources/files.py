@@ -8,14 +8,14 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from starmill.errors import MissingInput
 from starmill.schemas import BIGINT, BOOLEAN, STRING, columns
-from starmill.session import freeze, literal_rows, task_count
+from starmill.session import freeze, literal_rows
 from starmill.sources import file_tasks
 from starmill.sources.folders import Folder
 
@@ -24,6 +24,10 @@ cloudpickle.register_pickle_by_value(file_tasks)
 
 BLOCK_BYTES = 8 << 20
 
+# How much file work one task gets, and what opening a file costs in bytes read.
+TASK_BYTES = 512 << 20
+OPEN_COST_BYTES = 256 << 10
+
 _ENTRY = columns(path=STRING, is_folder=BOOLEAN, size=BIGINT, modified_micros=BIGINT)
 
 
@@ -44,7 +48,7 @@ def list_files(
     files = (
         top.mapInArrow(file_tasks.list_folders(root, False, depth, entry), _ENTRY)
         .where(F.col("path").startswith(prefix))
-        .repartition(task_count(spark), "path")
+        .repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(file_tasks.list_folders(root, True, 1, entry), _ENTRY)
     )
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
@@ -53,7 +57,8 @@ def list_files(
 
 def with_checksums(files: DataFrame) -> DataFrame:
     """Add each file's ``sha256``."""
-    return _for_each(files, file_tasks.checksum, ["root", "path"], columns(sha256=STRING))
+    added = columns(sha256=STRING)
+    return _for_each(files, F.col("size"), file_tasks.checksum, ["root", "path"], added)
 
 
 def copy_files(files: DataFrame) -> DataFrame:
@@ -63,7 +68,8 @@ def copy_files(files: DataFrame) -> DataFrame:
     Each copy is verified, nothing is overwritten, and a retried task reports the same outcome.
     """
     outcome = columns(copied_bytes=BIGINT, sha256=STRING, error=STRING)
-    return _for_each(files, file_tasks.copy, ["root", "path", "target_root", "target"], outcome)
+    inputs = ["root", "path", "target_root", "target"]
+    return _for_each(files, F.col("size"), file_tasks.copy, inputs, outcome)
 
 
 def index_lines(
@@ -81,6 +87,7 @@ def index_lines(
     )
     measured = _for_each(
         blocks,
+        F.col("limit") - F.col("offset"),
         file_tasks.measure_block,
         ["root", "path", "size", "offset", "limit", "encoding"],
         columns(start_byte=BIGINT, end_byte=BIGINT, line_count=BIGINT, decodable=BOOLEAN),
@@ -105,6 +112,7 @@ def read_lines(blocks: DataFrame, *kept: str) -> DataFrame:
     wanted = blocks.where(F.col("decodable") & (F.col("line_count") > 0))
     filled = _for_each(
         wanted.select(*dict.fromkeys([*inputs, "first_line", *kept])),
+        F.col("end_byte") - F.col("start_byte"),
         file_tasks.read_block,
         inputs,
         columns(lines=ArrayType(STRING)),
@@ -114,8 +122,16 @@ def read_lines(blocks: DataFrame, *kept: str) -> DataFrame:
     return lines.select(*kept, line_number, "raw_line")
 
 
-def _for_each(rows: DataFrame, step: Callable, inputs: list[str], added: StructType) -> DataFrame:
-    """Run a file step on each row. Such rows are tiny but costly, so they are spread by hand."""
-    spread = rows.repartition(task_count(rows.sparkSession), *inputs)
+def _for_each(
+    rows: DataFrame, size: Column, step: Callable, inputs: list[str], added: StructType
+) -> DataFrame:
+    """Run a file step on each row, in as many tasks as the bytes behind the rows call for.
+
+    Spark would size the tasks by the rows themselves, which are tiny.
+    """
+    count, cost = rows.agg(F.count("*"), F.sum(size + OPEN_COST_BYTES)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count, max(cores, cost // TASK_BYTES)) if count else 1
+    spread = rows.repartition(tasks, *inputs)
     schema = StructType([*rows.schema, *added])
     return spread.mapInArrow(file_tasks.extend_rows(step, inputs, to_arrow_schema(added)), schema)

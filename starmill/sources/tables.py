@@ -1,9 +1,12 @@
 """Warehouse tables on plain Parquet, changed by writing a new folder and then moving a pointer.
 
 Spark writes every change to a fresh folder under ``data/``. A small JSON file under
-``versions/`` then names the folders that make up the table. Until that file exists readers see
-the old table, so a failed job leaves nothing half done and can simply be run again. Nothing is
-overwritten or deleted. A table has one writer at a time.
+``versions/`` then names the folders that make up the table, and any files in them that were
+rewritten since. Until that file exists readers see the old table, so a failed job leaves nothing
+half done. Nothing is overwritten or deleted, and a table has one writer at a time.
+
+Spark's own overwrite mode would delete the old table before the new one is complete. This module
+is the one to replace where a transactional table format is available.
 """
 
 from __future__ import annotations
@@ -41,6 +44,11 @@ class Part(NamedTuple):
     batch: str | None = None
     month: str | None = None
 
+    @property
+    def adopted(self) -> bool:
+        """Whether the folder lies outside the table."""
+        return not self.folder.startswith("data/")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -140,15 +148,7 @@ class Version:
         if not files:
             return self
         draft, _ = self.add(change(self.rows_of_files(files)))
-        retired, parts = self.retired_files | files, list(draft.parts)
-        parents = {file.split("/")[0] for file in files}
-        for part in self.parts:
-            if not part.folder.startswith("data/") or part.folder.split("/")[-1] in parents:
-                held = replace(self, parts=(part,), retired_files=frozenset())._files()
-                if held <= retired:
-                    retired -= held
-                    parts.remove(part)
-        return replace(draft, parts=tuple(parts), retired_files=retired)
+        return draft._retire(files)
 
     def publish(self, **notes) -> None:
         """Make this draft the table's next version, together with the notes that describe it."""
@@ -163,8 +163,19 @@ class Version:
             raise ConcurrentWrite(f"{self.table.path} already has a version {self.number + 1}")
 
     def _files(self) -> set[str]:
-        listed = {"/".join(path.split("/")[-2:]) for path in self.rows.inputFiles()}
-        return listed - self.retired_files
+        return set(map(_file_name, self.rows.inputFiles())) - self.retired_files
+
+    def _retire(self, files: set[str]) -> Version:
+        """Take files out of the table. A folder that has no other files goes as a whole."""
+        retired, parts = self.retired_files | files, list(self.parts)
+        parents = {file.split("/")[0] for file in files}
+        for part in self.parts:
+            if part.adopted or part.folder.split("/")[-1] in parents:
+                held = Version(self.table, self.schema, parts=(part,))._files()
+                if held <= retired:
+                    retired -= held
+                    parts.remove(part)
+        return replace(self, parts=tuple(parts), retired_files=retired)
 
 
 class Table:
@@ -263,11 +274,15 @@ class Table:
         if files := base.find_rows(condition):
             base.rewrite(files, lambda old: old.where(~condition.eqNullSafe(True))).publish()
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that the current version does not need, for storage housekeeping."""
-        used = {part.folder.split("/")[1] for part in self.current().parts}
-        unused = (name for name in self.folder.names("data") if name not in used)
-        return [self.folder.resolve(f"data/{name}") for name in unused]
+    def unused_paths(self) -> list[str]:
+        """The folders and files written here that the current version does not need."""
+        current = self.current()
+        own = [part.folder for part in current.parts if not part.adopted]
+        writes = {folder.split("/")[1] for folder in own}
+        folders = [f"data/{name}" for name in self.folder.names("data") if name not in writes]
+        files = [f"{folder}/{name}" for folder in own for name in self.folder.names(folder)]
+        retired = [file for file in files if _file_name(file) in current.retired_files]
+        return [self.folder.resolve(name) for name in folders + retired]
 
     def _emptied(self, base: Version) -> Version:
         return Version(self, self.schema, base.number, progress=base.progress)
@@ -288,6 +303,7 @@ class ClusteredTable(Table):
         self.keys = keys
 
     def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
+        """Write the rows sorted, into one folder per month."""
         dated = rows.withColumn(MONTH, F.trunc(self.day, "month"))
         arranged = sort_evenly(dated, [MONTH, *self.keys, self.day])
         arranged.write.partitionBy(MONTH).parquet(self.folder.resolve(name))
@@ -299,6 +315,10 @@ def _pointer_name(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _file_name(path: str) -> str:
+    return "/".join(path.split("/")[-2:])
+
+
 def _from_files(files: Collection[str]) -> Column:
     """Whether a row comes from one of the files. Spark applies this before it opens any."""
     quoted = ", ".join("'" + file.replace("'", r"\'") + "'" for file in sorted(files))

@@ -5,7 +5,7 @@ totals in its state store and hands each batch the totals that changed. Writing
 increments is what makes a repeated batch harmless.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from starmill.functions.times import utc_day
 from starmill.operators.incremental import upsert
 from starmill.operators.keys import count_by
 from starmill.plans import feed
+from starmill.session import SHUFFLE_PARTITIONS
 from starmill.sources.tables import Table
 from starmill.streaming.runner import start_stream
 from starmill.warehouse import Warehouse
@@ -33,8 +34,8 @@ def start_line_monitor(
         F.coalesce("rejection_reason", F.lit("accepted")).alias("outcome"),
     )
     counts = count_by(outcomes, outcomes.columns, "line_count")
-    store = _store_totals(warehouse.line_outcomes, outcomes.columns)
-    return start_stream(warehouse, "line_monitor", counts, store, every)
+    table = warehouse.line_outcomes
+    return _keep_totals(warehouse, "line_monitor", counts, outcomes.columns, table, every)
 
 
 def start_failure_alerts(
@@ -56,11 +57,17 @@ def start_failure_alerts(
         )
         .where(F.col("failed_attempts") > retries)
     )
-    store = _store_totals(warehouse.failure_alerts, task)
-    return start_stream(warehouse, "failure_alerts", alerts, store, every)
+    return _keep_totals(warehouse, "failure_alerts", alerts, task, warehouse.failure_alerts, every)
 
 
-def _store_totals(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def _keep_totals(
+    warehouse: Warehouse,
+    name: str,
+    totals: DataFrame,
+    keys: Sequence[str],
+    table: Table,
+    every: str | None,
+) -> StreamingQuery:
     def store(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         try:
@@ -68,4 +75,12 @@ def _store_totals(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int
         finally:
             changed.unpersist()
 
-    return store
+    # A new stream gets one state store per shuffle partition, and commits each in every batch.
+    # That setting is sized for the batch jobs; these totals need no more than one store per core.
+    spark = totals.sparkSession
+    for_batch_jobs = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return start_stream(warehouse, name, totals, store, every)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, for_batch_jobs)

@@ -1,6 +1,7 @@
 """The session, the datasets and the warehouse that tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -43,6 +44,23 @@ def data_dir(request, sample_dir, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp(request.param), rows)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Starts the module's selected ``QUERIES`` side by side; each mostly waits for small jobs."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+
+    def run(name):
+        return request.module.QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

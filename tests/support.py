@@ -58,9 +58,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names and equal rows in any order. Floats may differ in their last bits."""
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     floats = [pa.types.is_floating(field.type) for field in expected.schema]
 
     def order(row: tuple) -> list:

@@ -30,7 +30,7 @@ def test_compaction_keeps_the_rows_and_frees_their_old_folders(logged):
     housekeeping.compact_logs(logged, max_folders=2)
     assert values(logged.task_runs.read(), "run_id") == ["expired", "kept", "undated"]
     assert len(logged.task_runs.read().inputFiles()) == 1
-    assert len(housekeeping.unused_folders(logged)) == 3
+    assert len(housekeeping.unused_paths(logged)) == 3
 
 
 def test_sql_can_read_every_table_by_name(spark, logged):

@@ -21,10 +21,9 @@ NOT_FULLY_STATED = {
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_FULLY_STATED])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    query = QUERIES[name]
-    statement = getattr(import_module(f"{query.__module__}_sql"), name.upper())
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement))
+def test_query_returns_what_its_sql_states(results, data_dir, name):
+    statement = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+    assert_same_rows(results[name].result(), run_sql(data_dir, statement))
 
 
 def test_reject_log_ids_are_unique_and_rise_between_appends(spark, data_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmill.errors import SchemaChanged
 from starmill.operators.fields import union_all
 from starmill.operators.incremental import EPOCH
-from starmill.plans import feed, load_audits, marks, replay, silver
+from starmill.plans import feed, load_audits, marks, rejects, replay, silver
 from tests.support import (
     at,
     bag,
@@ -138,7 +138,7 @@ def test_each_feed_advances_its_own_mark(spark, warehouse):
 
 def test_the_reject_history_takes_each_run_once(spark, warehouse):
     for run_time, text in [(FIRST_RUN, "a"), (FIRST_RUN, "a"), (SECOND_RUN, "b")]:
-        silver.append_reject_history(warehouse, bronze_rows(spark, text), run_time)
+        rejects.append_history(warehouse, bronze_rows(spark, text), run_time)
     assert bag(warehouse.reject_history.read(), "reject_id", "raw_data") == bag(enumerate("ab", 1))
 
 

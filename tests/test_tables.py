@@ -105,7 +105,7 @@ def test_other_columns_are_refused_before_anything_is_written(table, pairs, sele
     with pytest.raises(SchemaChanged, match=column) as refusal:
         table.upsert(pairs(("a", 2)).selectExpr(*selected), ["key"])
     assert refusal.value.columns == [column]
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
     assert bag(table.read()) == bag([("a", 1)])
 
 
@@ -126,13 +126,14 @@ def test_removing_nothing_makes_no_new_version(table, pairs):
     assert table.current().number == 1
 
 
-def test_a_table_does_without_its_unused_folders(table, pairs):
+def test_a_table_does_without_its_unused_paths(table, pairs):
     table.replace(pairs(("a", 1)))
-    table.append(pairs(("b", 2)))
-    table.upsert(pairs(("a", 3)), ["key"])
-    (unused,) = table.unused_folders()
-    shutil.rmtree(local_path(unused))
-    assert bag(table.read()) == bag([("a", 3), ("b", 2)])
+    table.append(pairs(("b", 2), ("c", 3)).repartition(2))
+    table.upsert(pairs(("a", 4), ("b", 5)), ["key"])
+    folder, file = map(local_path, table.unused_paths())
+    shutil.rmtree(folder)
+    file.unlink()
+    assert bag(table.read()) == bag([("a", 4), ("b", 5), ("c", 3)])
 
 
 def test_a_clustered_table_opens_only_the_months_asked_for(spark, tmp_path):
