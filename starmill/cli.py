@@ -144,22 +144,21 @@ def _load_bronze(warehouse: Warehouse, args: Namespace) -> None:
 @command("load-silver", "full-refresh", "strict")
 def _load_silver(warehouse: Warehouse, args: Namespace) -> None:
     """Load silver from bronze and advance the mark."""
-    rules = feed.STRICT if args.strict else feed.BASIC
-    silver.load_silver(warehouse, args.run_time, args.full_refresh, rules)
+    silver.load_silver(warehouse, args.run_time, args.full_refresh, _rules(args))
 
 
 @command("rewind", "mark", "strict")
 def _rewind(warehouse: Warehouse, args: Namespace) -> None:
     """Set the mark back and load again, to take in late orders and corrections."""
-    rules = feed.STRICT if args.strict else feed.BASIC
-    loaded = silver.reload_from(warehouse, args.mark, args.run_time, rules)
+    loaded = silver.reload_from(warehouse, args.mark, args.run_time, _rules(args))
     _show(loaded.groupBy("action", "recovered").count())
 
 
-@command("replay", "through")
+@command("replay", "through", "strict")
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Catch up on missed nights with one load per ingestion day."""
-    _show(replay.replay_loads(warehouse, args.run_time, args.through).orderBy(F.desc("load_day")))
+    days = replay.replay_loads(warehouse, args.run_time, args.through, _rules(args))
+    _show(days.orderBy(F.desc("load_day")))
 
 
 @command("test-silver")
@@ -354,6 +353,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _rules(args: Namespace) -> feed.RuleSet:
+    return feed.STRICT if args.strict else feed.BASIC
+
+
 def _extract_input(warehouse: Warehouse, args: Namespace) -> tuple[Warehouse, DataFrame, list[str]]:
     lines = extracts.read_extracts(warehouse.spark, args.extracts, args.folders, args.encoding)
     return warehouse, lines, args.folders

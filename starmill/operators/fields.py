@@ -32,7 +32,7 @@ def split_fields(lines: DataFrame, line: str, names: Sequence[str]) -> DataFrame
     padded = F.concat(F.col(line), F.lit("," * len(names)))
     split = with_columns_once(lines, {"_fields": F.split(padded, ",", len(names) + 1)})
     fields = (f"_fields[{place}] AS {name}" for place, name in enumerate(names))
-    return split.selectExpr(*lines.columns, *fields)
+    return split.selectExpr("*", *fields).drop("_fields")
 
 
 def check_records(lines: DataFrame, line: str, schema: StructType, width: int) -> DataFrame:

@@ -15,6 +15,7 @@ from starmill.functions import amounts
 from starmill.functions.times import instant
 from starmill.operators.contracts import contract_report
 from starmill.operators.fields import union_all
+from starmill.operators.incremental import still_at_epoch
 from starmill.operators.joins import as_lookup
 from starmill.operators.keys import count_by, repeated_keys
 from starmill.operators.rules import (
@@ -136,6 +137,13 @@ def check_silver_contract(orders: DataFrame, declared: StructType = schemas.SILV
     return Verdict(literal_rows(orders.sparkSession, findings, report.schema), broken)
 
 
+def log_mark_advanced(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Log a warning if a mark is still at the epoch after a load, and return the outcome."""
+    test = {"watermark_advanced": still_at_epoch(F.col("watermark"))}
+    counts = count_violations(warehouse.watermarks.read(), test, ["source_name"])
+    return log_outcomes(warehouse, counts, run_time, warn_only=test)
+
+
 def silver_report(orders: DataFrame, rejects: DataFrame) -> DataFrame:
     """The seven-line PASS or FAIL report on silver and its rejection log.
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from starmill.functions.times import in_utc, instant
+from starmill.sources.tables import Table
 from starmill.warehouse import Warehouse
 
 RETENTION_DAYS = 90
@@ -18,11 +19,18 @@ def purge_run_log(warehouse: Warehouse, as_of: datetime, days: int = RETENTION_D
     warehouse.task_runs.remove_rows((F.col("started_at") < cut_off) | finished_early)
 
 
-def compact_logs(warehouse: Warehouse, max_folders: int = FOLDERS_BEFORE_COMPACTION) -> None:
-    """Rewrite into few files each log that has gained more than ``max_folders`` folders.
+def compact(table: Table, max_folders: int = FOLDERS_BEFORE_COMPACTION) -> None:
+    """Once a table has gained more than ``max_folders`` folders, gather those into one."""
+    current = table.current()
+    gathered = current.progress.get("compacted_in", 0)
+    recent = current.only(lambda part: part.added_in > gathered and not part.adopted)
+    if len(recent.parts) > max_folders:
+        draft = current.rewrite(recent.files(), lambda rows: rows.hint("rebalance"))
+        draft.publish(compacted_in=current.number + 1)
 
-    Bronze and its ledger are left alone: loads find what is new in them by its folder.
-    """
+
+def compact_logs(warehouse: Warehouse, max_folders: int = FOLDERS_BEFORE_COMPACTION) -> None:
+    """Compact the logs. Bronze and its ledger are left alone: loads go by their folders."""
     logs = (
         warehouse.file_log,
         warehouse.load_log,
@@ -32,8 +40,7 @@ def compact_logs(warehouse: Warehouse, max_folders: int = FOLDERS_BEFORE_COMPACT
         warehouse.freshness,
     )
     for log in logs:
-        if len(log.current().parts) > max_folders:
-            log.update(lambda rows: rows.hint("rebalance"))
+        compact(log, max_folders)
 
 
 def unused_paths(warehouse: Warehouse) -> list[str]:

@@ -80,20 +80,14 @@ def run_nightly(
             silver.finish_load(warehouse, mark, run_time)
 
         with log.task("refresh_metrics"):
-            deliveries = monitoring.latest_deliveries(delivered, prefix, run_time)
-            updates = deliveries.select("source_name", instant(run_time).alias("updated_at"))
-            lags = monitoring.freshness(deliveries, updates, run_time)
-            run_together(
-                spark,
-                lambda: monitoring.record_row_counts(warehouse, run_time),
-                lambda: warehouse.freshness.append(lags),
-            )
+            _refresh_metrics(warehouse, delivered, prefix, run_time)
 
 
 def _archived_feed_files(warehouse: Warehouse) -> DataFrame:
     """The logged archive copies of feed files, to be loaded under their delivered paths."""
     copied = (F.col("status") == "success") & F.col("source_filename").endswith(FEED_SUFFIX)
-    return warehouse.file_log.read().where(copied).select(
+    copies = warehouse.file_log.read().where(copied)
+    return copies.select(
         F.lit(warehouse.archive_root).alias("root"),
         F.col("bronze_path").alias("path"),
         F.col("file_size_bytes").alias("size"),
@@ -101,3 +95,16 @@ def _archived_feed_files(warehouse: Warehouse) -> DataFrame:
         F.col("source_modified_at").alias("modified_at"),
         "ingested_at",
     )
+
+
+def _refresh_metrics(
+    warehouse: Warehouse, delivered: DataFrame, prefix: str, run_time: datetime
+) -> None:
+    deliveries = monitoring.latest_deliveries(delivered, prefix, run_time)
+    updates = deliveries.select("source_name", instant(run_time).alias("updated_at"))
+    run_together(
+        warehouse.spark,
+        lambda: monitoring.record_row_counts(warehouse, run_time),
+        lambda: warehouse.freshness.append(monitoring.freshness(deliveries, updates, run_time)),
+        lambda: data_tests.log_mark_advanced(warehouse, run_time),
+    )

@@ -30,16 +30,17 @@ def replay_loads(
     warehouse: Warehouse,
     run_time: datetime,
     through: date = date.max,
+    rules: feed.RuleSet = feed.BASIC,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
-    """Load each ingestion day of bronze that has not been replayed yet, and return the day log.
+    """Load each ingestion day of bronze that no load has taken yet, and return the day log.
 
     Silver, the log and the mark are stored after every ``days_per_commit`` days. A stopped replay
     resumes after the last day that reached silver.
     """
     progress = warehouse.silver.current().progress
     mark = marks.read_mark(warehouse)
-    lines = warehouse.bronze.read().where(F.isnotnull("ingested_at"))
+    lines = warehouse.bronze.current().rows_added_after(progress.get("bronze_version", 0))
     if "replayed_through" in progress:
         finished = date.fromisoformat(progress["replayed_through"])
         lines = lines.where(F.col("ingested_at") >= instant(_midnight(finished, days_later=1)))
@@ -51,18 +52,23 @@ def replay_loads(
     sizes = sorted(count_by(lines.where(F.col("load_day") <= through), ["load_day"]).collect())
     for first in range(0, len(sizes), days_per_commit):
         step = dict(sizes[first : first + days_per_commit])
-        mark = _load_days(warehouse, lines, step, mark, run_time)
+        mark = _load_days(warehouse, lines, step, mark, run_time, rules)
     return warehouse.replay_log.read()
 
 
 def _load_days(
-    warehouse: Warehouse, lines: DataFrame, sizes: dict[date, int], mark: date, run_time: datetime
+    warehouse: Warehouse,
+    lines: DataFrame,
+    sizes: dict[date, int],
+    mark: date,
+    run_time: datetime,
+    rules: feed.RuleSet,
 ) -> date:
     """Load some days, given with their numbers of lines, and return the mark that they leave."""
     days = list(sizes)
     start, end = instant(_midnight(days[0])), instant(_midnight(days[-1], days_later=1))
     lines = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
-    winners = feed.winning_orders(lines, per=["load_day"], count_as="valid_lines")
+    winners = feed.winning_orders(lines, rules, per=["load_day"], count_as="valid_lines")
     candidates = materialize(winners.drop("raw_line"))
 
     latest = dict(candidates.groupBy("load_day").agg(F.max("order_date")).collect())

@@ -84,6 +84,10 @@ class Version:
         rows = self.table.scan(self.folders, self.schema)
         return rows.where(~_from_files(self.retired_files)) if self.retired_files else rows
 
+    def files(self) -> set[str]:
+        """The names of this version's data files."""
+        return set(map(_file_name, self.rows.inputFiles())) - self.retired_files
+
     def only(self, wanted: Callable[[Part], bool]) -> Version:
         """This version, reduced to some of its folders."""
         return replace(self, parts=tuple(filter(wanted, self.parts)))
@@ -95,7 +99,7 @@ class Version:
     def rows_removed_after(self, number: int) -> DataFrame:
         """The rows of an earlier version's files that have been rewritten or dropped since."""
         earlier = self.table.version(number)
-        return earlier.rows_of_files(earlier._files() - self._files())
+        return earlier.rows_of_files(earlier.files() - self.files())
 
     def rows_of_files(self, files: set[str]) -> DataFrame:
         """The rows of some data files."""
@@ -162,16 +166,13 @@ class Version:
         if not self.table.folder.create_text(_pointer_name(self.number + 1), json.dumps(pointer)):
             raise ConcurrentWrite(f"{self.table.path} already has a version {self.number + 1}")
 
-    def _files(self) -> set[str]:
-        return set(map(_file_name, self.rows.inputFiles())) - self.retired_files
-
     def _retire(self, files: set[str]) -> Version:
         """Take files out of the table. A folder that has no other files goes as a whole."""
         retired, parts = self.retired_files | files, list(self.parts)
         parents = {file.split("/")[0] for file in files}
         for part in self.parts:
             if part.adopted or part.folder.split("/")[-1] in parents:
-                held = Version(self.table, self.schema, parts=(part,))._files()
+                held = Version(self.table, self.schema, parts=(part,)).files()
                 if held <= retired:
                     retired -= held
                     parts.remove(part)

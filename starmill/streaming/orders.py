@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
 from starmill.functions import amounts
+from starmill.operators.fields import union_all
 from starmill.operators.star import sums
-from starmill.plans import dashboard, feed
+from starmill.plans import dashboard, feed, housekeeping
 from starmill.session import run_together
+from starmill.sources.tables import Table
 from starmill.streaming.runner import start_stream
 from starmill.warehouse import Warehouse
 
@@ -42,11 +44,10 @@ def start_order_stream(
 
 def apply_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Apply one batch of raw lines. Applying it again changes nothing."""
-    rejects = feed.rejected_lines(lines, datetime.now(UTC))
     run_together(
         warehouse.spark,
-        lambda: _merge_orders(warehouse, lines),
-        lambda: warehouse.live_rejects.append(rejects, batch=f"orders-{batch_id}"),
+        lambda: _merge_orders(warehouse.live_orders, lines),
+        lambda: _log_rejects(warehouse.live_rejects, lines, batch_id),
     )
 
 
@@ -64,15 +65,22 @@ def refresh_revenue(warehouse: Warehouse, members: DataFrame) -> None:
     warehouse.live_revenue.replace(summary)
 
 
-def _merge_orders(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Store the batch's winners, unless the table already has a later line of the same order."""
-    stored = warehouse.live_orders.current()
+def _merge_orders(orders: Table, lines: DataFrame) -> None:
+    """Let the batch's lines compete with the stored lines of the same orders."""
+    stored = orders.current()
     files, known = stored.find_keys(feed.parse_lines(lines, KEY).select(*KEY).distinct(), KEY)
     challenged = stored.rows_of_files(files).join(known, KEY, "left_semi")
     contenders = challenged.select(*schemas.BRONZE.names).unionByName(lines)
     winners = feed.winning_orders(contenders).select(*schemas.LIVE_ORDERS.names)
     draft, _ = stored.add(winners)
     draft.rewrite(files, lambda old: old.join(known, KEY, "left_anti")).publish()
+    housekeeping.compact(orders)
+
+
+def _log_rejects(log: Table, lines: DataFrame, batch_id: int) -> None:
+    if log.current().progress.get("batch_id") != batch_id:
+        log.append(feed.rejected_lines(lines, datetime.now(UTC)), batch_id=batch_id)
+    housekeeping.compact(log)
 
 
 def _update_totals(warehouse: Warehouse) -> DataFrame:
@@ -90,9 +98,9 @@ def _update_totals(warehouse: Warehouse) -> DataFrame:
             (amounts.revenue() * sign).alias("total_revenue"),
         )
 
-    terms = totals.rows.unionByName(signed(orders.rows_added_after(counted), 1)).unionByName(
-        signed(orders.rows_removed_after(counted), -1)
-    )
-    summed = terms.groupBy(*terms.columns[:2]).agg(*sums(terms, terms.columns[2:]))
+    added, removed = orders.rows_added_after(counted), orders.rows_removed_after(counted)
+    terms = union_all([totals.rows, signed(added, 1), signed(removed, -1)])
+    by = ["order_month", "sales_channel"]
+    summed = terms.groupBy(*by).agg(*sums(terms, terms.drop(*by).columns))
     remaining = summed.where(F.col("order_count") > 0)
     return warehouse.live_totals.replace(remaining, orders_version=orders.number)

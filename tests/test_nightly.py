@@ -46,6 +46,12 @@ def test_a_stopped_night_is_finished_without_losing_or_doubling(warehouse, bucke
     assert values(warehouse.fact.read(), "order_id") == ["1", "2", "late"]
 
 
+def test_a_night_without_files_succeeds_but_warns_of_the_mark(warehouse, bucket, members):
+    run_nightly(warehouse, str(bucket), members, FIRST_NIGHT)
+    warnings = warehouse.test_results.read().where("status <> 'pass'")
+    assert tuples(warnings, "test_name", "status") == [("watermark_advanced", "warn")]
+
+
 def test_a_streamed_file_is_archived_at_night_but_not_loaded_again(warehouse, bucket, members):
     put_file(bucket, "source/a/sales.csv", [feed_line()])
     files.announce_arrivals(warehouse, str(bucket))

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from starmill import schemas
+from starmill.plans import housekeeping
 from starmill.session import literal_rows
 from starmill.streaming import files, monitors, orders
 from starmill.streaming.runner import read_landing
@@ -69,6 +70,18 @@ def test_a_correction_moves_revenue_once_despite_a_stop(spark, warehouse, member
     assert values(warehouse.live_rejects.read(), "raw_data") == ["junk"]
 
 
+def test_compaction_disturbs_neither_totals_nor_a_repeated_batch(spark, warehouse, members):
+    for batch_id in (0, 1, 1):
+        lines = bronze_rows(spark, feed_line(str(batch_id)), "junk")
+        orders.apply_lines(warehouse, lines, batch_id)
+        for table in (warehouse.live_orders, warehouse.live_rejects):
+            housekeeping.compact(table, max_folders=1)
+        orders.refresh_revenue(warehouse, members)
+    assert tuples(warehouse.live_revenue.read()) == [(APRIL, "Shop", 2, 4, Decimal(40))]
+    assert warehouse.live_rejects.read().count() == 2
+    assert len(warehouse.live_rejects.current().folders) == 1
+
+
 def test_line_counts_survive_a_stop_without_counting_twice(spark, warehouse, deliver):
     lines = deliver(bronze_rows(spark, feed_line(), file=None))
     monitors.start_line_monitor(warehouse, lines).awaitTermination()

@@ -132,7 +132,7 @@ def test_a_table_does_without_its_unused_paths(table, pairs):
     table.upsert(pairs(("a", 4), ("b", 5)), ["key"])
     folder, file = map(local_path, table.unused_paths())
     shutil.rmtree(folder)
-    file.unlink()
+    file.write_bytes(b"deliberately not Parquet any more")
     assert bag(table.read()) == bag([("a", 4), ("b", 5), ("c", 3)])
 
 
