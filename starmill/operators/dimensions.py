@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.calendar import FISCAL_START_MONTH, calendar_attributes
 from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_NAME, surrogate_key
-from starmill.operators.joins import as_lookup
+from starmill.operators.joins import as_lookup, lookup_side
 from starmill.schemas import MASTER_MEMBERS
 from starmill.session import literal_rows
 
@@ -63,7 +63,7 @@ def resolve_by_name(facts: DataFrame, dimensions: DataFrame, values: dict[str, s
     """
     named, defaults = dimensions.where("owns_name"), {}
     for name, value in values.items():
-        members = dimension_table(named, name).drop(f"{name}_code")
+        members = lookup_side(dimensions, dimension_table(named, name).drop(f"{name}_code"))
         facts = facts.join(members, F.col(value) == F.col(f"{name}_name"), "left")
         defaults |= {f"{name}_key": UNKNOWN_KEY, f"{name}_name": UNKNOWN_NAME}
     return facts.fillna(defaults)
@@ -72,7 +72,7 @@ def resolve_by_name(facts: DataFrame, dimensions: DataFrame, values: dict[str, s
 def resolve_by_code(facts: DataFrame, dimensions: DataFrame, values: dict[str, str]) -> DataFrame:
     """Like ``resolve_by_name``, for facts that hold their members' codes."""
     for name, value in values.items():
-        members = dimension_table(dimensions, name)
+        members = lookup_side(dimensions, dimension_table(dimensions, name))
         facts = facts.join(members, F.col(value) == F.col(f"{name}_code"), "left")
     return facts.fillna({f"{name}_key": UNKNOWN_KEY for name in values})
 

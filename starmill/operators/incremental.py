@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import join_null_safe
+from starmill.operators.joins import join_null_safe, sized_for_join
 
 EPOCH = date(1970, 1, 1)
 
@@ -26,7 +26,8 @@ def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the ``watermark`` of each row's source, or the epoch if the source has none."""
-    joined = rows.join(marks.select("source_name", "watermark"), "source_name", "left")
+    known = sized_for_join(marks.select("source_name", "watermark"), marks.count())
+    joined = rows.join(known, "source_name", "left")
     return joined.withColumn("watermark", F.coalesce("watermark", F.lit(EPOCH)))
 
 

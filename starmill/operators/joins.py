@@ -1,4 +1,4 @@
-"""Joins that hold up at any size: checked broadcasts, null keys, and keys with very many rows."""
+"""Joins that hold up at any size: counted broadcasts, null keys, and keys with very many rows."""
 
 from collections.abc import Sequence
 
@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from starmill.session import materialize, task_count
 
-LOOKUP_ROWS = 20_000
+# The most rows that are ever broadcast: whole rows, and bare keys.
+BROADCAST_ROWS = 100_000
 BROADCAST_KEYS = 500_000
+
 HOT_KEYS = 100
-HOT_KEY_ROWS = 10_000
+HOT_KEY_ROWS = 1000
 
 
-def as_lookup(rows: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
+def as_lookup(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute once what several joins are going to look values up in.
 
-    Up to ``max_rows`` rows become a literal relation, which Spark broadcasts. More are written to
-    shared Parquet and joined like any other table.
+    Up to ``max_rows`` rows become a literal relation. More are written to shared Parquet.
     """
     head = rows.limit(max_rows + 1).toArrow()
     if len(head) > max_rows:
@@ -25,6 +26,11 @@ def as_lookup(rows: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def lookup_side(lookup: DataFrame, part: DataFrame) -> DataFrame:
+    """Some part of an ``as_lookup`` result, broadcast if the whole was found to be small."""
+    return F.broadcast(part) if lookup.isLocal() else part
+
+
 def sized_for_join(keys: DataFrame, count: int, max_rows: int = BROADCAST_KEYS) -> DataFrame:
     """Broadcast keys whose counted number is small, and shuffle them otherwise.
 
@@ -40,29 +46,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def hottest_keys(counts: DataFrame, key: str, count: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The ``HOT_KEYS`` most frequent keys that have ``min_rows`` or more, from counts per key.
-
-    Any other key has fewer rows than that, or less than a hundredth of all rows.
-    """
-    frequent = counts.where((F.col(count) >= min_rows) & F.isnotnull(key))
-    return [row[key] for row in frequent.orderBy(F.desc(count)).select(key).take(HOT_KEYS)]
-
-
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str]
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    frequencies: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_broadcast: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """An inner join that spreads the rows of the ``hot`` keys over all tasks.
+    """An inner, left, semi or anti join for rows of which a large share may have one key.
+
+    A small lookup is broadcast. Otherwise the rows of the hottest keys, going by the ``row_count``
+    per key in ``frequencies``, are salted over all tasks, and only those keys' lookup rows are
+    copied. Any other key has under a hundredth of the rows. Rows with a null key are spread too.
 
-    Only the lookup rows of those keys are copied. The salt comes from the ``spread_by`` columns
-    and the input partition, so even identical rows are spread and a retried task repeats itself.
+    The salt comes from the ``spread_by`` columns and the input partition, so even identical rows
+    are spread, and a retried task repeats itself.
     """
-    if not hot:
-        return rows.join(lookup, key)
-    salts = 4 * task_count(rows.sparkSession)
-    is_hot = F.col(key).isin(list(hot))
+    if lookup.count() <= max_broadcast:
+        return rows.join(F.broadcast(lookup), key, how)
+    frequent = frequencies.where(F.col("row_count") >= HOT_KEY_ROWS).orderBy(F.desc("row_count"))
+    is_hot = F.col(key).isin([row[key] for row in frequent.select(key).take(HOT_KEYS)])
+    salts = 8 * task_count(rows.sparkSession)
     salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(copied, [key, "_salt"]).drop("_salt")
+    return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")

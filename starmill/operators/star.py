@@ -1,6 +1,6 @@
 """A fact table with its dimensions, from which any attributes and measures can be asked for."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,44 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starmill.functions.calendar import calendar_attributes
-from starmill.operators.joins import hottest_keys, join_salted
+from starmill.operators.joins import BROADCAST_ROWS, join_skewed
 from starmill.operators.keys import count_by
 
 
-@dataclass(frozen=True)
-class Dimension:
-    """A table with one row per ``key``. A ``large`` one grows with the fact, as customers do."""
-
-    table: DataFrame
-    key: str
-    large: bool = False
-
-
 @dataclass(frozen=True)
 class Star:
-    """A fact and everything that describes it.
+    """A fact, the columns that identify its rows, and its dimension tables by their unique keys.
 
     An attribute is any column of the fact or of a dimension, or a calendar attribute of one of
     the fact's dates, written with its role in front: ``ship_fiscal_year``. A measure is a numeric
     fact column, which is summed, or ``count``, the name given to the number of fact rows.
 
     Only the dimensions whose attributes are asked for are joined. Fact rows without a row in one
-    of those are left out.
+    of those are left out. A dimension is broadcast if it has at most ``max_broadcast`` rows.
     """
 
     fact: DataFrame
     grain: Sequence[str]
-    dimensions: Sequence[Dimension]
+    dimensions: Mapping[str, DataFrame]
     date_roles: Mapping[str, str]
     count: str
+    max_broadcast: int = BROADCAST_ROWS
 
     def rows(self, names: Sequence[str]) -> DataFrame:
         """The named attributes and measures at the grain of the fact."""
-        rows = self._with_small_dimensions(names)
-        for dimension, table in self._needed(names, large=True):
-            key = dimension.key
-            hot = hottest_keys(count_by(self.fact, [key]), key, "row_count")
-            rows = join_salted(rows, table, key, hot, self.grain)
+        rows = self._with_calendar(names)
+        for key, table in self._dimensions_with(names):
+            usage = count_by(self.fact, [key])
+            rows = join_skewed(rows, table, key, usage, self.grain, "inner", self.max_broadcast)
         return rows.select(*names)
 
     def cells(self, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -54,27 +45,27 @@ class Star:
         The fact is summed per key before it meets a large dimension. That join then moves a few
         rows per member instead of the whole fact, and a dominant member is no heavier than others.
         """
-        rows = self._with_small_dimensions(by).withColumn(self.count, F.lit(1))
-        large = self._needed(by, large=True)
+        rows, large = self._with_calendar(by).withColumn(self.count, F.lit(1)), {}
+        for key, table in self._dimensions_with(by):
+            if table.count() <= self.max_broadcast:
+                rows = rows.join(F.broadcast(table), key)
+            else:
+                large[key] = table
         if large:
-            known = [name for name in by if name in rows.columns]
-            keys = [dimension.key for dimension, _ in large]
-            rows = rows.groupBy(*dict.fromkeys([*keys, *known])).agg(*sums(rows, measures))
-        for dimension, table in large:
-            rows = rows.join(table, dimension.key)
+            known = [name for name in by if name in rows.columns and name not in large]
+            rows = rows.groupBy(*large, *known).agg(*sums(rows, measures))
+        for key, table in large.items():
+            rows = rows.join(table, key)
         return rows.groupBy(*by).agg(*sums(rows, measures))
 
-    def _needed(self, names: Sequence[str], large: bool) -> list[tuple[Dimension, DataFrame]]:
+    def _dimensions_with(self, names: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
         foreign = set(names) - set(self.fact.columns)
-        needed = []
-        for dimension in self.dimensions:
-            attributes = [name for name in dimension.table.columns if name in foreign]
-            if attributes and dimension.large == large:
-                needed.append((dimension, dimension.table.select(dimension.key, *attributes)))
-        return needed
-
-    def _with_small_dimensions(self, names: Sequence[str]) -> DataFrame:
-        rows = self.fact.withColumns(
+        for key, table in self.dimensions.items():
+            if attributes := [name for name in table.columns if name in foreign]:
+                yield key, table.select(key, *attributes)
+
+    def _with_calendar(self, names: Sequence[str]) -> DataFrame:
+        return self.fact.withColumns(
             {
                 f"{role}_{name}": attribute(F.col(date))
                 for role, date in self.date_roles.items()
@@ -82,9 +73,6 @@ class Star:
                 if f"{role}_{name}" in names
             }
         )
-        for dimension, table in self._needed(names, large=False):
-            rows = rows.join(table, dimension.key)
-        return rows
 
 
 def sums(rows: DataFrame, measures: Iterable[str]) -> list[Column]:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starmill.errors import RunFailed
 from starmill.functions import paths
 from starmill.functions.times import instant
+from starmill.operators.joins import join_skewed
+from starmill.operators.keys import count_by
 from starmill.session import freeze, run_together
 from starmill.sources.files import copy_files, list_files, with_checksums
 from starmill.warehouse import Warehouse
@@ -104,8 +106,9 @@ def resume_archiving(
     delivered, archived = _checksum_both_sides(
         warehouse.spark, source_root, prefix, warehouse.archive_root
     )
-    intact = archived.groupBy("stem", "sha256").agg(F.max("path").alias("intact_copy"))
-    files = delivered.join(intact, ["stem", "sha256"], "left")
+    content = F.concat("sha256", "stem").alias("content")
+    intact = archived.groupBy(content).agg(F.max("path").alias("intact_copy"))
+    files = _look_up(delivered.select("*", content), intact, "content", "left")
     missing = files.where(F.isnull("intact_copy")).drop("sha256")
     run = _archive_by_stem(warehouse, missing, archived, run_time)
 
@@ -142,12 +145,21 @@ def verify_archive(
         .when(F.col("source_sha256") == F.col("bronze_sha256"), "match")
         .otherwise("mismatch")
     )
-    pairs = side(delivered, "source").join(side(archived, "bronze"), "stem", "full")
+    sources, copies = side(delivered, "source"), side(archived, "bronze")
+    unarchived = _look_up(sources, copies.select("stem").distinct(), "stem", "anti")
+    orphaned = _look_up(copies, sources.select("stem").distinct(), "stem", "anti")
+    unpaired = unarchived.unionByName(orphaned, allowMissingColumns=True)
+    pairs = sources.join(copies, "stem").unionByName(unpaired)
     return pairs.select(
         "source_path", "bronze_path", "source_sha256", "bronze_sha256", verdict.alias("verdict")
     )
 
 
+def _look_up(files: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join by a key that very many files may share, as when every feed sends ``sales.csv``."""
+    return join_skewed(files, lookup, key, count_by(files, [key]), files.columns, how)
+
+
 def _checksum_both_sides(
     spark: SparkSession, source_root: str, prefix: str, archive_root: str
 ) -> list[DataFrame]:

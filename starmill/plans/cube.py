@@ -12,9 +12,10 @@ from starmill.functions.amounts import margin_pct, percentage
 from starmill.operators.cells import with_all_totals, with_empty_members
 from starmill.operators.dimensions import build_calendar
 from starmill.operators.fields import union_all
+from starmill.operators.joins import join_skewed
 from starmill.operators.keys import count_by, orphan_keys
 from starmill.operators.rules import off_by
-from starmill.operators.star import Dimension, Star, sums
+from starmill.operators.star import Star, sums
 from starmill.session import run_together
 from starmill.warehouse import Warehouse
 
@@ -61,11 +62,11 @@ class WebShop:
     @property
     def sales(self) -> Star:
         """The order lines with all their dimensions."""
-        dimensions = [
-            Dimension(self.products, "product_key"),
-            Dimension(self.territories, "territory_key"),
-            Dimension(self.customers, "customer_key", large=True),
-        ]
+        dimensions = {
+            "product_key": self.products,
+            "territory_key": self.territories,
+            "customer_key": self.customers,
+        }
         return Star(self.lines, LINE, dimensions, DATE_ROLES, count="line_count")
 
     @property
@@ -142,9 +143,9 @@ def drill_down(
 def members_buying_in(shop: WebShop, attribute: str, country: str) -> DataFrame:
     """The members of an attribute that have a line in a country, with their sales everywhere."""
     there = shop.territories.where(F.col("territory_country") == country)
-    marked = shop.lines.join(
-        there.select("territory_key", F.lit(1).alias("lines_there")), "territory_key", "left"
-    )
+    flags = there.select("territory_key", F.lit(1).alias("lines_there"))
+    usage = count_by(shop.lines, ["territory_key"])
+    marked = join_skewed(shop.lines, flags, "territory_key", usage, LINE, "left")
     cells = replace(shop.sales, fact=marked).cells([attribute], [*SALES, "lines_there"])
     return cells.where(F.col("lines_there") > 0).drop("lines_there")
 

@@ -16,7 +16,7 @@ from starmill.functions.times import instant
 from starmill.operators.contracts import contract_report
 from starmill.operators.fields import union_all
 from starmill.operators.incremental import still_at_epoch
-from starmill.operators.joins import as_lookup
+from starmill.operators.joins import as_lookup, lookup_side
 from starmill.operators.keys import count_by, repeated_keys
 from starmill.operators.rules import (
     Rules,
@@ -100,7 +100,7 @@ def run_gold_tests(
     for name in schemas.DIMENSIONS:
         known = keys.where(F.col("dimension") == name)
         found = known.selectExpr(f"member_key AS {name}_key", f"true AS {name}_found")
-        linked = linked.join(found, f"{name}_key", "left")
+        linked = linked.join(lookup_side(keys, found), f"{name}_key", "left")
 
     required = (*REQUIRED, *(f"{name}_key" for name in schemas.DIMENSIONS))
     fact_tests = {

@@ -135,7 +135,7 @@ def winning_orders(
     """
     contenders = valid_lines(lines, rules).select(*per, "order_id", *RECENCY)
     winners = keep_latest(contenders, ["order_id", *per], RECENCY, count_as)
-    return parse_lines(winners.drop("order_id"), names)
+    return parse_lines(winners, [name for name in names if name != "order_id"])
 
 
 def as_silver(orders: DataFrame, run_time: datetime) -> DataFrame:

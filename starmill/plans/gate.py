@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import amounts
-from starmill.operators.joins import join_null_safe
+from starmill.operators.joins import join_null_safe, join_skewed
 from starmill.operators.keys import count_by, repeated_keys
 from starmill.operators.rules import examples, violating_rows
 from starmill.plans import data_tests, gold
@@ -26,37 +26,37 @@ def publish_valid_loads(
     """
     spark = warehouse.spark
     failing, dimensions = run_together(
-        spark, lambda: _failing_rows(orders), lambda: gold.dimensions_of(members)
+        spark, lambda: materialize(_failing_rows(orders)), lambda: gold.dimensions_of(members)
     )
-    held_back, dimension_tables, _ = run_together(
+    loads, dimension_tables, _ = run_together(
         spark,
-        lambda: materialize(count_by(failing, LOAD, "failing_rows")),
+        lambda: materialize(_verdicts(orders, failing)),
         lambda: gold.draft_dimensions(warehouse, dimensions),
         lambda: data_tests.log_outcomes(warehouse, _failed_tests(failing), run_time),
     )
 
-    clean = join_null_safe(orders, held_back, LOAD, "left_anti")
-    fact, _ = warehouse.fact.current().upsert(gold.fact_rows(clean, dimensions), ["order_id"])
+    clean = gold.fact_rows(_published_orders(orders, loads), dimensions)
+    fact, _ = warehouse.fact.current().upsert(clean, ["order_id"])
     gold.GoldTables(dimension_tables, fact).publish()
 
     in_gold = fact.rows.groupBy(*LOAD).agg(
         F.count("*").alias("gold_rows"), amounts.total("total_revenue").alias("gold_revenue")
     )
-    loads = join_null_safe(count_by(orders, LOAD), held_back, LOAD, "left")
-    loads = loads.withColumn("published", F.isnull("failing_rows"))
     return join_null_safe(loads, in_gold, LOAD, "left").fillna(0)
 
 
 def _failing_rows(orders: DataFrame) -> DataFrame:
-    """The orders that break a rule or share their id.
-
-    The repeated ids are written out first. Spark then knows their size, and either broadcasts
-    them or is free to split the partition of an id that a great many rows share.
-    """
+    """The orders that break a rule, or share their id with an order of any load."""
     repeated = materialize(repeated_keys(orders, ["order_id"]))
+    counted = join_skewed(orders, repeated, "order_id", repeated, data_tests.SHOWN, "left")
     rules = {**data_tests.row_rules(), "order_id_repeated": F.isnotnull("row_count")}
-    failing = violating_rows(orders.join(repeated, "order_id", "left"), rules)
-    return materialize(failing.select(*LOAD, *data_tests.SHOWN, "failed_rules"))
+    return violating_rows(counted, rules).select(*LOAD, *data_tests.SHOWN, "failed_rules")
+
+
+def _verdicts(orders: DataFrame, failing: DataFrame) -> DataFrame:
+    sizes, faults = count_by(orders, LOAD), count_by(failing, LOAD, "failing_rows")
+    loads = join_null_safe(sizes, faults, LOAD, "left").fillna(0)
+    return loads.withColumn("published", F.col("failing_rows") == 0)
 
 
 def _failed_tests(failing: DataFrame) -> DataFrame:
@@ -69,3 +69,11 @@ def _failed_tests(failing: DataFrame) -> DataFrame:
         )
         .drop(*LOAD)
     )
+
+
+def _published_orders(orders: DataFrame, loads: DataFrame) -> DataFrame:
+    # The orders without a file are a load too, so they need a key that is not null.
+    load = F.concat_ws(":", F.lit("file"), *LOAD).alias("load")
+    published = loads.where("published").select(load)
+    sizes = loads.select(load, "row_count")
+    return join_skewed(orders.select("*", load), published, "load", sizes, data_tests.SHOWN, "semi")

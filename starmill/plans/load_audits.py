@@ -9,7 +9,7 @@ from starmill import schemas
 from starmill.functions.paths import feed_name
 from starmill.operators.dedup import keep_latest
 from starmill.operators.incremental import is_new
-from starmill.operators.joins import hottest_keys, join_salted
+from starmill.operators.joins import join_skewed
 from starmill.operators.keys import count_by
 from starmill.plans import feed
 from starmill.session import materialize, task_count
@@ -39,31 +39,30 @@ def late_orders(lines: DataFrame, silver: DataFrame, mark: date) -> DataFrame:
 def superseded_lines(lines: DataFrame) -> DataFrame:
     """Each valid line that lost to another line of its order, beside that winner.
 
-    Identical lines are folded into one row with a count, which makes it exact that only one copy
-    of the winner wins, and are unfolded again at the end.
+    Exact copies of a winner cannot be told from it, so they are counted and all but one listed.
     """
-    variants = materialize(count_by(feed.valid_lines(lines), ["order_id", *feed.RECENCY], "copies"))
-    winners = keep_latest(variants, ["order_id"], feed.RECENCY, count_as="variants")
+    valid = feed.valid_lines(lines).select("order_id", *feed.RECENCY)
+    line = F.struct(*feed.RECENCY)
+    winners = keep_latest(valid, ["order_id"], feed.RECENCY, count_as="row_count")
     contested = materialize(
-        winners.where((F.col("variants") > 1) | (F.col("copies") > 1)).select(
-            "order_id", "variants", F.struct(*feed.RECENCY).alias("winner")
-        )
+        winners.where(F.col("row_count") > 1).select("order_id", "row_count", line.alias("winner"))
     )
-    hot = hottest_keys(contested, "order_id", "variants")
-    beside = join_salted(variants, contested, "order_id", hot, feed.RECENCY)
-    is_winner = F.struct(*feed.RECENCY) == F.col("winner")
-    losers = beside.select(
-        "order_id",
-        "source_file",
-        "line_number",
-        "ingested_at",
-        F.col("winner.source_file").alias("winner_file"),
-        F.col("winner.line_number").alias("winner_line"),
-        F.col("winner.ingested_at").alias("winner_ingested_at"),
-        (F.col("raw_line") == F.col("winner.raw_line")).alias("same_text"),
-        (F.col("copies") - is_winner.cast("int")).alias("copies"),
+    rivals = materialize(
+        join_skewed(valid, contested, "order_id", contested, feed.RECENCY).select(
+            "order_id",
+            "source_file",
+            "line_number",
+            "ingested_at",
+            F.col("winner.source_file").alias("winner_file"),
+            F.col("winner.line_number").alias("winner_line"),
+            F.col("winner.ingested_at").alias("winner_ingested_at"),
+            (F.col("raw_line") == F.col("winner.raw_line")).alias("same_text"),
+            (line == F.col("winner")).alias("wins"),
+        )
     )
-    return _unfold(losers.where(F.col("copies") > 0))
+    losers, copies = rivals.where("NOT wins").drop("wins"), rivals.where("wins").drop("wins")
+    surplus = count_by(copies, copies.columns, "copies").withColumn("copies", F.col("copies") - 1)
+    return losers.unionByName(_unfold(surplus.where(F.col("copies") > 0)))
 
 
 def reconcile_files(lines: DataFrame, mark: date) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions import paths, times
 from starmill.operators.fields import union_all
+from starmill.operators.joins import as_lookup, lookup_side
 from starmill.operators.ordering import with_totals_before
-from starmill.session import materialize
 from starmill.warehouse import Warehouse
 
 HISTORY_DAYS = 30
@@ -113,7 +113,7 @@ def duration_model(runs: DataFrame, train_before: datetime) -> DataFrame:
         .withColumn("seconds", F.col("micros") / times.MICROS_PER_SECOND)
     )
     trains = F.col("started_at") < times.instant(train_before)
-    fitted = materialize(
+    fitted = as_lookup(
         samples.where(trains)
         .groupBy("task_id")
         .agg(
@@ -128,7 +128,7 @@ def duration_model(runs: DataFrame, train_before: datetime) -> DataFrame:
     expected = F.col("base_secs") + F.col("secs_per_record") * F.col("records_processed")
     error = F.when(~trains, F.abs(F.col("seconds") - expected))
     return (
-        samples.join(fitted, "task_id")
+        samples.join(lookup_side(fitted, fitted), "task_id")
         .groupBy("task_id")
         .agg(
             F.count_if(trains).alias("train_rows"),

@@ -9,7 +9,7 @@ from starmill.operators import cells
 from starmill.operators.contracts import contract_report
 from starmill.operators.dedup import keep_latest
 from starmill.operators.fields import conform
-from starmill.operators.joins import as_lookup, hottest_keys, join_salted, sized_for_join
+from starmill.operators.joins import as_lookup, join_skewed, lookup_side, sized_for_join
 from starmill.operators.keys import count_by
 from starmill.operators.ordering import number_rows, sort_evenly, with_totals_before
 from starmill.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, UNIT_AMOUNT, columns
@@ -45,12 +45,14 @@ def test_sorting_spreads_a_long_run_of_equal_rows(skewed):
     assert largest_partition(sort_evenly(skewed.select("key"), ["key"])) < 1500
 
 
-def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, skewed):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_skewed_join_spreads_the_hot_key_and_loses_nothing(spark, skewed, how, hot_key):
+    rows = skewed.replace(0, hot_key, "key")
     lookup = spark.range(5000).selectExpr("id AS key", "-id AS label")
-    hot = hottest_keys(count_by(skewed, ["key"]), "key", "row_count", min_rows=100)
-    joined = join_salted(skewed, lookup, "key", hot, spread_by=["id"])
-    assert hot == [0]
-    assert bag(joined) == bag(skewed.join(lookup, "key"))
+    joined = join_skewed(rows, lookup, "key", count_by(rows, ["key"]), ["id"], how, 4999)
+    assert "Broadcast" not in plan_of(joined)
+    assert bag(joined) == bag(rows.join(lookup, "key", how))
     assert largest_partition(joined) < 1500
 
 
@@ -60,10 +62,10 @@ def test_only_counted_small_sides_are_broadcast(spark):
     assert "Broadcast" not in plan_of(rows.join(sized_for_join(rows, 100, max_rows=99), "id"))
 
 
-@pytest.mark.parametrize(("limit", "source"), [(100, "LocalTableScan"), (99, "Scan parquet")])
-def test_a_lookup_is_whole_on_either_side_of_its_limit(spark, limit, source):
+@pytest.mark.parametrize(("limit", "broadcast"), [(100, True), (99, False)])
+def test_a_lookup_is_whole_on_either_side_of_its_limit(spark, skewed, limit, broadcast):
     lookup = as_lookup(spark.range(100), max_rows=limit)
-    assert source in plan_of(lookup)
+    assert ("Broadcast" in plan_of(skewed.join(lookup_side(lookup, lookup), "id"))) == broadcast
     assert values(lookup, "id") == list(range(100))
 
 

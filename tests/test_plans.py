@@ -1,13 +1,14 @@
 """The shapes of plan that keep the queries fast at any size."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from starmill.plans import feed
 from starmill.queries.catalog import QUERIES
-from starmill.queries.dataset import RUN_TIME, read_table
-from tests.support import plan_of
+from starmill.queries.dataset import RUN_TIME, read_table, web_shop
+from tests.support import bag, plan_of
 
 
 def operators(plan: str) -> list[str]:
@@ -51,12 +52,23 @@ def test_the_cube_reads_only_the_columns_and_dimensions_asked_for(spark, sample_
     assert re.findall(r"(\w+):", read) == ["order_date", "total_product_cost", "sales_amount"]
 
 
-def test_lines_are_summed_per_customer_before_customers_are_joined(spark, sample_dir):
-    steps = operators(plan_of(QUERIES["first_names_over_threshold"](spark, sample_dir)))
+def test_lines_are_summed_per_customer_before_many_customers_are_joined(spark, sample_dir):
+    star = replace(web_shop(spark, sample_dir).sales, max_broadcast=0)
+    steps = operators(plan_of(star.cells(["first_name"], ["sales_amount"])))
     join = next(place for place, step in enumerate(steps) if step.endswith("Join"))
     assert "HashAggregate" in steps[:join]
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_dimensions_too_large_to_broadcast_give_the_same_answers(spark, sample_dir, max_broadcast):
+    small = web_shop(spark, sample_dir).sales
+    large = replace(small, max_broadcast=max_broadcast)
+    by = ["due_fiscal_year", "occupation", "territory_group", "product_key", "product_line"]
+    measures = ["line_count", "sales_amount"]
+    assert bag(large.cells(by, measures)) == bag(small.cells(by, measures))
+    assert bag(large.rows(by)) == bag(small.rows(by))
+
+
 @pytest.mark.parametrize(
     ("name", "column"),
     [
