@@ -16,11 +16,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
-from starmill.plans import feed, master_data
+from starmill.plans import extracts, feed, master_data
 from starmill.queries.dataset import TABLES, table_path
 from starmill.session import literal_rows
 from starmill.sources.tables import Table, Version
 
+EXTRACT_HEADER = ",".join(extracts.HEADER)
 MEMBER_NAMES = dict(zip(schemas.DIMENSIONS, ["Aland", "North", "Quay", "Rope", "Bulk", "Shop"]))
 
 
@@ -134,6 +135,11 @@ def interrupted_at(table: Table) -> Iterator[None]:
         yield
 
 
+def extract_line(region="1", order_id="100000001", units="3") -> str:
+    """A made-up line of the older system's extracts."""
+    return f"{region},1,1,1,11/20/2018,{order_id},12/1/2018,{units},41.5,20.25"
+
+
 def feed_line(order_id="1", order_date="2025-04-01", units="2", **changed: str) -> str:
     """A made-up feed line, valid unless a field is changed."""
     fields = {

@@ -4,8 +4,17 @@ import pytest
 
 from starmill import cli
 from starmill.plans import extracts, marks
-from tests.support import feed_line, put_file, put_master_files, tuples, values
-from tests.test_extracts import HEADER, line
+from tests.support import (
+    EXTRACT_HEADER,
+    bronze_rows,
+    extract_line,
+    feed_line,
+    local_path,
+    put_file,
+    put_master_files,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture
@@ -22,6 +31,7 @@ def test_the_layers_can_be_loaded_one_command_at_a_time(run, warehouse, bucket):
     assert run("verify-archive", "--source", bucket) == 1
     assert run("archive", "--source", bucket, "--since", "2025-06-24") == 0
     assert run("verify-archive", "--source", bucket) == 0
+    assert run("resume-archive", "--source", bucket) == 0
     assert run("load-bronze") == 0
     assert run("load-silver") == 0
     assert run("test-silver") == 1
@@ -32,9 +42,55 @@ def test_the_layers_can_be_loaded_one_command_at_a_time(run, warehouse, bucket):
     assert tuples(warehouse.dashboard_rollup.read(), "country", "total_revenue") == [("Aland", 20)]
 
 
+def test_late_and_missed_orders_can_be_caught_up(run, spark, warehouse, bucket, capsys):
+    put_master_files(bucket)
+    assert run("load-master", "--lists", bucket) == 0
+    warehouse.bronze.append(bronze_rows(spark, feed_line("first", "2025-04-10")))
+    assert run("load-silver") == 0
+    missed = [feed_line("late", "2025-04-09"), feed_line("missed", "2025-04-11")]
+    warehouse.bronze.append(bronze_rows(spark, *missed, day="2025-04-12"))
+    assert run("replay") == 0
+    assert values(warehouse.silver.read(), "order_id") == ["first", "missed"]
+    assert run("rewind", "--mark", "2025-04-01") == 0
+    for command in ("check-contract", "publish-valid", "alerts", "list-unused"):
+        assert run(command) == 0
+    assert "silver/sales_records/data/" in capsys.readouterr().out
+    assert run("sql", "--statement", "SELECT count(*) || ' facts' FROM gold_fact_sales") == 0
+    assert "3 facts" in capsys.readouterr().out
+
+
+def test_streams_take_what_has_arrived_and_end(run, spark, warehouse, bucket, tmp_path):
+    put_master_files(bucket)
+    put_file(bucket, "source/a/sales.csv", [feed_line(), "junk"])
+    assert run("load-master", "--lists", bucket) == 0
+    assert run("announce-files", "--source", bucket) == 0
+    assert run("stream-files") == 0
+    warehouse.bronze.read().write.parquet(str(tmp_path / "lines"))
+    assert run("stream-orders", "--landing", tmp_path / "lines") == 0
+    assert run("stream-line-counts", "--landing", tmp_path / "lines") == 0
+    assert run("stream-alerts", "--landing", tmp_path / "runs") == 0
+    assert values(warehouse.live_revenue.read(), "total_revenue") == [20]
+    assert values(warehouse.line_outcomes.read(), "line_count") == [1, 1]
+
+
+def test_extracts_reach_each_kind_of_target(run, spark, warehouse, bucket, database, capsys):
+    put_master_files(bucket)
+    put_file(bucket, "all/a.csv", [EXTRACT_HEADER, extract_line(order_id="7")])
+    export = ("--extracts", bucket, "--folders", "all")
+    assert run("merge-extracts", *export, "--target", "merged") == 0
+    (written,) = local_path(capsys.readouterr().out.strip()).glob("*.csv")
+    assert written.read_text().splitlines() == [EXTRACT_HEADER, extract_line(order_id="7")]
+    assert run("load-master", "--lists", bucket) == 0
+    assert run("load-extract-star", *export, "--lists", bucket) == 0
+    assert run("migrate-history", *export) == 0
+    assert run("transfer-extracts", *export, "--target", "sales", "--jdbc-url", database.url) == 0
+    assert values(warehouse.fact_history.read(), "order_id") == ["7"]
+    assert values(database.read(spark, "sales", "order_id"), "order_id") == [7]
+
+
 def test_bad_extract_lines_fail_the_command_after_the_good_ones_loaded(run, warehouse, bucket):
-    put_file(bucket, "r1/a.csv", [HEADER, line(order_id="1")])
-    put_file(bucket, "r2/a.csv", [HEADER, line(order_id="2"), "too,short"])
+    put_file(bucket, "r1/a.csv", [EXTRACT_HEADER, extract_line(order_id="1")])
+    put_file(bucket, "r2/a.csv", [EXTRACT_HEADER, extract_line(order_id="2"), "too,short"])
     load = ("load-extracts", "--extracts", bucket, "--folders")
     assert run(*load, "r1", "--target", "first") == 0
     assert run(*load, "r2", "--target", "both", "--tables", "first") == 1
