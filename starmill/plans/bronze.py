@@ -24,8 +24,10 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> int:
     one, and finding the new files never needs a scan of bronze.
     """
     ledger = warehouse.loaded_files
-    blocks = index_lines(not_yet_loaded(warehouse, files)).select(*schemas.FILE_BLOCKS.names)
-    ledger.append(blocks, batch=f"files-{ledger.current().number + 1:010d}")
+    new = not_yet_loaded(warehouse, files)
+    if new.count():
+        blocks = index_lines(new).select(*schemas.FILE_BLOCKS.names)
+        ledger.append(blocks, batch=f"files-{ledger.current().number + 1:010d}")
 
     entered = ledger.current()
     pending = sorted(entered.batches - warehouse.bronze.current().batches)

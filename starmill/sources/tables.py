@@ -134,10 +134,11 @@ class Version:
     def find_keys(self, batch: DataFrame, keys: Sequence[str]) -> tuple[set[str], DataFrame]:
         """The files that hold a key of the batch, and those keys. Only key columns are read."""
         wanted = batch.select(*keys)
-        if not self.parts:
+        count = wanted.count() if self.parts else 0
+        if not count:
             return set(), wanted.limit(0)
         stored = self.rows.select(*keys, F.expr(FILE).alias("_file")).distinct()
-        found = freeze(stored.join(sized_for_join(wanted, wanted.count()), list(keys), "left_semi"))
+        found = freeze(stored.join(sized_for_join(wanted, count), list(keys), "left_semi"))
         per_file = dict(found.groupBy("_file").count().collect())
         return set(per_file), sized_for_join(found.drop("_file"), sum(per_file.values()))
 

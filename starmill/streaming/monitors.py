@@ -22,6 +22,7 @@ from starmill.streaming.runner import start_stream
 from starmill.warehouse import Warehouse
 
 RETRIES = 3
+SALTS = 256
 
 
 def start_line_monitor(
@@ -43,12 +44,17 @@ def start_failure_alerts(
 ) -> StreamingQuery:
     """Keep one alert for each task of a run that failed its first try and all its retries.
 
-    An attempt is known by its start, so one that is logged twice counts once.
+    An attempt is known by its start, so one that is logged twice counts once. A stream drops
+    duplicates only after its shuffle, so they are first dropped within salted groups: a flood of
+    entries for one attempt then does not all go to one task.
     """
     task = ["dag_run_id", "task_id"]
-    failures = runs.where(F.col("status") == "failed").select(*task, "started_at").dropna()
+    attempt = [*task, "started_at"]
+    salt = F.pmod(F.hash("run_id"), F.lit(SALTS)).alias("salt")
+    failures = runs.where(F.col("status") == "failed").select(*attempt, salt).dropna()
     alerts = (
-        failures.dropDuplicates()
+        failures.dropDuplicates([*attempt, "salt"])
+        .dropDuplicates(attempt)
         .groupBy(*task)
         .agg(
             F.count("*").alias("failed_attempts"),
