@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.shuffles import KeyFilter, with_group_totals
+from starmill.llm.shuffles import with_group_totals
 from starmill.llm.texts import id_and_text, per_text
+from starmill.operators.key_filters import KeyFilter
 from starmill.session import materialize
 
 PREFIX_CHARS = 128

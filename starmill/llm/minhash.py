@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from starmill.llm.components import connected_components, unite
-from starmill.llm.shuffles import KeyFilter, join_few, join_spread, map_groups, with_group_totals
+from starmill.llm.shuffles import join_few, join_spread, map_groups, with_group_totals
 from starmill.llm.texts import (
     cut_bytes,
     expand_ranges,
@@ -35,6 +35,7 @@ from starmill.llm.texts import (
     spans,
     split_words,
 )
+from starmill.operators.key_filters import KeyFilter
 from starmill.session import materialize
 
 # So many shingles, or pairs of signatures, are worked on at once. Both fit a processor's cache.

@@ -8,54 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import BROADCAST_KEYS
+from starmill.operators.key_filters import KeyFilter, KeySet
 from starmill.session import materialize, task_count
 
-# The size of the bitmaps that Spark's bitmap_construct_agg builds.
-BLOCK_BITS = 32_768
-BITS_PER_KEY = 16
-MAX_FILTER_BYTES = 128 << 20
-
-
-class KeyFilter:
-    """A blocked Bloom filter of distinct keys, to pick rows during a scan without shuffling them.
-
-    It is broadcast, and never larger than ``max_bytes``. With more keys than fit well it only
-    lets more other rows through; a row with one of the keys always passes.
-    """
-
-    def __init__(self, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES):
-        self._hash = F.xxhash64(*keys.columns)
-        hashes = materialize(keys.select(self._hash.alias("hash")))
-        count = max(hashes.count(), 1)
-        self._blocks = max(min(count * BITS_PER_KEY, max_bytes * 8) // BLOCK_BITS, 1)
-        self._probes = min(max(self._blocks * BLOCK_BITS // count // 2, 1), 4)
-        block, bits = self._place(F.col("hash"))
-        self._bitmaps = (
-            hashes.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
-            .repartition("block")
-            .groupBy("block")
-            .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-        )
-
-    def _place(self, hashed: Column) -> tuple[Column, list[Column]]:
-        probes = [F.xxhash64(hashed, F.lit(probe)) for probe in range(self._probes)]
-        return F.pmod(hashed, self._blocks), [F.pmod(probe, BLOCK_BITS) for probe in probes]
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and the rows that certainly have none."""
-        block, bits = self._place(F.col("hash"))
-        passes = F.col("bitmap").isNotNull()
-        for bit in bits:
-            byte = F.col("bitmap").substr(F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
-            passes &= F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
-        packed = rows.select(F.struct("*").alias("row"), self._hash.alias("hash"))
-        probed = packed.withColumn("block", block).join(F.broadcast(self._bitmaps), "block", "left")
-        return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """The rows that may have one of the keys."""
-        return self.split(rows)[0]
-
 
 def join_few(rows: DataFrame, few: DataFrame, key: str, limit: int = BROADCAST_KEYS) -> DataFrame:
     """An inner join of wide rows with narrow stored ones that match only a part of them."""
@@ -64,26 +19,18 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, limit: int = BROADCAST_K
     return KeyFilter(few.select(key).distinct()).candidates(rows).join(few.hint("merge"), key)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows whose key is not among some stored keys. Nearly all that stay are not shuffled."""
-    if keys.count() <= limit:
-        return rows.join(F.broadcast(keys), keys.columns, "left_anti").to(rows.schema)
-    doubtful, clear = KeyFilter(keys.distinct()).split(rows)
-    return clear.unionByName(doubtful.join(keys.hint("merge"), keys.columns, "left_anti"))
-
-
 def once_per_key(rows: DataFrame, key: str, prefer: str) -> DataFrame:
     """Of rows with one non-null key, only that with the greatest ``prefer``.
 
     Rows whose key is not repeated are not shuffled.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    repeated = materialize(counts.where(F.col("_rows") > 1).select(key))
-    if repeated.isEmpty():
+    repeated = KeySet(materialize(counts.where(F.col("_rows") > 1).select(key)))
+    if not repeated.count:
         return rows
     best = F.max_by(F.struct("*"), F.struct(prefer)).alias("_row")
-    chosen = join_few(rows, repeated, key).groupBy(key).agg(best).select("_row.*")
-    return without_keys(rows, repeated).unionByName(chosen)
+    chosen = repeated.matching(rows).groupBy(key).agg(best).select("_row.*")
+    return repeated.others(rows).unionByName(chosen)
 
 
 def with_group_totals(

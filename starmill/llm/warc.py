@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmill.llm.shuffles import join_spread, once_per_key, with_group_totals, without_keys
+from starmill.llm.shuffles import join_spread, once_per_key, with_group_totals
 from starmill.llm.warc_records import (
     Malformed,
     http_payload,
@@ -31,6 +31,7 @@ from starmill.llm.warc_records import (
     read_records,
     record_bytes,
 )
+from starmill.operators.key_filters import KeySet
 from starmill.session import materialize
 from starmill.sources.file_tasks import Store
 from starmill.sources.files import TASK_BYTES, list_files
@@ -97,7 +98,7 @@ def write_archives(
     outlines = materialize(outlines)
     grouped = with_group_totals(outlines, ["sha256"], "page_id", origin=F.max("page_id"))
     revisits = materialize(grouped.where(F.col("page_id") != F.col("origin")).drop("sha256"))
-    responses = without_keys(pages, revisits.select("page_id"))
+    responses = KeySet(revisits.select("page_id")).others(pages)
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = _Writer(root.uri, run, date, layout)
