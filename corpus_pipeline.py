@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starmill.llm import queries
 from starmill.llm.exact_dedup import find_copies
 from starmill.llm.minhash import find_near_copies
-from starmill.llm.shuffles import once_per_key, without_keys
+from starmill.llm.shuffles import once_per_key
+from starmill.operators.key_filters import KeySet
 from starmill.session import materialize
 
 MIN_LANGUAGE_SCORE = 0.25
@@ -48,7 +49,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return without_keys(docs, materialize(decisions.where(~F.col("kept")).select("doc_id")))
+    return KeySet(materialize(decisions.where(~F.col("kept")).select("doc_id"))).others(docs)
 
 
 STAGES = [
