@@ -182,9 +182,11 @@ def _tokens(html: str) -> Iterator[tuple[str, str | None, str]]:
         if match["tag"]:
             tag = match["tag"].lower()
             yield "end" if match["end"] else "start", tag, match["rest"]
+            if tag in ("listing", "pre", "textarea") and not match["end"]:
+                position += html.startswith("\n", position)
             if tag in RAW_TEXT and not match["end"]:
-                position = _RAW_END[tag].search(html, position).start()
-                content = html[match.end() : position]
+                content = html[position : _RAW_END[tag].search(html, position).start()]
+                position += len(content)
                 yield "raw", tag, _plain(content) if tag in ("textarea", "title") else content
     yield "text", None, _plain(html[position:])
 
@@ -195,7 +197,7 @@ def _plain(text: str) -> str:
 
 
 def _style_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """The properties that affect text, by selector. Conditional rules such as @media are skipped."""
+    """The properties that affect text, by selector. Rules under @media and the like are left."""
     rules, depth, selectors = {}, 0, ""
     parts = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet))
     for text, brace in zip(parts[::2], parts[1::2]):

@@ -16,6 +16,8 @@ CUES = (
     "cc by",
     "cc-by",
     "cc0",
+    "gpl",
+    "later version",
 )
 
 _VERSION = r"(?:version |v ?)?"

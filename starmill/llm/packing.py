@@ -40,7 +40,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
 
 
 def join_sequences(placed: DataFrame, ids_col: str = "ids") -> DataFrame:
-    """Each ``sequence_id`` with its pieces' binary ``ids`` in a row, and the pieces' ``offsets``."""
+    """Each ``sequence_id`` with its pieces' binary ``ids`` in a row, and their ``offsets``."""
     piece = F.struct("offset", F.col(ids_col).alias("ids"))
     sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id")
     return sequences.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).select(

@@ -131,4 +131,5 @@ def token_pieces(
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, schema)

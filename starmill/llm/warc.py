@@ -175,8 +175,8 @@ class _Writer:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per logical record of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    The columns are ``record_id``, ``record_type``, ``url``, ``refers_to``, the ``path`` of its first
-    file, all its header ``fields`` by lower-case name, its number of ``segments``, ``error``,
+    The columns are ``record_id``, ``record_type``, ``url``, ``refers_to``, the ``path`` of its
+    first file, all its header ``fields`` by lower-case name, its number of ``segments``, ``error``,
     ``http_status`` and ``payload``. The payload of an HTTP message is its body without chunked
     framing, and that of any other record its block.
 
