@@ -91,7 +91,9 @@ def conform(
             return parse_or_fail(F.trim(source), target_type, name, width)
         value = F.col(source).try_cast(target_type)
         misfit = F.raise_error(f"{name} does not fit {target_type.simpleString()}")
-        return F.coalesce(value, F.when(F.isnotnull(source), misfit))
+        # A cast may drop decimals or a time of day in silence, so the value must cast back too.
+        unchanged = value.try_cast(rows.schema[source].dataType).eqNullSafe(F.col(source))
+        return F.when(unchanged, value).otherwise(misfit)
 
     return rows.select(*(converted(name).alias(name) for name in schema.names))
 

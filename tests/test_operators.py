@@ -11,8 +11,9 @@ from starmill.operators.dedup import keep_latest
 from starmill.operators.fields import conform
 from starmill.operators.joins import as_lookup, join_skewed, lookup_side, sized_for_join
 from starmill.operators.keys import count_by
+from starmill.operators.key_filters import KeyFilter, KeySet
 from starmill.operators.ordering import number_rows, sort_evenly, with_totals_before
-from starmill.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, UNIT_AMOUNT, columns
+from starmill.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, UNIT_AMOUNT, columns
 from starmill.session import literal_rows
 from tests.support import at, bag, plan_of, tuples, values
 
@@ -98,6 +99,9 @@ def test_conform_maps_names_and_converts_both_ways(spark):
         ("x" * 51, STRING, STRING, "is longer than 50"),
         ("1.5", STRING, INT, "is not a valid int"),
         (2**31, BIGINT, INT, "does not fit int"),
+        (Decimal("3.70"), UNIT_AMOUNT, INT, "does not fit int"),
+        (0.9, DOUBLE, INT, "does not fit int"),
+        (1.005, DOUBLE, UNIT_AMOUNT, "does not fit decimal"),
     ],
 )
 def test_conform_fails_rather_than_lose_a_value(spark, value, source, target, problem):
@@ -124,3 +128,19 @@ def test_the_all_member_is_told_from_a_null_member_and_can_be_ranked(spark):
     with_all = cells.with_all_member(sales, "name", ["sales"])
     best = cells.top(with_all, 3, cells.best_first("sales", ["name"]), "rank")
     assert tuples(best) == [(1, True, None, 7), (2, False, "c", 4), (3, False, None, 2)]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_a_key_set_divides_rows_exactly_whether_or_not_it_is_broadcast(spark, max_broadcast):
+    rows = spark.range(3000).selectExpr("'x' AS hash", "nullif(id, 3) AS id", "id AS row")
+    keys = KeySet(rows.where("row % 3 = 0").select("id"), max_broadcast)
+    assert values(keys.matching(rows), "row") == [0, *range(6, 3000, 3)]
+    assert values(keys.others(rows), "row") == [n for n in range(3000) if n % 3 or n == 3]
+    assert keys.others(rows).columns == rows.columns
+
+
+@pytest.mark.parametrize(("max_bytes", "strangers"), [(1 << 20, 0.01), (4096, 0.6)])
+def test_a_key_filter_passes_all_its_keys_however_small_it_must_be(spark, max_bytes, strangers):
+    passed = KeyFilter(spark.range(20_000), max_bytes).candidates(spark.range(40_000))
+    assert passed.where("id < 20000").count() == 20_000
+    assert passed.where("id >= 20000").count() < 20_000 * strangers
