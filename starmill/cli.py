@@ -4,7 +4,9 @@ The exit status is 1 when a file, a line or a data test failed, after all other
 """
 
 import argparse
+import csv
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -28,6 +30,7 @@ from starmill.plans import (
     gold,
     housekeeping,
     master_data,
+    monitoring,
     nightly,
     replay,
     silver,
@@ -35,24 +38,38 @@ from starmill.plans import (
 from starmill.queries.catalog import QUERIES
 from starmill.session import build_session, materialize
 from starmill.sources.database import Database
+from starmill.sources.files import list_files
 from starmill.streaming import files, monitors, orders
 from starmill.streaming.runner import read_landing
 from starmill.warehouse import Warehouse
 
 logger = logging.getLogger("starmill")
 
-ROWS_SHOWN = 40
-
 OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "archive-root": {"help": "root of the file archive, if it is not inside the warehouse"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time, in UTC; by default now"},
     "source": {"required": True, "help": "folder or bucket to which files are delivered"},
+    "watch": {"help": "delivery folder to look in for files that are not even archived yet"},
     "prefix": {"default": SOURCE_PREFIX, "help": "where the delivered files lie in the source"},
     "since": {"type": datetime.fromisoformat, "required": True, "help": "modification cut-off"},
     "delivered-before": {"type": datetime.fromisoformat, "help": "leave later files for later"},
     "full-refresh": {"action": "store_true", "help": "rebuild silver, ignoring the mark"},
     "strict": {"action": "store_true", "help": "also reject lines that would fail a data test"},
+    "lenient": {"action": "store_true", "help": "leave it to the data tests to find bad amounts"},
+    "per-feed": {"action": "store_true", "help": "keep one mark for each feed"},
+    "test-first": {"action": "store_true", "help": "publish to silver only what passed the tests"},
+    "set-aside-nameless": {"action": "store_true", "help": "go on without unnamed members"},
+    "output": {"help": "new folder for the result as Parquet; else all of it is printed"},
+    "first": {"type": date.fromisoformat, "required": True, "help": "first order date"},
+    "last": {"type": date.fromisoformat, "required": True, "help": "last order date"},
+    **{
+        name: {"nargs": "+", "default": [], "help": f"{name} names to keep; by default all"}
+        for name in dashboard.CHARTED
+    },
+    "by-delivery-time": {"action": "store_true", "help": "stamp lines with their file's time"},
+    "keep-orders": {"action": "store_true", "help": "also keep the live orders current"},
+    "state-partitions": {"type": int, "help": "state stores of a new stream"},
     "stop-after": {"choices": nightly.TASKS, "help": "stop once this task is done"},
     "mark": {"type": date.fromisoformat, "required": True, "help": "date to set the mark back to"},
     "through": {"type": date.fromisoformat, "default": date.max, "help": "last day to replay"},
@@ -69,6 +86,7 @@ OPTIONS = {
     "landing": {"required": True, "help": "folder in which Parquet files arrive"},
     "every": {"help": "keep running with this pause, such as '5 minutes'; else run once"},
 }
+LOAD_OPTIONS = ("prefix", "full-refresh", "per-feed", "test-first")
 EXTRACT_OPTIONS = ("extracts", "folders", "encoding")
 
 Job = Callable[[Warehouse, Namespace], None]
@@ -91,7 +109,10 @@ def _load_master(warehouse: Warehouse, args: Namespace) -> None:
     _show(master_data.check_lists(master_data.load_master_lists(warehouse, args.lists)))
 
 
-@command("nightly", "source", "prefix", "full-refresh", "delivered-before", "stop-after")
+@command(
+    "nightly",
+    *("source", *LOAD_OPTIONS, "lenient", "set-aside-nameless", "delivered-before", "stop-after"),
+)
 def _nightly(warehouse: Warehouse, args: Namespace) -> None:
     """Run, or finish, the whole load from delivered files to tested gold."""
     nightly.run_nightly(
@@ -100,17 +121,19 @@ def _nightly(warehouse: Warehouse, args: Namespace) -> None:
         master_data.stored_members(warehouse),
         args.run_time,
         full_refresh=args.full_refresh,
-        prefix=args.prefix,
+        policy=_policy(args, feed.BASIC if args.lenient else feed.STRICT),
+        set_aside_nameless=args.set_aside_nameless,
         delivered_before=args.delivered_before,
         stop_after=args.stop_after,
     )
+    _fail_if_feeds_are_held(warehouse)
 
 
 @command("archive", "source", "prefix", "since")
 def _archive(warehouse: Warehouse, args: Namespace) -> None:
     """Copy newly delivered files into the archive."""
     run = archive.archive_new_files(warehouse, args.source, args.prefix, args.since, args.run_time)
-    _show(run.summary())
+    _show(run.totals())
     run.raise_if_failed()
 
 
@@ -122,29 +145,28 @@ def _resume_archive(warehouse: Warehouse, args: Namespace) -> None:
     run.raise_if_failed()
 
 
-@command("verify-archive", "source", "prefix")
+@command("verify-archive", "source", "prefix", "output")
 def _verify_archive(warehouse: Warehouse, args: Namespace) -> None:
-    """Check that every delivered file has an identical copy in the archive."""
+    """Name every delivered file that has no identical copy in the archive."""
     spark, root = warehouse.spark, warehouse.archive_root
-    pairs = materialize(archive.verify_archive(spark, args.source, args.prefix, root))
-    _show(pairs.groupBy("verdict").count())
-    intact = F.bool_or(F.col("verdict") == "match").alias("intact")
-    delivered = pairs.dropna(subset="source_path").groupBy("source_path").agg(intact)
-    if missing := delivered.where(~F.col("intact")).count():
-        raise RunFailed(f"{missing} delivered files have no intact copy")
+    lacking = materialize(archive.files_without_copy(spark, args.source, args.prefix, root))
+    _deliver(lacking, args)
+    if count := lacking.count():
+        raise RunFailed(f"{count} delivered files have no intact copy")
 
 
 @command("load-bronze")
 def _load_bronze(warehouse: Warehouse, args: Namespace) -> None:
     """Load the archived files that bronze does not have yet."""
     logger.info("loaded %d lines", bronze.load_archive(warehouse))
-    _show(bronze.undecodable_files(warehouse))
+    _show(bronze.skipped_files(warehouse))
 
 
-@command("load-silver", "full-refresh", "strict")
+@command("load-silver", *LOAD_OPTIONS, "strict")
 def _load_silver(warehouse: Warehouse, args: Namespace) -> None:
     """Load silver from bronze and advance the mark."""
-    silver.load_silver(warehouse, args.run_time, args.full_refresh, _rules(args))
+    silver.load_silver(warehouse, args.run_time, args.full_refresh, _policy(args, _rules(args)))
+    _fail_if_feeds_are_held(warehouse)
 
 
 @command("rewind", "mark", "strict")
@@ -177,7 +199,13 @@ def _check_contract(warehouse: Warehouse, args: Namespace) -> None:
 def _build_gold(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the star from silver and the master lists."""
     members = master_data.stored_members(warehouse)
-    gold.rebuild_gold(warehouse, warehouse.silver.read(), members, args.run_time)
+    gold.draft_gold_update(warehouse, members, args.run_time, rebuild=True).publish()
+
+
+@command("update-gold")
+def _update_gold(warehouse: Warehouse, args: Namespace) -> None:
+    """Load new bronze lines into silver, and merge just their orders into the star."""
+    nightly.update_star(warehouse, master_data.stored_members(warehouse), args.run_time)
 
 
 @command("publish-valid")
@@ -193,7 +221,7 @@ def _publish_valid(warehouse: Warehouse, args: Namespace) -> None:
 def _test_gold(warehouse: Warehouse, args: Namespace) -> None:
     """Run the data tests of the published star."""
     star, source = gold.published_gold(warehouse), warehouse.silver.read()
-    fact, dimensions = star.fact.rows, star.dimensions.rows
+    fact, dimensions = star.fact.rows, star.dimension_rows
     _report(data_tests.run_gold_tests(warehouse, fact, dimensions, source, args.run_time))
 
 
@@ -203,36 +231,57 @@ def _refresh_dashboard(warehouse: Warehouse, args: Namespace) -> None:
     dashboard.refresh_rollup(warehouse, dashboard.sales_from_gold(warehouse))
 
 
+@command("charts", "first", "last", *dashboard.CHARTED, "output")
+def _charts(warehouse: Warehouse, args: Namespace) -> None:
+    """Give the dashboard's four charts for a date range, reading only its months of the fact."""
+    selections = {name: getattr(args, name) for name in dashboard.CHARTED}
+    _deliver(dashboard.all_charts(warehouse, args.first, args.last, selections), args)
+
+
+@command("row-counts", "output")
+def _row_counts(warehouse: Warehouse, args: Namespace) -> None:
+    """Give each table's growth from night to night, with sudden drops flagged."""
+    _deliver(monitoring.row_count_trend(warehouse.row_counts.read()), args)
+
+
 @command("purge-logs", "days")
 def _purge_logs(warehouse: Warehouse, args: Namespace) -> None:
-    """Remove expired entries from the run log, and gather the logs' small files."""
+    """Remove expired entries from the run log, and gather the logs' small folders."""
     housekeeping.purge_run_log(warehouse, args.run_time, args.days)
-    housekeeping.compact_logs(warehouse)
+    housekeeping.gather_logs(warehouse)
 
 
 @command("list-unused")
 def _list_unused(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the folders and files that no table needs any more."""
-    for path in housekeeping.unused_paths(warehouse):
+    """Print the folders that no table needs any more."""
+    for path in housekeeping.unused_folders(warehouse):
         print(path)
 
 
-@command("alerts")
+@command("alerts", "watch", "prefix", "output")
 def _alerts(warehouse: Warehouse, args: Namespace) -> None:
-    """Show the last day's failed or slow runs, failed tests and stale feeds."""
-    logs = warehouse.task_runs.read(), warehouse.test_results.read(), warehouse.freshness.read()
-    raised = materialize(alerts.collect_alerts(*logs, args.run_time))
-    _show(raised)
+    """Measure freshness, and list failed or slow runs, failed tests and stale or held feeds."""
+    delivered = list_files(warehouse.spark, args.watch, args.prefix) if args.watch else None
+    raised = materialize(alerts.current_alerts(warehouse, args.run_time, args.prefix, delivered))
+    _deliver(raised, args)
     if count := raised.count():
         raise RunFailed(f"{count} alerts")
 
 
-@command("sql", "statement")
+@command("sql", "statement", "output")
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run Spark SQL over the warehouse's tables, which have names such as gold_fact_sales."""
     warehouse.create_views()
     feed.publish_staging_view(warehouse.bronze.read())
-    _show(warehouse.spark.sql(args.statement))
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+@command("scan-extracts", *EXTRACT_OPTIONS, "output")
+def _scan_extracts(warehouse: Warehouse, args: Namespace) -> None:
+    """Read export folders as ten text columns, and quarantine the lines that do not fit."""
+    run = extracts.scan_files(warehouse, args.extracts, args.folders, args.encoding)
+    _deliver(run.rows, args)
+    run.raise_if_failed()
 
 
 @command("copy-extracts", *EXTRACT_OPTIONS, "target")
@@ -287,10 +336,11 @@ def _announce_files(warehouse: Warehouse, args: Namespace) -> None:
     files.announce_arrivals(warehouse, args.source, args.prefix)
 
 
-@command("stream-files", "every")
+@command("stream-files", "every", "by-delivery-time", "keep-orders")
 def _stream_files(warehouse: Warehouse, args: Namespace) -> None:
     """Load announced files into bronze."""
-    files.start_file_ingest(warehouse, args.every).awaitTermination()
+    stream = files.start_file_ingest(warehouse, args.every, args.by_delivery_time, args.keep_orders)
+    stream.awaitTermination()
 
 
 @command("stream-orders", "landing", "every")
@@ -301,11 +351,12 @@ def _stream_orders(warehouse: Warehouse, args: Namespace) -> None:
     orders.start_order_stream(warehouse, lines, members, args.every).awaitTermination()
 
 
-@command("stream-line-counts", "landing", "every")
+@command("stream-line-counts", "landing", "every", "state-partitions")
 def _stream_line_counts(warehouse: Warehouse, args: Namespace) -> None:
     """Count arriving raw lines by feed, day and outcome."""
     lines = read_landing(warehouse.spark, args.landing, schemas.BRONZE)
-    monitors.start_line_monitor(warehouse, lines, args.every).awaitTermination()
+    stream = monitors.start_line_monitor(warehouse, lines, args.every, args.state_partitions)
+    stream.awaitTermination()
 
 
 @command("stream-alerts", "landing", "every")
@@ -326,7 +377,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query over a dataset.")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("--data", required=True, help="folder with the dataset's Parquet tables")
-    query.add_argument("--output", help="new folder for the whole result; else its start is shown")
+    query.add_argument("--output", **OPTIONS["output"])
     return parser
 
 
@@ -338,11 +389,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         if args.command == "query":
-            result = QUERIES[args.name](spark, args.data)
-            if args.output:
-                result.write.parquet(args.output)
-            else:
-                _show(result.orderBy(*result.columns))
+            _deliver(QUERIES[args.name](spark, args.data), args)
         else:
             args.run_time = args.run_time or datetime.now(UTC)
             job, _ = COMMANDS[args.command]
@@ -357,6 +404,16 @@ def _rules(args: Namespace) -> feed.RuleSet:
     return feed.STRICT if args.strict else feed.BASIC
 
 
+def _policy(args: Namespace, rules: feed.RuleSet) -> silver.Policy:
+    return silver.Policy(rules, args.per_feed, args.test_first, args.prefix)
+
+
+def _fail_if_feeds_are_held(warehouse: Warehouse) -> None:
+    if warehouse.held_lines.current().parts:
+        _show(warehouse.feed_loads.read().where(F.col("status") == "held"))
+        raise RunFailed(f"feeds were held back; see {warehouse.alerts.path}")
+
+
 def _extract_input(warehouse: Warehouse, args: Namespace) -> tuple[Warehouse, DataFrame, list[str]]:
     lines = extracts.read_extracts(warehouse.spark, args.extracts, args.folders, args.encoding)
     return warehouse, lines, args.folders
@@ -367,5 +424,17 @@ def _report(verdict: data_tests.Verdict) -> None:
     verdict.raise_if_failed()
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=80)
+    """Print every row in full, separated by tabs. Only one partition is held at a time."""
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    places = [f"column_{place}" for place in range(len(rows.columns))]
+    texts = rows.toDF(*places).select(*(F.col(place).cast("string") for place in places))
+    output.writerows(texts.toLocalIterator())

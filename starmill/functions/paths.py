@@ -23,6 +23,13 @@ def below(path: str, prefix: str) -> Column:
     return F.substr(F.col(path), F.lit(prefix.rfind("/") + 2))
 
 
+def feed_below(path: str, prefix: str) -> Column:
+    """The feed of a path, which may still start with the folders of the delivery prefix."""
+    folders = prefix[: prefix.rfind("/") + 1]
+    delivered = F.col(path).startswith(folders)
+    return feed_name(F.when(delivered, below(path, prefix)).otherwise(F.col(path)))
+
+
 def stem(path: str) -> Column:
     """The file name without its extension. Leading dots do not start an extension."""
     return F.regexp_replace(F.substring_index(path, "/", -1), r"(?s)\A(\.*+.+)\.[^.]*\z", "$1")

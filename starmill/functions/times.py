@@ -21,7 +21,7 @@ def instant(moment: datetime) -> Column:
     return F.lit(in_utc(moment))
 
 
-def utc_day(name: str) -> Column:
+def utc_day(name: Column | str) -> Column:
     """The UTC date of a timestamp column."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(name) / SECONDS_PER_DAY).cast("int"))
 

@@ -5,9 +5,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import within_last_days
+from starmill import schemas
+from starmill.functions import times
+from starmill.functions.paths import SOURCE_PREFIX, feed_below
 from starmill.operators.fields import union_all
-from starmill.plans import monitoring
+from starmill.operators.joins import join_null_safe
+from starmill.plans import bronze, monitoring
+from starmill.session import literal_rows, materialize, run_together
+from starmill.warehouse import Warehouse
+
+ALERT_KEY = ["raised_at", "alert_kind", "source_name"]
 
 
 def collect_alerts(
@@ -16,32 +23,123 @@ def collect_alerts(
     """One alert for each problem of the last days: its ``kind``, ``subject``, time and ``size``.
 
     * ``run_failed``: a nightly run with a task that never succeeded; size is its failed attempts.
+      A run that never finished is dated by its start.
     * ``run_slow``: a nightly run over twice its feed's usual duration; size is its seconds.
-    * ``test_failed``: a data test with failed runs; size is their failing rows.
-    * ``feed_stale``: a feed whose latest file took over a day to reach gold; size is the hours.
+    * ``test_failed``: a data test that failed or could not run; size is the failing rows.
+    * ``feed_stale``: a feed whose files took over a day to reach gold; size is the hours.
     """
-
-    def alert(kind: str, subject: str, time: str, size: str) -> list[Column]:
-        return [
-            F.lit(kind).alias("kind"),
-            F.col(subject).alias("subject"),
-            F.col(time).alias("raised_at"),
-            F.col(size).cast("double").alias("size"),
-        ]
-
     failed_runs = monitoring.run_outcomes(runs).where(F.col("outcome") == "failed")
+    failed_runs = failed_runs.withColumn("last_seen", F.coalesce("finished_at", "started_at"))
     slow_runs = monitoring.slow_nights(runs)
     failed_tests = (
-        test_results.where(monitoring.has_status("fail"))
-        .where(within_last_days("snapshot_at", as_of, days))
+        test_results.where(monitoring.has_status("fail") | monitoring.has_status("error"))
+        .where(times.within_last_days("snapshot_at", as_of, days))
         .groupBy("test_name")
         .agg(F.max("snapshot_at").alias("last_failure"), F.sum("failure_count").alias("rows"))
     )
     stale = freshness.where("is_stale")
     alerts = [
-        failed_runs.select(alert("run_failed", "dag_run_id", "finished_at", "failed_attempts")),
-        slow_runs.select(alert("run_slow", "dag_run_id", "started_at", "duration_secs")),
-        failed_tests.select(alert("test_failed", "test_name", "last_failure", "rows")),
-        stale.select(alert("feed_stale", "source_name", "measured_at", "freshness_lag_hours")),
+        failed_runs.select(_listed("run_failed", "dag_run_id", "last_seen", "failed_attempts")),
+        slow_runs.select(_listed("run_slow", "dag_run_id", "started_at", "duration_secs")),
+        failed_tests.select(_listed("test_failed", "test_name", "last_failure", "rows")),
+        stale.select(_listed("feed_stale", "source_name", "measured_at", "freshness_lag_hours")),
+    ]
+    return union_all(alerts).where(times.within_last_days("raised_at", as_of, days))
+
+
+def current_alerts(
+    warehouse: Warehouse,
+    as_of: datetime,
+    prefix: str = SOURCE_PREFIX,
+    delivered: DataFrame | None = None,
+) -> DataFrame:
+    """The warehouse's alerts of the last day, and a ``feed_held`` for each feed that is held back.
+
+    Freshness is measured now, so a load that has not run for days is noticed too.
+    """
+    freshness = check_freshness(warehouse, as_of, prefix, delivered)
+    logs = warehouse.task_runs.read(), warehouse.test_results.read()
+    held = warehouse.held_lines.read().groupBy(feed_below("source_file", prefix).alias("feed"))
+    held = held.agg(times.instant(as_of).alias("now"), F.count("*").alias("orders"))
+    held_feeds = held.select(_listed("feed_held", "feed", "now", "orders"))
+    return collect_alerts(*logs, freshness, as_of).unionByName(held_feeds)
+
+
+def check_freshness(
+    warehouse: Warehouse,
+    as_of: datetime,
+    prefix: str = SOURCE_PREFIX,
+    delivered: DataFrame | None = None,
+    stale_after_hours: float = monitoring.STALE_AFTER_HOURS,
+) -> DataFrame:
+    """Measure and log each feed's freshness, and store an alert for each that has waited too long.
+
+    This needs no load to run. The files are the archived ones and any that are listed as
+    ``delivered``. A feed's lag runs from its oldest file that gold lacks, so newer files never hide
+    a wait. With nothing waiting, it is the time that the feed's latest file took to be loaded.
+    """
+    feeds = materialize(_feed_states(warehouse, as_of, prefix, delivered))
+    waited = times.micros_between("waiting_since", times.instant(as_of))
+    took = times.micros_between("last_source_file_ts", "gold_layer_updated_at")
+    lag = F.coalesce(waited, F.greatest(took, F.lit(0))) / times.MICROS_PER_HOUR
+    stale = lag > stale_after_hours
+    measured = {"measured_at": times.instant(as_of), "freshness_lag_hours": lag, "is_stale": stale}
+    message = F.format_string("%d files have waited up to %.1f hours", "waiting_files", lag)
+    overdue = feeds.where(stale & (F.col("waiting_files") > 0))
+    overdue = overdue.withColumns({"lag_hours": lag, "message": message})
+    measurements = feeds.withColumns(measured).select(*schemas.FRESHNESS.names)
+    stored, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.freshness.append(measurements),
+        lambda: store(warehouse, "feed_stale", overdue, as_of),
+    )
+    return stored
+
+
+def store_run_failure(warehouse: Warehouse, failure: Exception, run_time: datetime) -> None:
+    """Store the alert that the run of this time has failed."""
+    message = [(f"{type(failure).__name__}: {failure}",)]
+    details = literal_rows(warehouse.spark, message, schemas.columns(message=schemas.STRING))
+    store(warehouse, "run_failed", details, run_time)
+
+
+def store(warehouse: Warehouse, kind: str, details: DataFrame, raised_at: datetime) -> None:
+    """Add an alert for each row of details, unless its time, kind and feed have one already."""
+    if not details.isEmpty():
+        stamp = {"raised_at": times.instant(raised_at), "alert_kind": F.lit(kind)}
+        raised = details.withColumns(stamp).to(schemas.ALERTS)
+        warehouse.alerts.append(join_null_safe(raised, warehouse.alerts.read(), ALERT_KEY, "anti"))
+
+
+def _feed_states(
+    warehouse: Warehouse, as_of: datetime, prefix: str, delivered: DataFrame | None
+) -> DataFrame:
+    """For each feed: its latest file, the latest load of it that gold has, and what gold lacks."""
+    archived = warehouse.file_log.read().where(F.col("status") == "success")
+    files = archived.select("source_filename", "source_modified_at", "file_size_bytes")
+    if delivered is not None:
+        files = files.union(delivered.select("path", "modified_at", "size"))
+    files = bronze.feed_files(files.toDF("path", "modified_at", "size")).toDF(*bronze.DELIVERY)
+    files = files.where(F.col("delivered_at") <= times.instant(as_of)).distinct()
+
+    batches_in_gold = bronze.Bookmark.of(warehouse.fact.current()).batches
+    in_gold = bronze.settled_deliveries(warehouse).where(F.col("bronze_batch") < batches_in_gold)
+    held = warehouse.held_lines.read().select("source_file", "ingested_at").distinct()
+    in_gold = in_gold.join(held, held.columns, "left_anti")
+    waits_since = F.when(F.isnull("bronze_batch"), F.col("delivered_at"))
+    feeds = files.join(in_gold, bronze.DELIVERY, "left")
+    return feeds.groupBy(feed_below("source_file", prefix).alias("source_name")).agg(
+        F.max("delivered_at").alias("last_source_file_ts"),
+        F.max("ingested_at").alias("gold_layer_updated_at"),
+        F.count(waits_since).alias("waiting_files"),
+        F.min(waits_since).alias("waiting_since"),
+    )
+
+
+def _listed(kind: str, subject: str, time: str, size: str) -> list[Column]:
+    return [
+        F.lit(kind).alias("kind"),
+        F.col(subject).alias("subject"),
+        F.col(time).alias("raised_at"),
+        F.col(size).cast("double").alias("size"),
     ]
-    return union_all(alerts).where(within_last_days("raised_at", as_of, days))

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from starmill.errors import RunFailed
 from starmill.functions import paths
 from starmill.functions.times import instant
+from starmill.operators.fields import union_all
 from starmill.operators.joins import join_skewed
 from starmill.operators.keys import count_by
-from starmill.session import freeze, run_together
+from starmill.session import freeze, materialize, run_together
 from starmill.sources.files import copy_files, list_files, with_checksums
 from starmill.warehouse import Warehouse
 
-# Year, month and day folders lie between the archive prefix and the copies.
-ARCHIVE_DEPTH = 3
+FILES_PER_BLOCK = 1000
 FAILURES_NAMED = 10
 
 
@@ -26,8 +26,16 @@ class ArchiveRun:
 
     log: DataFrame
 
+    def totals(self) -> DataFrame:
+        """The files and bytes of each ``status``."""
+        sizes = F.count("*").alias("files"), F.zeroifnull(F.sum("file_size_bytes")).alias("bytes")
+        return self.log.groupBy("status").agg(*sizes)
+
     def summary(self) -> DataFrame:
-        """One row: the files and bytes copied, the paths that failed, and the run's status."""
+        """One row: the files and bytes copied, the paths that failed, and the run's status.
+
+        The row grows with the failures. Where those may be many, read ``totals`` and ``log``.
+        """
         copied = F.col("status") == "success"
         totals = self.log.agg(
             F.count_if(copied).alias("files_processed"),
@@ -54,7 +62,7 @@ def discover_files(spark: SparkSession, root: str, prefix: str, since: datetime)
 
 def list_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """All files in the archive."""
-    return list_files(spark, archive_root, paths.ARCHIVE_PREFIX, ARCHIVE_DEPTH, missing_ok=True)
+    return list_files(spark, archive_root, paths.ARCHIVE_PREFIX, missing_ok=True)
 
 
 def archive_new_files(
@@ -80,17 +88,18 @@ def archive_with_folders(
     """Archive the feed files that the file log does not show as done, keeping their folders.
 
     Equal names in different folders therefore do not collide. A file that is delivered again
-    under its old path has a new modification time, and is archived again.
+    under its old path has a new modification time or size, and is archived again.
     """
     done = warehouse.file_log.read().where(F.col("status") == "success")
     same_delivery = [
         F.col("path") == F.col("source_filename"),
         F.col("modified_at") == F.col("source_modified_at"),
+        F.col("size") == F.col("file_size_bytes"),
     ]
     relative = paths.below("path", prefix)
     name = F.left(relative, F.length(relative) - len(paths.FEED_SUFFIX))
     pending = feed_files.join(done, same_delivery, "left_anti")
-    planned = pending.withColumn("target", paths.archive_path(name, run_time))
+    planned = freeze(pending.withColumn("target", paths.archive_path(name, run_time)))
     return _log(warehouse, _copy(warehouse, planned), run_time)
 
 
@@ -127,30 +136,62 @@ def resume_archiving(
     return actions, run
 
 
-def verify_archive(
+def files_without_copy(
     spark: SparkSession, source_root: str, prefix: str, archive_root: str
 ) -> DataFrame:
-    """Compare each archive copy with the delivered files of its stem.
+    """The delivered files that have no identical copy of their stem, found without any pairs."""
+    delivered, archived = _checksum_both_sides(spark, source_root, prefix, archive_root)
+    content = F.concat("sha256", "stem").alias("content")
+    intact = archived.select(content).distinct()
+    lacking = _look_up(delivered.select("*", content), intact, "content", "anti")
+    return lacking.select("path", "size", "modified_at", "sha256")
 
-    ``verdict`` is ``match``, ``mismatch``, ``not_archived`` or ``no_source``.
-    """
 
-    def side(files: DataFrame, name: str) -> DataFrame:
-        return files.selectExpr("stem", f"path AS {name}_path", f"sha256 AS {name}_sha256")
+def verify_archive(
+    spark: SparkSession,
+    source_root: str,
+    prefix: str,
+    archive_root: str,
+    files_per_block: int = FILES_PER_BLOCK,
+) -> DataFrame:
+    """Compare each archive copy with the delivered files of its stem.
 
+    ``verdict`` is ``match``, ``mismatch``, ``not_archived`` or ``no_source``. Both sides of a stem
+    are dealt into blocks and every two blocks meet under a key of their own, so the pairs of a
+    stem that every feed uses are spread over all tasks.
+    """
     delivered, archived = _checksum_both_sides(spark, source_root, prefix, archive_root)
+    sides = {"source": delivered, "bronze": archived}
+    stems = union_all(sides[name].select("stem", F.lit(name).alias("side")) for name in sides)
+    blocks = materialize(
+        stems.groupBy("stem").agg(
+            *(
+                F.ceil(F.count_if(F.col("side") == name) / files_per_block).alias(f"{name}_blocks")
+                for name in sides
+            )
+        )
+    )
+
+    def dealt(name: str, other: str) -> tuple[DataFrame, DataFrame]:
+        """One side's files: once per block of the other side, and those that it has none for."""
+        files = _look_up(sides[name], blocks, "stem", "inner")
+        named = F.col("path").alias(f"{name}_path"), F.col("sha256").alias(f"{name}_sha256")
+        own = F.pmod(F.hash("path"), F.col(f"{name}_blocks")).alias(f"{name}_block")
+        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+        paired = F.col(f"{other}_blocks") > 0
+        in_blocks = files.where(paired).select("stem", own, met, *named)
+        return in_blocks, files.where(~paired).select(*named)
+
+    (sources, unarchived), (copies, orphaned) = dealt("source", "bronze"), dealt("bronze", "source")
+    unpaired = unarchived.unionByName(orphaned, allowMissingColumns=True)
+    pairs = sources.join(copies.hint("merge"), ["stem", "source_block", "bronze_block"])
     verdict = (
         F.when(F.isnull("bronze_path"), "not_archived")
         .when(F.isnull("source_path"), "no_source")
         .when(F.col("source_sha256") == F.col("bronze_sha256"), "match")
         .otherwise("mismatch")
     )
-    sources, copies = side(delivered, "source"), side(archived, "bronze")
-    unarchived = _look_up(sources, copies.select("stem").distinct(), "stem", "anti")
-    orphaned = _look_up(copies, sources.select("stem").distinct(), "stem", "anti")
-    unpaired = unarchived.unionByName(orphaned, allowMissingColumns=True)
-    pairs = sources.join(copies, "stem").unionByName(unpaired)
-    return pairs.select(
+    return pairs.unionByName(unpaired, allowMissingColumns=True).select(
         "source_path", "bronze_path", "source_sha256", "bronze_sha256", verdict.alias("verdict")
     )
 
@@ -187,8 +228,10 @@ def _archive_by_stem(
         .agg(F.min("path").alias("path"))
         .join(archived.select(F.col("path").alias("target")), "target", "left_anti")
     )
-    copied = _copy(warehouse, files.join(granted, "path", "left_semi"))
-    refused = files.join(granted, "path", "left_anti").withColumn(
+    granted = granted.select("path", F.lit(True).alias("granted"))
+    planned = freeze(files.join(granted, "path", "left"))
+    copied = _copy(warehouse, planned.where("granted"))
+    refused = planned.where(F.isnull("granted")).withColumn(
         "error", F.concat("target", F.lit(" is taken by another file"))
     )
     return _log(warehouse, copied.unionByName(refused, allowMissingColumns=True), run_time)

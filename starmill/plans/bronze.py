@@ -1,51 +1,134 @@
-"""Loading files into the bronze table as unparsed, numbered lines, each file exactly once."""
+"""Loading files into the bronze table as unparsed, numbered lines, each delivery once and whole."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import schemas
-from starmill.functions.paths import FEED_SUFFIX
+from starmill.errors import RunFailed
+from starmill.functions.paths import ARCHIVE_PREFIX, FEED_SUFFIX
+from starmill.functions.times import utc_day
+from starmill.operators.dedup import keep_latest
+from starmill.operators.fields import union_all
 from starmill.plans.archive import list_archive
+from starmill.session import freeze, run_together
+from starmill.sources.file_tasks import UNDECODABLE
 from starmill.sources.files import index_lines, read_lines
+from starmill.sources.tables import Version, current, publish
 from starmill.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A file that comes again under its old path is another delivery if its time or size differs.
+DELIVERY = ["source_file", "delivered_at", "size"]
+
+READ_ATTEMPTS = 5
 
-def load_files(warehouse: Warehouse, files: DataFrame) -> int:
-    """Append the lines of the files that were not loaded before, and return how many there were.
 
-    ``files`` are file rows with the ``source_file`` and ``ingested_at`` to give their lines.
+class Bookmark(NamedTuple):
+    """How much of bronze a table has taken. Bronze only ever grows, by one folder per batch.
 
-    The files are first entered in the ledger of loaded files, as one labelled batch, and bronze
-    then takes every batch that it lacks. A run that stops between the two is completed by the next
-    one, and finding the new files never needs a scan of bronze.
+    It has taken the first ``batches`` whole. Of each batch after those, a replay may have taken
+    the lines ingested up to the day given in ``days``.
     """
-    ledger = warehouse.loaded_files
-    new = not_yet_loaded(warehouse, files)
-    if new.count():
-        blocks = index_lines(new).select(*schemas.FILE_BLOCKS.names)
-        ledger.append(blocks, batch=f"files-{ledger.current().number + 1:010d}")
 
-    entered = ledger.current()
-    pending = sorted(entered.batches - warehouse.bronze.current().batches)
-    return sum(_load_batch(warehouse, entered.rows_of_batch(batch), batch) for batch in pending)
+    batches: int = 0
+    days: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, table: Version) -> "Bookmark":
+        """The bookmark that was published with a table, as its ``bronze`` note."""
+        return cls(*table.progress.get("bronze", ()))
+
+    @classmethod
+    def at_end(cls, bronze: Version) -> "Bookmark":
+        """The bookmark of a table that has taken everything."""
+        return cls(len(bronze.parts))
+
+    def is_at_end(self, bronze: Version) -> bool:
+        """Whether nothing is left to take."""
+        return self.batches == len(bronze.parts)
+
+    def through(self, bronze: Version, day: date) -> "Bookmark":
+        """This bookmark after all lines ingested up to a day were taken as well."""
+        days = [*self.days, *[""] * len(bronze.parts)][: len(bronze.parts) - self.batches]
+        return Bookmark(self.batches, [max(taken, day.isoformat()) for taken in days])
+
+    def unread(self, bronze: Version) -> DataFrame:
+        """The lines that are left to take. Batches taken whole are not opened."""
+        pending = bronze.parts[self.batches :]
+        lines = [replace(bronze, parts=pending[len(self.days) :]).rows]
+        for day in set(self.days):
+            begun = tuple(part for part, taken in zip(pending, self.days) if taken == day)
+            later = F.isnull("ingested_at") | (utc_day("ingested_at") > date.fromisoformat(day))
+            lines.append(replace(bronze, parts=begun).rows.where(later))
+        return union_all(lines)
+
+
+def load_files(warehouse: Warehouse, files: DataFrame) -> int:
+    """Append the lines of the deliveries not loaded before, and return how many lines there were.
+
+    ``files`` are file rows with the ``source_file`` and ``delivered_at`` of their delivery and the
+    ``ingested_at`` to give their lines. Lines and ledger entries are published in one step, and
+    finding the new files never scans bronze.
+
+    A file that is not UTF-8, has vanished, or no longer has its listed size and time gives no
+    lines. The ledger names its ``problem``, and the other files load. A file that changed is
+    loaded whole once it is listed again.
+    """
+    new = freeze(keep_latest(not_yet_loaded(warehouse, files), DELIVERY, ["ingested_at", "path"]))
+    if not new.count():
+        return 0
+    bronze, ledger = current(warehouse.bronze, warehouse.loaded_files)
+    for _ in range(READ_ATTEMPTS):
+        blocks = freeze(index_lines(new))
+        lines = read_lines(blocks, "source_file", "ingested_at", skip_changed=True)
+        entries = _ledger_entries(blocks, len(bronze.parts))
+        (with_lines, stored), (with_entries, _), totals = run_together(
+            warehouse.spark,
+            partial(bronze.add, lines),
+            partial(ledger.add, entries),
+            entries.groupBy("problem").agg(F.count("*"), F.sum("line_count")).collect,
+        )
+        # Lines are short only if a file changed after it was indexed. A new index leaves it out.
+        if (loaded := stored.count()) == sum(line_count for *_, line_count in totals):
+            break
+    else:
+        raise RunFailed("files kept changing while they were read; nothing was loaded")
+    publish(with_lines, with_entries)
+    for problem, count, _ in totals:
+        if problem:
+            logger.warning("%d files gave no lines (%s); see %s", count, problem, ledger.table.path)
+    return loaded
 
 
 def load_archive(warehouse: Warehouse) -> int:
     """Load the archive's feed files, each under its archive path and modification time."""
-    files = list_archive(warehouse.spark, warehouse.archive_root)
-    lineage = {"source_file": F.col("path"), "ingested_at": F.col("modified_at")}
-    return load_files(warehouse, feed_files(files).withColumns(lineage))
+    files = as_deliveries(feed_files(list_archive(warehouse.spark, warehouse.archive_root)))
+    return load_files(warehouse, files.withColumn("ingested_at", F.col("modified_at")))
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Files that are read where they were delivered, and not from a copy."""
+    return files.withColumns({"source_file": F.col("path"), "delivered_at": F.col("modified_at")})
 
 
 def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The files that bronze has neither from this path nor from another copy of their delivery."""
-    ledger = warehouse.loaded_files.read()
-    unread = files.join(ledger, "path", "left_anti")
-    return unread.join(ledger, ["source_file", "modified_at"], "left_anti")
+    """The files that bronze has neither as this delivery nor as this archive copy."""
+    done = settled_deliveries(warehouse)
+    copies = done.where(F.col("path").startswith(ARCHIVE_PREFIX)).select("path")
+    return files.join(copies, "path", "left_anti").join(done, DELIVERY, "left_anti")
+
+
+def settled_deliveries(warehouse: Warehouse) -> DataFrame:
+    """The ledger entries of the deliveries that were read to their end, with or without lines."""
+    settled = F.isnull("problem") | (F.col("problem") == UNDECODABLE)
+    return warehouse.loaded_files.read().where(settled)
 
 
 def feed_files(files: DataFrame) -> DataFrame:
@@ -53,19 +136,13 @@ def feed_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(FEED_SUFFIX))
 
 
-def undecodable_files(warehouse: Warehouse) -> DataFrame:
-    """The files that gave no lines because they are not valid UTF-8."""
-    blocks = warehouse.loaded_files.read().where(~F.col("decodable"))
-    return blocks.select("source_file", "ingested_at").distinct()
+def skipped_files(warehouse: Warehouse) -> DataFrame:
+    """The files that gave no lines because of a ``problem``: undecodable, missing or changed."""
+    entries = warehouse.loaded_files.read().dropna(subset="problem")
+    return entries.select("source_file", "delivered_at", "problem").distinct()
 
 
-def _load_batch(warehouse: Warehouse, blocks: DataFrame, batch: str) -> int:
-    warehouse.bronze.append(read_lines(blocks, "source_file", "ingested_at"), batch)
-    lines, undecodable = blocks.agg(
-        F.sum(F.when(F.col("decodable"), F.col("line_count"))),
-        F.count_distinct(F.when(~F.col("decodable"), F.col("path"))),
-    ).first()
-    if undecodable:
-        ledger = warehouse.loaded_files.path
-        logger.warning("%d files are not UTF-8 and gave no lines; see %s", undecodable, ledger)
-    return lines or 0
+def _ledger_entries(blocks: DataFrame, bronze_batch: int) -> DataFrame:
+    lines = F.sum(F.when(F.isnull("problem"), F.col("line_count")).otherwise(0))
+    files = blocks.groupBy(*DELIVERY, "path", "ingested_at", "problem")
+    return files.agg(lines.alias("line_count"), F.lit(bronze_batch).alias("bronze_batch"))

@@ -17,6 +17,7 @@ from starmill.plans import gold
 from starmill.warehouse import Warehouse
 
 CHARTED = ("country", "product", "channel")
+Selections = Mapping[str, Sequence[str]]
 
 MEASURES = {
     "order_count": lambda: F.count("*"),
@@ -27,10 +28,11 @@ MEASURES = {
 
 
 def sales_from_gold(warehouse: Warehouse, dimensions: Sequence[str] = CHARTED) -> DataFrame:
-    """The published fact with its members' names."""
-    sales = warehouse.fact.read()
+    """The published fact with its members' names, and the ``order_month`` that it is stored by."""
+    star = gold.published_gold(warehouse)
+    sales = star.fact.prunable_rows
     for name in dimensions:
-        sales = sales.join(warehouse.dimensions[name].read(), f"{name}_key")
+        sales = sales.join(star.dimensions[name].rows, f"{name}_key")
     return sales
 
 
@@ -70,17 +72,35 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     return summarize(dated, [order_month()], ["order_count", "units_sold", "total_revenue"])
 
 
-def slice_sales(
-    sales: DataFrame, first: date, last: date, selections: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Units and revenue by country, product and channel, within a date range.
+def filtered(sales: DataFrame, first: date, last: date, selections: Selections) -> DataFrame:
+    """The sales within a date range whose members are chosen.
 
-    ``selections`` lists the chosen members of a dimension; one that it omits is not filtered.
+    ``selections`` lists the chosen names of a dimension; an empty or absent list keeps them all.
     """
-    sales = sales.where(F.col("order_date").between(first, last))
+    sales = gold.in_date_range(sales, first, last)
     for name, chosen in selections.items():
-        sales = sales.where(F.col(f"{name}_name").isin(list(chosen)))
-    return summarize(sales, [member(name) for name in CHARTED], ["units_sold", "total_revenue"])
+        sales = sales.where(F.col(f"{name}_name").isin(list(chosen))) if chosen else sales
+    return sales
+
+
+def slice_sales(sales: DataFrame, first: date, last: date, selections: Selections) -> DataFrame:
+    """Units and revenue by country, product and channel, under the dashboard's filters."""
+    by, measures = [member(name) for name in CHARTED], ["units_sold", "total_revenue"]
+    return summarize(filtered(sales, first, last, selections), by, measures)
+
+
+def all_charts(warehouse: Warehouse, first: date, last: date, selections: Selections) -> DataFrame:
+    """Units and revenue by country, by product, by channel and by month, from the stored star.
+
+    The months of the range are scanned once, and all four charts are summed from the same cells.
+    """
+    sales = filtered(sales_from_gold(warehouse), first, last, selections)
+    revenue = amounts.total("total_revenue").alias("total_revenue")
+    totals = F.sum("units_sold").alias("units_sold"), revenue
+    cells = sales.groupBy(*map(member, CHARTED), "order_month").agg(*totals)
+    cells = cells.withColumn("month", F.col("order_month").cast("string").substr(1, 7))
+    charts = cells.unpivot(["units_sold", "total_revenue"], [*CHARTED, "month"], "chart", "label")
+    return charts.groupBy("chart", "label").agg(*totals)
 
 
 def refresh_rollup(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

@@ -66,10 +66,10 @@ def row_rules() -> Rules:
     }
 
 
-def run_silver_tests(warehouse: Warehouse, orders: DataFrame, run_time: datetime) -> Verdict:
-    """Test silver for required values, ranges, date order and unique ids, and log the outcomes."""
+def silver_row_tests() -> Rules:
+    """The tests of silver's suite that look at one order at a time."""
     rules = row_rules()
-    tests = {
+    return {
         **{f"not_null_{name}": rules[f"{name}_null"] for name in REQUIRED},
         "units_sold_range": rules["units_out_of_range"],
         "units_sold_positive": F.col("units_sold") <= 0,
@@ -77,6 +77,11 @@ def run_silver_tests(warehouse: Warehouse, orders: DataFrame, run_time: datetime
         "unit_cost_non_negative": rules["cost_negative"],
         "order_date_lte_ship_date": rules["ships_before_order"],
     }
+
+
+def run_silver_tests(warehouse: Warehouse, orders: DataFrame, run_time: datetime) -> Verdict:
+    """Test silver for required values, ranges, date order and unique ids, and log the outcomes."""
+    tests = silver_row_tests()
     failing = orders.where(any_broken(tests))
     repeated = repeated_keys(orders, ["order_id"])
     counts = count_violations(failing, tests, SHOWN).unionByName(

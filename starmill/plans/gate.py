@@ -21,23 +21,28 @@ def publish_valid_loads(
 ) -> DataFrame:
     """Test the orders, then merge those of the source files without any fault into the fact.
 
+    If no load passes, gold stays exactly as it was. Otherwise the dimensions follow the master
+    lists, and the facts that gold already has get their members' new keys in the same step.
+
     The failed tests of each held-back load are logged with counts and sample rows. Returns one row
     per load: its size, its failing rows, whether it was published, and what gold holds of it.
     """
-    spark = warehouse.spark
+    spark, star = warehouse.spark, gold.published_gold(warehouse)
     failing, dimensions = run_together(
         spark, lambda: materialize(_failing_rows(orders)), lambda: gold.dimensions_of(members)
     )
-    loads, dimension_tables, _ = run_together(
+    loads, _ = run_together(
         spark,
         lambda: materialize(_verdicts(orders, failing)),
-        lambda: gold.draft_dimensions(warehouse, dimensions),
         lambda: data_tests.log_outcomes(warehouse, _failed_tests(failing), run_time),
     )
 
-    clean = gold.fact_rows(_published_orders(orders, loads), dimensions)
-    fact, _ = warehouse.fact.current().upsert(clean, ["order_id"])
-    gold.GoldTables(dimension_tables, fact).publish()
+    fact = star.fact
+    if not loads.where("published").isEmpty():
+        star = gold.with_new_dimensions(star, dimensions)
+        clean = gold.fact_rows(_published_orders(orders, loads), dimensions)
+        fact, _ = star.fact.upsert(clean, ["order_id"])
+        gold.GoldTables(star.dimensions, fact).publish()
 
     in_gold = fact.rows.groupBy(*LOAD).agg(
         F.count("*").alias("gold_rows"), amounts.total("total_revenue").alias("gold_revenue")

@@ -1,7 +1,7 @@
 """Building the star: six dimensions from the master lists, and the sales fact from silver."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -19,13 +19,15 @@ from starmill.operators.dimensions import (
     resolve_by_name,
 )
 from starmill.operators.fields import union_all
+from starmill.operators.joins import as_lookup, lookup_side
 from starmill.operators.keys import count_by
 from starmill.operators.ordering import number_rows
-from starmill.operators.rules import count_violations
 from starmill.plans import data_tests, silver
+from starmill.plans.bronze import Bookmark
+from starmill.schemas import BIGINT, STRING, columns
 from starmill.session import literal_rows, run_together
-from starmill.sources.tables import Version
-from starmill.warehouse import Warehouse
+from starmill.sources.tables import Version, current, publish
+from starmill.warehouse import ORDER_MONTHS, Warehouse
 
 # The silver column that names each dimension's member.
 LOOKUPS = {
@@ -39,46 +41,41 @@ LOOKUPS = {
 
 MISS_TEST_PREFIX = "lookup_misses_"
 MISS_TESTS = {name: MISS_TEST_PREFIX + name for name in LOOKUPS}
+_MISSES = columns(test_name=STRING, failure_count=BIGINT, details=STRING)
 
 # The load time comes first, so that a later load changes no earlier key.
 FACT_KEY_ORDER = ("loaded_at", "order_id", "order_date", "units_sold", "unit_price", "unit_cost")
 
 
 @dataclass(frozen=True)
-class DimensionTables:
-    """The six stored dimensions, as drafts or as published."""
-
-    versions: Mapping[str, Version]
-
-    @property
-    def rows(self) -> DataFrame:
-        """What the tables hold, as one DataFrame told apart by ``dimension``."""
-        return union_all(dimension_rows(table.rows, name) for name, table in self.versions.items())
+class GoldTables:
+    """The stored star, as drafts that readers do not see yet, or as published.
 
-    def publish(self) -> None:
-        """Make the drafts current."""
-        for version in self.versions.values():
-            version.publish()
+    The fact's ``lookups`` note is a fingerprint of the dimensions that its keys were found in.
+    """
 
+    dimensions: Mapping[str, Version]
+    fact: Version
 
-@dataclass(frozen=True)
-class GoldTables:
-    """The stored star, as drafts that readers do not see yet, or as published."""
+    @property
+    def versions(self) -> list[Version]:
+        """All seven tables."""
+        return [*self.dimensions.values(), self.fact]
 
-    dimensions: DimensionTables
-    fact: Version
-    notes: dict = field(default_factory=dict)
+    @property
+    def dimension_rows(self) -> DataFrame:
+        """What the dimensions hold, as one DataFrame told apart by ``dimension``."""
+        return union_all(dimension_rows(self.dimensions[name].rows, name) for name in LOOKUPS)
 
     def publish(self) -> None:
-        """Make the drafts current, the dimensions before the fact that refers to them."""
-        self.dimensions.publish()
-        self.fact.publish(**self.notes)
+        """Make all seven drafts current in one step, so that no reader meets an orphan key."""
+        publish(*self.versions)
 
 
 def published_gold(warehouse: Warehouse) -> GoldTables:
-    """The star that readers see."""
-    dimensions = {name: table.current() for name, table in warehouse.dimensions.items()}
-    return GoldTables(DimensionTables(dimensions), warehouse.fact.current())
+    """The star that readers see, all of it from one moment."""
+    *dimensions, fact = current(*warehouse.dimensions.values(), warehouse.fact)
+    return GoldTables(dict(zip(warehouse.dimensions, dimensions)), fact)
 
 
 def dimensions_of(members: DataFrame) -> DataFrame:
@@ -86,26 +83,27 @@ def dimensions_of(members: DataFrame) -> DataFrame:
     return build_dimensions(members, schemas.DIMENSIONS)
 
 
-def draft_dimensions(warehouse: Warehouse, dimensions: DataFrame) -> DimensionTables:
-    """Write the six dimension tables, and make sure that their keys are present and unique."""
-
-    def write(name: str) -> Version:
-        return warehouse.dimensions[name].draft(dimension_table(dimensions, name).hint("rebalance"))
-
-    keys = count_by(dimensions, ["dimension", "member_key"])
-    bad_keys = keys.where(F.isnull("member_key") | (F.col("row_count") > 1))
-    writes = (partial(write, name) for name in LOOKUPS)
-    fault, *drafts = run_together(warehouse.spark, bad_keys.first, *writes)
-    if fault:
-        raise RunFailed(f"dimension {fault.dimension} has a bad key: {fault.member_key}")
-    return DimensionTables(dict(zip(LOOKUPS, drafts)))
+def with_new_dimensions(star: GoldTables, dimensions: DataFrame) -> GoldTables:
+    """Drafts of a star with these dimensions. Its facts follow their members' names to new keys."""
+    lookups = _fingerprint(dimensions)
+    if star.fact.progress.get("lookups") == lookups:
+        return star
+    fact = star.fact
+    if fact.parts:
+        old, sales = as_lookup(star.dimension_rows), fact.rows
+        for name, column in LOOKUPS.items():
+            names = dimension_table(old, name).selectExpr(f"{name}_key", f"{name}_name AS {column}")
+            known = lookup_side(old, names.where(F.col(f"{name}_key") != UNKNOWN_KEY))
+            sales = sales.join(known, f"{name}_key", "left").drop(f"{name}_key")
+        fact = fact.swap(fact, fact_rows(sales, dimensions))
+    return GoldTables(_draft_dimensions(star, dimensions), fact.noting(lookups=lookups))
 
 
 def rebuild_dimensions(warehouse: Warehouse, members: DataFrame) -> DataFrame:
     """Replace the six dimensions, keeping no history of their members, and return them."""
-    tables = draft_dimensions(warehouse, dimensions_of(members))
-    tables.publish()
-    return tables.rows
+    star = with_new_dimensions(published_gold(warehouse), dimensions_of(members))
+    star.publish()
+    return star.dimension_rows
 
 
 def with_totals(sales: DataFrame) -> DataFrame:
@@ -134,36 +132,39 @@ def rebuild_gold(
     warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
 ) -> GoldTables:
     """Replace the star. Nothing is published until all seven tables are written."""
-    dimensions = dimensions_of(members)
-    dimension_tables = draft_dimensions(warehouse, dimensions)
-    star = GoldTables(dimension_tables, warehouse.fact.draft(fact_rows(orders, dimensions)))
-    _log_unknown_keys(warehouse, star.fact.rows, run_time)
+    star = _rebuilt(warehouse, orders, dimensions_of(members), run_time)
     star.publish()
     return star
 
 
-def draft_gold_update(warehouse: Warehouse, members: DataFrame, run_time: datetime) -> GoldTables:
+def draft_gold_update(
+    warehouse: Warehouse, members: DataFrame, run_time: datetime, rebuild: bool = False
+) -> GoldTables:
     """Write the star that rebuilding it from silver would give, without publishing it.
 
-    When every name still leads to the same key and silver has only had incremental loads since
-    the last update, just the orders of those loads are merged into the fact.
+    When the master lists still give the same dimensions, and silver has only had later incremental
+    loads since the last update, just the orders of those loads are merged into the fact.
     """
-    dimensions = dimensions_of(members)
-    dimension_tables, lookups = run_together(
-        warehouse.spark,
-        lambda: draft_dimensions(warehouse, dimensions),
-        lambda: dimensions.agg(F.bit_xor(F.xxhash64(*dimensions.columns))).first()[0],
-    )
-    orders, fact = warehouse.silver.current(), warehouse.fact.current()
-    merged = None
-    if fact.notes.get("lookups") == lookups:
-        merged = silver.orders_merged_since(orders, fact.notes["silver_version"])
+    dimensions, orders = dimensions_of(members), warehouse.silver.current()
+    star = published_gold(warehouse)
+    unchanged = not rebuild and star.fact.progress.get("lookups") == _fingerprint(dimensions)
+    merged = _orders_merged_since(star.fact, orders) if unchanged else None
     if merged is None:
-        fact = warehouse.fact.draft(fact_rows(orders.rows, dimensions))
+        star = _rebuilt(warehouse, orders.rows, dimensions, run_time)
+        fact = star.fact
     else:
-        fact, _ = fact.upsert(fact_rows(merged, dimensions), ["order_id"])
-    _log_unknown_keys(warehouse, fact.rows, run_time)
-    return GoldTables(dimension_tables, fact, {"lookups": lookups, "silver_version": orders.number})
+        fact, added = star.fact.upsert(fact_rows(merged, dimensions), ["order_id"])
+        latest = max(_log_misses(warehouse, added, run_time), fact.progress["latest_load"])
+        fact = fact.noting(latest_load=latest)
+    in_step = {"silver_version": orders.number, "fact_version": fact.number + 1}
+    return replace(star, fact=fact.noting(bronze=Bookmark.of(orders), **in_step))
+
+
+def in_date_range(sales: DataFrame, first: date, last: date) -> DataFrame:
+    """The sales ordered from ``first`` to ``last``. Of stored ones, only those months are read."""
+    if ORDER_MONTHS.column in sales.columns:
+        sales = sales.where(F.col(ORDER_MONTHS.column).between(first.replace(day=1), last))
+    return sales.where(F.col("order_date").between(first, last))
 
 
 def read_fact(warehouse: Warehouse, first: date, last: date, **keys: Sequence[str]) -> DataFrame:
@@ -171,10 +172,10 @@ def read_fact(warehouse: Warehouse, first: date, last: date, **keys: Sequence[st
 
     Only the folders of those months are opened, and the filters reach the Parquet reader.
     """
-    rows = warehouse.fact.current().rows_of_months(first, last)
+    rows = in_date_range(warehouse.fact.current().prunable_rows, first, last)
     for name, wanted in keys.items():
         rows = rows.where(F.col(name).isin(list(wanted)))
-    return rows.where(F.col("order_date").between(first, last))
+    return rows.select(*schemas.FACT.names)
 
 
 def with_fact_keys(rows: DataFrame, start: int = 1) -> DataFrame:
@@ -218,7 +219,57 @@ def record_misses(
     return report
 
 
-def _log_unknown_keys(warehouse: Warehouse, fact: DataFrame, run_time: datetime) -> None:
-    unknown = {test: F.col(f"{name}_key") == UNKNOWN_KEY for name, test in MISS_TESTS.items()}
-    misses = count_violations(fact, unknown)
-    data_tests.log_outcomes(warehouse, misses, run_time, warn_only=MISS_TESTS.values())
+def _fingerprint(dimensions: DataFrame) -> int:
+    return dimensions.agg(F.bit_xor(F.xxhash64(*dimensions.columns))).first()[0]
+
+
+def _draft_dimensions(star: GoldTables, dimensions: DataFrame) -> dict[str, Version]:
+    """Write the six dimension tables, and make sure that their keys are present and unique."""
+
+    def write(name: str) -> Version:
+        rows = dimension_table(dimensions, name)
+        few_files = rows.coalesce(1) if dimensions.isLocal() else rows.hint("rebalance")
+        return star.dimensions[name].emptied().add(few_files)[0]
+
+    keys = count_by(dimensions, ["dimension", "member_key"])
+    bad_keys = keys.where(F.isnull("member_key") | (F.col("row_count") > 1))
+    writes = (partial(write, name) for name in LOOKUPS)
+    fault, *drafts = run_together(dimensions.sparkSession, bad_keys.first, *writes)
+    if fault:
+        raise RunFailed(f"dimension {fault.dimension} has a bad key: {fault.member_key}")
+    return dict(zip(LOOKUPS, drafts))
+
+
+def _rebuilt(
+    warehouse: Warehouse, orders: DataFrame, dimensions: DataFrame, run_time: datetime
+) -> GoldTables:
+    star = published_gold(warehouse)
+    tables, lookups, (fact, rows) = run_together(
+        warehouse.spark,
+        lambda: _draft_dimensions(star, dimensions),
+        lambda: _fingerprint(dimensions),
+        lambda: star.fact.emptied().add(fact_rows(orders, dimensions)),
+    )
+    latest = _log_misses(warehouse, rows, run_time)
+    return GoldTables(tables, fact.noting(lookups=lookups, latest_load=latest))
+
+
+def _orders_merged_since(fact: Version, orders: Version) -> DataFrame | None:
+    """The orders that silver got since the fact was made of it, or None if that cannot be told."""
+    if fact.progress.get("fact_version") != fact.number:
+        return None
+    run_times = silver.merge_times_since(orders, fact.progress["silver_version"])
+    latest_load = fact.progress["latest_load"]
+    if run_times is None or any(time.timestamp() < latest_load + 1 for time in run_times):
+        return None
+    return orders.rows.where(F.col("loaded_at").isin(run_times))
+
+
+def _log_misses(warehouse: Warehouse, facts: DataFrame, run_time: datetime) -> int:
+    """Log the lookup misses of newly written facts, and return their latest load in seconds."""
+    unknown = (F.count_if(F.col(f"{name}_key") == UNKNOWN_KEY) for name in MISS_TESTS)
+    latest, *misses = facts.agg(F.unix_seconds(F.max("loaded_at")), *unknown).first()
+    counts = [(test, count, None) for test, count in zip(MISS_TESTS.values(), misses)]
+    outcomes = literal_rows(warehouse.spark, counts, _MISSES).coalesce(1)
+    data_tests.log_outcomes(warehouse, outcomes, run_time, warn_only=MISS_TESTS.values())
+    return latest or 0

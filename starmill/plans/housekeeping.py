@@ -1,52 +1,62 @@
-"""Keeping the warehouse's storage tidy: expiring old logs and gathering small files."""
+"""Keeping the warehouse's storage tidy: expiring old logs and gathering small folders."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from starmill.functions.times import in_utc, instant
-from starmill.sources.tables import Table
+from starmill.sources.tables import FOLDERS_PER_PARTITION, OWN_FOLDERS, UNDATED
 from starmill.warehouse import Warehouse
 
 RETENTION_DAYS = 90
-FOLDERS_BEFORE_COMPACTION = 32
 
 
 def purge_run_log(warehouse: Warehouse, as_of: datetime, days: int = RETENTION_DAYS) -> None:
-    """Remove the run log's entries that are older than the retention period; undated ones stay."""
-    cut_off = instant(in_utc(as_of) - timedelta(days=days))
-    finished_early = F.isnull("started_at") & (F.col("finished_at") < cut_off)
-    warehouse.task_runs.remove_rows((F.col("started_at") < cut_off) | finished_early)
+    """Remove the run log's entries that are older than the retention period; undated ones stay.
 
-
-def compact(table: Table, max_folders: int = FOLDERS_BEFORE_COMPACTION) -> None:
-    """Once a table has gained more than ``max_folders`` folders, gather those into one."""
-    current = table.current()
-    gathered = current.progress.get("compacted_in", 0)
-    recent = current.only(lambda part: part.added_in > gathered and not part.adopted)
-    if len(recent.parts) > max_folders:
-        draft = current.rewrite(recent.files(), lambda rows: rows.hint("rebalance"))
-        draft.publish(compacted_in=current.number + 1)
-
-
-def compact_logs(warehouse: Warehouse, max_folders: int = FOLDERS_BEFORE_COMPACTION) -> None:
-    """Compact the logs. Bronze and its ledger are left alone: loads go by their folders."""
+    Earlier days are dropped unread. Only the day of the cut-off is rewritten, and once also an
+    adopted log that has no folders per day yet.
+    """
+    cut_off, log = in_utc(as_of) - timedelta(days=days), warehouse.task_runs.current()
+    last_day = cut_off.date().isoformat()
+    kept = log.only(lambda part: part.partition in (None, UNDATED) or part.partition >= last_day)
+    mixed = kept.only(lambda part: part.partition in (None, last_day))
+    expired = (F.coalesce("started_at", "finished_at") < instant(cut_off)).eqNullSafe(True)
+    if not mixed.rows.where(expired).isEmpty():
+        kept = kept.swap(mixed, mixed.rows.where(~expired))
+    if kept.parts != log.parts:
+        kept.publish()
+
+
+def gather_logs(warehouse: Warehouse, max_folders: int = FOLDERS_PER_PARTITION) -> None:
+    """Rewrite each log, or day of one, that has more than ``max_folders`` folders as one folder."""
     logs = (
         warehouse.file_log,
+        warehouse.loaded_files,
         warehouse.load_log,
         warehouse.task_runs,
         warehouse.test_results,
         warehouse.row_counts,
         warehouse.freshness,
+        warehouse.alerts,
     )
-    for log in logs:
-        compact(log, max_folders)
+    for log in (table.current() for table in logs):
+        if (draft := log.gathered(max_folders)) is not log:
+            draft.publish()
 
 
-def unused_paths(warehouse: Warehouse) -> list[str]:
-    """The folders and files that no table needs any more.
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The data folders that no pointer names any more.
 
-    No job deletes them, since a reader may still be on an older version. Whoever runs the storage
-    can, at a time when no job is running.
+    No job deletes them, since a reader may still be at work on them. Whoever runs the storage can,
+    at a time when no job is running.
     """
-    return [path for table in warehouse.tables.values() for path in table.unused_paths()]
+    unused = []
+    for table in warehouse.tables.values():
+        used = {part.folder for part in table.current().parts}
+        for write in (f"{OWN_FOLDERS}/{name}" for name in table.folder.names(OWN_FOLDERS)):
+            in_part = any(folder.startswith(f"{write}/") for folder in used)
+            inside = table.folder.names(write) if in_part else []
+            folders = [f"{write}/{name}" for name in inside if "=" in name] or [write]
+            unused += [table.folder.resolve(name) for name in folders if name not in used]
+    return unused

@@ -36,6 +36,16 @@ def late_orders(lines: DataFrame, silver: DataFrame, mark: date) -> DataFrame:
     )
 
 
+def line_outcomes(lines: DataFrame, live_orders: DataFrame) -> DataFrame:
+    """Each raw line as ``rejected``, ``superseded`` or ``current``, the last with its order."""
+    position = ["source_file", "ingested_at", "line_number"]
+    judged = feed.classify(lines).select(*lines.columns, "rejection_reason")
+    outcome = F.when(F.isnotnull("rejection_reason"), "rejected")
+    outcome = outcome.when(F.isnull("order_id"), "superseded").otherwise("current")
+    with_orders = judged.join(live_orders.drop("raw_line"), position, "left")
+    return with_orders.select(*lines.columns, outcome.alias("outcome"), *schemas.ORDER.names)
+
+
 def superseded_lines(lines: DataFrame) -> DataFrame:
     """Each valid line that lost to another line of its order, beside that winner.
 

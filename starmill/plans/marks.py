@@ -9,6 +9,7 @@ from starmill import schemas
 from starmill.functions.times import in_utc, instant
 from starmill.operators.incremental import EPOCH, insert_missing, upsert
 from starmill.session import literal_rows
+from starmill.sources.tables import Version
 from starmill.warehouse import Warehouse
 
 # The source name of the mark that covers all feeds together.
@@ -27,22 +28,33 @@ def read_mark(warehouse: Warehouse, source: str = SALES) -> date:
     return stored_mark(warehouse, source) or EPOCH
 
 
+def draft_mark(
+    warehouse: Warehouse, mark: date, run_time: datetime, source: str = SALES
+) -> Version:
+    """The marks with one of them overwritten, to be published with what it describes."""
+    row = literal_rows(warehouse.spark, [(source, mark, in_utc(run_time))], schemas.WATERMARKS)
+    return warehouse.watermarks.draft_update(
+        lambda stored: stored.where(F.col("source_name") != source).unionByName(row).coalesce(1)
+    )
+
+
 def set_mark(warehouse: Warehouse, mark: date, run_time: datetime, source: str = SALES) -> None:
     """Overwrite a mark. Setting it back makes the next load take what it had dropped as late."""
-    row = literal_rows(warehouse.spark, [(source, mark, in_utc(run_time))], schemas.WATERMARKS)
-    warehouse.watermarks.update(lambda stored: upsert(stored, row, SOURCE))
+    draft_mark(warehouse, mark, run_time, source).publish()
 
 
-def set_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> None:
-    """Overwrite the marks of the given feeds."""
+def draft_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> Version:
+    """The feeds' marks with the given ones overwritten."""
     rows = _stamped(marks, run_time)
-    warehouse.feed_watermarks.update(lambda stored: upsert(stored, rows, SOURCE))
+    return warehouse.feed_watermarks.draft_update(lambda stored: upsert(stored, rows, SOURCE))
 
 
-def add_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> None:
-    """Store the marks of feeds that have none yet, a null one as the epoch. Others are kept."""
+def add_feed_marks(warehouse: Warehouse, marks: DataFrame, run_time: datetime) -> DataFrame:
+    """Store the marks of feeds that have none yet, a null one as the epoch, and return all."""
     rows = _stamped(marks.withColumn("watermark", F.coalesce("watermark", F.lit(EPOCH))), run_time)
-    warehouse.feed_watermarks.update(lambda stored: insert_missing(stored, rows, SOURCE))
+    draft = warehouse.feed_watermarks.draft_update(lambda old: insert_missing(old, rows, SOURCE))
+    draft.publish()
+    return draft.rows
 
 
 def _stamped(marks: DataFrame, run_time: datetime) -> DataFrame:

@@ -12,9 +12,10 @@ from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_NAME
 from starmill.operators.fields import union_all
 from starmill.operators.keys import count_by, repeated_keys
 from starmill.operators.rules import first_broken
+from starmill.plans.data_tests import NAME_REQUIRED
 from starmill.session import literal_rows, run_together
 from starmill.sources.delimited import read_quoted
-from starmill.sources.tables import Version
+from starmill.sources.tables import Version, current, publish
 from starmill.warehouse import Warehouse
 
 # The header of each list's file: its code column, then its name column.
@@ -71,14 +72,13 @@ def load_master_lists(warehouse: Warehouse, folder: str) -> DataFrame:
             raise RunFailed(f"{bad.file_path} has a {bad.error_kind} error in: {bad.raw_line}")
         return warehouse.master_lists[name].draft(records.select(*schemas.MASTER_LIST.names))
 
-    for version in run_together(warehouse.spark, *(partial(draft, name) for name in HEADERS)):
-        version.publish()
+    publish(*run_together(warehouse.spark, *(partial(draft, name) for name in HEADERS)))
     return stored_members(warehouse)
 
 
 def stored_members(warehouse: Warehouse) -> DataFrame:
     """The six stored lists as one DataFrame, told apart by ``list_name``."""
-    lists = {name: table.current() for name, table in warehouse.master_lists.items()}
+    lists = dict(zip(warehouse.master_lists, current(*warehouse.master_lists.values())))
     if missing := [name for name, stored in lists.items() if not stored.number]:
         raise MissingInput(f"master lists were never loaded: {', '.join(missing)}")
     return union_all(
@@ -86,6 +86,25 @@ def stored_members(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def revised(members: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The master lists after each list that has a new edition was replaced by it, whole."""
+    reissued = revisions.select("list_name").distinct()
+    return members.join(reissued, "list_name", "left_anti").unionByName(revisions)
+
+
+def set_aside_nameless(warehouse: Warehouse, members: DataFrame) -> DataFrame:
+    """Store the members that lack a required name for the lists' keepers, and return the others.
+
+    No order can match such a member, so leaving it out changes no key.
+    """
+    member = ["list_name", "member_code"]
+    needs_name = F.col("list_name").isin(*NAME_REQUIRED) & (F.col("member_code") != UNKNOWN_CODE)
+    least_name = F.min("member_name").alias("member_name")
+    names = members.where(needs_name).groupBy(*member).agg(least_name)
+    nameless = warehouse.nameless_members.replace(names.where(F.isnull("member_name")))
+    return members.join(nameless, member, "left_anti")
+
+
 def check_lists(members: DataFrame) -> DataFrame:
     """For each list, whether it has its Unknown member and codes that are present and unique.
 

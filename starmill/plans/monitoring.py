@@ -2,18 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions import paths, times
 from starmill.operators.fields import union_all
 from starmill.operators.joins import as_lookup, lookup_side
 from starmill.operators.ordering import with_totals_before
+from starmill.session import materialize
 from starmill.warehouse import Warehouse
 
 HISTORY_DAYS = 30
 STALE_AFTER_HOURS = 24
 SLOW_FACTOR = 2
+DROP_PERCENT = 10
 
 
 def run_history(runs: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
@@ -85,7 +87,8 @@ def slow_nights(runs: DataFrame, factor: int = SLOW_FACTOR) -> DataFrame:
         .agg(F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"))
         .select("dag_run_id", "source_name", "started_at", _duration_micros().alias("micros"))
     )
-    return _slower_than_before(nights.where(F.col("micros") >= 0), "source_name", factor)
+    timed = materialize(nights.where(F.col("micros") >= 0))
+    return _slower_than_before(timed, "source_name", factor)
 
 
 def duration_percentiles(runs: DataFrame) -> DataFrame:
@@ -178,6 +181,30 @@ def record_row_counts(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return warehouse.row_counts.append(union_all(counts).hint("rebalance"))
 
 
+def row_count_trend(snapshots: DataFrame, drop_percent: int = DROP_PERCENT) -> DataFrame:
+    """Each table's last count of each UTC day, its change since the day before, and sudden drops.
+
+    All columns but ``snapshot_at`` and ``row_count`` name the table. Snapshots without a time or a
+    real count are ignored. They are reduced to days first, so a window holds one row per day.
+    """
+    series = snapshots.drop("snapshot_at", "row_count").columns
+    usable = snapshots.where(F.isnotnull("snapshot_at") & (F.col("row_count") >= 0))
+    last_count = F.max(F.struct("snapshot_at", "row_count"))["row_count"].alias("row_count")
+    days = usable.groupBy(*series, times.utc_day("snapshot_at").alias("snapshot_day"))
+    history = Window.partitionBy(*series).orderBy("snapshot_day")
+    previous = F.lag("row_count").over(history)
+    change = F.col("row_count") - previous
+    falls = change.cast("decimal(20,0)") * -100 > previous.cast("decimal(20,0)") * drop_percent
+    return days.agg(last_count).select(
+        "*",
+        F.lag("snapshot_day").over(history).alias("previous_day"),
+        previous.alias("previous_count"),
+        change.alias("row_change"),
+        F.try_divide(change, previous).alias("change_rate"),
+        falls.eqNullSafe(True).alias("is_drop"),
+    )
+
+
 def latest_deliveries(files: DataFrame, prefix: str, as_of: datetime) -> DataFrame:
     """When each feed, a folder directly under the prefix, last delivered a file."""
     relative = paths.below("path", prefix)

@@ -1,18 +1,32 @@
 """The nightly load, from delivered files to the tested gold star."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.paths import FEED_SUFFIX, SOURCE_PREFIX
+from starmill.functions.paths import FEED_SUFFIX
 from starmill.functions.times import instant
-from starmill.plans import archive, bronze, data_tests, feed, gold, marks, monitoring, silver
+from starmill.plans import (
+    alerts,
+    archive,
+    bronze,
+    data_tests,
+    feed,
+    gold,
+    marks,
+    master_data,
+    monitoring,
+    silver,
+)
 from starmill.plans.task_log import TaskLog
 from starmill.session import run_together
 from starmill.sources.files import list_files
 from starmill.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 TASKS = (
     "ingest_bronze",
     "read_watermark",
@@ -24,8 +38,8 @@ TASKS = (
     "refresh_metrics",
 )
 
-# No order can match a member without a name, so such a gap in a master list holds nothing back.
-WARN_ONLY = ("dimension_required",)
+# Lines that would fail a data test are rejected one by one, so that a few do not halt the night.
+STRICT = silver.Policy(feed.STRICT)
 
 
 def run_nightly(
@@ -34,21 +48,24 @@ def run_nightly(
     members: DataFrame,
     run_time: datetime,
     full_refresh: bool = False,
-    prefix: str = SOURCE_PREFIX,
+    policy: silver.Policy = STRICT,
+    set_aside_nameless: bool = False,
     delivered_before: datetime | None = None,
     stop_after: str | None = None,
 ) -> None:
     """Load the feed files that no earlier run took, and publish the star if its tests pass.
 
-    Lines that would fail a data test are rejected one by one, so that a few bad lines do not halt
-    the night. A task that fails all the same raises, and no later task runs: gold is published
-    only after its tests, and the mark moves only after that.
+    A task that fails raises, and no later task runs. Gold and the marks are published together,
+    after gold's tests. A member without a required name fails those tests, unless
+    ``set_aside_nameless`` keeps such members out. Whatever the outcome, freshness is measured, and
+    a failed run and stale feeds are stored as alerts.
 
     Every task picks up from what is stored, so a stopped or failed run is finished by starting it
     again, and loses or doubles nothing. ``stop_after`` names a task after which to stop.
     """
-    spark = warehouse.spark
-    with TaskLog(warehouse, marks.SALES, run_time, TASKS, stop_after) as log:
+    spark, prefix, delivered = warehouse.spark, policy.prefix, None
+    log = TaskLog(warehouse, marks.SALES, run_time, TASKS, stop_after)
+    try:
         with log.task("ingest_bronze") as task:
             delivered = bronze.feed_files(list_files(spark, source_root, prefix))
             if delivered_before:
@@ -60,7 +77,7 @@ def run_nightly(
             mark = marks.stored_mark(warehouse)
 
         with log.task("run_silver") as task:
-            batch = silver.write_silver(warehouse, mark, run_time, full_refresh, feed.STRICT)
+            batch = silver.write_silver(warehouse, mark, run_time, full_refresh, policy)
             task.records_processed = batch.records
 
         with log.task("test_silver"):
@@ -68,19 +85,41 @@ def run_nightly(
             data_tests.run_silver_tests(warehouse, orders, run_time).raise_if_failed()
 
         with log.task("run_gold"):
+            if set_aside_nameless:
+                members = master_data.set_aside_nameless(warehouse, members)
             star = gold.draft_gold_update(warehouse, members, run_time)
 
         with log.task("test_gold"):
-            data_tests.run_gold_tests(
-                warehouse, star.fact.rows, star.dimensions.rows, orders, run_time, WARN_ONLY
-            ).raise_if_failed()
-            star.publish()
+            tables = star.fact.rows, star.dimension_rows, orders
+            data_tests.run_gold_tests(warehouse, *tables, run_time).raise_if_failed()
 
         with log.task("update_watermark"):
-            silver.finish_load(warehouse, mark, run_time)
+            silver.finish_load(warehouse, mark, run_time, *star.versions)
 
         with log.task("refresh_metrics"):
-            _refresh_metrics(warehouse, delivered, prefix, run_time)
+            run_together(
+                spark,
+                lambda: monitoring.record_row_counts(warehouse, run_time),
+                lambda: alerts.check_freshness(warehouse, run_time, prefix, delivered),
+                lambda: data_tests.log_mark_advanced(warehouse, run_time),
+            )
+    except Exception as failure:
+        try:
+            alerts.store_run_failure(warehouse, failure, run_time)
+            alerts.check_freshness(warehouse, run_time, prefix, delivered)
+        except Exception:
+            logger.exception("the alerts for the failed run could not be stored")
+        raise
+    finally:
+        log.close()
+
+
+def update_star(warehouse: Warehouse, members: DataFrame, run_time: datetime) -> None:
+    """Load bronze's new lines into silver, then move gold and the mark on in one step."""
+    mark = marks.stored_mark(warehouse)
+    silver.write_silver(warehouse, mark, run_time)
+    star = gold.draft_gold_update(warehouse, members, run_time)
+    silver.finish_load(warehouse, mark, run_time, *star.versions)
 
 
 def _archived_feed_files(warehouse: Warehouse) -> DataFrame:
@@ -92,19 +131,7 @@ def _archived_feed_files(warehouse: Warehouse) -> DataFrame:
         F.col("bronze_path").alias("path"),
         F.col("file_size_bytes").alias("size"),
         F.col("source_filename").alias("source_file"),
-        F.col("source_modified_at").alias("modified_at"),
+        F.col("source_modified_at").alias("delivered_at"),
+        F.lit(None).cast("timestamp").alias("modified_at"),
         "ingested_at",
     )
-
-
-def _refresh_metrics(
-    warehouse: Warehouse, delivered: DataFrame, prefix: str, run_time: datetime
-) -> None:
-    deliveries = monitoring.latest_deliveries(delivered, prefix, run_time)
-    updates = deliveries.select("source_name", instant(run_time).alias("updated_at"))
-    run_together(
-        warehouse.spark,
-        lambda: monitoring.record_row_counts(warehouse, run_time),
-        lambda: warehouse.freshness.append(monitoring.freshness(deliveries, updates, run_time)),
-        lambda: data_tests.log_mark_advanced(warehouse, run_time),
-    )

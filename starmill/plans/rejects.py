@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import in_utc
 from starmill.operators.ordering import number_rows
 from starmill.plans import feed
+from starmill.plans.bronze import Bookmark
+from starmill.sources.tables import Version
 from starmill.warehouse import Warehouse
 
 
@@ -15,18 +16,31 @@ def rebuild_log(
     warehouse: Warehouse, run_time: datetime, rules: feed.RuleSet = feed.BASIC
 ) -> DataFrame:
     """Replace the rejection log by the invalid lines of all of bronze."""
-    bronze = warehouse.bronze.current()
-    rejected = feed.rejected_lines(bronze.rows, run_time, rules)
-    return warehouse.rejection_log.replace(rejected, bronze_version=bronze.number)
-
-
-def extend_log(warehouse: Warehouse, run_time: datetime, rules: feed.RuleSet = feed.BASIC) -> None:
-    """Add the invalid lines of the bronze batches that the rejection log has not seen."""
-    bronze, log = warehouse.bronze.current(), warehouse.rejection_log
-    seen = log.current().progress.get("bronze_version", 0)
-    if seen < bronze.number:
-        rejected = feed.rejected_lines(bronze.rows_added_after(seen), run_time, rules)
-        log.append(rejected, bronze_version=bronze.number)
+    log = warehouse.rejection_log.current()
+    draft = draft_log(log, warehouse.bronze.current(), run_time, rules, rebuild=True)
+    draft.publish()
+    return draft.rows
+
+
+def draft_log(
+    log: Version,
+    bronze: Version,
+    run_time: datetime,
+    rules: feed.RuleSet,
+    rebuild: bool = False,
+    held: Version | None = None,
+) -> Version:
+    """The rejection log with the invalid lines among those of bronze that it has not seen.
+
+    Lines that were ``held`` back are judged again, since the rules may be stricter now.
+    """
+    if rebuild:
+        log, lines = log.emptied(), bronze.rows
+    else:
+        lines = Bookmark.of(log).unread(bronze)
+        lines = lines.unionByName(held.rows) if held and held.parts else lines
+    draft, _ = log.add(feed.rejected_lines(lines, run_time, rules))
+    return draft.noting(bronze=Bookmark.at_end(bronze))
 
 
 def rebuild_quarantine(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -35,12 +49,15 @@ def rebuild_quarantine(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return warehouse.quarantine.replace(rejected)
 
 
-def append_history(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> DataFrame:
+def append_history(
+    warehouse: Warehouse, lines: DataFrame, run_time: datetime, batch: str | None = None
+) -> DataFrame:
     """Add the invalid lines to the cumulative log, numbered on from its highest id.
 
-    Each run time is appended only once, so a repeated run adds nothing.
+    Every call appends, unless it names a ``batch`` that the log already has. Name the batch to make
+    a job safe to repeat.
     """
     history = warehouse.reject_history
     last_id = history.read().agg(F.max("reject_id")).first()[0] or 0
     entries = number_rows(feed.rejected_lines(lines, run_time), "reject_id", start=last_id + 1)
-    return history.append(entries, batch=in_utc(run_time).isoformat())
+    return history.append(entries, batch)

@@ -6,6 +6,7 @@ instead of one job after another.
 """
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from starmill import schemas
 from starmill.functions.times import instant, utc_day
 from starmill.operators.dedup import keep_latest
-from starmill.operators.incremental import is_new, upsert
+from starmill.operators.incremental import is_new
 from starmill.operators.keys import count_by
-from starmill.plans import feed, marks
+from starmill.operators.star import sums
+from starmill.plans import feed, marks, silver
+from starmill.plans.bronze import Bookmark
 from starmill.schemas import BIGINT, DATE, columns
 from starmill.session import literal_rows, materialize, run_together
+from starmill.sources.tables import Version, current, publish
 from starmill.warehouse import Warehouse
 
 DAYS_PER_COMMIT = 35
@@ -33,32 +37,29 @@ def replay_loads(
     rules: feed.RuleSet = feed.BASIC,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
-    """Load each ingestion day of bronze that no load has taken yet, and return the day log.
+    """Load, day by day, the lines of bronze that no load has taken yet, and return the day log.
 
-    Silver, the log and the mark are stored after every ``days_per_commit`` days. A stopped replay
-    resumes after the last day that reached silver.
+    Silver, its rejects and the log are published together after every ``days_per_commit`` days, and
+    a stopped replay resumes from there. Lines that come later for a day that was already replayed
+    get a load of their own, whose counts are added to that day's.
     """
-    progress = warehouse.silver.current().progress
-    mark = marks.read_mark(warehouse)
-    lines = warehouse.bronze.current().rows_added_after(progress.get("bronze_version", 0))
-    if "replayed_through" in progress:
-        finished = date.fromisoformat(progress["replayed_through"])
-        lines = lines.where(F.col("ingested_at") >= instant(_midnight(finished, days_later=1)))
-        if (reached := date.fromisoformat(progress["replayed_mark"])) > mark:
-            mark = reached
-            marks.set_mark(warehouse, mark, run_time)
-
-    lines = lines.withColumn("load_day", utc_day("ingested_at"))
-    sizes = sorted(count_by(lines.where(F.col("load_day") <= through), ["load_day"]).collect())
+    bronze, orders = warehouse.bronze.current(), warehouse.silver.current()
+    bookmark, mark = Bookmark.of(orders), marks.read_mark(warehouse)
+    if bookmark.days and (reached := silver.latest_order_date(orders) or mark) > mark:
+        mark = reached
+        marks.set_mark(warehouse, mark, run_time)
+
+    days = bookmark.unread(bronze).select(utc_day("ingested_at").alias("load_day"))
+    sizes = sorted(count_by(days.where(F.col("load_day") <= through), ["load_day"]).collect())
     for first in range(0, len(sizes), days_per_commit):
         step = dict(sizes[first : first + days_per_commit])
-        mark = _load_days(warehouse, lines, step, mark, run_time, rules)
+        mark = _load_days(warehouse, bronze, step, mark, run_time, rules)
     return warehouse.replay_log.read()
 
 
 def _load_days(
     warehouse: Warehouse,
-    lines: DataFrame,
+    bronze: Version,
     sizes: dict[date, int],
     mark: date,
     run_time: datetime,
@@ -66,8 +67,17 @@ def _load_days(
 ) -> date:
     """Load some days, given with their numbers of lines, and return the mark that they leave."""
     days = list(sizes)
+    orders, rejects, log = current(warehouse.silver, warehouse.rejection_log, warehouse.replay_log)
     start, end = instant(_midnight(days[0])), instant(_midnight(days[-1], days_later=1))
-    lines = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+    in_days = (F.col("ingested_at") >= start) & (F.col("ingested_at") < end)
+
+    def unread_by(table: Version) -> DataFrame:
+        return Bookmark.of(table).unread(bronze).where(in_days)
+
+    def caught_up(draft: Version) -> Version:
+        return draft.noting(bronze=Bookmark.of(draft).through(bronze, days[-1]))
+
+    lines = unread_by(orders).withColumn("load_day", utc_day("ingested_at"))
     winners = feed.winning_orders(lines, rules, per=["load_day"], count_as="valid_lines")
     candidates = materialize(winners.drop("raw_line"))
 
@@ -78,26 +88,26 @@ def _load_days(
     judged = candidates.join(F.broadcast(one_per_day), "load_day")
     judged = judged.withColumn("loaded", is_new("order_date", F.col("mark_before")))
     loaded = judged.where("loaded").select("load_day", *schemas.ORDER.names, "source_file")
-    final = feed.as_silver(keep_latest(loaded, ["order_id"], ["load_day"]), run_time)
+    final = keep_latest(loaded, ["order_id"], ["load_day"])
 
-    # The log is published before silver, whose earlier state it needs. A restart replaces it.
-    silver, log = warehouse.silver.current(), warehouse.replay_log
-    entries = _log_entries(one_per_day, judged, silver.rows)
-    (draft, _), _ = run_together(
+    entries = _per_day(log.rows.unionByName(_log_entries(one_per_day, judged, orders.rows)))
+    (orders, _), (rejects, _), log = run_together(
         warehouse.spark,
-        lambda: silver.upsert(final, ["order_id"]),
-        lambda: log.update(lambda stored: upsert(stored, entries, ["load_day"])),
+        partial(silver.draft_orders, orders, final, run_time),
+        partial(rejects.add, feed.rejected_lines(unread_by(rejects), run_time, rules)),
+        partial(log.swap, log, entries),
     )
-    draft.publish(replayed_through=days[-1].isoformat(), replayed_mark=chain[-1].isoformat())
+    dropped_through = max(chain[-2].isoformat(), orders.progress.get("dropped_through") or "")
+    publish(caught_up(orders).noting(dropped_through=dropped_through), caught_up(rejects), log)
     marks.set_mark(warehouse, chain[-1], run_time)
     return chain[-1]
 
 
-def _log_entries(days: DataFrame, judged: DataFrame, silver: DataFrame) -> DataFrame:
+def _log_entries(days: DataFrame, judged: DataFrame, stored: DataFrame) -> DataFrame:
     """An order that silver lacks is inserted on the first day it loads. Any other load updates."""
     first_day = F.min("load_day").alias("load_day")
     first_loads = judged.where("loaded").groupBy("order_id").agg(first_day)
-    inserts = first_loads.join(silver.select("order_id").distinct(), "order_id", "left_anti")
+    inserts = first_loads.join(stored.select("order_id").distinct(), "order_id", "left_anti")
     counts = judged.groupBy("load_day").agg(
         F.sum("valid_lines").alias("valid_lines"),
         F.count_if(~F.col("loaded")).alias("late"),
@@ -113,5 +123,11 @@ def _log_entries(days: DataFrame, judged: DataFrame, silver: DataFrame) -> DataF
     )
 
 
+def _per_day(entries: DataFrame) -> DataFrame:
+    span = F.min("mark_before").alias("mark_before"), F.max("mark_after").alias("mark_after")
+    counts = sums(entries, ["rejected", "late", "inserted", "updated"])
+    return entries.groupBy("load_day").agg(*span, *counts)
+
+
 def _midnight(day: date, days_later: int = 0) -> datetime:
     return datetime.combine(day + timedelta(days=days_later), time(), UTC)

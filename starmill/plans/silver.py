@@ -1,10 +1,11 @@
 """Loading the typed order table from bronze.
 
-Each load publishes these notes together with its rows, which is what makes it safe to repeat:
+A load publishes silver and the rejection log in one step, together with these notes, which is what
+makes it safe to repeat:
 
-* ``bronze_version``: how much of bronze it has read;
+* ``bronze``: how much of bronze it has read;
 * ``dropped_through``: the mark that it applied;
-* ``merged_at``: its run time, if it was incremental;
+* ``merges``: the run times of the latest incremental loads, by the version that each made;
 * ``latest_order_date`` and ``records_loaded``: totals so far, for the mark and the load log.
 """
 
@@ -12,23 +13,42 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill import schemas
-from starmill.functions.paths import feed_name
+from starmill.functions.paths import SOURCE_PREFIX
 from starmill.functions.times import in_utc
 from starmill.operators.contracts import require_same_columns
-from starmill.operators.incremental import EPOCH, is_new, still_at_epoch, with_marks
+from starmill.operators.incremental import EPOCH, is_new
 from starmill.operators.keys import count_by
-from starmill.plans import feed, marks, rejects
-from starmill.session import literal_rows, materialize, run_together
-from starmill.sources.tables import Version
+from starmill.plans import data_tests, feed, feed_batches, marks, rejects
+from starmill.plans.bronze import Bookmark
+from starmill.session import literal_rows, run_together
+from starmill.sources.tables import Version, current, publish
 from starmill.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+MERGES_REMEMBERED = 100
+
+
+class Policy(NamedTuple):
+    """How a load decides what reaches silver.
+
+    With ``per_feed`` every feed has a mark of its own, so that one feed's future-dated order makes
+    no other feed late. A feed is a folder below ``prefix``. With ``test_first`` nothing is
+    published before it passed the data tests: a failure holds back the whole load, or with
+    ``per_feed`` only the feed at fault. What is held back is offered again by the next load.
+    """
+
+    rules: feed.RuleSet = feed.BASIC
+    per_feed: bool = False
+    test_first: bool = False
+    prefix: str = SOURCE_PREFIX
+
 
 @dataclass(frozen=True)
 class SilverBatch:
@@ -39,14 +59,11 @@ class SilverBatch:
 
 
 def load_silver(
-    warehouse: Warehouse,
-    run_time: datetime,
-    full_refresh: bool = False,
-    rules: feed.RuleSet = feed.BASIC,
+    warehouse: Warehouse, run_time: datetime, full_refresh: bool = False, policy: Policy = Policy()
 ) -> SilverBatch:
-    """Bring silver and the rejection log up to date with bronze, then advance the mark."""
+    """Bring silver and the rejection log up to date with bronze, then advance the marks."""
     mark = marks.stored_mark(warehouse)
-    batch = write_silver(warehouse, mark, run_time, full_refresh, rules)
+    batch = write_silver(warehouse, mark, run_time, full_refresh, policy)
     finish_load(warehouse, mark, run_time)
     return batch
 
@@ -56,54 +73,102 @@ def write_silver(
     mark: date | None,
     run_time: datetime,
     full_refresh: bool = False,
-    rules: feed.RuleSet = feed.BASIC,
+    policy: Policy = Policy(),
 ) -> SilverBatch:
-    """Write silver and the rejection log, leaving the mark as it is.
+    """Publish silver and the rejection log, both or neither, leaving the marks as they are.
 
-    A full refresh, like the first load, rebuilds both from all of bronze and ignores the mark.
-    Any other load reads only the bronze batches that each table has not seen, and merges the
+    A full refresh, like the first load, rebuilds both from all of bronze and ignores the marks.
+    Any other load reads only the lines that silver has not seen or has held back, and merges the
     winning orders dated after the mark. Running it again therefore changes nothing.
     """
-    bronze, silver = warehouse.bronze.current(), warehouse.silver.current()
-    if full_refresh or not silver.number:
-        write_orders = partial(_rebuild_orders, silver, bronze, run_time, rules)
-        write_rejects = partial(rejects.rebuild_log, warehouse, run_time, rules)
+    spark, bronze, mark = warehouse.spark, warehouse.bronze.current(), mark or EPOCH
+    silver, log, held = current(warehouse.silver, warehouse.rejection_log, warehouse.held_lines)
+    rebuild = full_refresh or not silver.number
+    applied = None if rebuild or policy.per_feed else mark.isoformat()
+    # A mark below the last one applied was set back to recover orders, so bronze is read again.
+    rewound = applied and applied < (silver.progress.get("dropped_through") or "")
+    if rebuild or rewound:
+        lines = bronze.rows
+    elif _is_up_to_date(silver, held, bronze, run_time):
+        return SilverBatch(literal_rows(spark, [], schemas.SILVER), 0)
     else:
+        lines = Bookmark.of(silver).unread(bronze).unionByName(held.rows)
+    if not rebuild:
         require_same_columns(silver.schema, schemas.SILVER)
-        write_orders = partial(_merge_orders, silver, bronze, mark or EPOCH, run_time, rules)
-        write_rejects = partial(rejects.extend_log, warehouse, run_time, rules)
-    batch, _ = run_together(warehouse.spark, write_orders, write_rejects)
+
+    orders, companions = feed.winning_orders(lines, policy.rules), [held.emptied()]
+    if policy.per_feed:
+        judge = partial(feed_batches.judge, warehouse, lines, orders, run_time, policy.prefix)
+        orders, companions, applied = judge(ignore_marks=rebuild, test=policy.test_first)
+    elif not rebuild:
+        orders = orders.where(is_new("order_date", mark))
+    (draft, batch), log = run_together(
+        spark,
+        partial(draft_orders, silver, orders, run_time, rebuild),
+        partial(rejects.draft_log, log, bronze, run_time, policy.rules, rebuild, held),
+    )
+    if policy.test_first and not policy.per_feed:
+        data_tests.run_silver_tests(warehouse, batch.rows, run_time).raise_if_failed()
+    publish(draft.noting(bronze=Bookmark.at_end(bronze), dropped_through=applied), log, *companions)
     return batch
 
 
-def finish_load(warehouse: Warehouse, mark: date | None, run_time: datetime) -> date:
-    """Move the mark to the latest order date loaded, never backwards, and log the load."""
-    spark, log = warehouse.spark, warehouse.load_log
-    progress = warehouse.silver.current().progress
-    latest, loaded = progress.get("latest_order_date"), progress.get("records_loaded", 0)
-    new_mark = max(filter(None, [mark, latest and date.fromisoformat(latest)]), default=EPOCH)
-    records = loaded - log.current().progress.get("records_loaded", 0)
-    entry = (in_utc(run_time), marks.SALES, records, mark or EPOCH, new_mark)
-    run_together(
-        spark,
-        lambda: marks.set_mark(warehouse, new_mark, run_time),
-        lambda: log.append(literal_rows(spark, [entry], log.schema), records_loaded=loaded),
+def draft_orders(
+    silver: Version, orders: DataFrame, run_time: datetime, rebuild: bool = False
+) -> tuple[Version, SilverBatch]:
+    """Silver with winning orders merged in, or rebuilt from them, and with the notes on that."""
+    rows, notes = feed.as_silver(orders, run_time), {} if rebuild else silver.progress
+    draft, batch = silver.emptied().add(rows) if rebuild else silver.upsert(rows, ["order_id"])
+    records, latest = batch.agg(F.count("*"), F.max("order_date").cast("string")).first()
+    merge = [] if rebuild else [(silver.number + 1, in_utc(run_time).isoformat())]
+    noted = draft.noting(
+        merges=[*notes.get("merges", []), *merge][-MERGES_REMEMBERED:],
+        latest_order_date=max(filter(None, [latest, notes.get("latest_order_date")]), default=None),
+        records_loaded=silver.progress.get("records_loaded", 0) + records,
     )
+    return noted, SilverBatch(batch, records)
+
+
+def finish_load(
+    warehouse: Warehouse, mark: date | None, run_time: datetime, *star: Version
+) -> date:
+    """Move the marks to the latest order dates loaded, never backwards, and log the load.
+
+    Drafts of the ``star`` are published in the same step, so gold and the marks always agree.
+    """
+    spark, log = warehouse.spark, warehouse.load_log.current()
+    silver, feed_loads = current(warehouse.silver, warehouse.feed_loads)
+    new_mark = max(filter(None, [mark, latest_order_date(silver)]), default=EPOCH)
+    loaded = silver.progress.get("records_loaded", 0)
+    records = loaded - log.progress.get("records_loaded", 0)
+    entry = (in_utc(run_time), marks.SALES, records, mark or EPOCH, new_mark)
+    writes = [
+        partial(marks.draft_mark, warehouse, new_mark, run_time),
+        lambda: log.add(literal_rows(spark, [entry], log.schema))[0].noting(records_loaded=loaded),
+    ]
+    if feed_loads.parts:
+        writes.append(partial(feed_batches.draft_marks, warehouse, feed_loads.rows, run_time))
+    publish(*run_together(spark, *writes), *star)
     logger.info("loaded %d new records; the mark is now %s", records, new_mark)
     return new_mark
 
 
-def orders_merged_since(silver: Version, number: int) -> DataFrame | None:
-    """The orders that incremental loads have written since an earlier version of silver.
+def latest_order_date(silver: Version) -> date | None:
+    """The latest order date that any load has put into this version of silver."""
+    latest = silver.progress.get("latest_order_date")
+    return date.fromisoformat(latest) if latest else None
+
+
+def merge_times_since(silver: Version, number: int) -> list[datetime] | None:
+    """The run times of the incremental loads since an earlier version of silver.
 
     None if the table was also changed in another way, as by a full refresh.
     """
+    merges = dict(silver.progress.get("merges", []))
     later = range(number + 1, silver.number + 1)
-    run_times = [silver.table.version(version).notes.get("merged_at") for version in later]
-    if None in run_times:
+    if not all(version in merges for version in later):
         return None
-    stamps = [datetime.fromisoformat(run_time) for run_time in run_times]
-    return silver.rows_added_after(number).where(F.col("loaded_at").isin(stamps))
+    return [datetime.fromisoformat(merges[version]) for version in later]
 
 
 def reload_from(
@@ -116,7 +181,7 @@ def reload_from(
     usual_mark = marks.read_mark(warehouse)
     before = warehouse.silver.read()
     marks.set_mark(warehouse, mark, run_time)
-    batch = load_silver(warehouse, run_time, rules=rules)
+    batch = load_silver(warehouse, run_time, policy=Policy(rules))
     replaced = count_by(before, ["order_id"], "replaced_rows")
     return batch.rows.join(replaced, "order_id", "left").select(
         "order_id",
@@ -129,84 +194,7 @@ def reload_from(
     )
 
 
-def load_silver_by_feed(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> DataFrame:
-    """Merge raw lines into silver under one mark per feed, so a slow feed's orders are not late.
-
-    A feed without a mark starts at its latest order in silver, or else at the epoch. Returns each
-    feed's old and new mark and its numbers of new and late orders.
-    """
-    spark = warehouse.spark
-    source = feed_name("source_file").alias("source_name")
-    known = warehouse.silver.read().select(source, F.col("order_date").alias("watermark"))
-    feeds = known.unionByName(lines.select(source), allowMissingColumns=True)
-    starts = feeds.groupBy("source_name").agg(F.max("watermark").alias("watermark"))
-    orders, _ = run_together(
-        spark,
-        lambda: materialize(feed.as_silver(feed.winning_orders(lines), run_time)),
-        lambda: marks.add_feed_marks(warehouse, starts.dropna(subset="source_name"), run_time),
-    )
-
-    stored = warehouse.feed_watermarks.read()
-    judged = with_marks(orders.select("*", source), stored)
-    new = is_new("order_date", F.col("watermark"))
-    loads = judged.groupBy("source_name").agg(
-        F.max(F.when(new, F.col("order_date"))).alias("latest"),
-        F.count_if(new).alias("new_records"),
-        F.count_if(~new).alias("late_records"),
-    )
-    new_mark = F.greatest("watermark", "latest")
-    report = stored.join(loads, "source_name", "left").select(
-        "source_name",
-        F.col("watermark").alias("old_mark"),
-        new_mark.alias("new_mark"),
-        F.coalesce("new_records", F.lit(0)).alias("new_records"),
-        F.coalesce("late_records", F.lit(0)).alias("late_records"),
-        still_at_epoch(new_mark).alias("still_at_epoch"),
-    )
-    batch = judged.where(new).select(*schemas.SILVER.names)
-    report, _ = run_together(
-        spark, lambda: materialize(report), lambda: warehouse.silver.upsert(batch, ["order_id"])
-    )
-    advanced = report.where(F.col("new_records") > 0).withColumnRenamed("new_mark", "watermark")
-    marks.set_feed_marks(warehouse, advanced, run_time)
-    return report
-
-
-def _rebuild_orders(
-    silver: Version, bronze: Version, run_time: datetime, rules: feed.RuleSet
-) -> SilverBatch:
-    orders = feed.winning_orders(bronze.rows, rules)
-    draft = silver.table.draft(feed.as_silver(orders, run_time))
-    return _publish(draft, draft.rows, None, bronze_version=bronze.number, dropped_through=None)
-
-
-def _merge_orders(
-    silver: Version, bronze: Version, mark: date, run_time: datetime, rules: feed.RuleSet
-) -> SilverBatch:
-    # A mark below the last one applied was set back to recover orders, so bronze is read again.
-    rewound = mark.isoformat() < (silver.progress.get("dropped_through") or "")
-    seen = 0 if rewound else silver.progress.get("bronze_version", 0)
-    if seen == bronze.number:
-        return SilverBatch(literal_rows(silver.table.spark, [], schemas.SILVER), 0)
-    orders = feed.winning_orders(bronze.rows_added_after(seen), rules)
-    new = feed.as_silver(orders.where(is_new("order_date", mark)), run_time)
-    draft, batch = silver.upsert(new, ["order_id"])
-    return _publish(
-        draft,
-        batch,
-        silver.progress.get("latest_order_date"),
-        bronze_version=bronze.number,
-        dropped_through=mark.isoformat(),
-        merged_at=in_utc(run_time).isoformat(),
-    )
-
-
-def _publish(draft: Version, batch: DataFrame, latest_before: str | None, **notes) -> SilverBatch:
-    """Publish silver, adding the notes from which ``finish_load`` works."""
-    records, latest = batch.agg(F.count("*"), F.max("order_date").cast("string")).first()
-    draft.publish(
-        latest_order_date=max(filter(None, [latest, latest_before]), default=None),
-        records_loaded=draft.progress.get("records_loaded", 0) + records,
-        **notes,
-    )
-    return SilverBatch(batch, records)
+def _is_up_to_date(silver: Version, held: Version, bronze: Version, run_time: datetime) -> bool:
+    """Whether no line is unread, and any held lines were already judged by this very run."""
+    judged = not held.parts or held.progress["judged_at"] == in_utc(run_time).isoformat()
+    return judged and Bookmark.of(silver).is_at_end(bronze)

@@ -52,10 +52,8 @@ class TaskLog:
         self._writer = ThreadPoolExecutor(1)
         self._writes: list[Future] = []
 
-    def __enter__(self) -> "TaskLog":
-        return self
-
-    def __exit__(self, *error) -> None:
+    def close(self) -> None:
+        """Log the tasks that never started, and wait until everything is written."""
         if self._waiting:
             self._write([Attempt(task, "skipped") for task in self._waiting])
         self._writer.shutdown()

@@ -25,6 +25,9 @@ TABLES = {
     "web_territories": schemas.TERRITORIES,
     "task_runs": schemas.TASK_RUNS,
     "check_results": schemas.TEST_RESULTS,
+    "file_deliveries": schemas.OBJECT_INVENTORY,
+    "row_count_snapshots": schemas.FEED_ROW_COUNTS,
+    "master_revisions": schemas.MASTER_MEMBERS,
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.times import instant
+from starmill.operators.incremental import still_at_epoch
 from starmill.plans import feed, load_audits, marks, rejects, replay, silver
 from starmill.queries.dataset import RUN_TIME, STORED_MARK, read_table, scratch_warehouse
 from starmill.warehouse import Warehouse
@@ -52,9 +53,16 @@ def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load under one mark per feed, and return how each feed's mark moved."""
-    warehouse = scratch_warehouse(spark, data_dir, silver="silver_orders")
-    lines = read_table(spark, data_dir, "bronze_lines")
-    return silver.load_silver_by_feed(warehouse, lines, RUN_TIME)
+    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_lines", silver="silver_orders")
+    silver.load_silver(warehouse, RUN_TIME, policy=silver.Policy(per_feed=True, prefix=""))
+    return warehouse.feed_loads.read().select(
+        "source_name",
+        "old_mark",
+        "new_mark",
+        F.col("batch_rows").alias("new_records"),
+        F.col("late_rows").alias("late_records"),
+        still_at_epoch(F.col("new_mark")).alias("still_at_epoch"),
+    )
 
 
 def silver_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = silver.write_silver(warehouse, None, RUN_TIME, full_refresh=True).rows
     gold.rebuild_gold(warehouse, orders, read_table(spark, data_dir, "master_members"), RUN_TIME)
     return monitoring.record_row_counts(warehouse, RUN_TIME)
+
+
+def row_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's growth from night to night, with drops of over a tenth flagged."""
+    return monitoring.row_count_trend(read_table(spark, data_dir, "row_count_snapshots"))

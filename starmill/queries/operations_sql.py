@@ -104,13 +104,14 @@ SOURCE_FRESHNESS = f"""
 
 OPERATIONAL_ALERTS = f"""
     WITH alerts (kind, subject, raised_at, size) AS (
-        SELECT 'run_failed', dag_run_id, finished_at, failed_attempts::DOUBLE
+        SELECT 'run_failed', dag_run_id, coalesce(finished_at, started_at), failed_attempts::DOUBLE
             FROM ({DAILY_RUN_OUTCOMES}) WHERE outcome = 'failed'
         UNION ALL SELECT 'run_slow', dag_run_id, started_at, duration_secs::DOUBLE
             FROM ({SLOW_NIGHTLY_RUNS})
         UNION ALL SELECT 'test_failed', test_name, max(snapshot_at), sum(failure_count)::DOUBLE
             FROM check_results
-            WHERE lower(status) = 'fail' AND snapshot_at BETWEEN {_WEEK_AGO} AND {RUN_TIME}
+            WHERE lower(status) IN ('fail', 'error')
+                AND snapshot_at BETWEEN {_WEEK_AGO} AND {RUN_TIME}
             GROUP BY test_name
         UNION ALL SELECT 'feed_stale', source_name, measured_at, freshness_lag_hours
             FROM ({SOURCE_FRESHNESS}) WHERE is_stale)
@@ -127,3 +128,18 @@ LAYER_ROW_COUNTS = f"""
             FROM (SELECT unnest(list_value{LISTS}) AS list_name)
             LEFT JOIN members USING (list_name) GROUP BY list_name)
     SELECT {RUN_TIME} AS snapshot_at, * FROM counts"""
+
+ROW_COUNT_TREND = """
+    WITH days AS (
+        SELECT source_name, layer, table_name,
+            (snapshot_at AT TIME ZONE 'UTC')::DATE AS snapshot_day, row_count
+        FROM row_count_snapshots WHERE snapshot_at IS NOT NULL AND row_count >= 0
+        QUALIFY row_number() OVER (PARTITION BY source_name, layer, table_name, snapshot_day
+                                   ORDER BY snapshot_at DESC, row_count DESC) = 1)
+    SELECT *, row_count - previous_count AS row_change,
+        row_change / nullif(previous_count, 0) AS change_rate,
+        coalesce(-row_change::HUGEINT * 10 > previous_count, false) AS is_drop
+    FROM (SELECT *, lag(snapshot_day) OVER series AS previous_day,
+              lag(row_count) OVER series AS previous_count
+          FROM days
+          WINDOW series AS (PARTITION BY source_name, layer, table_name ORDER BY snapshot_day))"""

@@ -33,7 +33,7 @@ def gold_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     orders, members = orders_and_members(spark, data_dir)
     star = gold.rebuild_gold(warehouse, orders, members, RUN_TIME)
-    fact, dimensions = star.fact.rows, star.dimensions.rows
+    fact, dimensions = star.fact.rows, star.dimension_rows
     verdict = data_tests.run_gold_tests(warehouse, fact, dimensions, orders, RUN_TIME)
     return verdict.outcomes.select("test_name", "status", "failure_count")
 

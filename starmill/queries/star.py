@@ -20,6 +20,13 @@ SLICE_MEMBERS = {
     "channel": ["Counter", "Webshop"],
 }
 
+DASHBOARD_DATES = (date(2024, 2, 15), date(2025, 2, 14))
+DASHBOARD_MEMBERS = {
+    "country": ["Velmoria", "Kormoria", "São Brelim", "Unknown"],
+    "product": [],
+    "channel": ["Counter", "Webshop"],
+}
+
 FIRST_FORECAST_MONTH = date(2024, 10, 1)
 
 
@@ -94,6 +101,14 @@ def sliced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.slice_sales(_sales(spark, data_dir), *SLICE_DATES, SLICE_MEMBERS)
 
 
+def dashboard_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, also to SQL, and draw all four charts of one filtered year from it."""
+    warehouse = scratch_warehouse(spark)
+    gold.rebuild_gold(warehouse, *orders_and_members(spark, data_dir), RUN_TIME)
+    warehouse.create_views("gold")
+    return dashboard.all_charts(warehouse, *DASHBOARD_DATES, DASHBOARD_MEMBERS)
+
+
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored monthly summary by country, product and channel."""
     return dashboard.refresh_rollup(scratch_warehouse(spark), _sales(spark, data_dir))

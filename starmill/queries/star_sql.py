@@ -1,6 +1,15 @@
 """What the queries on the star and the dashboard must return, stated in DuckDB SQL."""
 
-from starmill.queries.common_sql import COST, LISTS, MEMBERS, REVENUE, WINNERS, fact, member_name
+from starmill.queries.common_sql import (
+    COST,
+    LISTS,
+    MEMBERS,
+    REVENUE,
+    WINNERS,
+    fact,
+    member_name,
+    times,
+)
 
 _NAMED = f"""{MEMBERS},
     named AS (
@@ -79,6 +88,18 @@ SLICED_SALES = f"""
         AND channel IN ('Counter', 'Webshop')
     GROUP BY 1, 2, 3"""
 
+DASHBOARD_FROM_GOLD = f"""
+    WITH {_NAMED},
+    chosen AS (
+        SELECT country, product, channel, strftime(order_date, '%Y-%m') AS month, units_sold,
+            TRY_CAST({times("units_sold", "unit_price")} AS DECIMAL(14, 2)) AS total_revenue
+        FROM named
+        WHERE order_date BETWEEN DATE '2024-02-15' AND DATE '2025-02-14'
+            AND country IN ('Velmoria', 'Kormoria', 'São Brelim', 'Unknown')
+            AND channel IN ('Counter', 'Webshop'))
+    SELECT chart, label, sum(units_sold)::BIGINT AS units_sold, sum(total_revenue) AS total_revenue
+    FROM chosen UNPIVOT (label FOR chart IN (country, product, channel, month)) GROUP BY ALL"""
+
 DASHBOARD_ROLLUP = f"""
     WITH {_NAMED}
     SELECT date_trunc('month', order_date)::DATE AS order_month, country, product, channel,

@@ -44,18 +44,15 @@ FILE_LOG = columns(
     ingested_at=TIMESTAMP,
     source_modified_at=TIMESTAMP,
 )
-FILE_BLOCKS = columns(
-    root=STRING,
-    path=STRING,
+LOADED_FILES = columns(
     source_file=STRING,
-    modified_at=TIMESTAMP,
+    delivered_at=TIMESTAMP,
+    size=BIGINT,
+    path=STRING,
     ingested_at=TIMESTAMP,
-    encoding=STRING,
-    decodable=BOOLEAN,
-    start_byte=BIGINT,
-    end_byte=BIGINT,
-    first_line=BIGINT,
+    problem=STRING,
     line_count=BIGINT,
+    bronze_batch=INT,
 )
 BRONZE = columns(source_file=STRING, ingested_at=TIMESTAMP, line_number=BIGINT, raw_line=STRING)
 
@@ -89,6 +86,15 @@ WATERMARKS = columns(source_name=STRING, watermark=DATE, updated_at=TIMESTAMP)
 LOAD_LOG = columns(
     loaded_at=TIMESTAMP, source_name=STRING, new_records=BIGINT, old_mark=DATE, new_mark=DATE
 )
+FEED_LOADS = columns(
+    source_name=STRING,
+    old_mark=DATE,
+    new_mark=DATE,
+    batch_rows=BIGINT,
+    late_rows=BIGINT,
+    failing_rows=BIGINT,
+    status=STRING,
+)
 REPLAY_LOG = columns(
     load_day=DATE,
     mark_before=DATE,
@@ -158,6 +164,9 @@ TEST_RESULTS = columns(
     test_name=STRING, status=STRING, failure_count=BIGINT, details=STRING, snapshot_at=TIMESTAMP
 )
 ROW_COUNTS = columns(snapshot_at=TIMESTAMP, layer=STRING, table_name=STRING, row_count=BIGINT)
+FEED_ROW_COUNTS = columns(
+    snapshot_at=TIMESTAMP, source_name=STRING, layer=STRING, table_name=STRING, row_count=BIGINT
+)
 FRESHNESS = columns(
     measured_at=TIMESTAMP,
     source_name=STRING,
@@ -167,6 +176,18 @@ FRESHNESS = columns(
     is_stale=BOOLEAN,
 )
 LINE_OUTCOMES = columns(source_name=STRING, ingest_day=DATE, outcome=STRING, line_count=BIGINT)
+ALERTS = columns(
+    raised_at=TIMESTAMP,
+    alert_kind=STRING,
+    source_name=STRING,
+    waiting_files=BIGINT,
+    waiting_since=TIMESTAMP,
+    lag_hours=DOUBLE,
+    message=STRING,
+)
+FAILED_ATTEMPTS = columns(
+    dag_run_id=STRING, task_id=STRING, started_at=TIMESTAMP, seen_at=TIMESTAMP
+)
 FAILURE_ALERTS = columns(
     dag_run_id=STRING,
     task_id=STRING,

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from starmill.errors import UnexpectedHeader
 from starmill.schemas import STRING, columns
-from starmill.sources.tables import Table
+from starmill.sources.tables import Part, Table, Version
 
 # Spark cannot switch off quotes, escapes or comments. Giving all three to a carriage return,
 # which no field of a line can hold, makes every other character an ordinary one.
@@ -39,15 +39,15 @@ class DelimitedTable(Table):
         super().__init__(spark, path, schema)
         self.header = header
 
-    def scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def scan(self, version: Version) -> DataFrame:
         """Read the files back, with empty fields as empty text."""
-        reader = self.spark.read.schema(schema).options(mode="FAILFAST", **VERBATIM)
-        return reader.csv(folders).fillna("")
+        reader = self.spark.read.schema(version.schema).options(mode="FAILFAST", **VERBATIM)
+        return reader.csv(version.folders).fillna("") if version.parts else super().scan(version)
 
-    def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
+    def save(self, rows: DataFrame, name: str) -> list[Part]:
         """Write one file per partition."""
         rows.toDF(*self.header).write.options(**VERBATIM).csv(self.folder.resolve(name))
-        return [(name, None)]
+        return [Part(name)]
 
 
 def read_quoted(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:

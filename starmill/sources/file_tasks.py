@@ -10,6 +10,7 @@ import os
 import posixpath
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import islice
@@ -24,6 +25,9 @@ ENTRIES_PER_BATCH = 10_000
 ROWS_PER_BATCH = 8
 LINE_END = re.compile(rb"\r\n|\r|\n")
 
+# Why a file gives no lines.
+CHANGED, MISSING, UNDECODABLE = "changed", "missing", "undecodable"
+
 
 class Store:
     """A root folder or bucket, given as a path or a URI. Paths are relative to it."""
@@ -37,16 +41,23 @@ class Store:
             self.fs, base = fs.LocalFileSystem(), os.path.abspath(local)
         self.base = base.rstrip("/") + "/"
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple]:
+    def entries(self, folder: str) -> Iterator[tuple]:
         """(path, is a folder, size, modification time in microseconds) of what a folder holds."""
-        selector = fs.FileSelector(self.base + folder, allow_not_found=True, recursive=recursive)
+        selector = fs.FileSelector(self.base + folder, allow_not_found=True)
         for info in self.fs.get_file_info(selector):
             path = info.path[len(self.base) :]
             if info.is_file:
                 yield path, False, info.size, info.mtime_ns // 1000
-            elif info.type == fs.FileType.Directory and not recursive:
+            elif info.type == fs.FileType.Directory:
                 yield path, True, None, None
 
+    def departure(self, path: str, size: int, micros: int | None) -> str | None:
+        """``MISSING`` or ``CHANGED`` if a file lacks its listed size or, if one is given, time."""
+        info = self.fs.get_file_info(self.base + path)
+        if not info.is_file:
+            return MISSING
+        return None if info.size == size and micros in (None, info.mtime_ns // 1000) else CHANGED
+
     def exists(self, path: str) -> bool:
         """Whether anything has this path."""
         return self.fs.get_file_info(self.base + path).type != fs.FileType.NotFound
@@ -58,11 +69,14 @@ class Store:
                 yield chunk
 
 
-def checksum(store: Store, path: str) -> tuple[str]:
-    """The SHA-256 of a file."""
+def checksum(store: Store, path: str) -> tuple[str | None]:
+    """The SHA-256 of a file, or None if it has vanished since it was listed."""
     digest = hashlib.sha256()
-    for chunk in store.chunks(path):
-        digest.update(chunk)
+    try:
+        for chunk in store.chunks(path):
+            digest.update(chunk)
+    except FileNotFoundError:
+        return (None,)
     return (digest.hexdigest(),)
 
 
@@ -112,52 +126,83 @@ def _next_line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
 
 
 def measure_block(
-    store: Store, path: str, size: int, offset: int, limit: int, encoding: str
-) -> tuple[int, int, int, bool]:
-    """(first byte, end byte, count, decodable) of the lines that start within a block."""
-    with store.fs.open_input_file(store.base + path) as file:
-        start = _next_line_start(file, offset, limit) if offset else 0
-        if start >= limit:
-            return start, start, 0, True
-        end = _next_line_start(file, limit, size)
-        content = file.read_at(end - start, start)
+    store: Store, path: str, size: int, micros: int, offset: int, limit: int, encoding: str
+) -> tuple[int, int, int, str | None]:
+    """(first byte, end byte, count, problem) of the lines that start within a block."""
+    try:
+        with store.fs.open_input_file(store.base + path) as file:
+            start = _next_line_start(file, offset, limit) if offset else 0
+            end = _next_line_start(file, limit, size) if start < limit else start
+            content = file.read_at(end - start, start)
+    except OSError:
+        if problem := store.departure(path, size, micros):
+            return offset, offset, 0, problem
+        raise
     if start == 0 and content.startswith(codecs.BOM_UTF8):
         start = len(codecs.BOM_UTF8)
         content = content[start:]
+    problem = store.departure(path, size, micros)
     try:
         content.decode(encoding)
     except UnicodeDecodeError:
-        return start, end, 0, False
-    return start, end, len(content.splitlines()), True
-
+        problem = problem or UNDECODABLE
+    count = _joined_by_newlines(content).count(b"\n") + 1 if content else 0
+    return start, end, count, problem
 
-def read_block(store: Store, path: str, start: int, end: int, encoding: str) -> tuple[list[str]]:
-    """The lines between two byte positions."""
-    with store.fs.open_input_file(store.base + path) as file:
-        content = file.read_at(end - start, start)
-    return ([line.decode(encoding) for line in content.splitlines()],)
 
+def read_block(
+    store: Store, path: str, size: int, micros: int, start: int, end: int, encoding: str
+) -> tuple[bytes | None]:
+    """The lines between two byte positions as one UTF-8 value, or None if the file has changed."""
+    try:
+        with store.fs.open_input_file(store.base + path) as file:
+            content = _joined_by_newlines(file.read_at(end - start, start))
+    except OSError:
+        if store.departure(path, size, micros):
+            return (None,)
+        raise
+    if store.departure(path, size, micros):
+        return (None,)
+    is_utf8 = codecs.lookup(encoding).name == "utf-8"
+    return (content if is_utf8 else content.decode(encoding).encode(),)
+
+
+def _joined_by_newlines(lines: bytes) -> bytes:
+    """Whole lines with one LF between each two, and no line end after the last."""
+    if b"\r" in lines:
+        lines = lines.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+    return lines.removesuffix(b"\n")
+
+
+def walk_folders(root: str, prefixes: tuple[str, ...], budget: int, schema: pa.Schema) -> Callable:
+    """A ``mapInArrow`` function that replaces folder rows by what lies below them.
+
+    Beyond the folders it is given, a task opens at most ``budget`` that it finds. It returns the
+    rest as folder rows, to be shared out again.
+    """
 
-def list_folders(root: str, recursive: bool, levels: int, schema: pa.Schema) -> Callable:
-    """A ``mapInArrow`` function that replaces each folder row by what lies ``levels`` below it."""
+    def wanted(path: str, is_folder: bool, *_) -> bool:
+        on_the_way = is_folder and any(prefix.startswith(f"{path}/") for prefix in prefixes)
+        return on_the_way or path.startswith(prefixes)
 
-    def expand(store: Store, folder: str, levels_left: int) -> Iterator[tuple]:
-        for entry in store.entries(folder, recursive):
-            path, is_folder = entry[:2]
-            if is_folder and levels_left > 1:
-                yield from expand(store, path, levels_left - 1)
-            else:
-                yield entry
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        store, left = Store(root), budget
+        for batch in batches:
+            waiting = deque(batch["path"].to_pylist())
+            while waiting:
+                for entry in store.entries(waiting.popleft()):
+                    if not wanted(*entry):
+                        continue
+                    if entry[1] and left:
+                        waiting.append(entry[0])
+                        left -= 1
+                    else:
+                        yield entry
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = Store(root)
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder).cast(schema)
-            for folder in batch["path"].filter(is_folder).to_pylist():
-                found = expand(store, folder, levels)
-                while entries := list(islice(found, ENTRIES_PER_BATCH)):
-                    yield pa.record_batch(list(zip(*entries)), schema=schema)
+        found = walk(batches)
+        while entries := list(islice(found, ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*entries)), schema=schema)
 
     return run
 

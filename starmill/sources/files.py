@@ -11,10 +11,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from starmill.errors import MissingInput
-from starmill.schemas import BIGINT, BOOLEAN, STRING, columns
+from starmill.operators.fields import union_all
+from starmill.schemas import BIGINT, BINARY, BOOLEAN, STRING, columns
 from starmill.session import freeze, literal_rows
 from starmill.sources import file_tasks
 from starmill.sources.folders import Folder
@@ -22,41 +23,47 @@ from starmill.sources.folders import Folder
 # The steps travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+FOLDERS_PER_TASK = 256
 
 # How much file work one task gets, and what opening a file costs in bytes read.
 TASK_BYTES = 512 << 20
 OPEN_COST_BYTES = 256 << 10
 
 _ENTRY = columns(path=STRING, is_folder=BOOLEAN, size=BIGINT, modified_micros=BIGINT)
+_AS_LISTED = ["root", "path", "size", "micros"]
 
 
 def list_files(
-    spark: SparkSession, root: str, prefix: str = "", depth: int = 1, missing_ok: bool = False
+    spark: SparkSession,
+    root: str,
+    *prefixes: str,
+    missing_ok: bool = False,
+    folders_per_task: int = FOLDERS_PER_TASK,
 ) -> DataFrame:
-    """A snapshot of all files whose path starts with ``prefix``, whatever their name or size.
+    """A snapshot of all files, or of those whose path starts with one of the prefixes.
 
-    The folders found ``depth`` levels below the prefix are shared out among the executors, which
-    list them to any depth. A root that does not exist is an error, unless ``missing_ok``.
+    A task that finds more than ``folders_per_task`` subfolders hands the rest back, and those are
+    shared out among all executors again. One huge tree is therefore listed as fast as many small
+    ones. A root that does not exist is an error, unless ``missing_ok``.
     """
     folder = Folder(spark, root)
-    root = folder.uri
+    root, prefixes = folder.uri, prefixes or ("",)
     if not (missing_ok or folder.exists(".")):
         raise MissingInput(f"{root} does not exist")
-    entry = to_arrow_schema(_ENTRY)
-    top = literal_rows(spark, [(posixpath.dirname(prefix), True, None, None)], _ENTRY)
-    files = (
-        top.mapInArrow(file_tasks.list_folders(root, False, depth, entry), _ENTRY)
-        .where(F.col("path").startswith(prefix))
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(file_tasks.list_folders(root, True, 1, entry), _ENTRY)
-    )
+    walk = file_tasks.walk_folders(root, prefixes, folders_per_task, to_arrow_schema(_ENTRY))
+    top = (posixpath.dirname(posixpath.commonprefix(prefixes)), True, None, None)
+    listed = [freeze(literal_rows(spark, [top], _ENTRY).mapInArrow(walk, _ENTRY))]
+    while not (folders := listed[-1].where("is_folder")).isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        listed.append(freeze(spread.mapInArrow(walk, _ENTRY)))
+    files = union_all(listed).where(~F.col("is_folder"))
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
-    return freeze(files.select(F.lit(root).alias("root"), "path", "size", modified_at))
+    return files.select(F.lit(root).alias("root"), "path", "size", modified_at)
 
 
 def with_checksums(files: DataFrame) -> DataFrame:
-    """Add each file's ``sha256``."""
+    """Add each file's ``sha256``, which is null if the file has vanished."""
     added = columns(sha256=STRING)
     return _for_each(files, F.col("size"), file_tasks.checksum, ["root", "path"], added)
 
@@ -78,48 +85,58 @@ def index_lines(
     """Cut files into blocks of whole lines and work out the first line number of each block.
 
     With this index one huge file is read by many tasks, and its lines get their numbers without
-    being shuffled. ``decodable`` is false on all blocks of a file with bytes that are invalid in
-    the encoding, which may be UTF-8 or any single-byte code page.
+    being shuffled. All blocks of a file name its ``problem``, if any: it has ``changed`` or gone
+    ``missing`` since it was listed, or it is ``undecodable``. The encoding may be UTF-8 or any
+    single-byte code page.
     """
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
     blocks = files.withColumn("offset", F.explode(offsets)).withColumns(
-        {"limit": F.least(F.col("offset") + block_bytes, "size"), "encoding": F.lit(encoding)}
+        {
+            "limit": F.least(F.col("offset") + block_bytes, "size"),
+            "micros": F.unix_micros("modified_at"),
+            "encoding": F.lit(encoding),
+        }
     )
     measured = _for_each(
         blocks,
         F.col("limit") - F.col("offset"),
         file_tasks.measure_block,
-        ["root", "path", "size", "offset", "limit", "encoding"],
-        columns(start_byte=BIGINT, end_byte=BIGINT, line_count=BIGINT, decodable=BOOLEAN),
+        [*_AS_LISTED, "offset", "limit", "encoding"],
+        columns(start_byte=BIGINT, end_byte=BIGINT, line_count=BIGINT, problem=STRING),
     )
-    file = Window.partitionBy("root", "path").orderBy("offset")
+    file = Window.partitionBy(*_AS_LISTED).orderBy("offset")
     whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return measured.withColumns(
         {
             "first_line": F.sum("line_count").over(file) - F.col("line_count") + 1,
-            "decodable": F.bool_and("decodable").over(whole_file),
+            "problem": F.min("problem").over(whole_file),
         }
     ).drop("offset", "limit")
 
 
-def read_lines(blocks: DataFrame, *kept: str) -> DataFrame:
+def read_lines(blocks: DataFrame, *kept: str, skip_changed: bool = False) -> DataFrame:
     """The ``kept`` columns, ``line_number`` and ``raw_line`` for every line of indexed files.
 
-    Lines end at CRLF, LF or CR, and one leading byte-order mark is dropped. Undecodable files
-    give no lines.
+    Lines end at CRLF, LF or CR, and one leading byte-order mark is dropped. Python hands over each
+    block as one value, which the JVM splits. Files with a problem give no lines. A file that has
+    changed since it was indexed fails the job; with ``skip_changed`` its blocks give no lines from
+    then on, and the caller must compare the counts.
     """
-    inputs = ["root", "path", "start_byte", "end_byte", "encoding"]
-    wanted = blocks.where(F.col("decodable") & (F.col("line_count") > 0))
+    inputs = [*_AS_LISTED, "start_byte", "end_byte", "encoding"]
+    wanted = blocks.where(F.isnull("problem") & (F.col("line_count") > 0))
     filled = _for_each(
         wanted.select(*dict.fromkeys([*inputs, "first_line", *kept])),
         F.col("end_byte") - F.col("start_byte"),
         file_tasks.read_block,
         inputs,
-        columns(lines=ArrayType(STRING)),
+        columns(lines=BINARY),
     )
-    lines = filled.select(*kept, "first_line", F.posexplode("lines").alias("index", "raw_line"))
+    text = F.col("lines").cast("string")
+    if not skip_changed:
+        text = F.coalesce(text, F.raise_error(F.concat("path", F.lit(" changed while being read"))))
+    split = F.posexplode(F.split(text, "\n")).alias("index", "raw_line")
     line_number = (F.col("first_line") + F.col("index")).alias("line_number")
-    return lines.select(*kept, line_number, "raw_line")
+    return filled.select(*kept, "first_line", split).select(*kept, line_number, "raw_line")
 
 
 def _for_each(
@@ -127,7 +144,8 @@ def _for_each(
 ) -> DataFrame:
     """Run a file step on each row, in as many tasks as the bytes behind the rows call for.
 
-    Spark would size the tasks by the rows themselves, which are tiny.
+    Spark would size the tasks by the rows themselves, which are tiny. The rows are read twice,
+    so they should be stored.
     """
     count, cost = rows.agg(F.count("*"), F.sum(size + OPEN_COST_BYTES)).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism

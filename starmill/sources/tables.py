@@ -1,12 +1,11 @@
-"""Warehouse tables on plain Parquet, changed by writing a new folder and then moving a pointer.
+"""Warehouse tables as plain Parquet folders, and the pointer that says which folders are current.
 
-Spark writes every change to a fresh folder under ``data/``. A small JSON file under
-``versions/`` then names the folders that make up the table, and any files in them that were
-rewritten since. Until that file exists readers see the old table, so a failed job leaves nothing
-half done. Nothing is overwritten or deleted, and a table has one writer at a time.
+Spark writes every change to new folders. A small pointer file then names the folders of a table,
+or of several tables that must change together. Until it exists readers see the old state, so a
+failed job leaves nothing half done, whereas Spark's overwrite mode deletes the old table first.
 
-Spark's own overwrite mode would delete the old table before the new one is complete. This module
-is the one to replace where a transactional table format is available.
+A folder is kept or replaced whole, and a partitioned table has folders per month or day, so a
+change rewrites only the partitions it touches. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -26,208 +25,195 @@ from pyspark.sql.types import StructType
 
 from starmill.errors import ConcurrentWrite
 from starmill.operators.contracts import require_same_columns
-from starmill.operators.joins import sized_for_join
-from starmill.operators.ordering import sort_evenly
-from starmill.session import freeze, literal_rows
+from starmill.operators.fields import union_all
+from starmill.operators.key_filters import KeySet
+from starmill.schemas import DATE, STRING, columns
+from starmill.session import literal_rows
 from starmill.sources.folders import Folder
 
-# A data file is known by the last two segments of its path, which survive moving the warehouse.
-FILE = "substring_index(_metadata.file_path, '/', -2)"
-MONTH = "month"
+OWN_FOLDERS = "data"
+FOLDERS_PER_PARTITION = 32
+
+# The name that Spark gives the partition of null values.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Part(NamedTuple):
     """One folder of a table: a path inside it, or the URI of adopted data."""
 
     folder: str
-    added_in: int
+    partition: str | None = None
     batch: str | None = None
-    month: str | None = None
 
     @property
     def adopted(self) -> bool:
         """Whether the folder lies outside the table."""
-        return not self.folder.startswith("data/")
+        return not self.folder.startswith(f"{OWN_FOLDERS}/")
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment. Changing one writes data and gives a draft, to be published.
+    """A table's folders at one moment. Changing one writes data and gives a draft to publish.
 
-    ``notes`` are what the job that published it said about how far it had got. ``progress`` holds
-    the latest note of each name, from this version or an earlier one.
+    ``number`` counts how often the table was published, and ``progress`` is what the jobs that did
+    so noted about how far they had got.
     """
 
     table: Table
     schema: StructType
     number: int = 0
     parts: tuple[Part, ...] = ()
-    retired_files: frozenset[str] = frozenset()
     progress: dict = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
-    @property
-    def batches(self) -> set[str]:
-        """The labels under which rows were added."""
-        return {part.batch for part in self.parts if part.batch}
 
     @property
     def folders(self) -> list[str]:
         """Where the data lies."""
         return [self.table.folder.resolve(part.folder) for part in self.parts]
 
+    @cached_property
+    def prunable_rows(self) -> DataFrame:
+        """The rows with the table's partition column, if any. Filters on it skip whole folders."""
+        return self.table.scan(self)
+
     @cached_property
     def rows(self) -> DataFrame:
         """The rows of this version, which stay the same when the table changes later."""
-        if not self.parts:
-            return literal_rows(self.table.spark, [], self.schema)
-        rows = self.table.scan(self.folders, self.schema)
-        return rows.where(~_from_files(self.retired_files)) if self.retired_files else rows
-
-    def files(self) -> set[str]:
-        """The names of this version's data files."""
-        return set(map(_file_name, self.rows.inputFiles())) - self.retired_files
+        return self.prunable_rows.select(*self.schema.names)
 
     def only(self, wanted: Callable[[Part], bool]) -> Version:
         """This version, reduced to some of its folders."""
         return replace(self, parts=tuple(filter(wanted, self.parts)))
 
-    def rows_added_after(self, number: int) -> DataFrame:
-        """The rows written since an earlier version."""
-        return self.only(lambda part: part.added_in > number).rows
+    def noting(self, **progress) -> Version:
+        """This draft with notes, which are published together with its rows."""
+        return replace(self, progress=self.progress | progress)
 
-    def rows_removed_after(self, number: int) -> DataFrame:
-        """The rows of an earlier version's files that have been rewritten or dropped since."""
-        earlier = self.table.version(number)
-        return earlier.rows_of_files(earlier.files() - self.files())
-
-    def rows_of_files(self, files: set[str]) -> DataFrame:
-        """The rows of some data files."""
-        return self.rows.where(_from_files(files))
-
-    def rows_of_batch(self, batch: str) -> DataFrame:
-        """The rows added under a label."""
-        return self.only(lambda part: part.batch == batch).rows
-
-    def rows_of_months(self, first: date, last: date) -> DataFrame:
-        """The rows of the folders that may hold dates from ``first`` to ``last``."""
-        low, high = first.replace(day=1).isoformat(), last.isoformat()
-        return self.only(lambda part: part.month is None or low <= part.month <= high).rows
+    def emptied(self) -> Version:
+        """A draft without any rows."""
+        return replace(self, schema=self.table.schema, parts=())
 
     def add(self, rows: DataFrame, batch: str | None = None) -> tuple[Version, DataFrame]:
         """A draft with more rows, and those rows as stored. Differing columns are refused."""
         require_same_columns(self.schema, rows.schema)
-        written = self.table.save(rows.select(*self.schema.names), f"data/{uuid.uuid4().hex}")
-        added = tuple(Part(folder, self.number + 1, batch, month) for folder, month in written)
-        draft = replace(self, parts=self.parts + added)
-        return draft, (draft.only(added.__contains__) if self.parts else draft).rows
+        name = f"{OWN_FOLDERS}/write={uuid.uuid4().hex}"
+        written = self.table.save(rows.select(*self.schema.names), name)
+        added = replace(self, parts=tuple(part._replace(batch=batch) for part in written))
+        return replace(self, parts=self.parts + added.parts) if self.parts else added, added.rows
+
+    def swap(self, old: Version, rows: DataFrame) -> Version:
+        """A draft in which rows take the place of some folders."""
+        return self.only(lambda part: part not in old.parts).add(rows)[0]
+
+    def holding(self, keys: KeySet) -> Version:
+        """The folders that may hold one of the keys. Only key columns are read to find them."""
+        laid_out, found = self.only(lambda part: part.partition is not None), set()
+        if laid_out.parts and keys.count:
+            partition = F.col(self.table.partition_column).cast("string")
+            matches = keys.matching(laid_out.prunable_rows.select(*keys.names, partition))
+            found = {row[0] or UNDATED for row in matches.drop(*keys.names).distinct().collect()}
+        return self.only(lambda part: keys.count and part.partition in {None, *found})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> tuple[Version, DataFrame]:
         """Like ``add``, but the rows replace all stored ones with their keys.
 
-        The rows are computed once, and only the files that hold one of their keys are rewritten.
+        The rows are computed once, and only the partitions that hold their keys are rewritten.
         """
         draft, batch = self.add(rows)
-        files, replaced = self.find_keys(batch, keys)
-        return draft.rewrite(files, lambda old: old.join(replaced, list(keys), "left_anti")), batch
-
-    def find_keys(self, batch: DataFrame, keys: Sequence[str]) -> tuple[set[str], DataFrame]:
-        """The files that hold a key of the batch, and those keys. Only key columns are read."""
-        wanted = batch.select(*keys)
-        count = wanted.count() if self.parts else 0
-        if not count:
-            return set(), wanted.limit(0)
-        stored = self.rows.select(*keys, F.expr(FILE).alias("_file")).distinct()
-        found = freeze(stored.join(sized_for_join(wanted, count), list(keys), "left_semi"))
-        per_file = dict(found.groupBy("_file").count().collect())
-        return set(per_file), sized_for_join(found.drop("_file"), sum(per_file.values()))
-
-    def find_rows(self, condition: Column) -> set[str]:
-        """The files that hold a row for which the condition is true."""
-        if not self.parts:
-            return set()
-        return {row[0] for row in self.rows.where(condition).selectExpr(FILE).distinct().collect()}
-
-    def rewrite(self, files: set[str], change: Callable[[DataFrame], DataFrame]) -> Version:
-        """A draft in which the rows of some files give way to what ``change`` makes of them."""
-        if not files:
-            return self
-        draft, _ = self.add(change(self.rows_of_files(files)))
-        return draft._retire(files)
-
-    def publish(self, **notes) -> None:
-        """Make this draft the table's next version, together with the notes that describe it."""
-        pointer = {
-            "schema": self.schema.jsonValue(),
-            "parts": [part._asdict() for part in self.parts],
-            "retired_files": sorted(self.retired_files),
-            "progress": self.progress | notes,
-            "notes": notes,
-        }
-        if not self.table.folder.create_text(_pointer_name(self.number + 1), json.dumps(pointer)):
-            raise ConcurrentWrite(f"{self.table.path} already has a version {self.number + 1}")
-
-    def _retire(self, files: set[str]) -> Version:
-        """Take files out of the table. A folder that has no other files goes as a whole."""
-        retired, parts = self.retired_files | files, list(self.parts)
-        parents = {file.split("/")[0] for file in files}
-        for part in self.parts:
-            if part.adopted or part.folder.split("/")[-1] in parents:
-                held = Version(self.table, self.schema, parts=(part,)).files()
-                if held <= retired:
-                    retired -= held
-                    parts.remove(part)
-        return replace(self, parts=tuple(parts), retired_files=retired)
+        if self.parts:
+            replaced = KeySet(batch.select(*keys))
+            if (touched := self.holding(replaced)).parts:
+                draft = draft.swap(touched, replaced.others(touched.rows))
+        return draft.gathered(), batch
+
+    def gathered(self, max_folders: int = FOLDERS_PER_PARTITION) -> Version:
+        """A draft in which each partition that had more than ``max_folders`` folders has one."""
+        folders = Counter(part.partition for part in self.parts if not part.adopted)
+        crowded = self.only(lambda part: folders[part.partition] > max_folders and not part.adopted)
+        return self.swap(crowded, crowded.rows.hint("rebalance")) if crowded.parts else self
+
+    def publish(self, **progress) -> None:
+        """Make this draft current, together with notes that describe it."""
+        publish(self.noting(**progress))
+
+
+def publish(*drafts: Version) -> None:
+    """Make drafts of tables that share a pointer current, all of them or none."""
+    (pointer,) = {draft.table.pointer for draft in drafts}
+    pointer.move(drafts)
+
+
+class Pointer:
+    """Numbered JSON files, of which the highest names the current folders of some tables."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def read(self) -> tuple[int, dict]:
+        """The highest number and its tables. Numbers have no gaps, so a few probes find it."""
+
+        def missing(number: int) -> bool:
+            return not self._folder.exists(f"{number:010d}.json")
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+        return number, json.loads(self._folder.read_text(f"{number:010d}.json")) if number else {}
+
+    def move(self, drafts: Sequence[Version]) -> None:
+        """Point at the drafts, unless one of their tables has changed since it was read."""
+        number, tables = self.read()
+        for draft in drafts:
+            if tables.get(draft.table.name, {}).get("number", 0) != draft.number:
+                raise ConcurrentWrite(f"another job changed {draft.table.path}")
+            tables[draft.table.name] = {
+                "schema": draft.schema.jsonValue(),
+                "number": draft.number + 1,
+                "parts": draft.parts,
+                "progress": draft.progress,
+            }
+        if not self._folder.create_text(f"{number + 1:010d}.json", json.dumps(tables)):
+            raise ConcurrentWrite(f"another job moved {self.path}")
 
 
 class Table:
     """A stored table with declared columns. It reads as empty until it is first written."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    partition_column: str | None = None
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, pointer: Pointer | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.name = path.rpartition("/")[2] if pointer else "table"
+        self.pointer = pointer or Pointer(spark, f"{path}/pointer")
 
     @cached_property
     def folder(self) -> Folder:
         """The table's own folder."""
         return Folder(self.spark, self.path)
 
-    def scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        """Read data folders in this table's file format."""
-        return self.spark.read.schema(schema).parquet(*folders)
+    def scan(self, version: Version) -> DataFrame:
+        """Read the folders of a version."""
+        if not version.parts:
+            return literal_rows(self.spark, [], version.schema)
+        return self.spark.read.schema(version.schema).parquet(*version.folders)
 
-    def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
-        """Write rows under a new name, and return the folders made, each with its month if any."""
+    def save(self, rows: DataFrame, name: str) -> list[Part]:
+        """Write rows under a new name, and return the folders made."""
         rows.write.parquet(self.folder.resolve(name))
-        return [(name, None)]
-
-    def version(self, number: int) -> Version:
-        """A published version. Number 0 is the table before its first write."""
-        if number == 0:
-            return Version(self, self.schema)
-        pointer = json.loads(self.folder.read_text(_pointer_name(number)))
-        return Version(
-            self,
-            StructType.fromJson(pointer["schema"]),
-            number,
-            tuple(Part(**part) for part in pointer["parts"]),
-            frozenset(pointer["retired_files"]),
-            pointer["progress"],
-            pointer["notes"],
-        )
+        return [Part(name)]
 
     def current(self) -> Version:
-        """The latest published version. Numbers have no gaps, so a few probes find the last."""
-
-        def missing(number: int) -> bool:
-            return not self.folder.exists(_pointer_name(number))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        first_missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing)
-        return self.version(first_missing - 1)
+        """The published version."""
+        return current(self)[0]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -235,93 +221,101 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
-        part = Part(Folder(self.spark, path).uri, added_in=1)
+        part = Part(Folder(self.spark, path).uri)
         Version(self, self.spark.read.parquet(path).schema, parts=(part,)).publish()
 
     def draft(self, rows: DataFrame) -> Version:
         """Write the table's next contents, which can be tested before they are published."""
-        return self._emptied(self.current()).add(rows)[0]
+        return self.current().emptied().add(rows)[0]
 
-    def replace(self, rows: DataFrame, **notes) -> DataFrame:
+    def replace(self, rows: DataFrame, **progress) -> DataFrame:
         """Replace all contents and return them as stored."""
         draft = self.draft(rows)
-        draft.publish(**notes)
+        draft.publish(**progress)
         return draft.rows
 
-    def update(self, change: Callable[[DataFrame], DataFrame], **notes) -> DataFrame:
-        """Replace all contents by what ``change`` makes of them. Meant for small tables."""
+    def draft_update(self, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """A draft of what ``change`` makes of all rows. Meant for small tables."""
         base = self.current()
-        draft, stored = self._emptied(base).add(change(base.rows))
-        draft.publish(**notes)
-        return stored
+        return base.swap(base, change(base.rows))
 
-    def append(self, rows: DataFrame, batch: str | None = None, **notes) -> DataFrame:
+    def append(self, rows: DataFrame, batch: str | None = None, **progress) -> DataFrame:
         """Add rows and return them as stored. A ``batch`` label is only ever appended once."""
         base = self.current()
-        if batch in base.batches:
-            return base.rows_of_batch(batch)
+        if batch and (earlier := base.only(lambda part: part.batch == batch)).parts:
+            return earlier.rows
         draft, stored = base.add(rows, batch)
-        draft.publish(**notes)
+        draft.publish(**progress)
         return stored
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store rows in place of all those with their keys, and return them as stored."""
         draft, stored = self.current().upsert(rows, keys)
-        draft.publish(**notes)
+        draft.publish()
         return stored
 
-    def remove_rows(self, condition: Column) -> None:
-        """Publish the table without the rows for which the condition is true."""
-        base = self.current()
-        if files := base.find_rows(condition):
-            base.rewrite(files, lambda old: old.where(~condition.eqNullSafe(True))).publish()
-
-    def unused_paths(self) -> list[str]:
-        """The folders and files written here that the current version does not need."""
-        current = self.current()
-        own = [part.folder for part in current.parts if not part.adopted]
-        writes = {folder.split("/")[1] for folder in own}
-        folders = [f"data/{name}" for name in self.folder.names("data") if name not in writes]
-        files = [f"{folder}/{name}" for folder in own for name in self.folder.names(folder)]
-        retired = [file for file in files if _file_name(file) in current.retired_files]
-        return [self.folder.resolve(name) for name in folders + retired]
-
-    def _emptied(self, base: Version) -> Version:
-        return Version(self, self.schema, base.number, progress=base.progress)
-
 
-class ClusteredTable(Table):
-    """A table with one folder per month of a date, whose files cover narrow ranges of some keys.
+def current(*tables: Table) -> list[Version]:
+    """The published versions of tables that share a pointer, all from the same moment."""
+    (pointer,) = {table.pointer for table in tables}
+    _, published = pointer.read()
 
-    A lookup by date then skips folders, and one by key skips files and pages. The rows are cut
-    into ranges of equal size, so a heavy month or key gets more files rather than a slower task.
-    """
+    def version(table: Table, schema: dict, number: int, parts: list, progress: dict) -> Version:
+        folders = tuple(Part(*part) for part in parts)
+        return Version(table, StructType.fromJson(schema), number, folders, progress)
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day: str, keys: Sequence[str]
-    ):
-        super().__init__(spark, path, schema)
-        self.day = day
-        self.keys = keys
+    return [
+        version(table, **published[table.name])
+        if table.name in published
+        else Version(table, table.schema)
+        for table in tables
+    ]
 
-    def save(self, rows: DataFrame, name: str) -> list[tuple[str, str | None]]:
-        """Write the rows sorted, into one folder per month."""
-        dated = rows.withColumn(MONTH, F.trunc(self.day, "month"))
-        arranged = sort_evenly(dated, [MONTH, *self.keys, self.day])
-        arranged.write.partitionBy(MONTH).parquet(self.folder.resolve(name))
-        months = [entry for entry in self.folder.names(name) if entry.startswith(f"{MONTH}=")]
-        return [(f"{name}/{entry}", entry.removeprefix(f"{MONTH}=")) for entry in months]
 
+class Layout(NamedTuple):
+    """A partition column, the date that fills it, and the order of rows within its files."""
 
-def _pointer_name(number: int) -> str:
-    return f"versions/{number:010d}.json"
+    column: str
+    date: Callable[[], Column]
+    sort_by: Sequence[str] = ()
 
 
-def _file_name(path: str) -> str:
-    return "/".join(path.split("/")[-2:])
+class PartitionedTable(Table):
+    """A table with folders per month or day, which Spark sees as a partition column.
 
+    A heavy partition is split over many tasks and files. Adopted data is laid out like this when
+    it is first rewritten.
+    """
 
-def _from_files(files: Collection[str]) -> Column:
-    """Whether a row comes from one of the files. Spark applies this before it opens any."""
-    quoted = ", ".join("'" + file.replace("'", r"\'") + "'" for file in sorted(files))
-    return F.expr(f"{FILE} IN ({quoted})" if files else "false")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        layout: Layout,
+        pointer: Pointer | None = None,
+    ):
+        super().__init__(spark, path, schema, pointer)
+        self.layout = layout
+        self.partition_column = layout.column
+
+    def scan(self, version: Version) -> DataFrame:
+        """Read the folders below one base path, so that their names become columns."""
+        own, adopted = version.only(lambda p: not p.adopted), version.only(lambda p: p.adopted)
+        scans = []
+        if own.parts:
+            schema = columns(version.schema, write=STRING, **{self.partition_column: DATE})
+            reader = self.spark.read.option("basePath", self.folder.resolve(OWN_FOLDERS))
+            scans.append(reader.schema(schema).parquet(*own.folders).drop("write"))
+        if adopted.parts or not own.parts:
+            scans.append(super().scan(adopted).withColumn(self.layout.column, self.layout.date()))
+        return union_all(scans)
+
+    def save(self, rows: DataFrame, name: str) -> list[Part]:
+        """Write one folder per partition. Rebalancing needs no sampling, so rows are made once."""
+        column, prefix = self.partition_column, f"{self.partition_column}="
+        dated = rows.withColumn(column, self.layout.date()).hint("rebalance", column)
+        arranged = dated.sortWithinPartitions(column, *self.layout.sort_by)
+        arranged.write.partitionBy(column).parquet(self.folder.resolve(name))
+        entries = [entry for entry in self.folder.names(name) if entry.startswith(prefix)]
+        return [Part(f"{name}/{entry}", entry.removeprefix(prefix)) for entry in entries]

@@ -6,15 +6,18 @@ see files whose names start with ``_`` or ``.``. Notices come from ``announce_ar
 anything else that writes file rows into the arrivals folder, such as a bucket's event feed.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
 from starmill.functions.paths import SOURCE_PREFIX
-from starmill.operators.dedup import keep_latest
+from starmill.functions.times import instant
 from starmill.plans import bronze
 from starmill.sources.files import list_files
+from starmill.streaming import orders
 from starmill.streaming.runner import read_landing, start_stream
 from starmill.warehouse import Warehouse
 
@@ -24,17 +27,30 @@ ARRIVALS = "audit/arrivals"
 def announce_arrivals(warehouse: Warehouse, source_root: str, prefix: str = SOURCE_PREFIX) -> None:
     """Write a notice for each delivered feed file that is not loaded yet, however old it is."""
     delivered = bronze.feed_files(list_files(warehouse.spark, source_root, prefix))
-    waiting = bronze.not_yet_loaded(warehouse, delivered.withColumn("source_file", F.col("path")))
+    waiting = bronze.not_yet_loaded(warehouse, bronze.as_deliveries(delivered))
     waiting.select(*schemas.FILES.names).write.mode("append").parquet(warehouse.path(ARRIVALS))
 
 
-def start_file_ingest(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the numbered lines of announced files to bronze; repeated notices are harmless."""
+def start_file_ingest(
+    warehouse: Warehouse,
+    every: str | None = None,
+    by_delivery_time: bool = False,
+    keep_orders: bool = False,
+) -> StreamingQuery:
+    """Append the numbered lines of every announced delivery to bronze, once and whole.
+
+    A file that comes again under its old path is a new delivery, and repeated notices are harmless.
+    A file that no longer matches its notice is reported and waits for the next one.
+
+    Lines are stamped with the time of their batch, or ``by_delivery_time`` with their file's. With
+    ``keep_orders``, each batch also goes on into the live orders and their rejection log.
+    """
 
     def load(notices: DataFrame, batch_id: int) -> None:
-        files = keep_latest(notices, ["path"], ["modified_at"])
-        lineage = {"source_file": F.col("path"), "ingested_at": F.current_timestamp()}
-        bronze.load_files(warehouse, files.withColumns(lineage))
+        stamp = F.col("modified_at") if by_delivery_time else instant(datetime.now(UTC))
+        bronze.load_files(warehouse, bronze.as_deliveries(notices).withColumn("ingested_at", stamp))
+        if keep_orders:
+            orders.apply_bronze(warehouse)
 
     notices = read_landing(warehouse.spark, warehouse.path(ARRIVALS), schemas.FILES)
     return start_stream(warehouse, "file_ingest", bronze.feed_files(notices), load, every)

@@ -1,11 +1,9 @@
-"""Stateful monitors over the streams of raw lines and of task attempts.
+"""Monitors over the streams of raw lines and of task attempts.
 
-Neither has a watermark, because no row may be dropped for being late. Spark keeps the running
-totals in its state store and hands each batch the totals that changed. Writing totals rather than
-increments is what makes a repeated batch harmless.
+Neither has a watermark, because no row may be dropped for being late.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +12,51 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.functions.paths import feed_name
 from starmill.functions.times import utc_day
 from starmill.operators.incremental import upsert
+from starmill.operators.key_filters import KeySet
 from starmill.operators.keys import count_by
 from starmill.plans import feed
-from starmill.session import SHUFFLE_PARTITIONS
-from starmill.sources.tables import Table
+from starmill.session import SHUFFLE_PARTITIONS, freeze, run_together
+from starmill.sources.tables import current, publish
 from starmill.streaming.runner import start_stream
 from starmill.warehouse import Warehouse
 
 RETRIES = 3
-SALTS = 256
+TASK = ["dag_run_id", "task_id"]
+ATTEMPT = [*TASK, "started_at"]
 
 
 def start_line_monitor(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the count of lines per feed, UTC ingest day and outcome: accepted, or why not."""
+    """Keep the count of lines per feed, UTC ingest day and outcome: accepted, or why not.
+
+    Spark keeps the running totals in its state store and hands each batch those that changed.
+    Writing totals rather than increments is what makes a repeated batch harmless.
+
+    A stream has as many stores as there are shuffle partitions when it first starts, and commits
+    each in every batch. ``state_partitions`` stands in for that setting while the stream starts.
+    """
     outcomes = feed.classify(lines).select(
         feed_name("source_file").alias("source_name"),
         utc_day("ingested_at").alias("ingest_day"),
         F.coalesce("rejection_reason", F.lit("accepted")).alias("outcome"),
     )
     counts = count_by(outcomes, outcomes.columns, "line_count")
-    table = warehouse.line_outcomes
-    return _keep_totals(warehouse, "line_monitor", counts, outcomes.columns, table, every)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        merge = partial(upsert, batch=freeze(changed), keys=outcomes.columns)
+        warehouse.line_outcomes.draft_update(merge).publish()
+
+    settings = lines.sparkSession.conf
+    for_batch_jobs = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions or for_batch_jobs)
+    try:
+        return start_stream(warehouse, "line_monitor", counts, store, every)
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, for_batch_jobs)
 
 
 def start_failure_alerts(
@@ -44,49 +64,29 @@ def start_failure_alerts(
 ) -> StreamingQuery:
     """Keep one alert for each task of a run that failed its first try and all its retries.
 
-    An attempt is known by its start, so one that is logged twice counts once. A stream drops
-    duplicates only after its shuffle, so they are first dropped within salted groups: a flood of
-    entries for one attempt then does not all go to one task.
+    An attempt is known by its start, so one that is logged twice, or a batch that is repeated,
+    counts once. The only state is one table of distinct failed attempts. A batch drops its repeats
+    before any shuffle, so a flood of entries for one attempt does not go to one task.
     """
-    task = ["dag_run_id", "task_id"]
-    attempt = [*task, "started_at"]
-    salt = F.pmod(F.hash("run_id"), F.lit(SALTS)).alias("salt")
-    failures = runs.where(F.col("status") == "failed").select(*attempt, salt).dropna()
-    alerts = (
-        failures.dropDuplicates([*attempt, "salt"])
-        .dropDuplicates(attempt)
-        .groupBy(*task)
-        .agg(
+
+    def store(failures: DataFrame, batch_id: int) -> None:
+        attempts, alerts = current(warehouse.failed_attempts, warehouse.failure_alerts)
+        failures = freeze(failures.distinct())
+        known = KeySet(failures.select(*TASK).distinct()).matching(attempts.rows.select(*ATTEMPT))
+        new = failures.join(known, ATTEMPT, "left_anti")
+        counted = known.union(new).groupBy(*TASK)
+        counted = counted.agg(
             F.count("*").alias("failed_attempts"),
             F.min("started_at").alias("first_attempt_at"),
             F.max("started_at").alias("last_attempt_at"),
         )
-        .where(F.col("failed_attempts") > retries)
-    )
-    return _keep_totals(warehouse, "failure_alerts", alerts, task, warehouse.failure_alerts, every)
-
+        raised = upsert(alerts.rows, counted.where(F.col("failed_attempts") > retries), TASK)
+        (attempts, _), alerts = run_together(
+            warehouse.spark,
+            partial(attempts.add, new.withColumn("seen_at", F.current_timestamp())),
+            partial(alerts.swap, alerts, raised),
+        )
+        publish(attempts.gathered(), alerts)
 
-def _keep_totals(
-    warehouse: Warehouse,
-    name: str,
-    totals: DataFrame,
-    keys: Sequence[str],
-    table: Table,
-    every: str | None,
-) -> StreamingQuery:
-    def store(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            table.update(lambda stored: upsert(stored, changed, keys))
-        finally:
-            changed.unpersist()
-
-    # A new stream gets one state store per shuffle partition, and commits each in every batch.
-    # That setting is sized for the batch jobs; these totals need no more than one store per core.
-    spark = totals.sparkSession
-    for_batch_jobs = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        return start_stream(warehouse, name, totals, store, every)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, for_batch_jobs)
+    failed = runs.where(F.col("status") == "failed").select(*ATTEMPT).dropna()
+    return start_stream(warehouse, "failure_alerts", failed, store, every)

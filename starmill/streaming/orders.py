@@ -1,10 +1,12 @@
 """Keeping orders and monthly revenue current from a stream of raw lines.
 
 No date mark applies, so late orders and corrections are all taken. The stored orders are the only
-state. Each keeps its winning line, which makes the outcome independent of arrival order.
+state. Each keeps its winning line, which makes the outcome independent of arrival order. A batch
+rewrites only the months that hold its orders, and publishes all live tables in one step.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
 from starmill.functions import amounts
+from starmill.operators.dedup import keep_latest
 from starmill.operators.fields import union_all
+from starmill.operators.key_filters import KeySet
 from starmill.operators.star import sums
-from starmill.plans import dashboard, feed, housekeeping
-from starmill.session import run_together
-from starmill.sources.tables import Table
+from starmill.plans import dashboard, feed
+from starmill.plans.bronze import Bookmark
+from starmill.session import freeze, run_together
+from starmill.sources.tables import Version, current, publish
 from starmill.streaming.runner import start_stream
 from starmill.warehouse import Warehouse
 
@@ -31,62 +36,61 @@ def start_order_stream(
 ) -> StreamingQuery:
     """Merge streamed lines into the live silver table, and log the invalid ones exactly once.
 
-    Given the master lists, it also updates the monthly revenue per channel after each batch.
+    Given the master lists, it also updates the monthly revenue per channel with each batch.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_lines(warehouse, batch, batch_id)
-        if members is not None:
-            refresh_revenue(warehouse, members)
-
+    write_batch = partial(apply_lines, warehouse, members=members)
     return start_stream(warehouse, "orders", lines, write_batch, every)
 
 
-def apply_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+def apply_lines(
+    warehouse: Warehouse, lines: DataFrame, batch_id: int, members: DataFrame | None = None
+) -> None:
     """Apply one batch of raw lines. Applying it again changes nothing."""
-    run_together(
-        warehouse.spark,
-        lambda: _merge_orders(warehouse.live_orders, lines),
-        lambda: _log_rejects(warehouse.live_rejects, lines, batch_id),
-    )
-
+    if warehouse.live_orders.current().progress.get("batch_id") != batch_id:
+        _apply(warehouse, lines, members, batch_id=batch_id)
 
-def refresh_revenue(warehouse: Warehouse, members: DataFrame) -> None:
-    """Bring the monthly revenue up to date with the live orders, reading only what changed.
-
-    The running totals are kept by the channel as the feed wrote it, so that amounts are taken
-    back from where they were put even if the master list has changed in between.
-    """
-    totals = dashboard.sales_from_silver(_update_totals(warehouse), members, ["channel"])
-    revenue = F.when(F.sum("priced_orders") > 0, amounts.total("total_revenue"))
-    summary = totals.groupBy("order_month", dashboard.member("channel")).agg(
-        *sums(totals, ["order_count", "units_sold"]), revenue.alias("total_revenue")
-    )
-    warehouse.live_revenue.replace(summary)
 
+def apply_bronze(warehouse: Warehouse, members: DataFrame | None = None) -> None:
+    """Apply the batches of bronze that the live tables have not seen."""
+    bronze, bookmark = warehouse.bronze.current(), Bookmark.of(warehouse.live_orders.current())
+    if not bookmark.is_at_end(bronze):
+        _apply(warehouse, bookmark.unread(bronze), members, bronze=Bookmark.at_end(bronze))
 
-def _merge_orders(orders: Table, lines: DataFrame) -> None:
-    """Let the batch's lines compete with the stored lines of the same orders."""
-    stored = orders.current()
-    files, known = stored.find_keys(feed.parse_lines(lines, KEY).select(*KEY).distinct(), KEY)
-    challenged = stored.rows_of_files(files).join(known, KEY, "left_semi")
-    contenders = challenged.select(*schemas.BRONZE.names).unionByName(lines)
-    winners = feed.winning_orders(contenders).select(*schemas.LIVE_ORDERS.names)
-    draft, _ = stored.add(winners)
-    draft.rewrite(files, lambda old: old.join(known, KEY, "left_anti")).publish()
-    housekeeping.compact(orders)
 
+def _apply(warehouse: Warehouse, lines: DataFrame, members: DataFrame | None, **progress) -> None:
+    """Let the batch's winning lines compete with the stored lines of the same orders."""
+    orders, rejects, totals, revenue = current(
+        warehouse.live_orders, warehouse.live_rejects, warehouse.live_totals, warehouse.live_revenue
+    )
+    winners = freeze(feed.winning_orders(lines).select(*schemas.LIVE_ORDERS.names))
+    keys = KeySet(winners.select(*KEY))
+    touched = orders.holding(keys)
+    unchallenged = challenged = touched.rows
+    if touched.parts:
+        unchallenged, challenged = keys.others(touched.rows), freeze(keys.matching(touched.rows))
+        winners = freeze(keep_latest(winners.unionByName(challenged), KEY, feed.RECENCY))
+
+    def draft_revenue() -> list[Version]:
+        summed = totals.swap(totals, _totals(totals.rows, winners, challenged))
+        if members is None:
+            return [summed]
+        return [summed, revenue.swap(revenue, _revenue(summed.rows, members))]
+
+    merged, logged, summaries = run_together(
+        warehouse.spark,
+        lambda: orders.swap(touched, winners.unionByName(unchallenged)).gathered(),
+        lambda: rejects.add(feed.rejected_lines(lines, datetime.now(UTC)))[0].gathered(),
+        draft_revenue,
+    )
+    publish(merged.noting(**progress), logged, *summaries)
 
-def _log_rejects(log: Table, lines: DataFrame, batch_id: int) -> None:
-    if log.current().progress.get("batch_id") != batch_id:
-        log.append(feed.rejected_lines(lines, datetime.now(UTC)), batch_id=batch_id)
-    housekeeping.compact(log)
 
+def _totals(totals: DataFrame, added: DataFrame, taken_back: DataFrame) -> DataFrame:
+    """The running totals with some orders added and the ones they replace taken back.
 
-def _update_totals(warehouse: Warehouse) -> DataFrame:
-    """Add the orders written since the totals were stored, and take back those they replaced."""
-    orders, totals = warehouse.live_orders.current(), warehouse.live_totals.current()
-    counted = totals.progress.get("orders_version", 0)
+    They are kept by the channel as the feed wrote it, so that amounts are taken back from where
+    they were put even if the master list has changed in between.
+    """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(
@@ -98,9 +102,15 @@ def _update_totals(warehouse: Warehouse) -> DataFrame:
             (amounts.revenue() * sign).alias("total_revenue"),
         )
 
-    added, removed = orders.rows_added_after(counted), orders.rows_removed_after(counted)
-    terms = union_all([totals.rows, signed(added, 1), signed(removed, -1)])
+    terms = union_all([totals, signed(added, 1), signed(taken_back, -1)])
     by = ["order_month", "sales_channel"]
     summed = terms.groupBy(*by).agg(*sums(terms, terms.drop(*by).columns))
-    remaining = summed.where(F.col("order_count") > 0)
-    return warehouse.live_totals.replace(remaining, orders_version=orders.number)
+    return summed.where(F.col("order_count") > 0)
+
+
+def _revenue(totals: DataFrame, members: DataFrame) -> DataFrame:
+    named = dashboard.sales_from_silver(totals, members, ["channel"])
+    revenue = F.when(F.sum("priced_orders") > 0, amounts.total("total_revenue"))
+    return named.groupBy("order_month", dashboard.member("channel")).agg(
+        *sums(named, ["order_count", "units_sold"]), revenue.alias("total_revenue")
+    )

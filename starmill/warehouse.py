@@ -1,17 +1,27 @@
-"""Where each table of a warehouse lives, and how it is laid out."""
+"""Where each table of a warehouse lives, how it is laid out, and which tables change together."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill import schemas
+from starmill.functions.times import utc_day
 from starmill.sources.folders import Folder
-from starmill.sources.tables import ClusteredTable, Table
+from starmill.sources.tables import Layout, PartitionedTable, Pointer, Table, current
+
+ORDER_MONTHS = Layout("order_month", lambda: F.trunc("order_date", "month"))
+# Within a month, a lookup by key skips the row groups and pages of other keys.
+FACT_MONTHS = ORDER_MONTHS._replace(sort_by=("country_key", "product_key", "channel_key"))
+RUN_DAYS = Layout("run_day", lambda: utc_day(F.coalesce("started_at", "finished_at")))
+ATTEMPT_DAYS = Layout("attempt_day", lambda: utc_day("seen_at"))
+REJECT_DAYS = Layout("reject_day", lambda: utc_day("rejected_at"))
 
 
 class Warehouse:
     """All tables under one root folder. Jobs take a warehouse and keep no state of their own.
 
-    Archive copies of delivered files go under ``archive_root``, by default inside the root.
+    Tables that must agree share a pointer, so a job publishes them in one step. Archive copies of
+    delivered files go under ``archive_root``, by default inside the root.
     """
 
     def __init__(self, spark: SparkSession, root: str, archive_root: str | None = None):
@@ -20,40 +30,57 @@ class Warehouse:
         self.archive_root = Folder(spark, archive_root or self.path("archive")).uri
         table = self.table
 
-        self.file_log = table("audit/file_ingestion_log", schemas.FILE_LOG)
-        self.loaded_files = table("audit/loaded_files", schemas.FILE_BLOCKS)
-        self.watermarks = table("audit/watermarks", schemas.WATERMARKS)
-        self.feed_watermarks = table("audit/feed_watermarks", schemas.WATERMARKS)
-        self.load_log = table("audit/load_log", schemas.LOAD_LOG)
-        self.replay_log = table("audit/replay_log", schemas.REPLAY_LOG)
-
-        self.bronze = table("bronze/raw_sales_records", schemas.BRONZE)
+        bronze = self._pointer("bronze")
+        self.bronze = table("bronze/raw_sales_records", schemas.BRONZE, bronze)
+        self.loaded_files = table("audit/loaded_files", schemas.LOADED_FILES, bronze)
 
-        self.silver = table("silver/sales_records", schemas.SILVER)
-        self.rejection_log = table("silver/rejection_log", schemas.REJECTS)
-        self.reject_history = table("silver/reject_history", schemas.REJECT_HISTORY)
-        self.quarantine = table("silver/quarantine", schemas.REJECTS)
-        self.live_orders = table("silver/live_orders", schemas.LIVE_ORDERS)
-        self.live_rejects = table("silver/live_rejection_log", schemas.REJECTS)
+        silver = self._pointer("silver")
+        self.silver = table("silver/sales_records", schemas.SILVER, silver, ORDER_MONTHS)
+        self.rejection_log = table("silver/rejection_log", schemas.REJECTS, silver)
+        self.held_lines = table("silver/held_lines", schemas.BRONZE, silver)
+        self.feed_loads = table("audit/feed_loads", schemas.FEED_LOADS, silver)
+        self.replay_log = table("audit/replay_log", schemas.REPLAY_LOG, silver)
 
+        master = self._pointer("master")
         self.master_lists = {
-            name: table(f"master/{name}", schemas.MASTER_LIST) for name in schemas.DIMENSIONS
+            name: table(f"master/{name}", schemas.MASTER_LIST, master)
+            for name in schemas.DIMENSIONS
         }
+
+        gold = self._pointer("gold")
         self.dimensions = {
-            name: table(f"gold/dim_{name}", schemas.dimension(name)) for name in schemas.DIMENSIONS
+            name: table(f"gold/dim_{name}", schemas.dimension(name), gold)
+            for name in schemas.DIMENSIONS
         }
-        self.fact = self._fact_table("gold/fact_sales", schemas.FACT)
-        self.fact_history = self._fact_table("gold/fact_sales_history", schemas.SALE)
-        self.dashboard_rollup = table("gold/dashboard_rollup", schemas.DASHBOARD_ROLLUP)
-        self.live_totals = table("gold/live_monthly_totals", schemas.MONTHLY_TOTALS)
-        self.live_revenue = table("gold/live_monthly_revenue", schemas.MONTHLY_REVENUE)
+        self.fact = table("gold/fact_sales", schemas.FACT, gold, FACT_MONTHS)
+        self.watermarks = table("audit/watermarks", schemas.WATERMARKS, gold)
+        self.feed_watermarks = table("audit/feed_watermarks", schemas.WATERMARKS, gold)
+        self.load_log = table("audit/load_log", schemas.LOAD_LOG, gold)
+
+        live = self._pointer("live")
+        self.live_orders = table("silver/live_orders", schemas.LIVE_ORDERS, live, ORDER_MONTHS)
+        self.live_rejects = table("silver/live_rejection_log", schemas.REJECTS, live, REJECT_DAYS)
+        self.live_totals = table("gold/live_monthly_totals", schemas.MONTHLY_TOTALS, live)
+        self.live_revenue = table("gold/live_monthly_revenue", schemas.MONTHLY_REVENUE, live)
+
+        failed = self._pointer("failures")
+        self.failure_alerts = table("observability/failure_alerts", schemas.FAILURE_ALERTS, failed)
+        self.failed_attempts = table(
+            "observability/failed_attempts", schemas.FAILED_ATTEMPTS, failed, ATTEMPT_DAYS
+        )
 
-        self.task_runs = table("observability/task_runs", schemas.TASK_RUNS)
+        self.file_log = table("audit/file_ingestion_log", schemas.FILE_LOG)
+        self.reject_history = table("silver/reject_history", schemas.REJECT_HISTORY)
+        self.quarantine = table("silver/quarantine", schemas.REJECTS)
+        self.nameless_members = table("master/nameless_members", schemas.MASTER_MEMBERS)
+        self.fact_history = table("gold/fact_sales_history", schemas.SALE, layout=FACT_MONTHS)
+        self.dashboard_rollup = table("gold/dashboard_rollup", schemas.DASHBOARD_ROLLUP)
+        self.task_runs = table("observability/task_runs", schemas.TASK_RUNS, layout=RUN_DAYS)
         self.test_results = table("observability/test_results", schemas.TEST_RESULTS)
         self.row_counts = table("observability/layer_row_counts", schemas.ROW_COUNTS)
         self.freshness = table("observability/freshness", schemas.FRESHNESS)
         self.line_outcomes = table("observability/line_outcomes", schemas.LINE_OUTCOMES)
-        self.failure_alerts = table("observability/failure_alerts", schemas.FAILURE_ALERTS)
+        self.alerts = table("observability/alerts", schemas.ALERTS)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -62,19 +89,32 @@ class Warehouse:
         tables = (table for table in found if isinstance(table, Table))
         return {table.path.removeprefix(f"{self.root}/"): table for table in tables}
 
-    def create_views(self) -> None:
-        """Let SQL read each table as it is now, under a name such as ``gold_fact_sales``."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name.replace("/", "_"))
+    def create_views(self, layer: str = "") -> None:
+        """Let SQL read the tables, or one layer's, under names such as ``gold_fact_sales``.
+
+        A view shows its table as it is now, with the partition column that filters can prune by.
+        """
+        names = {table: name for name, table in self.tables.items() if name.startswith(layer)}
+        for pointer in {table.pointer for table in names}:
+            for version in current(*(table for table in names if table.pointer is pointer)):
+                view = names[version.table].replace("/", "_")
+                version.prunable_rows.createOrReplaceTempView(view)
 
     def path(self, name: str) -> str:
         """The folder of this name inside the warehouse."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType,
+        pointer: Pointer | None = None,
+        layout: Layout | None = None,
+    ) -> Table:
         """The table of this name inside the warehouse."""
-        return Table(self.spark, self.path(name), schema)
+        if layout:
+            return PartitionedTable(self.spark, self.path(name), schema, layout, pointer)
+        return Table(self.spark, self.path(name), schema, pointer)
 
-    def _fact_table(self, name: str, schema: StructType) -> Table:
-        keys = ["country_key", "product_key", "channel_key"]
-        return ClusteredTable(self.spark, self.path(name), schema, "order_date", keys)
+    def _pointer(self, name: str) -> Pointer:
+        return Pointer(self.spark, self.path(f"pointers/{name}"))

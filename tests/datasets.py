@@ -274,6 +274,23 @@ AWKWARD = {
         (None, None, None, None, at("2025-06-30T23:59:59")),
         ("ids", "fail", 1, None, None),
     ],
+    "file_deliveries": [
+        ("source/a/1.csv", APRIL, f"{feed_line('1')}\n{feed_line('2')}".encode()),
+        *[("source/a/1.csv", MAY, f"{feed_line('1', units='9')}\r\njunk".encode())] * 2,
+        ("source/a/2.csv", APRIL, b"\xff"),
+        ("source/a/2.csv", MAY, feed_line("1", units="0").encode()),
+        ("source/a/3.CSV", MAY, feed_line("3").encode()),
+    ],
+    "row_count_snapshots": [
+        (at("2025-06-01T23:59:59"), None, "gold", "fact", 2**63 - 1),
+        (at("2025-06-02T00:00"), None, "gold", "fact", 5),
+        *[(at("2025-06-02T01:00"), None, "gold", "fact", count) for count in (99, 100, 100, -1)],
+        *[(at(f"2025-06-1{n}"), None, "gold", "fact", c) for n, c in enumerate([90, 80, 0, 1])],
+        (at("2025-06-20"), None, "gold", "fact", None),
+        (None, "a", "gold", "fact", 1),
+        (MAY, "a", "Gold", None, 1),
+    ],
+    "master_revisions": [("country", 7, "Velmoria "), ("country", None, "Aland"), ("X", 1, "x")],
     "web_order_reasons": [("A", 1, 1), ("A", 1, 2), ("a", 1, 1), ("a", 2, 1), ("B", 2, 3)],
     "web_customers": [
         _customer(1, "Ana", "shared@example.test", "School", "0"),

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
 from starmill.plans import extracts, feed, master_data
-from starmill.queries.dataset import TABLES, table_path
 from starmill.session import literal_rows
-from starmill.sources.tables import Table, Version
+from starmill.sources.tables import Pointer, Table, Version
 
 EXTRACT_HEADER = ",".join(extracts.HEADER)
 MEMBER_NAMES = dict(zip(schemas.DIMENSIONS, ["Aland", "North", "Quay", "Rope", "Bulk", "Shop"]))
@@ -54,8 +53,8 @@ def values(rows: DataFrame, name: str) -> list:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the dataset's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -124,17 +123,41 @@ class Interrupted(Exception):
 @contextmanager
 def interrupted_at(table: Table) -> Iterator[None]:
     """Expect the block to die just before it would publish to the table."""
-    publish = Version.publish
+    move = Pointer.move
 
-    def dying(version: Version, **notes) -> None:
-        if version.table.path == table.path:
+    def dying(pointer: Pointer, drafts: Sequence[Version]) -> None:
+        if any(draft.table.path == table.path for draft in drafts):
             raise Interrupted("Interrupted")
-        publish(version, **notes)
+        move(pointer, drafts)
 
-    with patch.object(Version, "publish", dying), pytest.raises(Exception, match="Interrupted"):
+    with patch.object(Pointer, "move", dying), pytest.raises(Exception, match="Interrupted"):
         yield
 
 
+@contextmanager
+def interrupted_writing(table: Table) -> Iterator[None]:
+    """Expect the block to die while it writes rows for the table."""
+    dying = patch.object(table, "save", side_effect=Interrupted("Interrupted"))
+    with dying, pytest.raises(Exception, match="Interrupted"):
+        yield
+
+
+def rewritten_partitions(before: Version) -> set[str]:
+    """The partitions of a table whose folders have changed since an earlier version."""
+    return {part.partition for part in set(before.parts) ^ set(before.table.current().parts)}
+
+
+def files_read(rows: DataFrame, table: Table) -> int:
+    """How many files of a table the plan selects, once partitions are pruned."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(
+        scan.selectedPartitions().totalNumberOfFiles()
+        for scan in scans
+        if f"/{table.name}/" in scan.relation().location().rootPaths().toString()
+    )
+
+
 def extract_line(region="1", order_id="100000001", units="3") -> str:
     """A made-up line of the older system's extracts."""
     return f"{region},1,1,1,11/20/2018,{order_id},12/1/2018,{units},41.5,20.25"

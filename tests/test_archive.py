@@ -3,6 +3,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmill import Warehouse
 from starmill.errors import RunFailed
@@ -90,7 +91,7 @@ def test_bronze_takes_each_archived_file_once_and_reports_undecodable_ones(wareh
     assert bronze.load_archive(warehouse) == 1
     assert bronze.load_archive(warehouse) == 0
     assert values(warehouse.bronze.read(), "raw_line") == ["a", "b", "c"]
-    assert values(bronze.undecodable_files(warehouse), "source_file") == [earlier("binary")]
+    assert values(bronze.skipped_files(warehouse), "source_file") == [earlier("binary")]
 
 
 def test_a_stopped_bronze_load_is_completed_by_the_next(warehouse, bucket):
@@ -107,3 +108,33 @@ def test_a_moved_archive_is_not_loaded_again(spark, warehouse, bucket, tmp_path)
     bronze.load_archive(warehouse)
     moved = shutil.copytree(bucket, tmp_path / "moved", copy_function=shutil.copy)
     assert bronze.load_archive(Warehouse(spark, warehouse.root, str(moved))) == 0
+
+
+def test_a_file_that_changes_while_it_is_loaded_gives_no_lines(warehouse, bucket, monkeypatch):
+    put_file(bucket, earlier("steady"), ["a"])
+    put_file(bucket, earlier("restless"), ["b"])
+    read_lines = bronze.read_lines
+
+    def overtaken(*arguments, **options):
+        put_file(bucket, earlier("restless"), ["c"], modified="2025-06-26")
+        return read_lines(*arguments, **options)
+
+    monkeypatch.setattr(bronze, "read_lines", overtaken)
+    assert bronze.load_archive(warehouse) == 1
+    assert values(bronze.skipped_files(warehouse), "problem") == ["changed"]
+    assert bronze.load_archive(warehouse) == 1
+    assert values(warehouse.bronze.read(), "raw_line") == ["a", "c"]
+
+
+def test_all_pairs_of_a_hot_stem_are_spread_over_the_tasks(spark, bucket, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for number in range(30):
+        put_file(bucket, f"source/{number}/sales.csv", [str(number)])
+        put_file(bucket, f"bronze/sales/sales_20250620_{number:06}.csv", [str(number + 1)])
+    sides = spark, str(bucket), "source/", str(bucket)
+    pairs = archive.verify_archive(*sides, files_per_block=4)
+    found = tuples(pairs.select("source_path", "bronze_path", "verdict", F.spark_partition_id()))
+    assert len({row[:2] for row in found}) == 900
+    assert bag(row[2] for row in found) == {"match": 29, "mismatch": 871}
+    assert max(bag(row[3] for row in found).values()) < 300
+    assert values(archive.files_without_copy(*sides), "path") == ["source/0/sales.csv"]

@@ -2,10 +2,12 @@ from datetime import date
 
 import pytest
 
-from starmill import cli
+from starmill import cli, schemas
 from starmill.plans import extracts, marks
+from starmill.session import literal_rows
 from tests.support import (
     EXTRACT_HEADER,
+    at,
     bronze_rows,
     extract_line,
     feed_line,
@@ -80,6 +82,8 @@ def test_extracts_reach_each_kind_of_target(run, spark, warehouse, bucket, datab
     assert run("merge-extracts", *export, "--target", "merged") == 0
     (written,) = local_path(capsys.readouterr().out.strip()).glob("*.csv")
     assert written.read_text().splitlines() == [EXTRACT_HEADER, extract_line(order_id="7")]
+    assert run("scan-extracts", *export) == 0
+    assert "all/a.csv\t1\t1" in capsys.readouterr().out
     assert run("load-master", "--lists", bucket) == 0
     assert run("load-extract-star", *export, "--lists", bucket) == 0
     assert run("migrate-history", *export) == 0
@@ -115,3 +119,39 @@ def test_a_query_can_be_shown_or_written(run, spark, sample_dir, tmp_path, capsy
     output = str(tmp_path / "years")
     assert cli.main(["query", "sales_by_year", "--data", sample_dir, "--output", output]) == 0
     assert values(spark.read.parquet(output), "calendar_year") == list(range(2018, 2027))
+
+
+def test_every_alert_and_every_row_comes_out_whole(run, spark, warehouse, tmp_path, capsys):
+    names = [f"{'long name ' * 20}{number}" for number in range(100)]
+    failed = [(name, "fail", 1, None, at("2025-07-01")) for name in names]
+    warehouse.test_results.append(literal_rows(spark, failed, schemas.TEST_RESULTS))
+    assert run("alerts", "--run-time", "2025-07-01") == 1
+    assert {line.split("\t")[1] for line in capsys.readouterr().out.splitlines()[1:]} == set(names)
+    statement = ("--statement", "SELECT test_name FROM observability_test_results")
+    assert run("sql", *statement) == 0
+    assert sorted(capsys.readouterr().out.splitlines()[1:]) == sorted(names)
+    assert run("sql", *statement, "--output", tmp_path / "names") == 0
+    assert spark.read.parquet(str(tmp_path / "names")).count() == 100
+
+
+def test_files_that_no_run_has_touched_are_named(run, bucket, capsys):
+    put_file(bucket, "source/forgotten/sales.csv", [feed_line()])
+    assert run("verify-archive", "--source", bucket) == 1
+    assert "source/forgotten/sales.csv" in capsys.readouterr().out
+    assert run("alerts", "--watch", bucket) == 1
+    assert "feed_stale\tforgotten" in capsys.readouterr().out
+
+
+def test_a_held_feed_fails_the_command_after_the_others_reached_gold(run, bucket, capsys):
+    put_master_files(bucket)
+    put_file(bucket, "source/good/sales.csv", [feed_line("1")])
+    put_file(bucket, "source/bad/sales.csv", [feed_line("2", price="")])
+    assert run("load-master", "--lists", bucket) == 0
+    assert run("nightly", "--source", bucket, "--per-feed", "--test-first", "--lenient") == 1
+    assert run("alerts") == 1
+    assert "feed_held\tbad" in capsys.readouterr().out
+    assert run("charts", "--first", "2025-04-01", "--last", "2025-04-30", "--channel", "Shop") == 0
+    assert "month\t2025-04\t2\t20.00" in capsys.readouterr().out
+    assert run("load-silver", "--per-feed", "--test-first", "--strict") == 0
+    assert run("update-gold") == run("row-counts") == 0
+    assert "fact_sales" in capsys.readouterr().out

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmill.session import freeze
 from starmill.sources import file_tasks
 from starmill.sources.files import index_lines, list_files, read_lines, with_checksums
 from tests.support import at, bag, put_file, tuples, values
@@ -24,17 +25,38 @@ def plain_lines(content: bytes) -> list[str] | None:
     return lines if lines[-1] else lines[:-1]
 
 
-@pytest.mark.parametrize("depth", [1, 3])
-def test_listing_finds_every_file_under_the_prefix(spark, bucket, depth):
+@pytest.mark.parametrize("folders_per_task", [0, 2, 100])
+def test_listing_finds_every_file_under_the_prefix(spark, bucket, folders_per_task):
     wanted = ["in/.dot", "in/_tmp/_a", "in/a/b/c/d/deep.csv", "in/empty", "in/é *?[x]:%20.csv"]
     for path in [*wanted, "inbox/other", "top"]:
         put_file(bucket, path, b"", modified="2025-06-24T00:00:00.5")
-    files = list_files(spark, bucket.as_uri(), "in/", depth)
+    files = list_files(spark, bucket.as_uri(), "in/", folders_per_task=folders_per_task)
     assert bag(files, "path", "size", "modified_at") == bag(
         (path, 0, at("2025-06-24T00:00:00.5")) for path in wanted
     )
 
 
+def test_the_subfolders_of_one_feed_are_listed_by_many_tasks(spark, bucket):
+    for number in range(60):
+        put_file(bucket, f"source/hot/2025/{number}/sales.csv", b"")
+    files = list_files(spark, str(bucket), "source/", folders_per_task=5)
+    per_task = bag(files.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 60
+    assert len(per_task) > spark.sparkContext.defaultParallelism / 2
+
+
+def test_a_file_that_changes_after_it_was_indexed_fails_the_read(spark, bucket):
+    put_file(bucket, "a", ["one"])
+    blocks = freeze(index_lines(list_files(spark, str(bucket))))
+    put_file(bucket, "a", ["one", "two"])
+    with pytest.raises(Exception, match="a changed while being read"):
+        read_lines(blocks).collect()
+
+
+def test_a_vanished_file_has_no_checksum(bucket):
+    assert file_tasks.checksum(file_tasks.Store(str(bucket)), "gone") == (None,)
+
+
 def test_a_prefix_may_end_within_a_name(spark, bucket):
     for path in ["in/sales_1.csv", "in/sales_2/part.csv", "in/stock.csv"]:
         put_file(bucket, path, b"x")
@@ -76,17 +98,20 @@ def test_lines_can_be_read_in_a_code_page(spark, bucket):
 def test_blocks_share_out_the_lines_of_any_file(tmp_path_factory, content, block, peek):
     folder = tmp_path_factory.getbasetemp()
     put_file(folder, "generated", content)
-    store, size = file_tasks.Store(str(folder)), len(content)
+    size = len(content)
+    file = file_tasks.Store(str(folder)), "generated", size, None
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(file_tasks, "PEEK_BYTES", peek)
         blocks = [
-            file_tasks.measure_block(store, "generated", size, at, min(at + block, size), "utf-8")
+            file_tasks.measure_block(*file, at, min(at + block, size), "utf-8")
             for at in range(0, max(size, 1), block)
         ]
     expected = plain_lines(content)
-    assert all(decodable for *_, decodable in blocks) == (expected is not None)
+    assert any(problem for *_, problem in blocks) == (expected is None)
     if expected is not None:
-        read = [file_tasks.read_block(store, "generated", *span[:2], "utf-8")[0] for span in blocks]
+        blocks = [span for span in blocks if span[2]]
+        texts = [file_tasks.read_block(*file, *span[:2], "utf-8")[0] for span in blocks]
+        read = [text.decode().split("\n") for text in texts]
         assert [line for lines in read for line in lines] == expected
         assert [len(lines) for lines in read] == [count for _, _, count, _ in blocks]
 

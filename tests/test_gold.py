@@ -1,5 +1,6 @@
 import hashlib
 import json
+import re
 from datetime import date
 
 import pytest
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from starmill.errors import RunFailed, UnexpectedHeader
 from starmill.operators.fields import union_all
-from starmill.plans import dashboard, data_tests, gate, gold, master_data, silver
+from starmill.plans import dashboard, data_tests, gate, gold, marks, master_data, nightly, silver
 from tests.support import (
     at,
     bag,
     bronze_rows,
     feed_line,
+    files_read,
     interrupted_at,
+    interrupted_writing,
     plan_of,
     put_file,
     put_master_files,
@@ -62,24 +65,36 @@ def test_lookup_misses_get_the_unknown_key_and_are_logged(spark, warehouse, memb
     )
 
 
-def test_a_failed_build_leaves_gold_as_it_was(spark, warehouse, members):
+def recoded(members):
+    return members.withColumn("member_code", F.col("member_code") + 1)
+
+
+def countries_sold_in(warehouse):
+    return bag(dashboard.sales_from_gold(warehouse), "order_id", "country_name", "country_code")
+
+
+def test_a_build_that_dies_at_any_write_leaves_the_whole_old_star(spark, warehouse, members):
     gold.rebuild_gold(warehouse, silver_rows(spark, feed_line("1")), members, RUN_TIME)
-    with interrupted_at(warehouse.test_results):
-        gold.rebuild_gold(warehouse, silver_rows(spark, feed_line("2")), members.limit(0), RUN_TIME)
-    assert values(warehouse.fact.read(), "order_id") == ["1"]
-    assert values(warehouse.dimensions["country"].read(), "country_name") == ["Aland", "Unknown"]
+    orders, before = silver_rows(spark, feed_line("2")), gold.published_gold(warehouse)
+    stops = [interrupted_at(table) for table in (warehouse.fact, warehouse.test_results)]
+    stops += map(interrupted_writing, (warehouse.fact, warehouse.dimensions["channel"]))
+    for stop in stops:
+        with stop:
+            gold.rebuild_gold(warehouse, orders, recoded(members), RUN_TIME)
+        assert gold.published_gold(warehouse) == before
+    assert countries_sold_in(warehouse) == bag([("1", "Aland", 1)])
 
 
 def test_an_update_merges_only_new_orders_yet_equals_a_rebuild(spark, warehouse, members):
     def night(number, lines, lists=members, full_refresh=False):
-        run_time = at(f"2025-07-0{number}")
+        run_time, before = at(f"2025-07-0{number}"), warehouse.fact.current()
         warehouse.bronze.append(bronze_rows(spark, *lines, day=f"2025-07-0{number}"))
         silver.load_silver(warehouse, run_time, full_refresh)
         gold.draft_gold_update(warehouse, lists, run_time).publish()
         fact = warehouse.fact.current()
         rebuilt = gold.fact_rows(warehouse.silver.read(), gold.dimensions_of(lists))
         assert bag(fact.rows) == bag(rebuilt)
-        return values(fact.rows_added_after(fact.number - 1), "order_id")
+        return values(fact.only(lambda part: part not in before.parts).rows, "order_id")
 
     night(1, [feed_line("kept", "2025-01-05"), feed_line("moved", "2025-02-05")])
     assert night(2, [feed_line("moved", "2025-03-05"), feed_line("new")]) == ["moved", "new"]
@@ -88,15 +103,38 @@ def test_an_update_merges_only_new_orders_yet_equals_a_rebuild(spark, warehouse,
     assert night(4, [], fewer, full_refresh=True) == ["kept", "moved", "new"]
 
 
-def test_a_fact_lookup_prunes_months_and_pushes_its_filters(spark, warehouse, members):
+def test_a_failed_update_leaves_the_star_and_the_mark(spark, warehouse, members):
+    warehouse.bronze.append(bronze_rows(spark, feed_line("1")))
+    nightly.update_star(warehouse, members, at("2025-06-30"))
+    warehouse.bronze.append(bronze_rows(spark, feed_line("2", "2025-05-01")))
+    with interrupted_writing(warehouse.watermarks):
+        nightly.update_star(warehouse, recoded(members), RUN_TIME)
+    assert countries_sold_in(warehouse) == bag([("1", "Aland", 1)])
+    assert marks.read_mark(warehouse) == date(2025, 4, 1)
+    for _ in range(2):
+        nightly.update_star(warehouse, recoded(members), RUN_TIME)
+    assert countries_sold_in(warehouse) == bag([("1", "Aland", 2), ("2", "Aland", 2)])
+
+
+def test_every_reader_of_the_fact_opens_only_its_months(spark, warehouse, members):
     lines = [feed_line(str(month), f"2025-0{month}-15") for month in range(1, 5)]
     gold.rebuild_gold(warehouse, silver_rows(spark, *lines), members, RUN_TIME)
     first, last = date(2025, 2, 16), date(2025, 3, 15)
     found = gold.read_fact(warehouse, first, last, country_key=[KEY_OF_ONE])
     assert values(found, "order_id") == ["3"]
-    assert len(found.inputFiles()) == 2
     assert f"EqualTo(country_key,{KEY_OF_ONE})" in plan_of(found)
 
+    warehouse.create_views("gold")
+    readers = [
+        found,
+        dashboard.slice_sales(dashboard.sales_from_gold(warehouse), first, last, {}),
+        dashboard.all_charts(warehouse, first, last, {"country": ["Aland"]}),
+        spark.sql("SELECT * FROM gold_fact_sales WHERE order_month < DATE '2025-03-01'"),
+    ]
+    for rows in readers:
+        assert files_read(rows, warehouse.fact) == 2
+        assert re.search(r"PartitionFilters: \[.*order_month", plan_of(rows))
+
 
 def test_each_gold_test_finds_its_planted_fault(spark, warehouse, members):
     orders = silver_rows(spark, feed_line())
@@ -140,3 +178,15 @@ def test_a_failing_load_leaves_gold_unchanged_and_holds_back_no_other(spark, war
     (sample,) = json.loads(failure.details)["failing_rows"]
     assert (failure.test_name, failure.failure_count) == ("price_negative", 1)
     assert (sample["source_file"], sample["order_id"]) == ("bad.csv", "2")
+
+
+def test_the_gate_never_orphans_stored_facts_when_codes_change(spark, warehouse, members):
+    stored = silver_rows(spark, feed_line("1"), feed_line("lost", country="Nowhere"))
+    gold.rebuild_gold(warehouse, stored, members, RUN_TIME)
+    before = gold.published_gold(warehouse)
+    failing, clean = (silver_rows(spark, feed_line("2", price=price)) for price in ("-1", "1"))
+    gate.publish_valid_loads(warehouse, failing, recoded(members), RUN_TIME)
+    assert gold.published_gold(warehouse) == before
+    gate.publish_valid_loads(warehouse, clean, recoded(members), RUN_TIME)
+    expected = [("1", "Aland", 2), ("lost", "Unknown", -1), ("2", "Aland", 2)]
+    assert countries_sold_in(warehouse) == bag(expected)

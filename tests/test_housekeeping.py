@@ -1,18 +1,26 @@
+import shutil
+
 import pytest
 
 from starmill import schemas
 from starmill.plans import housekeeping
 from starmill.session import literal_rows
-from tests.support import at, interrupted_at, tuples, values
+from tests.support import at, interrupted_at, local_path, rewritten_partitions, tuples, values
 
 NOW = at("2025-07-01T02:00")
 
 
+def log(warehouse, **starts):
+    rows = [
+        (run_id, "night", "a", "run_gold", "success", start and at(start), None, None, None)
+        for run_id, start in starts.items()
+    ]
+    warehouse.task_runs.append(literal_rows(warehouse.spark, rows, schemas.TASK_RUNS))
+
+
 @pytest.fixture
-def logged(spark, warehouse):
-    for run_id, start in [("expired", "2025-04-01"), ("kept", "2025-04-03"), ("undated", None)]:
-        row = (run_id, "night", "a", "run_gold", "success", start and at(start), None, None, None)
-        warehouse.task_runs.append(literal_rows(spark, [row], schemas.TASK_RUNS))
+def logged(warehouse):
+    log(warehouse, expired="2025-04-01", kept="2025-04-03", undated=None)
     return warehouse
 
 
@@ -23,14 +31,28 @@ def test_a_stopped_purge_loses_nothing_and_a_second_purge_changes_nothing(logged
     for _ in range(2):
         housekeeping.purge_run_log(logged, NOW)
     assert values(logged.task_runs.read(), "run_id") == ["kept", "undated"]
-    assert logged.task_runs.current().number == 4
-
-
-def test_compaction_keeps_the_rows_and_frees_their_old_folders(logged):
-    housekeeping.compact_logs(logged, max_folders=2)
-    assert values(logged.task_runs.read(), "run_id") == ["expired", "kept", "undated"]
-    assert len(logged.task_runs.read().inputFiles()) == 1
-    assert len(housekeeping.unused_paths(logged)) == 3
+    assert logged.task_runs.current().number == 2
+
+
+def test_a_purge_drops_whole_days_unread_and_rewrites_only_the_cut_off_day(logged):
+    log(logged, just_before="2025-04-02T01:59:59", on_the_dot="2025-04-02T02:00")
+    before = logged.task_runs.current()
+    (expired,) = before.only(lambda part: part.partition == "2025-04-01").folders
+    for file in local_path(expired).glob("*.parquet"):
+        file.write_bytes(b"deliberately not Parquet any more")
+    housekeeping.purge_run_log(logged, NOW)
+    assert rewritten_partitions(before) == {"2025-04-01", "2025-04-02"}
+    assert values(logged.task_runs.read(), "run_id") == ["kept", "on_the_dot", "undated"]
+
+
+def test_gathering_keeps_the_rows_and_frees_their_old_folders(logged):
+    log(logged, later="2025-04-03T12:00")
+    housekeeping.gather_logs(logged, max_folders=1)
+    unused = housekeeping.unused_folders(logged)
+    for folder in unused:
+        shutil.rmtree(local_path(folder))
+    assert (len(unused), len(logged.task_runs.read().inputFiles())) == (2, 3)
+    assert values(logged.task_runs.read(), "run_id") == ["expired", "kept", "later", "undated"]
 
 
 def test_sql_can_read_every_table_by_name(spark, logged):

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from starmill.operators import joins
+from starmill.operators.key_filters import KeySet
 from starmill.queries.catalog import QUERIES
 from tests.datasets import AWKWARD, write_dataset
 from tests.support import assert_same_rows, run_sql
@@ -14,7 +15,7 @@ from tests.support import assert_same_rows, run_sql
 def everything_is_large(monkeypatch, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    for limited in (joins.as_lookup, joins.sized_for_join, joins.join_skewed):
+    for limited in (joins.as_lookup, joins.sized_for_join, joins.join_skewed, KeySet.__init__):
         monkeypatch.setattr(limited, "__defaults__", (*limited.__defaults__[:-1], 0))
 
 

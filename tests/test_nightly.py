@@ -3,11 +3,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.errors import RunFailed, RunStopped
-from starmill.plans import gold, marks
+from starmill import schemas
+from starmill.errors import MissingInput, RunFailed, RunStopped
+from starmill.plans import alerts, archive, gold, marks
 from starmill.plans.nightly import TASKS, run_nightly
+from starmill.session import literal_rows
 from starmill.streaming import files
-from tests.support import at, bag, feed_line, put_file, silver_rows, tuples, values
+from tests.support import (
+    at,
+    bag,
+    feed_line,
+    interrupted_writing,
+    put_file,
+    silver_rows,
+    tuples,
+    values,
+)
 
 FIRST_NIGHT, SECOND_NIGHT = at("2025-06-24T02:00"), at("2025-07-01T02:00")
 
@@ -80,3 +91,55 @@ def test_a_failed_gold_test_keeps_gold_and_the_mark(warehouse, bucket, members,
         run_nightly(warehouse, str(bucket), members, SECOND_NIGHT)
     for table in (warehouse.fact, warehouse.watermarks, *warehouse.dimensions.values()):
         assert table.current().number == 0
+
+
+def test_a_delivery_that_was_archived_twice_is_loaded_once(warehouse, bucket, members):
+    put_file(bucket, "source/a/sales.csv", [feed_line()])
+    for run_time in ("2025-06-26", "2025-06-27"):
+        archive.archive_new_files(warehouse, str(bucket), "source/", FIRST_NIGHT, at(run_time))
+    with pytest.raises(RunStopped):
+        run_nightly(warehouse, str(bucket), members, SECOND_NIGHT, stop_after="ingest_bronze")
+    assert warehouse.bronze.read().count() == 1
+
+
+def test_a_nameless_member_halts_the_night_unless_set_aside(spark, warehouse, bucket, members):
+    put_file(bucket, "source/a/sales.csv", [feed_line()])
+    nameless = [("country", 9, None), ("country", 1, None), ("region", 9, None)]
+    members = members.union(literal_rows(spark, nameless, schemas.MASTER_MEMBERS))
+    with pytest.raises(RunFailed, match="dimension_required"):
+        run_nightly(warehouse, str(bucket), members, SECOND_NIGHT)
+    assert warehouse.fact.current().number == warehouse.watermarks.current().number == 0
+    run_nightly(warehouse, str(bucket), members, SECOND_NIGHT, set_aside_nameless=True)
+    assert tuples(warehouse.nameless_members.read()) == nameless[:1]
+    assert warehouse.fact.read().count() == 1
+
+
+def test_alerts_go_on_while_the_load_is_down(warehouse, bucket, members):
+    put_file(bucket, "source/done/1.csv", [feed_line()], "2025-06-23T12:00")
+    run_nightly(warehouse, str(bucket), members, FIRST_NIGHT)
+    put_file(bucket, "source/stuck/1.csv", [feed_line("2", "2025-06-24")], "2025-06-24T12:00")
+    put_file(bucket, "source/stuck/2.csv", b"", "2025-06-26T01:00")
+    failing = at("2025-06-26T02:00")
+    with interrupted_writing(warehouse.fact):
+        run_nightly(warehouse, str(bucket), members, failing)
+    with pytest.raises(MissingInput):
+        run_nightly(warehouse, str(bucket / "unreachable"), members, SECOND_NIGHT)
+
+    listed = alerts.current_alerts(warehouse, SECOND_NIGHT)
+    assert tuples(listed, "kind", "subject", "size") == [("feed_stale", "stuck", 158)]
+    stored = warehouse.alerts.read()
+    assert bag(stored, "raised_at", "alert_kind", "waiting_files", "lag_hours") == bag(
+        [
+            *((night, "run_failed", None, None) for night in (failing, SECOND_NIGHT)),
+            (failing, "feed_stale", 2, 38),
+            (SECOND_NIGHT, "feed_stale", 2, 158),
+        ]
+    )
+
+
+def test_an_unfinished_failed_run_and_a_test_in_error_raise_alerts(spark, warehouse):
+    run = ("1", "night", "a", "run_gold", "failed", SECOND_NIGHT, None, None, None)
+    runs = literal_rows(spark, [run], schemas.TASK_RUNS)
+    tests = literal_rows(spark, [("ids", "error", None, None, SECOND_NIGHT)], schemas.TEST_RESULTS)
+    raised = alerts.collect_alerts(runs, tests, warehouse.freshness.read(), SECOND_NIGHT)
+    assert values(raised, "kind") == ["run_failed", "test_failed"]

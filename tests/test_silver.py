@@ -4,16 +4,19 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.errors import SchemaChanged
+from starmill.errors import RunFailed, SchemaChanged
 from starmill.operators.fields import union_all
 from starmill.operators.incremental import EPOCH
 from starmill.plans import feed, load_audits, marks, rejects, replay, silver
+from starmill.queries.dataset import read_table
 from tests.support import (
     at,
     bag,
     bronze_rows,
     feed_line,
     interrupted_at,
+    interrupted_writing,
+    rewritten_partitions,
     silver_rows,
     tuples,
     values,
@@ -81,15 +84,48 @@ def test_a_load_takes_orders_after_the_mark_and_can_be_repeated(loaded):
     ]
 
 
-@pytest.mark.parametrize("table", ["silver", "rejection_log", "watermarks"])
-def test_a_load_that_dies_at_any_table_is_finished_by_a_rerun(loaded, table):
-    with interrupted_at(getattr(loaded, table)):
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_a_load_that_dies_at_any_write_leaves_the_old_state(loaded, full_refresh):
+    before = bag(loaded.silver.read()), bag(loaded.rejection_log.read())
+    for interrupted in (interrupted_writing, interrupted_at):
+        for table in (loaded.silver, loaded.rejection_log):
+            with interrupted(table):
+                silver.load_silver(loaded, SECOND_RUN, full_refresh)
+            assert (bag(loaded.silver.read()), bag(loaded.rejection_log.read())) == before
+            assert marks.read_mark(loaded) == date(2025, 4, 10)
+    silver.load_silver(loaded, SECOND_RUN)
+    assert_second_night_loaded(loaded)
+
+
+def test_a_load_that_dies_before_the_mark_is_finished_by_a_rerun(loaded):
+    with interrupted_at(loaded.watermarks):
         silver.load_silver(loaded, SECOND_RUN)
     assert marks.read_mark(loaded) == date(2025, 4, 10)
     silver.load_silver(loaded, SECOND_RUN)
     assert_second_night_loaded(loaded)
 
 
+def test_correcting_the_latest_orders_leaves_other_months_untouched(spark, warehouse, sample_dir):
+    orders = read_table(spark, sample_dir, "silver_orders").dropna().dropDuplicates(["order_id"])
+    stored = warehouse.silver.replace(orders)
+    before, latest = warehouse.silver.current(), stored.orderBy(F.desc("order_date"), "order_id")
+    corrected = warehouse.silver.upsert(latest.limit(200), ["order_id"])
+    months = {str(day.replace(day=1)) for day in values(corrected, "order_date")}
+    assert rewritten_partitions(before) == months
+    assert len(months) < len(before.parts) / 5
+    assert bag(warehouse.silver.read()) == bag(stored)
+
+
+def test_a_load_that_is_tested_first_publishes_nothing_until_it_passes(spark, loaded):
+    unpriced = feed_line("unpriced", "2025-04-15", price="")
+    loaded.bronze.append(bronze_rows(spark, unpriced, day="2025-04-21"))
+    with pytest.raises(RunFailed, match="not_null_unit_price"):
+        silver.load_silver(loaded, SECOND_RUN, policy=silver.Policy(test_first=True))
+    assert values(loaded.silver.read(), "order_id") == ["changed", "old"]
+    silver.load_silver(loaded, SECOND_RUN, policy=silver.Policy(feed.STRICT, test_first=True))
+    assert values(loaded.silver.read(), "order_id") == ["changed", "new", "old"]
+
+
 def test_a_full_refresh_ignores_the_mark_and_never_lowers_it(loaded):
     marks.set_mark(loaded, date(2030, 1, 1), FIRST_RUN)
     silver.load_silver(loaded, SECOND_RUN, full_refresh=True)
@@ -120,14 +156,21 @@ def test_a_load_into_a_table_with_other_columns_writes_nothing(spark, warehouse,
     assert warehouse.rejection_log.current().number == warehouse.watermarks.current().number == 0
 
 
-def test_each_feed_advances_its_own_mark(spark, warehouse):
-    def load(run_time, **days):
-        lines = [bronze_rows(spark, feed_line(f + d, d), file=f"{f}/x") for f, d in days.items()]
-        return silver.load_silver_by_feed(warehouse, lines[0].union(lines[1]), run_time)
+def load_feeds(warehouse, run_time, **lines):
+    """Load some lines of each named feed under the feeds' own marks, testing them first."""
+    day = run_time.date().isoformat()
+    sent = (bronze_rows(warehouse.spark, *lines[f], day=day, file=f"source/{f}/x") for f in lines)
+    warehouse.bronze.append(union_all(sent))
+    silver.load_silver(warehouse, run_time, policy=silver.Policy(per_feed=True, test_first=True))
+    return warehouse.feed_loads.read()
+
 
-    load(FIRST_RUN, fast="2025-04-10", slow="2025-04-01")
-    report = load(SECOND_RUN, fast="2025-04-05", slow="2025-04-05")
-    assert bag(report, "source_name", "new_records", "late_records") == bag(
+def test_each_feed_advances_its_own_mark(warehouse):
+    first = {"fast": [feed_line("1", "2025-04-10")], "slow": [feed_line("2", "2025-04-01")]}
+    load_feeds(warehouse, FIRST_RUN, **first)
+    second = {"fast": [feed_line("3", "2025-04-05")], "slow": [feed_line("4", "2025-04-05")]}
+    report = load_feeds(warehouse, SECOND_RUN, **second)
+    assert bag(report, "source_name", "batch_rows", "late_rows") == bag(
         [("fast", 0, 1), ("slow", 1, 0)]
     )
     assert bag(warehouse.feed_watermarks.read()) == bag(
@@ -136,10 +179,28 @@ def test_each_feed_advances_its_own_mark(spark, warehouse):
     assert warehouse.silver.read().count() == 3
 
 
-def test_the_reject_history_takes_each_run_once(spark, warehouse):
-    for run_time, text in [(FIRST_RUN, "a"), (FIRST_RUN, "a"), (SECOND_RUN, "b")]:
-        rejects.append_history(warehouse, bronze_rows(spark, text), run_time)
-    assert bag(warehouse.reject_history.read(), "reject_id", "raw_data") == bag(enumerate("ab", 1))
+def test_a_failing_feed_is_held_back_alone_and_loads_once_it_is_corrected(warehouse):
+    bad = [feed_line("fine"), feed_line("wrong", price="-1")]
+    report = load_feeds(warehouse, FIRST_RUN, good=[feed_line("other")], bad=bad)
+    assert bag(report, "source_name", "status", "new_mark") == bag(
+        [("good", "published", date(2025, 4, 1)), ("bad", "held", EPOCH)]
+    )
+    assert values(warehouse.silver.read(), "order_id") == ["other"]
+    ((kind, name, text),) = tuples(warehouse.alerts.read(), "alert_kind", "source_name", "message")
+    assert (kind, name) == ("feed_held", "bad")
+    assert "unit_price_non_negative failed on 1 rows" in text and '"order_id":"wrong"' in text
+
+    report = load_feeds(warehouse, SECOND_RUN, bad=[feed_line("wrong")])
+    assert bag(report, "source_name", "status") == bag([("good", "empty"), ("bad", "published")])
+    assert values(warehouse.silver.read(), "order_id") == ["fine", "other", "wrong"]
+    assert warehouse.held_lines.read().isEmpty()
+
+
+def test_the_reject_history_takes_every_append_but_a_named_batch_once(spark, warehouse):
+    for text, batch in [("a", None), ("b", None), ("c", "named"), ("c", "named")]:
+        rejects.append_history(warehouse, bronze_rows(spark, text), FIRST_RUN, batch)
+    history = bag(warehouse.reject_history.read(), "reject_id", "raw_data")
+    assert history == bag(enumerate("abc", 1))
 
 
 def test_superseded_lines_of_one_huge_order_are_all_listed(spark):
@@ -196,3 +257,19 @@ class TestReplay:
             replay.replay_loads(warehouse, SECOND_RUN, days_per_commit=4)
         replay.replay_loads(warehouse, SECOND_RUN)
         assert self.outcome(warehouse) == expected
+        assert values(warehouse.rejection_log.read(), "raw_data") == ["junk"] * 6
+
+    def test_takes_lines_that_come_later_on_a_replayed_day(self, spark, warehouse):
+        def arrive(time, *lines):
+            warehouse.bronze.append(bronze_rows(spark, *lines, f"junk {time}", day=time))
+
+        arrive("2025-04-05T08:00", feed_line("morning", "2025-04-04"))
+        replay.replay_loads(warehouse, FIRST_RUN)
+        arrive("2025-04-05T20:00", feed_line("evening", "2025-04-05"), feed_line("late"))
+        arrive("2025-04-06T08:00", feed_line("next day", "2025-04-06"))
+        log = replay.replay_loads(warehouse, FIRST_RUN).orderBy("load_day")
+        assert tuples(log, "rejected", "late", "inserted") == [(2, 1, 2), (1, 0, 1)]
+
+        assert silver.load_silver(warehouse, SECOND_RUN).records == 0
+        assert values(warehouse.silver.read(), "order_id") == ["evening", "morning", "next day"]
+        assert warehouse.rejection_log.read().count() == 3

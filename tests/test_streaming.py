@@ -4,11 +4,22 @@ from decimal import Decimal
 import pytest
 
 from starmill import schemas
-from starmill.plans import housekeeping
+from starmill.plans import bronze
 from starmill.session import literal_rows
 from starmill.streaming import files, monitors, orders
 from starmill.streaming.runner import read_landing
-from tests.support import at, bag, bronze_rows, feed_line, interrupted_at, put_file, tuples, values
+from tests.support import (
+    at,
+    bag,
+    bronze_rows,
+    feed_line,
+    interrupted_at,
+    interrupted_writing,
+    put_file,
+    rewritten_partitions,
+    tuples,
+    values,
+)
 
 APRIL, MAY = date(2025, 4, 1), date(2025, 5, 1)
 
@@ -38,6 +49,37 @@ def test_each_file_loads_once_across_stops_and_repeated_notices(warehouse, bucke
     assert lines == bag([(1, "a"), (2, "b"), (1, "c")])
 
 
+def ingest(warehouse, bucket=None, **options):
+    """Run the file stream, after announcing what a bucket holds, and return bronze's lines."""
+    if bucket:
+        files.announce_arrivals(warehouse, str(bucket))
+    files.start_file_ingest(warehouse, **options).awaitTermination()
+    return values(warehouse.bronze.read(), "raw_line")
+
+
+def test_files_that_grew_or_vanished_after_their_notice_hold_up_no_other(warehouse, bucket):
+    for name, content in {"growing": b"one\ntw", "gone": b"x", "good": b"good"}.items():
+        put_file(bucket, f"source/a/{name}.csv", content)
+    files.announce_arrivals(warehouse, str(bucket))
+    put_file(bucket, "source/a/growing.csv", b"one\ntwo\nthree\n")
+    (bucket / "source/a/gone.csv").unlink()
+    assert ingest(warehouse) == ["good"]
+    assert values(bronze.skipped_files(warehouse), "problem") == ["changed", "missing"]
+    assert ingest(warehouse, bucket) == ["good", "one", "three", "two"]
+
+
+def test_a_file_delivered_again_is_loaded_again_and_corrects_its_orders(warehouse, bucket):
+    options = {"by_delivery_time": True, "keep_orders": True}
+    put_file(bucket, "source/a/sales.csv", [feed_line("1"), feed_line("2")])
+    ingest(warehouse, bucket, **options)
+    put_file(bucket, "source/a/sales.csv", [feed_line("1", units="7"), "junk"], "2025-06-26")
+    with interrupted_at(warehouse.live_orders):
+        ingest(warehouse, bucket, **options)
+    assert len(ingest(warehouse, bucket, **options)) == 4
+    assert bag(warehouse.live_orders.read(), "order_id", "units_sold") == bag([("1", 7), ("2", 2)])
+    assert values(warehouse.live_rejects.read(), "raw_data") == ["junk"]
+
+
 def test_the_file_stream_can_start_before_any_file_is_announced(warehouse):
     files.start_file_ingest(warehouse).awaitTermination()
     assert warehouse.bronze.read().isEmpty()
@@ -61,8 +103,9 @@ def test_a_correction_moves_revenue_once_despite_a_stop(spark, warehouse, member
 
     correction = feed_line("moved", "2025-05-01", "3", channel="Post")
     lines = deliver(bronze_rows(spark, correction, "junk", day="2025-05-02"))
-    with interrupted_at(getattr(warehouse, table)):
+    with interrupted_writing(getattr(warehouse, table)):
         run(lines)
+    assert values(warehouse.live_orders.read(), "order_date") == [APRIL, APRIL]
     run(lines)
     assert bag(warehouse.live_revenue.read()) == bag(
         [(APRIL, "Shop", 1, 2, None), (MAY, "Unknown", 1, 3, Decimal(30))]
@@ -70,16 +113,18 @@ def test_a_correction_moves_revenue_once_despite_a_stop(spark, warehouse, member
     assert values(warehouse.live_rejects.read(), "raw_data") == ["junk"]
 
 
-def test_compaction_disturbs_neither_totals_nor_a_repeated_batch(spark, warehouse, members):
-    for batch_id in (0, 1, 1):
-        lines = bronze_rows(spark, feed_line(str(batch_id)), "junk")
-        orders.apply_lines(warehouse, lines, batch_id)
-        for table in (warehouse.live_orders, warehouse.live_rejects):
-            housekeeping.compact(table, max_folders=1)
-        orders.refresh_revenue(warehouse, members)
-    assert tuples(warehouse.live_revenue.read()) == [(APRIL, "Shop", 2, 4, Decimal(40))]
+def test_a_batch_rewrites_only_its_months_and_can_be_repeated(spark, warehouse, members):
+    first = bronze_rows(spark, feed_line("april"), feed_line("may", "2025-05-01"), "junk")
+    orders.apply_lines(warehouse, first, 0, members)
+    before = warehouse.live_orders.current()
+    second = bronze_rows(spark, feed_line("may", "2025-05-01", "3"), "junk", day="2025-05-02")
+    for _ in range(2):
+        orders.apply_lines(warehouse, second, 1, members)
+    assert rewritten_partitions(before) == {str(MAY)}
+    assert bag(warehouse.live_revenue.read()) == bag(
+        [(APRIL, "Shop", 1, 2, Decimal(20)), (MAY, "Shop", 1, 3, Decimal(30))]
+    )
     assert warehouse.live_rejects.read().count() == 2
-    assert len(warehouse.live_rejects.current().folders) == 1
 
 
 def test_line_counts_survive_a_stop_without_counting_twice(spark, warehouse, deliver):

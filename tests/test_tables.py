@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from starmill.errors import ConcurrentWrite, SchemaChanged
 from starmill.schemas import DATE, INT, STRING, columns
 from starmill.session import literal_rows
-from starmill.sources.tables import ClusteredTable, Table
-from tests.support import bag, local_path, values
+from starmill.sources.tables import UNDATED, Layout, Pointer, Table, publish
+from tests.support import bag, files_read, local_path, rewritten_partitions, values
 
 PAIR = columns(key=STRING, value=INT)
+DATED = columns(day=DATE, key=STRING)
 
 
 @pytest.fixture
@@ -75,14 +76,16 @@ def test_upsert_replaces_every_row_of_a_key_and_keeps_null_keys(table, pairs):
     assert bag(table.read()) == bag(expected)
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, pairs):
-    one_file = pairs(("a", 1), ("b", 2)).coalesce(1)
-    table.replace(one_file.union(pairs(("c", 3), ("d", 4)).repartition(2)))
-    table.upsert(pairs(("a", 9)), ["key"])
-    changed = table.current()
-    assert bag(changed.rows_removed_after(1)) == bag([("a", 1), ("b", 2)])
-    assert bag(changed.rows_added_after(1)) == bag([("a", 9), ("b", 2)])
-    assert values(changed.rows, "value") == [2, 3, 4, 9]
+def test_tables_that_share_a_pointer_change_together_or_not_at_all(spark, warehouse, pairs):
+    pointer = Pointer(spark, warehouse.path("shared"))
+    one, other = (warehouse.table(name, PAIR, pointer) for name in ("one", "other"))
+    drafts = one.draft(pairs(("a", 1))), other.draft(pairs(("b", 2)))
+    other.replace(pairs(("c", 3)))
+    with pytest.raises(ConcurrentWrite):
+        publish(*drafts)
+    assert (values(one.read(), "key"), values(other.read(), "key")) == ([], ["c"])
+    publish(drafts[0], other.draft(pairs(("d", 4))))
+    assert (values(one.read(), "key"), values(other.read(), "key")) == (["a"], ["d"])
 
 
 def test_a_moved_table_keeps_its_rows(spark, table, pairs, tmp_path):
@@ -105,7 +108,7 @@ def test_other_columns_are_refused_before_anything_is_written(table, pairs, sele
     with pytest.raises(SchemaChanged, match=column) as refusal:
         table.upsert(pairs(("a", 2)).selectExpr(*selected), ["key"])
     assert refusal.value.columns == [column]
-    assert table.unused_paths() == []
+    assert len(table.folder.names("data")) == 1
     assert bag(table.read()) == bag([("a", 1)])
 
 
@@ -115,35 +118,36 @@ def test_adopted_data_is_never_changed(table, pairs, tmp_path):
     before = {file: file.read_bytes() for file in source.iterdir()}
     table.adopt(str(source))
     table.upsert(pairs(("a", 9)), ["key"])
-    table.remove_rows(F.col("value") == 2)
-    assert bag(table.read()) == bag([("a", 9), ("c", None)])
+    assert bag(table.read()) == bag([("a", 9), ("b", 2), ("c", None)])
     assert {file: file.read_bytes() for file in source.iterdir()} == before
 
 
-def test_removing_nothing_makes_no_new_version(table, pairs):
-    table.replace(pairs(("a", 1)))
-    table.remove_rows(F.col("value") > 1)
-    assert table.current().number == 1
-
-
-def test_a_table_does_without_its_unused_paths(table, pairs):
-    table.replace(pairs(("a", 1)))
-    table.append(pairs(("b", 2), ("c", 3)).repartition(2))
-    table.upsert(pairs(("a", 4), ("b", 5)), ["key"])
-    folder, file = map(local_path, table.unused_paths())
-    shutil.rmtree(folder)
-    file.write_bytes(b"deliberately not Parquet any more")
-    assert bag(table.read()) == bag([("a", 4), ("b", 5), ("c", 3)])
-
-
-def test_a_clustered_table_opens_only_the_months_asked_for(spark, tmp_path):
-    schema = columns(day=DATE, key=STRING)
-    table = ClusteredTable(spark, str(tmp_path), schema, "day", ["key"])
-    days = [date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 31), date(2025, 4, 1), None]
-    table.replace(literal_rows(spark, zip(days, "abcde"), schema))
-    table.upsert(literal_rows(spark, [(date(2025, 2, 20), "a")], schema), ["key"])
-
-    found = table.current().rows_of_months(date(2025, 2, 15), date(2025, 3, 1))
-    assert values(found, "key") == ["a", "b", "c"]
-    assert len(found.inputFiles()) == 3
-    assert values(table.read(), "key") == list("abcde")
+@pytest.fixture
+def monthly(spark, warehouse):
+    layout = Layout("month", lambda: F.trunc("day", "month"))
+    table = warehouse.table("monthly", DATED, Pointer(spark, warehouse.path("pointer")), layout)
+    days = [date(2025, 1, 31), date(2025, 1, 1), date(2025, 3, 31), date(2025, 4, 1), None]
+    table.replace(literal_rows(spark, zip(days, "abcde"), DATED))
+    return table
+
+
+def test_a_filter_on_the_partition_column_opens_only_those_months(monthly):
+    found = monthly.current().prunable_rows.where("month >= DATE '2025-03-01'")
+    assert values(found, "key") == ["c", "d"]
+    assert (files_read(found, monthly), files_read(monthly.read(), monthly)) == (2, 4)
+
+
+def test_upsert_rewrites_only_the_months_that_hold_its_keys(spark, monthly):
+    before, moved = monthly.current(), date(2025, 2, 20)
+    monthly.upsert(literal_rows(spark, [(moved, "a"), (moved, "e")], DATED), ["key"])
+    assert rewritten_partitions(before) == {"2025-01-01", "2025-02-01", UNDATED}
+    assert values(monthly.read(), "key") == list("abcde")
+    assert values(monthly.read().where(F.col("day") == moved), "key") == ["a", "e"]
+
+
+def test_only_a_month_with_too_many_folders_is_gathered(spark, monthly):
+    monthly.append(literal_rows(spark, [(date(2025, 4, 2), "f")], DATED))
+    before = monthly.current()
+    before.gathered(max_folders=1).publish()
+    assert rewritten_partitions(before) == {"2025-04-01"}
+    assert (len(monthly.current().parts), values(monthly.read(), "key")) == (4, list("abcdef"))
