@@ -30,7 +30,7 @@ from starmill.session import materialize
 ORDERS = (3, 4, 5, 6)
 HASH_BITS = 22
 MAX_FEATURES = 30_000
-MAX_FIT_ROWS = 50_000
+MAX_FIT_ROWS = 20_000
 
 # A ratio must differ from zero by this many standard errors for its n-gram to be a feature.
 SIGNIFICANCE = 3.0
@@ -123,9 +123,9 @@ def train_toxicity(
     buckets, ratios = _log_count_ratios(join_few(texts, marks, "doc_id"), orders, max_features)
     features = NgramFeatures(tuple(orders), buckets)
     chosen = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows))
-    sample = join_few(texts, chosen, "doc_id").select(
-        "doc_id", "y", per_text(features.of, "array<int>", "text").alias("features")
-    )
+    narrowest = "array<smallint>" if len(buckets) <= 1 << 15 else "array<int>"
+    present = per_text(features.of, "array<int>", "text").cast(narrowest).alias("features")
+    sample = join_few(texts, chosen, "doc_id").select("doc_id", "y", present)
     sample = sample.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     rows, truth = sample["features"].combine_chunks(), sample["y"].to_numpy()
     return ToxicityModel(features, *_fit(rows, truth, ratios, penalty))
