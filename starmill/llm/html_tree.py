@@ -173,7 +173,7 @@ class Page:
 
 def _tokens(html: str) -> Iterator[tuple[str, str | None, str]]:
     """(kind, tag, text) of the tags and texts. The text of a start tag is its attributes."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     position = 0
     while match := _MARKUP.search(html, position):
         if match.start() > position:
@@ -193,7 +193,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str | None, str]]:
 
 def _plain(text: str) -> str:
     """Resolve character references. Python refuses numbers of thousands of digits."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
 
 
 def _style_rules(sheet: str) -> dict[str, dict[str, str]]:

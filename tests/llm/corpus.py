@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "It's   Ünïcödé   spaced , isn't it?!  \n\n x'll 12345 é ́a",
-    "日本語のテキスト 😀😀 ΟΔΟΣ İstanbul \x00\x1c\x85 ﻿ end. ",
+    "It's   Ünïcödé\u00a0 \u2003spaced , isn't it?!  \n\n x'll 12345 e\u0301 \u0301a",
+    "日本語のテキスト 😀😀 ΟΔΟΣ İstanbul \x00\x1c\x85 \ufeff end. ",
     "<|endoftext|> a<|startoftext|>b.",
     "z" * 5000,
 ]

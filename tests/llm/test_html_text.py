@@ -11,12 +11,12 @@ from tests.llm.corpus import frame, stored
 from tests.support import bag, tuples
 
 LAYOUTS = {
-    "<h1>Top</h1><p>one  \n two<p>three<div>four</div>five": "Top\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>Top</h1><p>a  \n b<p>c<div>d</div>e": "Top\n\na b\n\nc\n\nd\ne",
     "a<b> b </b> <i>c</i>d<br>e<br><br>f</br>g</p>h": "a b cd\ne\n\nf\ng\n\nh",
     "1 < 2 &amp; 3&nbsp;&nbsp;&copy &#x41;&bogus;": "1 < 2 & 3  © A&bogus;",
     "<a title='>' href=\"<b>\">x</a><!-- <p>no --><?no?><![no]>y<a href='cut": "xy",
     "x<pre>\n  a\n\n  b\n</pre>y": "x\n\n  a\n\n  b\n\ny",
-    "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f</ul>": "- a\n- b\n  c\n  9. d\n  10. e\n- f",
+    "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f": "- a\n- b\n  c\n  9. d\n  10. e\n- f",
     "<ol reversed><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n6. c",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>d<p>e</blockquote>": "a\n  b\nc\n\n  d\n\n  e",
     "<span style='display:block'>a</span>b<div style='display: inline'>c</div>": "a\nbc",
@@ -57,7 +57,7 @@ HIDDEN = [
 ]
 
 MARKUP = "p div b a li ul ol table tr td caption thead h1 pre dd option button svg".split()
-SOUP = st.lists(st.sampled_from([f"<{end}{tag}>" for tag in MARKUP for end in ("", "/")] + [""] * 9))
+SOUP = st.lists(st.sampled_from([f"<{end}{tag}>" for tag in MARKUP for end in ("", "/")] + [""]))
 
 
 @pytest.mark.parametrize(("html", "text"), LAYOUTS.items())
@@ -91,7 +91,7 @@ def test_every_row_gives_a_row(spark):
     long = "<title> A\n &amp; B </title>" + "<p>word" * 50_000
     rows = [(1, None), (2, ""), (2, ""), (None, "x&#" + "9" * 5000), (3, long)]
     found = extract_text(frame(spark, rows, "page_id long, html string"))
-    expected = [(1, "", ""), (2, "", ""), (2, "", ""), (None, "", "x�")]
+    expected = [(1, "", ""), (2, "", ""), (2, "", ""), (None, "", "x\ufffd")]
     assert bag(found) == bag([*expected, (3, "A & B", "\n\n".join(["word"] * 50_000))])
 
 

@@ -38,7 +38,7 @@ def test_unseen_texts_of_every_language_are_recognised_in_any_case(spark, model)
 
 
 def test_a_text_without_letters_is_undetermined(spark, model):
-    texts = [None, "", " \n", "12 + 3 = ½ 😀", "́"]
+    texts = [None, "", " \n", "12 + 3 = ½ 😀", "\u0301"]
     assert identify(spark, model, texts) == [("und", 0.0)] * len(texts)
 
 

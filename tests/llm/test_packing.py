@@ -49,7 +49,8 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, lengths):
 
 def test_a_piece_takes_the_tightest_gap_and_sequences_hold_its_ids(spark):
     rows = [(len(ids), ids) for ids in (b"AAAAAAA", b"BBBBBB", b"cccc", b"ddd")]
-    placed = pack_pieces(frame(spark, [*rows, (None, b"?"), (0, b"")], "length long, ids binary"), 10)
+    rows += [(None, b"?"), (0, b"")]
+    placed = pack_pieces(frame(spark, rows, "length long, ids binary"), 10)
     assert placed.where("sequence_id IS NULL AND offset IS NULL").count() == 2
     sequences = bag(join_sequences(placed), "ids", "offsets")
     assert sequences == bag([(b"AAAAAAAddd", (0, 7)), (b"BBBBBBcccc", (0, 6))])

@@ -16,7 +16,7 @@ from starmill.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, frame, stored
 from tests.support import bag, tuples
 
-SIGNS = " \n\t\r\x0b\x1c\x85\xa0 .,!?'1aZé×|#Σİж日😀́"
+SIGNS = " \n\t\r\x0b\x1c\x85\xa0\u2003.,!?'1aZé×|#Σİж日😀\u0301"
 FRAGMENTS = [*SIGNS, "'s", "'ll", "  ", "the", "aaa", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 
@@ -30,7 +30,7 @@ def ranks_path():
 def by_ranks(ranks_path):
     lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def word_tokenizer():
 def encoders(ranks_path, by_ranks, word_tokenizer):
     return {
         Encoder(tokenizer_from_ranks(ranks_path).to_str(), by_word=True): by_ranks.encode_ordinary,
-        Encoder(word_tokenizer.to_str(), by_word=True): lambda text: word_tokenizer.encode(text).ids,
+        Encoder(word_tokenizer.to_str(), by_word=True): lambda s: word_tokenizer.encode(s).ids,
     }
 
 
@@ -76,8 +76,8 @@ def test_part_of_a_character_and_unknown_ids_decode_to_replacements(spark, codec
     rows = [(0, ids[:-1], "old"), (1, [ids[0], -1, 10**6, None], "old"), (2, None, "old")]
     decoded = codec.decode(frame(spark, rows, "n long, ids array<long>, text string"))
     assert tuples(decoded.orderBy("n"), "bytes", "text") == [
-        (by_ranks.decode_bytes(ids[:-1]), "a�"),
-        ("a���".encode(), "a���"),
+        (by_ranks.decode_bytes(ids[:-1]), "a\ufffd"),
+        ("a\ufffd\ufffd\ufffd".encode(), "a\ufffd\ufffd\ufffd"),
         (b"", ""),
     ]
 

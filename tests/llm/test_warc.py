@@ -59,13 +59,14 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, bucket):
 def test_foreign_segments_are_ordered_and_verified_and_damage_is_reported(spark, bucket):
     good = segments("good")
     put_file(bucket, "a.warc", b"".join(good[:5:-1] + segments("gap")[::11] + segments("long", 1)))
-    put_file(bucket, "deep/b.warc.gz", b"".join(map(gzip.compress, good[:8] + segments("cut")[:-1])))
+    put_file(bucket, "in/b.warc.gz", b"".join(map(gzip.compress, good[:8] + segments("cut")[:-1])))
     unfinished = record(CHUNKED + BODY[:12], Record_ID="unfinished")
     put_file(bucket, "c.warc", unfinished + record(b"x" * 50, Record_ID="torn")[:-20])
     put_file(bucket, "d.warc.gz", b"not gzip")
     put_file(bucket, "notes.txt", b"not an archive")
 
-    found = tuples(read_archives(spark, str(bucket)), "record_id", "http_status", "payload", "error")
+    records = read_archives(spark, str(bucket))
+    found = tuples(records, "record_id", "http_status", "payload", "error")
     assert bag((*row[:3], row[3] and row[3][:20]) for row in found) == bag(
         [
             ("good", 404, b"abc0123456789", None),
