@@ -210,8 +210,11 @@ def _minimize(function: Callable, point: np.ndarray, steps: int = 300, memory: i
 
 
 def _sums(rows: pa.ListArray, weights: np.ndarray) -> np.ndarray:
-    owners = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
-    return np.bincount(owners, weights[rows.flatten().to_numpy()], len(rows))
+    """The sum of each row's weights."""
+    sizes, sums = rows.value_lengths().to_numpy(), np.zeros(len(rows))
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    sums[sizes > 0] = np.add.reduceat(weights.take(rows.flatten().to_numpy()), starts)
+    return sums
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
