@@ -98,8 +98,9 @@ def write_silver(
 
     orders, companions = feed.winning_orders(lines, policy.rules), [held.emptied()]
     if policy.per_feed:
-        judge = partial(feed_batches.judge, warehouse, lines, orders, run_time, policy.prefix)
-        orders, companions, applied = judge(ignore_marks=rebuild, test=policy.test_first)
+        orders, companions, applied = feed_batches.judge(
+            warehouse, lines, orders, run_time, policy.prefix, rebuild, policy.test_first
+        )
     elif not rebuild:
         orders = orders.where(is_new("order_date", mark))
     (draft, batch), log = run_together(

@@ -80,15 +80,23 @@ def checksum(store: Store, path: str) -> tuple[str | None]:
     return (digest.hexdigest(),)
 
 
-def copy(store: Store, path: str, archive: Store, target: str) -> tuple:
-    """Copy a file and return (size, SHA-256, None), or (None, None, what went wrong)."""
+def copy(
+    store: Store, path: str, size: int, micros: int | None, archive: Store, target: str
+) -> tuple:
+    """Copy a listed file and return (size, SHA-256, None), or (None, None, what went wrong)."""
+
+    def as_listed() -> Iterator[bytes]:
+        yield from store.chunks(path)
+        if store.departure(path, size, micros):
+            raise OSError(f"{path} has changed since it was listed")
+
     try:
-        return *_copy_verified(store, path, archive, target), None
+        return *_copy_verified(as_listed(), path, archive, target), None
     except (OSError, pa.ArrowException) as error:
         return None, None, str(error) or type(error).__name__
 
 
-def _copy_verified(store: Store, path: str, archive: Store, target: str) -> tuple[int, str]:
+def _copy_verified(chunks: Iterator, path: str, archive: Store, target: str) -> tuple[int, str]:
     """The copy gets its name only after it was read back intact, so a stop leaves no half copy.
 
     An identical file under that name is what an earlier attempt of this task left, and is kept.
@@ -99,7 +107,7 @@ def _copy_verified(store: Store, path: str, archive: Store, target: str) -> tupl
     archive.fs.create_dir(archive.base + folder)
     try:
         with archive.fs.open_output_stream(archive.base + partial, compression=None) as output:
-            for chunk in store.chunks(path):
+            for chunk in chunks:
                 digest.update(chunk)
                 size += output.write(chunk)
         expected = (digest.hexdigest(),)

@@ -72,10 +72,12 @@ def copy_files(files: DataFrame) -> DataFrame:
     """Copy each file to ``target`` under ``target_root`` when the result is computed.
 
     Adds ``copied_bytes`` and ``sha256``, or ``error`` for a file that failed; the others go on.
-    Each copy is verified, nothing is overwritten, and a retried task reports the same outcome.
+    Each copy is verified, nothing is overwritten, and a retried task reports the same outcome. A
+    file that has changed since it was listed fails, as its copy could be torn.
     """
     outcome = columns(copied_bytes=BIGINT, sha256=STRING, error=STRING)
-    inputs = ["root", "path", "target_root", "target"]
+    inputs = [*_AS_LISTED, "target_root", "target"]
+    files = files.withColumn("micros", F.unix_micros("modified_at"))
     return _for_each(files, F.col("size"), file_tasks.copy, inputs, outcome)
 
 

@@ -123,16 +123,23 @@ def test_a_copy_is_identical_and_a_retry_reports_the_same(tmp_path_factory, cont
     put_file(folder, "original", content)
     store = file_tasks.Store(str(folder))
     for _ in range(2):
-        outcome = file_tasks.copy(store, "original", store, "out/copy.gz")
+        outcome = file_tasks.copy(store, "original", len(content), None, store, "out/copy.gz")
         assert outcome == (len(content), hashlib.sha256(content).hexdigest(), None)
     assert [file.read_bytes() for file in (folder / "out").iterdir()] == [content]
 
 
+def test_a_file_that_grew_since_it_was_listed_is_not_archived(bucket):
+    put_file(bucket, "original", b"longer by now")
+    store = file_tasks.Store(str(bucket))
+    assert "has changed" in file_tasks.copy(store, "original", 3, None, store, "out/copy")[2]
+    assert list((bucket / "out").iterdir()) == []
+
+
 def test_a_copy_never_overwrites(bucket):
     put_file(bucket, "original", b"new")
     put_file(bucket, "out/copy", b"old")
     store = file_tasks.Store(str(bucket))
-    assert "already exists" in file_tasks.copy(store, "original", store, "out/copy")[2]
+    assert "already exists" in file_tasks.copy(store, "original", 3, None, store, "out/copy")[2]
     assert [file.read_bytes() for file in (bucket / "out").iterdir()] == [b"old"]
 
 
@@ -143,5 +150,5 @@ def test_a_copy_that_reads_back_differently_fails_and_leaves_nothing(bucket):
 
     put_file(bucket, "original", b"abc")
     source, archive = file_tasks.Store(str(bucket)), FlakyStore(str(bucket))
-    assert "checksum" in file_tasks.copy(source, "original", archive, "out/copy")[2]
+    assert "checksum" in file_tasks.copy(source, "original", 3, None, archive, "out/copy")[2]
     assert list((bucket / "out").iterdir()) == []
