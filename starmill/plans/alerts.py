@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.functions import times
-from starmill.functions.paths import SOURCE_PREFIX, feed_below
+from starmill.functions.paths import FEED_SUFFIX, SOURCE_PREFIX, feed_below
 from starmill.operators.fields import union_all
 from starmill.operators.joins import join_null_safe
 from starmill.plans import bronze, monitoring
@@ -116,16 +116,20 @@ def _feed_states(
 ) -> DataFrame:
     """For each feed: its latest file, the latest load of it that gold has, and what gold lacks."""
     archived = warehouse.file_log.read().where(F.col("status") == "success")
-    files = archived.select("source_filename", "source_modified_at", "file_size_bytes")
+    logged = ["source_filename", "source_modified_at", "file_size_bytes", "bronze_path"]
+    copies = archived.select(*logged).toDF(*bronze.DELIVERY, "path")
+    files = copies.drop("path")
     if delivered is not None:
-        files = files.union(delivered.select("path", "modified_at", "size"))
-    files = bronze.feed_files(files.toDF("path", "modified_at", "size")).toDF(*bronze.DELIVERY)
-    files = files.where(F.col("delivered_at") <= times.instant(as_of)).distinct()
+        files = files.union(bronze.as_deliveries(delivered).select(*bronze.DELIVERY))
+    is_feed = F.col("source_file").endswith(FEED_SUFFIX)
+    files = files.where(is_feed & (F.col("delivered_at") <= times.instant(as_of))).distinct()
 
     batches_in_gold = bronze.Bookmark.of(warehouse.fact.current()).batches
     in_gold = bronze.settled_deliveries(warehouse).where(F.col("bronze_batch") < batches_in_gold)
     held = warehouse.held_lines.read().select("source_file", "ingested_at").distinct()
     in_gold = in_gold.join(held, held.columns, "left_anti")
+    # A copy that was loaded under its own path stands for the delivery that it was made from.
+    in_gold = in_gold.unionByName(in_gold.drop(*bronze.DELIVERY).join(copies, "path"))
     waits_since = F.when(F.isnull("bronze_batch"), F.col("delivered_at"))
     feeds = files.join(in_gold, bronze.DELIVERY, "left")
     return feeds.groupBy(feed_below("source_file", prefix).alias("source_name")).agg(

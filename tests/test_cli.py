@@ -1,9 +1,9 @@
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from starmill import cli, schemas
-from starmill.plans import extracts, marks
+from starmill.plans import alerts, extracts, marks
 from starmill.session import literal_rows
 from tests.support import (
     EXTRACT_HEADER,
@@ -41,6 +41,8 @@ def test_the_layers_can_be_loaded_one_command_at_a_time(run, warehouse, bucket):
     for command in ("test-silver", "build-gold", "test-gold", "refresh-dashboard", "purge-logs"):
         assert run(command) == 0
     assert marks.read_mark(warehouse) == date(2025, 4, 1)
+    alerts.check_freshness(warehouse, datetime.now(UTC))
+    assert warehouse.alerts.read().isEmpty()
     assert tuples(warehouse.dashboard_rollup.read(), "country", "total_revenue") == [("Aland", 20)]
 
 
