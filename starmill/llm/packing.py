@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmill.errors import StarmillError
 from starmill.operators.ordering import number_rows
 from starmill.schemas import BIGINT, BOOLEAN, columns
-from starmill.session import freeze, literal_rows, materialize
+from starmill.session import literal_rows, materialize
 
 _SIZE_CLASS = columns(size=BIGINT, is_piece=BOOLEAN, seats=BIGINT, depth_shift=BIGINT)
 
@@ -78,7 +78,8 @@ def _place(items: DataFrame, capacity: int) -> DataFrame:
         classes = literal_rows(spark, _size_classes(waiting, gaps, shortest), _SIZE_CLASS)
         matched = _sweep(state.unionByName(admitted).unionByName(empty), classes)
         too_tight = state.where(size < shortest).withColumn("sequence_id", F.col("item"))
-        outcome = freeze(_settle(matched.unionByName(too_tight), capacity))
+        # A checkpoint would carry the plan's constraints along, which double with every pass.
+        outcome = materialize(_settle(matched.unionByName(too_tight), capacity))
         is_placed = is_piece & F.col("sequence_id").isNotNull()
         places = places.unionByName(outcome.where(is_placed).select(*places.columns))
         state = outcome.where(~is_placed & (size > 0)).select(*items.columns)
