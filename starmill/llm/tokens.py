@@ -3,11 +3,12 @@
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,12 +16,15 @@ from starmill.llm.texts import cut_bytes, expand_ranges, flat_bytes, id_and_text
 
 ID_TYPE = np.dtype("<u4")
 
-# What one task remembers of the words it has tokenized.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_WORD_CHARS = 40
+# How much text is encoded at once, and how much of the words it has seen a task remembers.
+ENCODE_BYTES = 3 << 20
+REMEMBERED_BYTES = 8 << 20
 
 # The library needs some hundred bytes per token, so it is given little text at a time.
-CALL_CHARS = 64 << 10
+CALL_BYTES = 4 << 10
+
+# The code points of the Latin, Greek and Cyrillic alphabets.
+ALPHABETS = range(0x500)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,8 +36,8 @@ class Encoder:
     """A tokenizer for the length of one task.
 
     With ``by_word``, texts are cut at the edges of words and each distinct word is tokenized only
-    once. That gives the same ids several times faster, for tokenizers whose split pattern ends a
-    token at white space and between a letter and punctuation, and that add no prefix space.
+    once. That gives the same ids many times faster, for tokenizers that add no prefix space and
+    whose split pattern ends a token at white space and takes a run of letters whole and alone.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -43,51 +47,92 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the ``len + 1`` positions between the texts."""
+        if not self._by_word:
+            ids, bounds = flat_bytes(_packed_ids(self._tokenizer, texts))
+            return ids.view(ID_TYPE), bounds // ID_TYPE.itemsize
         content, bounds = flat_bytes(texts)
-        is_cut = _word_edges(content) if self._by_word else np.zeros(len(content) + 1, bool)
+        is_cut = _word_edges(content)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        parts = cut_bytes(content, cuts).dictionary_encode()
-        packed = self._packed_ids(parts.dictionary.cast(pa.string()).to_pylist())
-        ids, part_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(parts.indices))
-        return ids.view(ID_TYPE), part_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-
-    def _packed_ids(self, parts: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, parts))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._tokenize([parts[place] for place in missing])):
-            packed[place] = ids
-            if len(self._known) < REMEMBERED_WORDS and len(parts[place]) <= REMEMBERED_WORD_CHARS:
-                self._known[parts[place]] = ids
-        return packed
-
-    def _tokenize(self, parts: list[str]) -> Iterator[bytes]:
-        for some in spans(np.fromiter(map(len, parts), np.int64), CALL_CHARS):
-            encodings = self._tokenizer.encode_batch_fast(parts[some], add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            bounds = np.cumsum([0, *map(len, lists)]) * ID_TYPE.itemsize
-            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            yield from cut_bytes(ids, bounds).to_pylist()
+        words = cut_bytes(content, cuts).dictionary_encode()
+        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. New ones are remembered while there is room."""
+        met = pc.index_in(self._known_words, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(met) + np.arange(len(new))
+        words = pa.concat_arrays([self._known_words, new])
+        packed = pa.concat_arrays([self._known_ids, self._new_ids(new)])
+        if words.nbytes <= REMEMBERED_BYTES:
+            self._known_words, self._known_ids = words, packed
+        return packed.take(places)
+
+    def _new_ids(self, words: pa.Array) -> pa.Array:
+        """Plain runs of letters go straight to the model. Normalising and splitting cost most."""
+        words, spelling = words.cast(pa.string()), self._spelling
+        letters = "".join(map(chr, spelling)).strip()
+        is_plain = pc.match_substring_regex(words, rf"\A ?[{letters}]+\z")
+        lines = "\n".join(["", *words.filter(is_plain).to_numpy(zero_copy_only=False)])
+        spelled = pa.array(lines.translate(spelling).split("\n"))[1:].dictionary_encode()
+        model_alone = Tokenizer(self._tokenizer.model)
+        plain = _packed_ids(model_alone, spelled.dictionary).take(spelled.indices)
+        others = _packed_ids(self._tokenizer, words.filter(pc.invert(is_plain)))
+        return pa.concat_arrays([others, plain]).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model gets to see a space before a word, and each letter within a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+        seen = {point: pieces(f"a{chr(point)}a") for point in ALPHABETS if chr(point).isalpha()}
+        letters = {point: found[0][1:-1] for point, found in seen.items() if len(found) == 1}
+        return {ord(" "): pieces(" a")[0][:-1], **letters}
+
+
+def _packed_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The ids of each text as one binary value."""
+    packed = [pa.array([], pa.binary())]
+    for some in spans(pc.binary_length(texts).to_numpy(), CALL_BYTES):
+        given = texts[some].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(given) + 1))
+        packed.append(cut_bytes(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize))
+    return pa.concat_arrays(packed)
 
 
 def _word_edges(content: np.ndarray) -> np.ndarray:
     """For each of the ``len + 1`` positions in UTF-8 bytes, whether a token surely ends there.
 
-    Only ASCII neighbours are trusted, because any other byte may be part of a Unicode space.
+    Only ASCII and the letters of Latin-1 are trusted, as any other byte may be part of a space.
     """
 
-    def among(characters: str) -> np.ndarray:
-        return np.isin(np.arange(256), list(characters.encode())).take(content)
+    def among(characters: bytes) -> np.ndarray:
+        table = bytes(byte in characters for byte in range(256))
+        return np.frombuffer(text.translate(table), bool)
 
-    visible = (content > 0x20) & (content < 0x7F)
+    text = content.tobytes()
+    visible, white = (content > 0x20) & (content < 0x7F), among(string.whitespace.encode())
+    ends_letter = among(string.ascii_letters.encode()).copy()
+    ends_letter[1:] |= (content[:-1] == 0xC3) & ~among("×÷".encode())[1:]
+    # Special tokens are written like <|this|>, and must stay in one piece.
+    sign = among(string.punctuation.replace("|", "").encode())
     edges = np.zeros(len(content) + 1, bool)
-    edges[1:-1] = visible[:-1] & among(string.whitespace)[1:]
-    edges[1:-1] |= among(string.ascii_letters)[:-1] & among(".,;:!?")[1:]
-    edges[:-2] |= (content[:-1] == 0x20) & visible[1:]
+    edges[1:-1] = (visible | ends_letter)[:-1] & white[1:]
+    edges[1:-1] |= ends_letter[:-1] & sign[1:]
+    edges[:-2] |= (content[:-1] == ord(" ")) & visible[1:]
+    edges[2:-1] |= visible[:-2] & (content[1:-1] == ord("\n")) & visible[2:]
     return edges
 
 
@@ -112,7 +157,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for rows in slices(batches):
+        for rows in slices(batches, ENCODE_BYTES):
             encoder = encoder or Encoder(definition.value, by_word)
             ids, bounds = encoder.encode(rows["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
