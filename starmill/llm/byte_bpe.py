@@ -13,13 +13,15 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from starmill.llm.texts import cut_bytes, flat_bytes, id_and_text, slices, spans
-from starmill.llm.tokens import Encoder
+from starmill.llm.tokens import ENCODE_BYTES, Encoder
 
 # The usual split pattern of byte-level vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 DECODE_TOKENS = 1 << 20
 
+_BYTES = StructField("bytes", BinaryType())
+
 
 def byte_characters() -> list[str]:
     """The visible character that stands for each byte in a vocabulary.
@@ -70,38 +72,49 @@ class ByteBpe:
             for token, rank in tokenizer.get_vocab().items()
         }
         # One entry more than there are ids: the last stands for every id outside the vocabulary.
-        token_bytes = [spelled.get(rank, "�".encode()) for rank in range(max(spelled) + 2)]
+        token_bytes = [spelled.get(rank, "\ufffd".encode()) for rank in range(max(spelled) + 2)]
         self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
         self._token_bytes = spark.sparkContext.broadcast(pa.array(token_bytes, pa.large_binary()))
         self._by_word = pattern == SPLIT_PATTERN
 
     def encode(
-        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", offsets: bool = True
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        offsets: bool = True,
+        round_trip: bool = False,
     ) -> DataFrame:
         """``doc_id`` and the ``ids`` of each row's whole text, without special tokens.
 
         With ``offsets``, ``starts`` and ``ends`` give each token's characters in the text. Tokens
-        that share the bytes of one character all cover that character. A null or empty text has no
-        tokens. Rows are encoded one by one, so null and repeated ids pass through.
+        that share the bytes of one character all cover that character. With ``round_trip``, the
+        same task also decodes the ids into ``bytes``.
+
+        A null or empty text has no tokens. Rows are encoded one by one, so null and repeated ids
+        pass through, and no rows give no rows.
         """
         definition, token_bytes, by_word = self._definition, self._token_bytes, self._by_word
         texts = id_and_text(docs, id_col, text_col)
-        names = ["ids", "starts", "ends"] if offsets else ["ids"]
+        listed = ["ids", "starts", "ends"] if offsets else ["ids"]
+        added = [StructField(name, ArrayType(IntegerType())) for name in listed]
+        schema = StructType([texts.schema["doc_id"], *added, *[_BYTES] * round_trip])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, token_sizes = None, pc.binary_length(token_bytes.value).to_numpy()
-            for rows in slices(batches):
+            token_sizes = pc.binary_length(token_bytes.value).to_numpy().astype(np.int32)
+            encoder = None
+            for rows in slices(batches, ENCODE_BYTES):
                 encoder = encoder or Encoder(definition.value, by_word)
                 ids, bounds = encoder.encode(rows["text"])
                 places = _character_spans(rows["text"], token_sizes[ids], bounds) if offsets else ()
                 lists = [
-                    pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
+                    pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int32))
                     for values in (ids, *places)
                 ]
-                yield pa.record_batch([rows["doc_id"], *lists], ["doc_id", *names])
+                decoded = [_spelled(lists[0], token_bytes.value)] if round_trip else []
+                yield pa.record_batch([rows["doc_id"], *lists, *decoded], schema.names)
 
-        added = [StructField(name, ArrayType(IntegerType())) for name in names]
-        return texts.mapInArrow(run, StructType([texts.schema["doc_id"], *added]))
+        return texts.mapInArrow(run, schema)
 
     def decode(self, rows: DataFrame, ids_col: str = "ids") -> DataFrame:
         """Replace a column of ids by the ``bytes`` they spell and by those bytes as ``text``.
@@ -115,27 +128,33 @@ class ByteBpe:
         rows = rows.drop(*{"bytes", "text"} - {ids_col})
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = token_bytes.value
             for batch in batches:
-                sizes = batch[ids_col].value_lengths().fill_null(0).to_numpy()
-                for some in spans(sizes, DECODE_TOKENS):
-                    ids = batch[ids_col][some].flatten().fill_null(-1).to_numpy()
-                    known = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)
-                    content, token_bounds = flat_bytes(table.take(known))
-                    joined = cut_bytes(content, token_bounds[np.append(0, np.cumsum(sizes[some]))])
-                    yield batch[some].append_column("bytes", joined).drop_columns(ids_col)
-
-        schema = StructType([*rows.drop(ids_col).schema, StructField("bytes", BinaryType())])
-        decoded = rows.mapInArrow(run, schema)
+                for some in spans(_lengths(batch[ids_col]), DECODE_TOKENS):
+                    spelled = _spelled(batch[ids_col][some], token_bytes.value)
+                    yield batch[some].append_column("bytes", spelled).drop_columns(ids_col)
+
+        decoded = rows.mapInArrow(run, StructType([*rows.drop(ids_col).schema, _BYTES]))
         return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
 
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _spelled(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    """The bytes of each list of ids."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = np.where((ids >= 0) & (ids < len(token_bytes)), ids, len(token_bytes) - 1)
+    content, token_bounds = flat_bytes(token_bytes.take(known))
+    return cut_bytes(content, token_bounds[np.append(0, np.cumsum(_lengths(lists)))])
+
+
 def _character_spans(
     texts: pa.Array, token_sizes: np.ndarray, token_bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each token's first character and the one after its last, counted within its own text."""
     content, text_bounds = flat_bytes(texts)
-    begun = np.append(0, np.cumsum(content & 0xC0 != 0x80))
+    begun = np.cumsum(np.append(False, content & 0xC0 != 0x80), dtype=np.int32)
     before_text = np.repeat(begun[text_bounds[:-1]], np.diff(token_bounds))
-    ends = np.cumsum(token_sizes)
+    ends = np.cumsum(token_sizes, dtype=np.int32)
     return begun[ends - token_sizes + 1] - 1 - before_text, begun[ends] - before_text

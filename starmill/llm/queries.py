@@ -74,13 +74,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every text with the multilingual byte vocabulary and decode the ids again."""
+    """Encode every text with the multilingual byte vocabulary and decode the ids again.
+
+    ``n_chars`` is where the offsets say that the last token ends.
+    """
     codec = ByteBpe(spark, tokenizer_file(BYTE_VOCABULARY))
-    encoded = codec.encode(read_table(spark, data_dir, "documents"), offsets=False)
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
-    decoded = codec.decode(encoded.withColumns(digests))
-    return decoded.select("doc_id", *digests, F.sha2("bytes", 256).alias("decoded_sha256"))
+    return codec.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("ends", F.lit(-1))).cast("long").alias("n_chars"),
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ def slices(
     for batch in batches:
         for rows in spans(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[rows]
+        # Spark keeps idle Python workers alive, and with them all memory that was not handed back.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def spans(sizes: np.ndarray, limit: int) -> list[slice]:

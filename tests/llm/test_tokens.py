@@ -86,7 +86,8 @@ def test_the_sample_has_the_digests_of_another_encoder(spark, sample_dir, by_ran
     def described(doc_id, text):
         ids = by_ranks.encode_ordinary(text)
         listed = ",".join(map(str, ids))
-        return doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (listed, text))
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (listed, text))
+        return doc_id, len(ids), *digests, len(text)
 
     expected = [described(*row) for row in stored(sample_dir, "documents", "doc_id", "text")]
     assert bag(queries.token_round_trip(spark, sample_dir)) == bag(expected)
