@@ -28,7 +28,7 @@ FLOOD_SLACK = 0.05
 class GraphSearch:
     """How the graphs are built and searched.
 
-    A search starts with ``first_beam`` and doubles it until ``audit_queries`` of its own queries
+    A search starts with ``first_beam`` and doubles it until audits of ``audit_queries`` queries
     reach ``min_recall``. If no beam up to ``max_beam`` does, it compares with the whole shard.
     """
 
@@ -188,25 +188,36 @@ def _candidate_pairs(graphs: list[Graph], threshold: float, search: GraphSearch)
 def audited_beam(asking: Graph, asked: Graph, threshold: float, search: GraphSearch) -> int | None:
     """The narrowest beam whose recall passes, or ``None`` if only brute force will do.
 
-    Links are too rare for a sample to rely on, so the audit also asks for each query's nearest
-    point, however far. Link recall is averaged over queries, so a dense cluster hides no misses.
+    A sample of the queries must find the links that brute force gives it. That recall is averaged
+    over queries, so a dense cluster hides no misses. Links may be too rare for a sample to hold
+    any, so probes set exactly at the threshold from sampled points must find those points too.
     """
     sample = np.arange(len(asking.points))[-search.audit_queries :]
-    truth = _similarities(asking, sample, asked, threshold, None)
+    links = _similarities(asking, sample, asked, threshold, None) >= threshold
     if asking is asked:
-        truth[np.arange(len(sample)), sample] = -np.inf
-    links = truth >= threshold
+        links[np.arange(len(sample)), sample] = False
+    targets = np.arange(len(asked.points))[-search.audit_queries :]
+    probes = _turned_away(asked.points[targets], threshold)
     has_links, beam = links.any(axis=1), search.first_beam
     while beam <= search.max_beam:
         reached = _similarities(asking, sample, asked, threshold, beam) > -np.inf
-        nearest = reached[np.arange(len(sample)), truth.argmax(axis=1)]
         shares = (reached & links).sum(axis=1)[has_links] / links.sum(axis=1)[has_links]
-        if all(recall.sum() >= search.min_recall * len(recall) for recall in (nearest, shares)):
+        probed = asked.nearby(probes, threshold - FLOOD_SLACK, beam)
+        hits = probed[np.arange(len(targets)), targets] > -np.inf
+        if all(recall.sum() >= search.min_recall * len(recall) for recall in (hits, shares)):
             return beam
         beam *= 2
     return None
 
 
+def _turned_away(points: np.ndarray, cosine: float) -> np.ndarray:
+    """For each point, a unit vector in a random direction that has this cosine with it."""
+    aside = np.random.default_rng(0).normal(size=points.shape)
+    aside -= points * np.einsum("nd,nd->n", aside, points)[:, None]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return (cosine * points + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
+
+
 def _similarities(
     asking: Graph, block: np.ndarray, asked: Graph, threshold: float, beam: int | None
 ) -> np.ndarray:
