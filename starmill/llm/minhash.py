@@ -3,17 +3,15 @@
 Documents whose signatures agree in a whole band share a bucket. Two members of a bucket are linked
 if their whole signatures agree well enough and their full shingle sets confirm it.
 
-A bucket can hold a third of the corpus, so its pairs are never listed. First every member is tried
-against the bucket's smallest id, which joins up groups of near copies in linear work. Then all
-pairs that are still in different components are tried, in tiles of bounded size. A pair within one
-component could not change the result, so nothing is capped and no link that matters is lost.
+A bucket can hold a third of the corpus, so its pairs never leave a task. First every member is
+tried against the bucket's smallest id, which joins up groups of near copies in linear work. Then
+all pairs that are still in different components are tried, in tiles of bounded size. A pair within
+one component could not change the result, so nothing is capped and no link that matters is lost.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from starmill.llm.components import connected_components, unite
+from starmill.llm.components import connected_components
 from starmill.llm.shuffles import join_few, join_spread, map_groups, with_group_totals
 from starmill.llm.texts import (
     cut_bytes,
@@ -45,6 +43,10 @@ BLOCK_PAIRS = 1 << 12
 # Signatures may fall this many standard deviations short of the threshold and still be confirmed.
 SIGNATURE_SLACK = 4.5
 
+# A document's seat in a tile. Side -1 meets side 1, and side 0 meets itself.
+_SEAT = "tile long, side int, band int, doc_id long, component_id long, signature binary"
+ANY_BAND = -1
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -184,7 +186,7 @@ def _bucket_members(signatures: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _pivot_trials(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
-    """Each member against its buckets' pivots, once per pair and only if the signatures agree."""
+    """Seats for each member and its buckets' pivots, once per pair and if the signatures agree."""
 
     @F.arrow_udf("boolean")
     def agree(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -195,11 +197,17 @@ def _pivot_trials(members: DataFrame, signatures: DataFrame, method: MinHash) ->
     pairs = pairs.agg(F.min(tile).alias("tile")).join(signatures, "doc_id")
     pivots = signatures.select(F.col("doc_id").alias("pivot"), F.col("signature").alias("theirs"))
     pairs = join_spread(pairs, pivots, "pivot", "doc_id").where(agree("signature", "theirs"))
-    return pairs.select("tile", "doc_id", F.array("pivot").alias("partners"))
+
+    def seat(side: int, doc_id: str, signature: str) -> Column:
+        values = "tile", F.lit(side), F.lit(ANY_BAND), doc_id, doc_id, signature
+        return F.struct(*values).cast(f"struct<{_SEAT}>")
+
+    both = F.array(seat(-1, "pivot", "theirs"), seat(1, "doc_id", "signature"))
+    return pairs.select(F.inline(both)).distinct()
 
 
 def _remaining_trials(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs of a bucket that lie in different components and whose signatures agree.
+    """Seats for the members whose signatures agree with one of another component in the bucket.
 
     A bucket's largest component and its other members are dealt into blocks of their own. A tile
     is two blocks, or one with itself, and the largest component's blocks never meet each other.
@@ -220,18 +228,17 @@ def _remaining_trials(members: DataFrame, signatures: DataFrame, method: MinHash
         F.sign(block - F.col("met")).cast("int").alias("side"),
         *("band", "doc_id", "component_id", "signature"),
     )
-    schema = "tile long, doc_id long, partners array<long>"
-    return map_groups(tiles, "tile", ["side", "doc_id"], lambda rows: _screen(rows, method), schema)
+    return map_groups(tiles, "tile", ["side", "doc_id"], lambda rows: _screen(rows, method), _SEAT)
 
 
-def _screen(rows: pa.RecordBatch, method: MinHash) -> Iterator[pa.RecordBatch]:
-    """Compare signatures in whole tiles. Side -1 meets side 1, and side 0 meets itself."""
-    tile, side, band, ids, component = (
-        rows[name].to_numpy() for name in ("tile", "side", "band", "doc_id", "component_id")
+def _likely_pairs(seats: pa.RecordBatch, method: MinHash) -> Iterator[np.ndarray]:
+    """Blocks of the pairs of seats, in whole tiles, that are apart and whose signatures agree."""
+    tile, side, band, component = (
+        seats[name].to_numpy() for name in ("tile", "side", "band", "component_id")
     )
-    signatures, place = method.matrix(rows["signature"]), np.arange(len(rows))
+    signatures, place = method.matrix(seats["signature"]), np.arange(len(seats))
     ends = np.searchsorted(tile, tile, "right")
-    next_on_right = np.minimum.accumulate(np.where(side > 0, place, len(rows))[::-1])[::-1]
+    next_on_right = np.minimum.accumulate(np.where(side > 0, place, len(seats))[::-1])[::-1]
     starts = np.select([side < 0, side == 0], [np.minimum(next_on_right, ends), place + 1], ends)
     counts = ends - starts
     for block in spans(counts, BLOCK_PAIRS):
@@ -240,50 +247,54 @@ def _screen(rows: pa.RecordBatch, method: MinHash) -> Iterator[pa.RecordBatch]:
         agreements = signatures[left] == signatures[right]
         apart = component[left] != component[right]
         likely = np.flatnonzero(apart & method.plausible(agreements))
-        # A pair shares many buckets, and only that of its first shared band reports it.
+        # A pair shares many buckets, and only that of its first shared band takes it on.
         whole_bands = agreements[likely].reshape(-1, method.bands, method.band_size).all(axis=2)
-        likely = likely[whole_bands.argmax(axis=1) == band[left[likely]]]
-        if len(likely):
-            owners, firsts = np.unique(left[likely], return_index=True)
-            bounds = np.append(firsts, len(likely)).astype(np.int32)
-            partners = pa.ListArray.from_arrays(bounds, ids[right[likely]])
-            yield rows.select(["tile", "doc_id"]).take(owners).append_column("partners", partners)
+        bands = band[left[likely]]
+        likely = likely[(bands == ANY_BAND) | (bands == whole_bands.argmax(axis=1))]
+        yield np.stack([left[likely], right[likely]], axis=1)
+
+
+def _screen(seats: pa.RecordBatch, method: MinHash) -> Iterator[pa.RecordBatch]:
+    """The seats that are in a likely pair, and so need their full set."""
+    needed = np.zeros(len(seats), bool)
+    for pairs in _likely_pairs(seats, method):
+        needed[pairs] = True
+    yield seats.filter(needed)
 
 
-def _confirm(trials: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Try each document against its ``partners`` on full sets, and link it to a tile's root.
+def _confirm(seats: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """Try the likely pairs of each tile on full sets, and give the links that join something.
 
-    Only the documents on trial are read again, and a set goes to a tile once, not once per pair.
+    Only the seated documents are shingled again, and a set goes to a tile once, not once per pair.
     """
 
     def packed_sets(texts: pa.Array) -> pa.Array:
         return pa.array([own.tobytes() for own in method.shingle_sets(texts)], pa.binary())
 
-    trials = materialize(trials)
-    named = trials.select("tile", F.explode("partners").alias("doc_id")).distinct()
-    seats = trials.unionByName(named, allowMissingColumns=True).groupBy("tile", "doc_id")
-    seats = materialize(seats.agg(F.flatten(F.collect_list("partners")).alias("partners")))
+    seats = materialize(seats)
     on_trial = join_few(texts, materialize(seats.select("doc_id").distinct()), "doc_id")
     sets = on_trial.select("doc_id", per_text(packed_sets, "binary", "text").alias("shingles"))
     tiles = seats.join(sets.distinct().hint("merge"), "doc_id")
     schema = "doc_id long, other long"
-    return map_groups(tiles, "tile", ["doc_id"], lambda rows: _link(rows, method), schema)
-
-
-def _link(rows: pa.RecordBatch, method: MinHash) -> Iterator[pa.RecordBatch]:
-    """A spanning forest of the confirmed pairs in whole tiles."""
-    links = []
-    columns = (rows[name].to_pylist() for name in ("tile", "doc_id", "partners", "shingles"))
-    for _, tile in groupby(zip(*columns), key=lambda row: row[0]):
-        sets, partners = defaultdict(list), {}
-        for _, doc_id, named, shingles in tile:
-            partners[doc_id] = named
-            sets[doc_id].append(np.frombuffer(shingles, np.uint64))
-        ids, own_sets, roots = np.array(list(sets)), list(sets.values()), np.arange(len(sets))
-        for one, named in enumerate(partners.values()):
-            for other in np.searchsorted(ids, named).tolist():
-                versions = product(own_sets[one], own_sets[other])
-                if roots[one] != roots[other] and any(method.similar(*two) for two in versions):
-                    unite(roots, np.array([one]), np.array([other]))
-        links.append(np.stack([ids, ids[roots]]))
-    yield pa.record_batch(list(np.hstack(links)), ["doc_id", "other"])
+    return map_groups(tiles, "tile", ["side", "doc_id"], lambda rows: _link(rows, method), schema)
+
+
+def _link(seats: pa.RecordBatch, method: MinHash) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of the confirmed pairs. Pairs that it already connects are not tried."""
+    content, bounds = flat_bytes(seats["shingles"])
+    sets = [own.view(np.uint64) for own in np.split(content, bounds[1:-1])]
+    ids, parents = seats["doc_id"].to_pylist(), {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for pairs in _likely_pairs(seats, method):
+        for one, other in pairs.tolist():
+            low, high = sorted((root(ids[one]), root(ids[other])))
+            if low != high and method.similar(sets[one], sets[other]):
+                parents[high] = low
+    ends = (pa.array(list(nodes), pa.int64()) for nodes in (parents, parents.values()))
+    yield pa.record_batch(list(ends), ["doc_id", "other"])
