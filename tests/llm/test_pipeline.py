@@ -13,12 +13,13 @@ def test_each_stage_drops_its_planted_documents_and_no_others(spark, sample_dir)
     texts = dict(stored(sample_dir, "documents", "doc_id", "text"))
     clean = list({texts[n][:200]: texts[n] for n in sorted(good) if len(texts[n]) > 2000}.values())
     planted = {
-        "language_id": [(10, None), (11, "12 34"), (12, "Это текст на другом языке")],
+        "language_id": [(9, ""), (10, None), (11, "12 34"), (12, "Это текст на другом языке")],
         "toxicity": [(20, clean[5] + " you stupid worthless idiot, pathetic scum and trash")],
         "exact_dedup": [(-1, clean[0].encode().upper().decode()), (1, clean[1])],
         "minhash_near_dedup": [(30, clean[2] + " and of the"), (31, "The and " + clean[2])],
     }
-    docs = documents(spark, clean[:5], *(row for rows in planted.values() for row in rows))
+    odd = [(5, "\n".join(clean[7:9]) * 40), (None, clean[6])]
+    docs = documents(spark, clean[:5], *odd, *(row for rows in planted.values() for row in rows))
     columns, left = docs.columns, values(docs, "doc_id")
 
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -28,5 +29,5 @@ def test_each_stage_drops_its_planted_documents_and_no_others(spark, sample_dir)
         assert (name, docs.columns, values(docs, "doc_id")) == (name, columns, left)
 
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).toArrow()
-    assert set(placed["doc_id"].to_pylist()) == set(range(5))
-    assert count_gapless_sequences(placed, 4096) < 5
+    assert set(placed["doc_id"].to_pylist()) == {*range(6), None}
+    assert count_gapless_sequences(placed, 4096) < len(placed)
