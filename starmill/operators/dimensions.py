@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.calendar import FISCAL_START_MONTH, calendar_attributes
 from starmill.functions.keys import UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_NAME, surrogate_key
-from starmill.operators.joins import as_lookup, lookup_side
+from starmill.operators.joins import as_lookup, look_up
 from starmill.schemas import MASTER_MEMBERS
 from starmill.session import literal_rows
 
@@ -61,20 +61,21 @@ def resolve_by_name(facts: DataFrame, dimensions: DataFrame, values: dict[str, s
 
     ``values`` maps a dimension to the fact column that holds its member's name.
     """
-    named, defaults = dimensions.where("owns_name"), {}
+    named, parts, defaults = dimensions.where("owns_name"), [], {}
     for name, value in values.items():
-        members = lookup_side(dimensions, dimension_table(named, name).drop(f"{name}_code"))
-        facts = facts.join(members, F.col(value) == F.col(f"{name}_name"), "left")
+        members = dimension_table(named, name).drop(f"{name}_code")
+        parts.append((value, members.withColumn(value, F.col(f"{name}_name"))))
         defaults |= {f"{name}_key": UNKNOWN_KEY, f"{name}_name": UNKNOWN_NAME}
-    return facts.fillna(defaults)
+    return look_up(facts, dimensions, parts).fillna(defaults)
 
 
 def resolve_by_code(facts: DataFrame, dimensions: DataFrame, values: dict[str, str]) -> DataFrame:
     """Like ``resolve_by_name``, for facts that hold their members' codes."""
-    for name, value in values.items():
-        members = lookup_side(dimensions, dimension_table(dimensions, name))
-        facts = facts.join(members, F.col(value) == F.col(f"{name}_code"), "left")
-    return facts.fillna({f"{name}_key": UNKNOWN_KEY for name in values})
+    parts = [
+        (value, dimension_table(dimensions, name).withColumn(value, F.col(f"{name}_code")))
+        for name, value in values.items()
+    ]
+    return look_up(facts, dimensions, parts).fillna({f"{name}_key": UNKNOWN_KEY for name in values})
 
 
 def build_calendar(years: DataFrame, fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import join_null_safe, sized_for_join
+from starmill.operators.joins import join_null_safe, join_skewed
+from starmill.operators.keys import count_by
 
 EPOCH = date(1970, 1, 1)
 
@@ -26,8 +27,8 @@ def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the ``watermark`` of each row's source, or the epoch if the source has none."""
-    known = sized_for_join(marks.select("source_name", "watermark"), marks.count())
-    joined = rows.join(known, "source_name", "left")
+    known, sizes = marks.select("source_name", "watermark"), count_by(rows, ["source_name"])
+    joined = join_skewed(rows, known, "source_name", sizes, rows.columns, "left")
     return joined.withColumn("watermark", F.coalesce("watermark", F.lit(EPOCH)))
 
 

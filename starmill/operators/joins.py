@@ -1,10 +1,11 @@
 """Joins that hold up at any size: counted broadcasts, null keys, and keys with very many rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.keys import count_by
 from starmill.session import materialize, task_count
 
 # The most rows that are ever broadcast: whole rows, and bare keys.
@@ -26,9 +27,23 @@ def as_lookup(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
-def lookup_side(lookup: DataFrame, part: DataFrame) -> DataFrame:
-    """Some part of an ``as_lookup`` result, broadcast if the whole was found to be small."""
-    return F.broadcast(part) if lookup.isLocal() else part
+def look_up(
+    rows: DataFrame, lookup: DataFrame, parts: Iterable[tuple[str, DataFrame]], how: str = "left"
+) -> DataFrame:
+    """Append the columns of some parts of an ``as_lookup`` result, each joined on its own key.
+
+    If the whole lookup was found to be small, every part is broadcast. Otherwise each part is
+    counted, so that only the large ones cost a shuffle, and in that the hot keys are salted.
+    """
+    joined = rows
+    for key, part in parts:
+        names = dict.fromkeys([*joined.columns, *part.columns])
+        if lookup.isLocal():
+            joined = joined.join(F.broadcast(part), key, how)
+        else:
+            joined = join_skewed(joined, part, key, count_by(rows, [key]), rows.columns, how)
+        joined = joined.select(*names)
+    return joined
 
 
 def sized_for_join(keys: DataFrame, count: int, max_rows: int = BROADCAST_KEYS) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import BROADCAST_KEYS
+from starmill.operators.joins import BROADCAST_KEYS, sized_for_join
 from starmill.session import materialize
 
 # The size of the bitmaps that Spark's bitmap_construct_agg builds.
@@ -66,6 +66,7 @@ class KeySet:
         self._keys = keys
         self.names = keys.columns
         self.count = keys.count()
+        self._max_broadcast = max_broadcast
         self._are_few = self.count <= max_broadcast
 
     @cached_property
@@ -85,6 +86,6 @@ class KeySet:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         renamed = [f"_wanted_{name}" for name in self.names]
-        keys = self._keys.toDF(*renamed).hint("broadcast" if self._are_few else "merge")
+        keys = sized_for_join(self._keys.toDF(*renamed), self.count, self._max_broadcast)
         same = [F.col(name) == keys[other] for name, other in zip(self.names, renamed)]
         return rows.join(keys, same, how)

@@ -16,7 +16,7 @@ from starmill.functions.times import instant
 from starmill.operators.contracts import contract_report
 from starmill.operators.fields import union_all
 from starmill.operators.incremental import still_at_epoch
-from starmill.operators.joins import as_lookup, lookup_side
+from starmill.operators.joins import as_lookup, look_up
 from starmill.operators.keys import count_by, repeated_keys
 from starmill.operators.rules import (
     Rules,
@@ -101,11 +101,12 @@ def run_gold_tests(
     """Test the star for required values, keys, references and totals, and log the outcomes."""
     members = as_lookup(dimensions)
     keys = as_lookup(count_by(members, ["dimension", "member_key"]))
-    linked = fact
+    parts = []
     for name in schemas.DIMENSIONS:
         known = keys.where(F.col("dimension") == name)
         found = known.selectExpr(f"member_key AS {name}_key", f"true AS {name}_found")
-        linked = linked.join(lookup_side(keys, found), f"{name}_key", "left")
+        parts.append((f"{name}_key", found))
+    linked = look_up(fact, keys, parts)
 
     required = (*REQUIRED, *(f"{name}_key" for name in schemas.DIMENSIONS))
     fact_tests = {

@@ -19,7 +19,7 @@ from starmill.operators.dimensions import (
     resolve_by_name,
 )
 from starmill.operators.fields import union_all
-from starmill.operators.joins import as_lookup, lookup_side
+from starmill.operators.joins import as_lookup, look_up
 from starmill.operators.keys import count_by
 from starmill.operators.ordering import number_rows
 from starmill.plans import data_tests, silver
@@ -90,11 +90,11 @@ def with_new_dimensions(star: GoldTables, dimensions: DataFrame) -> GoldTables:
         return star
     fact = star.fact
     if fact.parts:
-        old, sales = as_lookup(star.dimension_rows), fact.rows
+        old, parts = as_lookup(star.dimension_rows), {}
         for name, column in LOOKUPS.items():
             names = dimension_table(old, name).selectExpr(f"{name}_key", f"{name}_name AS {column}")
-            known = lookup_side(old, names.where(F.col(f"{name}_key") != UNKNOWN_KEY))
-            sales = sales.join(known, f"{name}_key", "left").drop(f"{name}_key")
+            parts[f"{name}_key"] = names.where(F.col(f"{name}_key") != UNKNOWN_KEY)
+        sales = look_up(fact.rows, old, parts.items()).drop(*parts)
         fact = fact.swap(fact, fact_rows(sales, dimensions))
     return GoldTables(_draft_dimensions(star, dimensions), fact.noting(lookups=lookups))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import paths, times
 from starmill.operators.fields import union_all
-from starmill.operators.joins import as_lookup, lookup_side
+from starmill.operators.joins import as_lookup, look_up
 from starmill.operators.ordering import with_totals_before
 from starmill.session import materialize
 from starmill.warehouse import Warehouse
@@ -131,7 +131,7 @@ def duration_model(runs: DataFrame, train_before: datetime) -> DataFrame:
     expected = F.col("base_secs") + F.col("secs_per_record") * F.col("records_processed")
     error = F.when(~trains, F.abs(F.col("seconds") - expected))
     return (
-        samples.join(lookup_side(fitted, fitted), "task_id")
+        look_up(samples, fitted, [("task_id", fitted)], "inner")
         .groupBy("task_id")
         .agg(
             F.count_if(trains).alias("train_rows"),

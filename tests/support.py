@@ -180,3 +180,8 @@ def feed_line(order_id="1", order_date="2025-04-01", units="2", **changed: str)
         "category": "Bulk",
     }
     return ",".join((fields | changed).values())
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """How many rows the fullest partition holds."""
+    return max(values(rows.selectExpr("spark_partition_id() AS n").groupBy("n").count(), "count"))

@@ -3,12 +3,16 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmill.functions.keys import UNKNOWN_KEY
 from starmill.operators import joins
+from starmill.operators.dimensions import build_dimensions, resolve_by_code, resolve_by_name
+from starmill.operators.incremental import EPOCH, with_marks
 from starmill.operators.key_filters import KeySet
 from starmill.queries.catalog import QUERIES
 from tests.datasets import AWKWARD, write_dataset
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, largest_partition, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +39,30 @@ def test_results_are_the_same_without_any_broadcast(spark, tmp_path, name):
     data_dir = write_dataset(tmp_path, AWKWARD)
     statement = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement))
+
+
+@pytest.fixture
+def sales(spark, setting):
+    """6,000 rows, half of them of shop 0 and the others of one odd-numbered shop each."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    codes = spark.range(6000, numPartitions=4).selectExpr("id", "int(id * (id % 2)) AS code")
+    return codes.withColumn("source_name", F.expr("'shop ' || code"))
+
+
+@pytest.mark.parametrize(
+    ("resolve", "column"), [(resolve_by_name, "source_name"), (resolve_by_code, "code")]
+)
+def test_the_facts_of_a_hot_member_are_spread(spark, sales, resolve, column):
+    shops = spark.range(5000).selectExpr(
+        "'shop' AS list_name", "int(id) AS member_code", "'shop ' || id AS member_name"
+    )
+    facts = resolve(sales, build_dimensions(shops, ["shop"]), {"shop": column})
+    assert largest_partition(facts) < 1500
+    assert (facts.count(), facts.where(F.col("shop_key") == UNKNOWN_KEY).count()) == (6000, 500)
+
+
+def test_the_rows_of_a_hot_source_are_spread(spark, sales):
+    sources = spark.range(5000).selectExpr("'shop ' || id AS source_name")
+    marked = with_marks(sales, sources.withColumn("watermark", F.expr("date'2025-03-31'")))
+    assert largest_partition(marked) < 1500
+    assert (marked.count(), marked.where(F.col("watermark") == EPOCH).count()) == (6000, 500)

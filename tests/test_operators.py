@@ -9,17 +9,13 @@ from starmill.operators import cells
 from starmill.operators.contracts import contract_report
 from starmill.operators.dedup import keep_latest
 from starmill.operators.fields import conform
-from starmill.operators.joins import as_lookup, join_skewed, lookup_side, sized_for_join
+from starmill.operators.joins import as_lookup, join_skewed, look_up, sized_for_join
 from starmill.operators.keys import count_by
 from starmill.operators.key_filters import KeyFilter, KeySet
 from starmill.operators.ordering import number_rows, sort_evenly, with_totals_before
 from starmill.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, UNIT_AMOUNT, columns
 from starmill.session import literal_rows
-from tests.support import at, bag, plan_of, tuples, values
-
-
-def largest_partition(rows) -> int:
-    return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+from tests.support import at, bag, largest_partition, plan_of, tuples, values
 
 
 @pytest.fixture
@@ -66,7 +62,7 @@ def test_only_counted_small_sides_are_broadcast(spark):
 @pytest.mark.parametrize(("limit", "broadcast"), [(100, True), (99, False)])
 def test_a_lookup_is_whole_on_either_side_of_its_limit(spark, skewed, limit, broadcast):
     lookup = as_lookup(spark.range(100), max_rows=limit)
-    assert ("Broadcast" in plan_of(skewed.join(lookup_side(lookup, lookup), "id"))) == broadcast
+    assert ("Broadcast" in plan_of(look_up(skewed, lookup, [("id", lookup)]))) == broadcast
     assert values(lookup, "id") == list(range(100))
 
 
