@@ -217,7 +217,10 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _group_segments(segments: DataFrame) -> DataFrame:
-    """One row per origin with its ``blocks`` in order, and an ``error`` if they do not add up."""
+    """One row per origin with its ``blocks`` in order, and an ``error`` if they do not add up.
+
+    Repeats of a segment are dropped as they are gathered, so a group is no larger than its record.
+    """
     fields = F.col("fields")
     origin = F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"], "path")
     number = fields["warc-segment-number"].try_cast("int")
@@ -225,7 +228,7 @@ def _group_segments(segments: DataFrame) -> DataFrame:
         F.min_by("path", F.struct(number, "path")).alias("path"),
         F.min_by("fields", F.struct(number, "path")).alias("fields"),
         F.max(fields["warc-segment-total-length"].try_cast("long")).alias("total"),
-        F.collect_list(F.struct(number.alias("number"), "block")).alias("parts"),
+        F.collect_set(F.struct(number.alias("number"), "block")).alias("parts"),
     )
     records = records.withColumn("parts", F.array_sort(F.array_distinct("parts")))
     in_sequence = F.col("parts.number") == F.sequence(F.lit(1), F.size("parts"))

@@ -80,6 +80,13 @@ def test_foreign_segments_are_ordered_and_verified_and_damage_is_reported(spark,
     )
 
 
+def test_segments_that_are_stored_thousands_of_times_count_once(spark, bucket):
+    for name in "abc":
+        put_file(bucket, f"{name}.warc", b"".join(segments("often")) * 1000)
+    records = read_archives(spark, str(bucket))
+    assert tuples(records, "segments", "payload", "error") == [(12, b"abc0123456789", None)]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(payload=st.binary(max_size=300), chunk_bytes=st.integers(1, 40))
 def test_chunked_framing_keeps_any_bytes(payload, chunk_bytes):
