@@ -28,12 +28,16 @@ def as_lookup(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, parts: Iterable[tuple[str, DataFrame]], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    parts: Iterable[tuple[str, DataFrame]],
+    how: str = "left",
+    max_broadcast: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Append the columns of some parts of an ``as_lookup`` result, each joined on its own key.
 
     If the whole lookup was found to be small, every part is broadcast. Otherwise each part is
-    counted, so that only the large ones cost a shuffle, and in that the hot keys are salted.
+    counted. Only one with more than ``max_broadcast`` rows costs a shuffle, with hot keys salted.
     """
     joined = rows
     for key, part in parts:
@@ -41,7 +45,8 @@ def look_up(
         if lookup.isLocal():
             joined = joined.join(F.broadcast(part), key, how)
         else:
-            joined = join_skewed(joined, part, key, count_by(rows, [key]), rows.columns, how)
+            sizes = count_by(rows, [key])
+            joined = join_skewed(joined, part, key, sizes, rows.columns, how, max_broadcast)
         joined = joined.select(*names)
     return joined
 

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, largest_partition, run_sql
 def everything_is_large(monkeypatch, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    for limited in (joins.as_lookup, joins.sized_for_join, joins.join_skewed, KeySet.__init__):
+    sized = joins.as_lookup, joins.look_up, joins.sized_for_join, joins.join_skewed
+    for limited in (*sized, KeySet.__init__):
         monkeypatch.setattr(limited, "__defaults__", (*limited.__defaults__[:-1], 0))
 
 

@@ -62,7 +62,8 @@ def test_only_counted_small_sides_are_broadcast(spark):
 @pytest.mark.parametrize(("limit", "broadcast"), [(100, True), (99, False)])
 def test_a_lookup_is_whole_on_either_side_of_its_limit(spark, skewed, limit, broadcast):
     lookup = as_lookup(spark.range(100), max_rows=limit)
-    assert ("Broadcast" in plan_of(look_up(skewed, lookup, [("id", lookup)]))) == broadcast
+    joined = look_up(skewed, lookup, [("id", lookup)], max_broadcast=limit)
+    assert ("Broadcast" in plan_of(joined)) == broadcast
     assert values(lookup, "id") == list(range(100))
 
 
