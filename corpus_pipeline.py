@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. The two
 classifiers learn from the tables in ``sf_dir``. The four filters return the rows they keep
-unchanged, with any extra columns, and no rows give no rows.
+unchanged, with any extra columns, and no rows give no rows. Any stage may be the first to run in a
+session, so each bounds the batches in which the session hands texts to Python.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from starmill.llm import queries
 from starmill.llm.exact_dedup import find_copies
 from starmill.llm.minhash import find_near_copies
 from starmill.llm.shuffles import once_per_key
+from starmill.llm.texts import bound_batches
 from starmill.operators.key_filters import KeySet
 from starmill.session import materialize
 
@@ -20,17 +22,20 @@ MIN_LANGUAGE_SCORE = 0.25
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the learnt languages."""
+    bound_batches(spark)
     identified = queries.language_model(spark, sf_dir).identify("text")
     return docs.where(identified["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that the classifier takes for toxic. A null text is scored as empty."""
+    bound_batches(spark)
     return docs.where(queries.toxicity_model(spark, sf_dir).score("text") < queries.TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per id, and of equal texts the largest id. Rows without an id stay."""
+    bound_batches(spark)
     docs = once_per_key(docs, "doc_id", prefer="text")
     return _only_kept(docs, find_copies(docs))
 
@@ -40,11 +45,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without an id or without words stay.
     """
+    bound_batches(spark)
     return _only_kept(docs, find_near_copies(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row in sequences of 4,096 tokens. A null text is empty."""
+    bound_batches(spark)
     return queries.sequence_layout(docs)
 
 

@@ -6,19 +6,37 @@ tightest gap that fits it and that no piece of a better rank has taken. Matching
 same depth, so every depth is swept on its own, by any task. The gaps then shrink by what they took,
 and the next pass places the pieces that are left.
 
-Only a count per size is ever collected, so at most twice the capacity in numbers.
+Only a count per size and sorted range is ever collected, so at most twice the capacity in counts
+and one more for each range. A pass is one write and one such count: every further query or
+broadcast in the loop would hold memory in the submitting process long after its pass.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.errors import StarmillError
-from starmill.operators.ordering import number_rows
 from starmill.schemas import BIGINT, BOOLEAN, columns
-from starmill.session import literal_rows, materialize
+from starmill.session import literal_rows, materialize, scratch_folder
+
+_RUN_KEY = {"size": BIGINT, "is_piece": BOOLEAN, "part": BIGINT}
+_RUN_DEPTH = columns(**_RUN_KEY, first=BIGINT, seats=BIGINT, depth_before=BIGINT)
+_OUTCOME = columns(**_RUN_KEY, position=BIGINT, item=BIGINT, sequence_id=BIGINT, offset=BIGINT)
+
+# New sequences have the highest numbers, so they follow all sorted ranges without being sorted.
+_LAST_PART = 1 << 31
 
-_SIZE_CLASS = columns(size=BIGINT, is_piece=BOOLEAN, seats=BIGINT, depth_shift=BIGINT)
+
+class _Run(NamedTuple):
+    """The pieces, or the gaps, of one size in one sorted range. Their positions are consecutive."""
+
+    size: int
+    is_piece: bool
+    part: int
+    first: int
+    rows: int
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
@@ -59,43 +77,59 @@ def _place(items: DataFrame, capacity: int) -> DataFrame:
     """
     spark = items.sparkSession
     is_piece, size = F.col("is_piece"), F.col("size")
-    items = items.withColumn("is_piece", F.lit(True))
-    held_back, gaps = _census(items, capacity)
-    state, waiting, opened, cut_off = items.limit(0), np.zeros_like(gaps), 0, capacity + 1
-    places = literal_rows(spark, [], columns(item=BIGINT, sequence_id=BIGINT, offset=BIGINT))
-    while waiting.any() or held_back.any():
-        shortest = int(np.flatnonzero(waiting + held_back)[-1]) // 2
+    is_placed = is_piece & F.col("sequence_id").isNotNull()
+    items = materialize(_range_sort(items.withColumn("is_piece", F.lit(True))))
+    held_back = _census(items, capacity)
+    state, runs, opened, cut_off = items.limit(0), [], 0, capacity + 1
+    folder, passes = scratch_folder(spark), []
+    while unplaced := [run.size for run in runs + held_back if run.is_piece]:
+        shortest = max(unplaced) // 2
         admitted, cut_off = items.where((size >= shortest) & (size < cut_off)), shortest
-        waiting[shortest:] += held_back[shortest:]
-        held_back[shortest:] = 0
+        runs += [run for run in held_back if run.size >= shortest]
+        held_back = [run for run in held_back if run.size < shortest]
 
-        fresh = sequences_needed(waiting, gaps)
+        fresh = sequences_needed(*_per_size(runs, capacity))
         empty = spark.range(opened, opened + fresh).toDF("item")
         empty = empty.withColumns({"size": F.lit(capacity), "is_piece": F.lit(False)})
-        gaps[capacity] += fresh
+        empty = empty.withColumns({"part": F.lit(_LAST_PART), "position": F.col("item")})
+        runs += [_Run(capacity, False, _LAST_PART, opened, fresh)] if fresh else []
         opened += fresh
 
-        classes = literal_rows(spark, _size_classes(waiting, gaps, shortest), _SIZE_CLASS)
-        matched = _sweep(state.unionByName(admitted).unionByName(empty), classes)
-        too_tight = state.where(size < shortest).withColumn("sequence_id", F.col("item"))
+        depths = literal_rows(spark, _run_depths(runs, capacity), _RUN_DEPTH)
+        matched = _sweep(state.unionByName(admitted).unionByName(empty), depths)
         # A checkpoint would carry the plan's constraints along, which double with every pass.
-        outcome = materialize(_settle(matched.unionByName(too_tight), capacity))
-        is_placed = is_piece & F.col("sequence_id").isNotNull()
-        places = places.unionByName(outcome.where(is_placed).select(*places.columns))
+        passes.append(f"{folder}/{len(passes)}")
+        _range_sort(_settle(matched, capacity), is_placed).write.parquet(passes[-1])
+        outcome = spark.read.schema(_OUTCOME).parquet(passes[-1])
         state = outcome.where(~is_placed & (size > 0)).select(*items.columns)
-        waiting, gaps = _census(state, capacity)
-    return places
+        runs = _census(state, capacity)
+    outcomes = spark.read.schema(_OUTCOME).parquet(*passes)
+    return outcomes.where(is_placed).select("item", "sequence_id", "offset")
 
 
-def _census(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _range_sort(state: DataFrame, *leading: Column) -> DataFrame:
+    """Sort pieces and gaps together, and give each its range, ``part``, and its ``position``."""
+    ordered = state.orderBy(*leading, F.desc("size"), "is_piece", "item")
+    return ordered.withColumns(
+        {"part": F.spark_partition_id().cast("long"), "position": F.monotonically_increasing_id()}
+    )
+
+
+def _census(state: DataFrame, capacity: int) -> list[_Run]:
+    """Where the pieces and the gaps of each size lie in a stored, sorted state."""
+    sizes = state.groupBy(F.least("size", F.lit(capacity + 1)), "is_piece", "part")
+    runs = [_Run(*row) for row in sizes.agg(F.min("position"), F.count("*")).collect()]
+    if too_long := sum(run.rows for run in runs if run.size > capacity):
+        raise StarmillError(f"{too_long} pieces are longer than {capacity} tokens")
+    return runs
+
+
+def _per_size(runs: list[_Run], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """How many pieces and how many gaps there are of each size."""
-    counts = np.zeros((2, capacity + 2), np.int64)
-    sizes = state.groupBy("is_piece", F.least("size", F.lit(capacity + 1))).count()
-    for is_piece, size, count in sizes.collect():
-        counts[int(is_piece), size] = count
-    if counts[1, -1]:
-        raise StarmillError(f"{counts[1, -1]} pieces are longer than {capacity} tokens")
-    return counts[1, :-1], counts[0, :-1]
+    counts = np.zeros((2, capacity + 1), np.int64)
+    for run in runs:
+        counts[int(run.is_piece), run.size] += run.rows
+    return counts[1], counts[0]
 
 
 def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
@@ -118,43 +152,39 @@ def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return max(int(needed), 0)
 
 
-def _size_classes(waiting: np.ndarray, gaps: np.ndarray, shortest: int) -> list[tuple]:
-    """For each size of piece and of usable gap: its seats, and what turns a rank into a depth.
+def _run_depths(runs: list[_Run], capacity: int) -> list[tuple]:
+    """For each run: the seats of one of its rows, and the depth at which the run begins.
 
     A gap offers as many seats as it could hold of the longest waiting piece, so whichever pieces
     take them fit together. Tight gaps come first, and no more are multiplied than can be used.
     """
-    longest = int(np.flatnonzero(waiting)[-1])
-    waiting, gaps = waiting.tolist(), gaps.tolist()
-    seats, unseated = {}, sum(waiting)
-    for size in range(shortest, len(gaps)):
+    waiting, gaps = _per_size(runs, capacity)
+    longest, gaps = int(np.flatnonzero(waiting)[-1]), gaps.tolist()
+    seats, unseated = {}, int(waiting.sum())
+    for size in range(longest, len(gaps)):
         if gaps[size]:
             seats[size] = max(min(size // longest, -(-unseated // gaps[size])), 1)
-            unseated -= seats[size] * gaps[size] * (size >= longest)
+            unseated -= seats[size] * gaps[size]
 
-    classes, rank, depth = [], 0, 0
-    for size in reversed(range(shortest, len(gaps))):
-        if gaps[size]:
-            classes.append((size, False, seats[size], depth - rank + 1))
-            rank, depth = rank + seats[size] * gaps[size], depth + seats[size] * gaps[size]
-        if waiting[size]:
-            classes.append((size, True, 1, depth + rank))
-            rank, depth = rank + waiting[size], depth - waiting[size]
-    return classes
+    depths, depth = [], 0
+    for run in sorted(runs, key=lambda run: (-run.size, run.is_piece, run.part)):
+        each = 1 if run.is_piece else seats.get(run.size, 1)
+        depths.append((run.size, run.is_piece, run.part, run.first, each, depth))
+        depth += -run.rows if run.is_piece else each * run.rows
+    return depths
 
 
-def _sweep(state: DataFrame, classes: DataFrame) -> DataFrame:
+def _sweep(state: DataFrame, depths: DataFrame) -> DataFrame:
     """Give each piece the ``sequence_id`` of its successor gap, or null, and each gap its own.
 
     A depth holds at most one seat and one piece of each size, however many pieces are equal.
     """
-    seated = state.join(F.broadcast(classes), ["size", "is_piece"])
-    seated = seated.withColumn("seat", F.explode(F.sequence(F.lit(1), "seats"))).drop("seats")
-    ranked = number_rows(seated, "rank", [F.desc("size"), "is_piece", "item", "seat"], start=0)
-    is_piece, rank = F.col("is_piece"), F.col("rank")
-    depth = F.col("depth_shift") + F.when(is_piece, -rank).otherwise(rank)
-    ranked = ranked.withColumn("depth", depth)
-    level = Window.partitionBy("depth").orderBy("rank")
+    seated = state.join(F.broadcast(depths), list(_RUN_KEY))
+    seated = seated.withColumn("seat", F.explode(F.sequence(F.lit(1), "seats")))
+    is_piece, rank = F.col("is_piece"), F.col("position") - F.col("first")
+    climb = F.when(is_piece, -rank).otherwise(rank * F.col("seats") + F.col("seat"))
+    ranked = seated.withColumn("depth", F.col("depth_before") + climb)
+    level = Window.partitionBy("depth").orderBy(F.desc("size"), "is_piece")
     successor = F.when(~F.lag("is_piece").over(level), F.lag("item").over(level))
     matched = ranked.withColumn("sequence_id", F.when(is_piece, successor).otherwise(F.col("item")))
     return matched.where(F.col("seat") == 1).select("item", "size", "is_piece", "sequence_id")

@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starmill.llm.texts import cut_bytes, expand_ranges, flat_bytes, id_and_text, slices, spans
+from starmill.llm.texts import (
+    cut_bytes,
+    expand_ranges,
+    flat_bytes,
+    id_and_text,
+    release_memory,
+    slices,
+    spans,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -174,6 +182,8 @@ def token_pieces(
                     "ids": cut_bytes(ids, np.append(0, np.cumsum(lengths)) * ID_TYPE.itemsize),
                 }
             )
+        del encoder
+        release_memory()
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"

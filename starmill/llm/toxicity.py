@@ -20,6 +20,7 @@ from starmill.llm.texts import (
     expand_ranges,
     id_and_text,
     per_text,
+    release_memory,
     slices,
     sorted_distinct,
     spans,
@@ -126,9 +127,19 @@ def train_toxicity(
     narrowest = "array<smallint>" if len(buckets) <= 1 << 15 else "array<int>"
     present = per_text(features.of, "array<int>", "text").cast(narrowest).alias("features")
     sample = join_few(texts, chosen, "doc_id").select("doc_id", "y", present)
-    sample = sample.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    rows, truth = sample["features"].combine_chunks(), sample["y"].to_numpy()
-    return ToxicityModel(features, *_fit(rows, truth, ratios, penalty))
+    rows, truth = _collect_sample(sample)
+    # Collecting and sorting leave copies behind that are several times the size of the sample.
+    release_memory()
+    model = ToxicityModel(features, *_fit(rows, truth, ratios, penalty))
+    del rows, truth
+    release_memory()
+    return model
+
+
+def _collect_sample(sample: DataFrame) -> tuple[pa.ListArray, np.ndarray]:
+    """The features and the label of each sampled id, in the order of the ids."""
+    table = sample.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    return table["features"].combine_chunks(), table["y"].to_numpy()
 
 
 def _log_count_ratios(

@@ -56,6 +56,29 @@ def test_a_piece_takes_the_tightest_gap_and_sequences_hold_its_ids(spark):
     assert sequences == bag([(b"AAAAAAAddd", (0, 7)), (b"BBBBBBcccc", (0, 6))])
 
 
+def test_a_pass_starts_at_most_eight_jobs(spark):
+    # Each length is under half of the one before it, and so has a pass of its own.
+    lengths, context = [100, 40, 15, 6, 2], spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "packing")
+    try:
+        placed = pack_pieces(frame(spark, zip(lengths), "length long"), 128)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert count_gapless_sequences(placed.toArrow(), 128) == 2
+    jobs = context.statusTracker().getJobIdsForGroup("packing")
+    assert len(lengths) <= len(jobs) <= 8 * (len(lengths) + 1)
+
+
+def test_the_layout_is_the_same_when_equal_sizes_span_several_ranges(spark, setting):
+    pieces = frame(spark, enumerate([5] * 40 + [3] * 70 + [1] * 90), "n long, length long")
+    in_one_range = pack_pieces(pieces, 8).toArrow()
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    in_many = pack_pieces(pieces, 8).toArrow()
+    layout = "n", "sequence_id", "offset"
+    assert bag(tuples(in_many, *layout)) == bag(tuples(in_one_range, *layout))
+    assert count_gapless_sequences(in_many, 8) == 63
+
+
 def test_a_piece_above_the_capacity_is_refused(spark):
     with pytest.raises(StarmillError, match="1 pieces are longer than 10"):
         pack_pieces(frame(spark, [(10,), (5000,)], "length long"), 10)

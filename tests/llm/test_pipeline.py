@@ -1,5 +1,9 @@
 """The insults planted here are made up for the test."""
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from starmill.session import materialize
 from tests.llm.corpus import documents, stored
@@ -31,3 +35,20 @@ def test_each_stage_drops_its_planted_documents_and_no_others(spark, sample_dir)
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).toArrow()
     assert set(placed["doc_id"].to_pylist()) == {*range(6), None}
     assert count_gapless_sequences(placed, 4096) < len(placed)
+
+
+@pytest.mark.parametrize("own, megabytes", [(False, 7), (True, 12)])
+def test_a_stage_bounds_batches_unless_the_session_names_a_size(spark, setting, own, megabytes):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    setting(name, "12m")
+    if not own:
+        spark.conf.unset(name)
+    text = F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text")
+    docs = spark.range(2000, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    largest = values(kept.mapInArrow(sizes, "bytes long"), "bytes")[-1]
+    assert round(largest / (1 << 20)) == megabytes

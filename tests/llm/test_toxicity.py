@@ -1,8 +1,10 @@
 """The insults here are made up for the tests."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmill.llm import queries
@@ -65,3 +67,13 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     wanted, found = np.array([(truth[row[0]], row[-1]) for row in held_out if row[0] in truth]).T
     assert found[wanted == 1].mean() >= 0.9
     assert wanted[found == 1].mean() >= 0.95
+
+
+def test_training_hands_the_memory_of_its_sample_back(spark, sample_dir, monkeypatch):
+    in_use = []
+    pool = SimpleNamespace(release_unused=lambda: in_use.append(pa.total_allocated_bytes()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    queries.toxicity_model(spark, sample_dir)
+    assert len(in_use) == 2
+    with_sample, without_sample = in_use
+    assert without_sample < with_sample
