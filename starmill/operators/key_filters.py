@@ -59,13 +59,15 @@ class KeySet:
     """Stored keys by which to divide a much larger table. A null key matches nothing.
 
     The keys are counted, and broadcast if they are few. Otherwise a ``KeyFilter`` of them is, and
-    only the rows that pass it are shuffled for the exact join.
+    only the rows that pass it are shuffled for the exact join. A known ``count`` saves counting.
     """
 
-    def __init__(self, keys: DataFrame, max_broadcast: int = BROADCAST_KEYS):
+    def __init__(
+        self, keys: DataFrame, max_broadcast: int = BROADCAST_KEYS, *, count: int | None = None
+    ):
         self._keys = keys
         self.names = keys.columns
-        self.count = keys.count()
+        self.count = keys.count() if count is None else count
         self._max_broadcast = max_broadcast
         self._are_few = self.count <= max_broadcast
 

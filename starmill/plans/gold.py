@@ -26,7 +26,7 @@ from starmill.plans import data_tests, silver
 from starmill.plans.bronze import Bookmark
 from starmill.schemas import BIGINT, STRING, columns
 from starmill.session import literal_rows, run_together
-from starmill.sources.tables import Version, current, publish
+from starmill.sources.tables import Tally, Version, current, publish
 from starmill.warehouse import ORDER_MONTHS, Warehouse
 
 # The silver column that names each dimension's member.
@@ -153,7 +153,8 @@ def draft_gold_update(
         star = _rebuilt(warehouse, orders.rows, dimensions, run_time)
         fact = star.fact
     else:
-        fact, added = star.fact.upsert(fact_rows(merged, dimensions), ["order_id"])
+        (loaded, held_in), added = merged, _fact_tally()
+        fact, _ = star.fact.upsert(fact_rows(loaded, dimensions), ["order_id"], added, held_in)
         latest = max(_log_misses(warehouse, added, run_time), fact.progress["latest_load"])
         fact = fact.noting(latest_load=latest)
     in_step = {"silver_version": orders.number, "fact_version": fact.number + 1}
@@ -243,33 +244,45 @@ def _draft_dimensions(star: GoldTables, dimensions: DataFrame) -> dict[str, Vers
 def _rebuilt(
     warehouse: Warehouse, orders: DataFrame, dimensions: DataFrame, run_time: datetime
 ) -> GoldTables:
-    star = published_gold(warehouse)
-    tables, lookups, (fact, rows) = run_together(
+    star, added = published_gold(warehouse), _fact_tally()
+    tables, lookups, (fact, _) = run_together(
         warehouse.spark,
         lambda: _draft_dimensions(star, dimensions),
         lambda: _fingerprint(dimensions),
-        lambda: star.fact.emptied().add(fact_rows(orders, dimensions)),
+        lambda: star.fact.emptied().add(fact_rows(orders, dimensions), tally=added),
     )
-    latest = _log_misses(warehouse, rows, run_time)
+    latest = _log_misses(warehouse, added, run_time)
     return GoldTables(tables, fact.noting(lookups=lookups, latest_load=latest))
 
 
-def _orders_merged_since(fact: Version, orders: Version) -> DataFrame | None:
-    """The orders that silver got since the fact was made of it, or None if that cannot be told."""
+def _orders_merged_since(
+    fact: Version, orders: Version
+) -> tuple[DataFrame, Sequence[str] | None] | None:
+    """The orders that silver got since the fact was made of it, or None if that cannot be told.
+
+    After a single load, only that load's folders are read. The months in which it replaced orders
+    are then returned too, since the fact has those orders in the same months.
+    """
     if fact.progress.get("fact_version") != fact.number:
         return None
     run_times = silver.merge_times_since(orders, fact.progress["silver_version"])
     latest_load = fact.progress["latest_load"]
     if run_times is None or any(time.timestamp() < latest_load + 1 for time in run_times):
         return None
-    return orders.rows.where(F.col("loaded_at").isin(run_times))
+    held_in = None
+    if len(run_times) == 1 and (load := orders.last_upsert):
+        orders, held_in = orders.only(lambda part: part.folder in load.folders), load.held_in
+    return orders.rows.where(F.col("loaded_at").isin(run_times)), held_in
+
+
+def _fact_tally() -> Tally:
+    misses = {name: F.count_if(F.col(f"{name}_key") == UNKNOWN_KEY) for name in MISS_TESTS}
+    return Tally(latest_load=F.unix_seconds(F.max("loaded_at")), **misses)
 
 
-def _log_misses(warehouse: Warehouse, facts: DataFrame, run_time: datetime) -> int:
+def _log_misses(warehouse: Warehouse, facts: Tally, run_time: datetime) -> int:
     """Log the lookup misses of newly written facts, and return their latest load in seconds."""
-    unknown = (F.count_if(F.col(f"{name}_key") == UNKNOWN_KEY) for name in MISS_TESTS)
-    latest, *misses = facts.agg(F.unix_seconds(F.max("loaded_at")), *unknown).first()
-    counts = [(test, count, None) for test, count in zip(MISS_TESTS.values(), misses)]
+    counts = [(test, facts[name], None) for name, test in MISS_TESTS.items()]
     outcomes = literal_rows(warehouse.spark, counts, _MISSES).coalesce(1)
     data_tests.log_outcomes(warehouse, outcomes, run_time, warn_only=MISS_TESTS.values())
-    return latest or 0
+    return facts["latest_load"] or 0

@@ -27,7 +27,7 @@ from starmill.operators.keys import count_by
 from starmill.plans import data_tests, feed, feed_batches, marks, rejects
 from starmill.plans.bronze import Bookmark
 from starmill.session import literal_rows, run_together
-from starmill.sources.tables import Version, current, publish
+from starmill.sources.tables import Tally, Version, current, publish
 from starmill.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -119,8 +119,12 @@ def draft_orders(
 ) -> tuple[Version, SilverBatch]:
     """Silver with winning orders merged in, or rebuilt from them, and with the notes on that."""
     rows, notes = feed.as_silver(orders, run_time), {} if rebuild else silver.progress
-    draft, batch = silver.emptied().add(rows) if rebuild else silver.upsert(rows, ["order_id"])
-    records, latest = batch.agg(F.count("*"), F.max("order_date").cast("string")).first()
+    tally = Tally(latest=F.max("order_date").cast("string"))
+    if rebuild:
+        draft, batch = silver.emptied().add(rows, tally=tally)
+    else:
+        draft, batch = silver.upsert(rows, ["order_id"], tally)
+    records, latest = tally["row_count"], tally["latest"]
     merge = [] if rebuild else [(silver.number + 1, in_utc(run_time).isoformat())]
     noted = draft.noting(
         merges=[*notes.get("merges", []), *merge][-MERGES_REMEMBERED:],

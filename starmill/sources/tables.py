@@ -14,12 +14,12 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,35 @@ class Part(NamedTuple):
         return not self.folder.startswith(f"{OWN_FOLDERS}/")
 
 
+class Upsert(NamedTuple):
+    """The folders that an upsert put its rows in, and the partitions that held their keys.
+
+    The partitions are None where adopted data was rewritten, which has none.
+    """
+
+    folders: Sequence[str]
+    held_in: Sequence[str] | None
+
+
+class Tally:
+    """The ``row_count`` and other named aggregates of one write, taken as its rows pass.
+
+    They are taken in the writing stage, where Spark counts a retried task only once.
+    """
+
+    def __init__(self, **aggregates: Column):
+        self._aggregates = {"row_count": F.count("*"), **aggregates}
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, which fill the tally when they are written."""
+        named = (value.alias(name) for name, value in self._aggregates.items())
+        return rows.observe(self._observation, *named)
+
+    def __getitem__(self, name: str) -> Any:
+        return self._observation.get[name]
+
+
 @dataclass(frozen=True)
 class Version:
     """A table's folders at one moment. Changing one writes data and gives a draft to publish.
@@ -80,6 +109,13 @@ class Version:
         """The rows of this version, which stay the same when the table changes later."""
         return self.prunable_rows.select(*self.schema.names)
 
+    @property
+    def last_upsert(self) -> Upsert | None:
+        """What the latest upsert did, as long as its rows still lie in their own folders."""
+        note, folders = self.progress.get("upsert"), {part.folder for part in self.parts}
+        upsert = Upsert(*note) if note else None
+        return upsert if upsert and folders.issuperset(upsert.folders) else None
+
     def only(self, wanted: Callable[[Part], bool]) -> Version:
         """This version, reduced to some of its folders."""
         return replace(self, parts=tuple(filter(wanted, self.parts)))
@@ -92,11 +128,14 @@ class Version:
         """A draft without any rows."""
         return replace(self, schema=self.table.schema, parts=())
 
-    def add(self, rows: DataFrame, batch: str | None = None) -> tuple[Version, DataFrame]:
+    def add(
+        self, rows: DataFrame, batch: str | None = None, tally: Tally | None = None
+    ) -> tuple[Version, DataFrame]:
         """A draft with more rows, and those rows as stored. Differing columns are refused."""
         require_same_columns(self.schema, rows.schema)
         name = f"{OWN_FOLDERS}/write={uuid.uuid4().hex}"
-        written = self.table.save(rows.select(*self.schema.names), name)
+        rows = self.table.distribute(rows.select(*self.schema.names))
+        written = self.table.save(tally.watch(rows) if tally else rows, name)
         added = replace(self, parts=tuple(part._replace(batch=batch) for part in written))
         return replace(self, parts=self.parts + added.parts) if self.parts else added, added.rows
 
@@ -104,26 +143,40 @@ class Version:
         """A draft in which rows take the place of some folders."""
         return self.only(lambda part: part not in old.parts).add(rows)[0]
 
-    def holding(self, keys: KeySet) -> Version:
-        """The folders that may hold one of the keys. Only key columns are read to find them."""
-        laid_out, found = self.only(lambda part: part.partition is not None), set()
-        if laid_out.parts and keys.count:
+    def holding(self, keys: KeySet, held_in: Collection[str] | None = None) -> Version:
+        """The folders that may hold one of the keys.
+
+        Only key columns are read to find them, and nothing if ``held_in`` names their partitions.
+        """
+        laid_out, found = self.only(lambda part: part.partition is not None), held_in or ()
+        if held_in is None and laid_out.parts and keys.count:
             partition = F.col(self.table.partition_column).cast("string")
             matches = keys.matching(laid_out.prunable_rows.select(*keys.names, partition))
             found = {row[0] or UNDATED for row in matches.drop(*keys.names).distinct().collect()}
         return self.only(lambda part: keys.count and part.partition in {None, *found})
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> tuple[Version, DataFrame]:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        tally: Tally | None = None,
+        held_in: Collection[str] | None = None,
+    ) -> tuple[Version, DataFrame]:
         """Like ``add``, but the rows replace all stored ones with their keys.
 
         The rows are computed once, and only the partitions that hold their keys are rewritten.
+        A caller that knows all those partitions saves the search by naming them in ``held_in``.
         """
-        draft, batch = self.add(rows)
+        tally, rewritten = tally or Tally(), set()
+        draft, batch = self.add(rows, tally=tally)
+        folders = [part.folder for part in draft.parts[len(self.parts) :]]
         if self.parts:
-            replaced = KeySet(batch.select(*keys))
-            if (touched := self.holding(replaced)).parts:
+            replaced = KeySet(batch.select(*keys), count=tally["row_count"])
+            if (touched := self.holding(replaced, held_in)).parts:
                 draft = draft.swap(touched, replaced.others(touched.rows))
-        return draft.gathered(), batch
+                rewritten = {part.partition for part in touched.parts}
+        done = Upsert(folders, None if None in rewritten else sorted(rewritten))
+        return draft.gathered().noting(upsert=done), batch
 
     def gathered(self, max_folders: int = FOLDERS_PER_PARTITION) -> Version:
         """A draft in which each partition that had more than ``max_folders`` folders has one."""
@@ -206,6 +259,10 @@ class Table:
             return literal_rows(self.spark, [], version.schema)
         return self.spark.read.schema(version.schema).parquet(*version.folders)
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Bring rows to the tasks that are to write them."""
+        return rows
+
     def save(self, rows: DataFrame, name: str) -> list[Part]:
         """Write rows under a new name, and return the folders made."""
         rows.write.parquet(self.folder.resolve(name))
@@ -311,10 +368,15 @@ class PartitionedTable(Table):
             scans.append(super().scan(adopted).withColumn(self.layout.column, self.layout.date()))
         return union_all(scans)
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Group rows by partition. Rebalancing needs no sampling, so rows are made once."""
+        column = self.partition_column
+        return rows.withColumn(column, self.layout.date()).hint("rebalance", column).drop(column)
+
     def save(self, rows: DataFrame, name: str) -> list[Part]:
-        """Write one folder per partition. Rebalancing needs no sampling, so rows are made once."""
+        """Write one folder per partition."""
         column, prefix = self.partition_column, f"{self.partition_column}="
-        dated = rows.withColumn(column, self.layout.date()).hint("rebalance", column)
+        dated = rows.withColumn(column, self.layout.date())
         arranged = dated.sortWithinPartitions(column, *self.layout.sort_by)
         arranged.write.partitionBy(column).parquet(self.folder.resolve(name))
         entries = [entry for entry in self.folder.names(name) if entry.startswith(prefix)]

@@ -4,11 +4,12 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -158,6 +159,30 @@ def files_read(rows: DataFrame, table: Table) -> int:
     )
 
 
+@contextmanager
+def actions_run(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Gather the DataFrames that the block counts, collects or writes."""
+    frame, run = type(spark.range(0)), []
+
+    def recorded(action: Callable) -> Callable:
+        def record(rows: DataFrame):
+            run.append(rows)
+            return action(rows)
+
+        return record
+
+    count, collect, write = map(recorded, (frame.count, frame.collect, frame.write.fget))
+    with patch.multiple(frame, count=count, collect=collect, write=property(write)):
+        yield run
+
+
+def times_read(actions: Iterable[DataFrame], version: Version) -> Counter:
+    """For each partition of a version, how many of the actions read one of its folders."""
+    opened = [unquote(" ".join(rows.inputFiles())) for rows in actions]
+    found = ({part.partition for part in version.parts if part.folder in files} for files in opened)
+    return Counter(partition for partitions in found for partition in partitions)
+
+
 def extract_line(region="1", order_id="100000001", units="3") -> str:
     """A made-up line of the older system's extracts."""
     return f"{region},1,1,1,11/20/2018,{order_id},12/1/2018,{units},41.5,20.25"

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from starmill.errors import RunFailed, UnexpectedHeader
 from starmill.operators.fields import union_all
 from starmill.plans import dashboard, data_tests, gate, gold, marks, master_data, nightly, silver
+from starmill.sources.tables import Version
 from tests.support import (
+    actions_run,
     at,
     bag,
     bronze_rows,
@@ -21,6 +23,7 @@ from tests.support import (
     put_file,
     put_master_files,
     silver_rows,
+    times_read,
     tuples,
     values,
 )
@@ -103,6 +106,55 @@ def test_an_update_merges_only_new_orders_yet_equals_a_rebuild(spark, warehouse,
     assert night(4, [], fewer, full_refresh=True) == ["kept", "moved", "new"]
 
 
+def test_an_update_reads_nothing_back_that_its_writes_already_told(spark, warehouse, members):
+    stored = [feed_line("kept", "2025-01-05"), feed_line("moved", "2025-02-05")]
+    warehouse.bronze.append(bronze_rows(spark, *stored))
+    with actions_run(spark) as actions:
+        nightly.update_star(warehouse, members, at("2025-06-30"))
+    orders, fact = warehouse.silver.current(), warehouse.fact.current()
+    assert times_read(actions, orders) == {"2025-01-01": 1, "2025-02-01": 1}
+    assert not times_read(actions, fact)
+
+    warehouse.bronze.append(bronze_rows(spark, feed_line("moved", "2025-03-05", country="Nowhere")))
+    with actions_run(spark) as actions:
+        nightly.update_star(warehouse, members, RUN_TIME)
+    assert times_read(actions, orders) == {"2025-01-01": 1, "2025-02-01": 2}
+    assert times_read(actions, fact) == {"2025-02-01": 1}
+    warnings = warehouse.test_results.read().where("status <> 'pass'")
+    assert tuples(warnings, "test_name", "failure_count") == [("lookup_misses_country", 1)]
+
+
+@pytest.mark.parametrize("max_folders", [1, 32])
+def test_updates_equal_a_rebuild_on_odd_rows(
+    spark, warehouse, members, tmp_path, monkeypatch, max_folders
+):
+    def load(number, *lines):
+        warehouse.bronze.append(bronze_rows(spark, *lines))
+        return silver.load_silver(warehouse, at(f"2025-07-0{number}")).records
+
+    def updated_ids():
+        gold.draft_gold_update(warehouse, members, RUN_TIME).publish()
+        rebuilt = gold.fact_rows(warehouse.silver.read(), gold.dimensions_of(members))
+        assert bag(warehouse.fact.read()) == bag(rebuilt)
+        return values(warehouse.fact.read(), "order_id")
+
+    monkeypatch.setattr(Version.gathered, "__defaults__", (max_folders,))
+    twice = silver_rows(spark, feed_line("a", "2025-01-05"), feed_line("b", "2025-02-05"))
+    nameless = twice.withColumn("order_id", F.lit(None))
+    undated = silver_rows(spark, feed_line("c")).withColumn("order_date", F.lit(None))
+    union_all([twice, twice, nameless, undated]).write.parquet(str(tmp_path / "theirs"))
+    warehouse.silver.adopt(str(tmp_path / "theirs"))
+    assert updated_ids() == [None, None, *"aabbc"]
+    assert load(1, feed_line("a", "2025-04-02")) == 1
+    assert updated_ids() == [None, None, *"abbc"]
+    assert load(2, feed_line("c", "2025-04-03"), feed_line("d", "2025-05-01")) == 2
+    assert updated_ids() == [None, None, *"abbcd"]
+    assert load(3, "junk") == 0
+    assert updated_ids() == [None, None, *"abbcd"]
+    assert load(4, feed_line("b", "2025-05-02")) == load(5, feed_line("d", "2025-06-01")) == 1
+    assert updated_ids() == [None, None, *"abcd"]
+
+
 def test_a_failed_update_leaves_the_star_and_the_mark(spark, warehouse, members):
     warehouse.bronze.append(bronze_rows(spark, feed_line("1")))
     nightly.update_star(warehouse, members, at("2025-06-30"))
