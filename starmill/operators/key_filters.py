@@ -1,6 +1,7 @@
 """Picking wide rows by their keys during a scan, so that the rows themselves are not shuffled."""
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from starmill.session import materialize
 BLOCK_BITS = 32_768
 BITS_PER_KEY = 16
 MAX_FILTER_BYTES = 128 << 20
+KEYS_PER_TASK = 100_000
 
 
 class KeyFilter:
@@ -19,18 +21,27 @@ class KeyFilter:
 
     It is broadcast, and never larger than ``max_bytes``. With more keys than fit well it only
     lets more other rows through; a row with one of the keys always passes.
+
+    Keys that are stored already can come with their ``count``, and are then not stored again.
     """
 
-    def __init__(self, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES):
+    def __init__(
+        self, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES, *, count: int | None = None
+    ):
         self._hash = F.xxhash64(*keys.columns)
-        hashes = materialize(keys.select(self._hash.alias("hash")))
-        count = max(hashes.count(), 1)
+        hashes = keys.select(self._hash.alias("hash"))
+        if count is None:
+            hashes = materialize(hashes)
+            count = hashes.count()
+        count = max(count, 1)
         self._blocks = max(min(count * BITS_PER_KEY, max_bytes * 8) // BLOCK_BITS, 1)
         self._probes = min(max(self._blocks * BLOCK_BITS // count // 2, 1), 4)
         block, bits = self._place(F.col("hash"))
+        # A hash becomes several rows after the shuffle, so its size there cannot size the tasks.
+        tasks = min(ceil(count / KEYS_PER_TASK), self._blocks)
         self._bitmaps = (
-            hashes.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
-            .repartition("block")
+            hashes.repartition(tasks, block)
+            .select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
             .groupBy("block")
             .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
         )
@@ -56,7 +67,7 @@ class KeyFilter:
 
 
 class KeySet:
-    """Stored keys by which to divide a much larger table. A null key matches nothing.
+    """Stored, distinct keys by which to divide a much larger table. A null key matches nothing.
 
     The keys are counted, and broadcast if they are few. Otherwise a ``KeyFilter`` of them is, and
     only the rows that pass it are shuffled for the exact join. A known ``count`` saves counting.
@@ -73,7 +84,7 @@ class KeySet:
 
     @cached_property
     def _filter(self) -> KeyFilter:
-        return KeyFilter(self._keys.distinct())
+        return KeyFilter(self._keys, count=self.count)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

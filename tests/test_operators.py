@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from starmill.operators.key_filters import KeyFilter, KeySet
 from starmill.operators.ordering import number_rows, sort_evenly, with_totals_before
 from starmill.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, UNIT_AMOUNT, columns
 from starmill.session import literal_rows
-from tests.support import at, bag, largest_partition, plan_of, tuples, values
+from tests.support import actions_run, at, bag, largest_partition, plan_of, tuples, values
 
 
 @pytest.fixture
@@ -141,3 +142,22 @@ def test_a_key_filter_passes_all_its_keys_however_small_it_must_be(spark, max_by
     passed = KeyFilter(spark.range(20_000), max_bytes).candidates(spark.range(40_000))
     assert passed.where("id < 20000").count() == 20_000
     assert passed.where("id >= 20000").count() < 20_000 * strangers
+
+
+def test_a_key_set_builds_its_filter_from_one_shuffled_hash_per_key(spark):
+    keys = KeySet(spark.range(300_000), max_broadcast=0)
+    with actions_run(spark) as actions:
+        plan = plan_of(keys.matching(spark.range(10)))
+    assert not actions
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\w+", "", plan))
+    assert sorted(shuffled) == ["_wanted_id", "hash", "id"]
+    assert re.search(r"hashpartitioning\(pmod\(hash.*, 3\), REPARTITION_BY_NUM", plan)
+
+
+@pytest.mark.parametrize("wanted", [[], [None], ["a", "", None, *["b"] * 5000]])
+def test_a_filtered_key_set_takes_null_repeated_and_no_keys(spark, wanted):
+    schema, stored = columns(key=STRING), [None, None, "", "a", "a", "b", "c", "c"]
+    keys = KeySet(literal_rows(spark, zip(wanted), schema), max_broadcast=0)
+    rows, found = literal_rows(spark, zip(stored), schema), set(wanted) - {None}
+    assert values(keys.matching(rows), "key") == [key for key in stored if key in found]
+    assert values(keys.others(rows), "key") == [key for key in stored if key not in found]
