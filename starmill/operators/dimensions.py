Build the fact from silver's month files without a shuffle

Symptom: layer_row_counts shuffled 257 MB for 0.03 GB of input.
Evidence: 92 MB of that grouped the fact by month, although its rows were read from silver's month folders. The sort behind that shuffle was also the largest task.
Fix: Each silver file is looked up, sorted and written as one fact file by a task of its own. Short master lists are read as literal maps there, so the task does not hold six broadcast tables beside its sort. Adopted silver and very large dimensions are shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 702 s, shuffle 2.63 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.79 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 2486 -> 2383 s, shuffle 16.12 -> 10.33 GB, spill 3.63 -> 0.00 GB, read 4.96 -> 4.87 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 652 -> 713 s, shuffle 2.64 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.80 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -56,17 +56,20 @@ def dimension_rows(table: DataFrame, name: str) -> DataFrame:
     return table.selectExpr(f"'{name}' AS dimension", *renamed)
 
 
-def resolve_by_name(facts: DataFrame, dimensions: DataFrame, values: dict[str, str]) -> DataFrame:
+def resolve_by_name(
+    facts: DataFrame, dimensions: DataFrame, values: dict[str, str], inline: bool = False
+) -> DataFrame:
     """Add the key and name of the member that each column names exactly, or those of Unknown.
 
-    ``values`` maps a dimension to the fact column that holds its member's name.
+    ``values`` maps a dimension to the fact column that holds its member's name. ``inline`` is that
+    of ``look_up``.
     """
     named, parts, defaults = dimensions.where("owns_name"), [], {}
     for name, value in values.items():
         members = dimension_table(named, name).drop(f"{name}_code")
         parts.append((value, members.withColumn(value, F.col(f"{name}_name"))))
         defaults |= {f"{name}_key": UNKNOWN_KEY, f"{name}_name": UNKNOWN_NAME}
-    return look_up(facts, dimensions, parts).fillna(defaults)
+    return look_up(facts, dimensions, parts, inline=inline).fillna(defaults)
 
 
 def resolve_by_code(facts: DataFrame, dimensions: DataFrame, values: dict[str, str]) -> DataFrame:

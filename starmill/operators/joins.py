@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.keys import count_by
@@ -12,6 +12,9 @@ from starmill.session import materialize, task_count
 BROADCAST_ROWS = 100_000
 BROADCAST_KEYS = 500_000
 
+# Spark searches a literal map from its start, so only short lists become one.
+INLINE_ROWS = 256
+
 HOT_KEYS = 100
 HOT_KEY_ROWS = 1000
 
@@ -33,16 +36,23 @@ def look_up(
     parts: Iterable[tuple[str, DataFrame]],
     how: str = "left",
     max_broadcast: int = BROADCAST_ROWS,
+    *,
+    inline: bool = False,
 ) -> DataFrame:
     """Append the columns of some parts of an ``as_lookup`` result, each joined on its own key.
 
     If the whole lookup was found to be small, every part is broadcast. Otherwise each part is
     counted. Only one with more than ``max_broadcast`` rows costs a shuffle, with hot keys salted.
+
+    A broadcast with a text key takes a memory page of up to 64 MB, however few its rows. With
+    ``inline``, a left join with a short list of texts therefore reads literal maps instead.
     """
     joined = rows
     for key, part in parts:
         names = dict.fromkeys([*joined.columns, *part.columns])
-        if lookup.isLocal():
+        if inline and how == "left" and lookup.isLocal() and (found := _inlined(joined, part, key)):
+            joined = joined.withColumns(found)
+        elif lookup.isLocal():
             joined = joined.join(F.broadcast(part), key, how)
         else:
             sizes = count_by(rows, [key])
@@ -51,6 +61,21 @@ def look_up(
     return joined
 
 
+def _inlined(rows: DataFrame, part: DataFrame, key: str) -> dict[str, Column] | None:
+    """A part's other columns as expressions of the key, if it is a few texts with unique keys."""
+    if any(kind != "string" for _, kind in [*rows.select(key).dtypes, *part.dtypes]):
+        return None
+    entries = part.where(F.isnotnull(key)).take(INLINE_ROWS + 1)
+    if len(entries) > INLINE_ROWS or len({entry[key] for entry in entries}) < len(entries):
+        return None
+
+    def texts(name: str) -> Column:
+        return F.lit([entry[name] for entry in entries]).cast("array<string>")
+
+    keys, others = texts(key), part.drop(key).columns
+    return {name: F.map_from_arrays(keys, texts(name))[F.col(key)] for name in others}
+
+
 def sized_for_join(keys: DataFrame, count: int, max_rows: int = BROADCAST_KEYS) -> DataFrame:
     """Broadcast keys whose counted number is small, and shuffle them otherwise.
 

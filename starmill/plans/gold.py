@@ -117,21 +117,27 @@ def with_totals(sales: DataFrame) -> DataFrame:
 
 
 def with_members(
-    orders: DataFrame, dimensions: DataFrame, names: Sequence[str] = schemas.DIMENSIONS
+    orders: DataFrame,
+    dimensions: DataFrame,
+    names: Sequence[str] = schemas.DIMENSIONS,
+    inline: bool = False,
 ) -> DataFrame:
     """Add each order's member key and member name in the named dimensions."""
-    return resolve_by_name(orders, dimensions, {name: LOOKUPS[name] for name in names})
+    return resolve_by_name(orders, dimensions, {name: LOOKUPS[name] for name in names}, inline)
 
 
 def fact_rows(orders: DataFrame, dimensions: DataFrame) -> DataFrame:
     """Exactly one fact row for each silver row."""
-    return with_totals(with_members(orders, dimensions)).select(*schemas.FACT.names)
+    return with_totals(with_members(orders, dimensions, inline=True)).select(*schemas.FACT.names)
 
 
 def rebuild_gold(
-    warehouse: Warehouse, orders: DataFrame, members: DataFrame, run_time: datetime
+    warehouse: Warehouse, orders: DataFrame | Version, members: DataFrame, run_time: datetime
 ) -> GoldTables:
-    """Replace the star. Nothing is published until all seven tables are written."""
+    """Replace the star. Nothing is published until all seven tables are written.
+
+    Give ``orders`` as a stored version of silver where there is one, which saves a shuffle.
+    """
     star = _rebuilt(warehouse, orders, dimensions_of(members), run_time)
     star.publish()
     return star
@@ -150,7 +156,7 @@ def draft_gold_update(
     unchanged = not rebuild and star.fact.progress.get("lookups") == _fingerprint(dimensions)
     merged = _orders_merged_since(star.fact, orders) if unchanged else None
     if merged is None:
-        star = _rebuilt(warehouse, orders.rows, dimensions, run_time)
+        star = _rebuilt(warehouse, orders, dimensions, run_time)
         fact = star.fact
     else:
         (loaded, held_in), added = merged, _fact_tally()
@@ -241,15 +247,28 @@ def _draft_dimensions(star: GoldTables, dimensions: DataFrame) -> dict[str, Vers
     return dict(zip(LOOKUPS, drafts))
 
 
+def _draft_fact(
+    fact: Version, orders: DataFrame | Version, dimensions: DataFrame, tally: Tally
+) -> Version:
+    """Write the whole fact. Each file of a month of silver becomes one of the fact, unshuffled.
+
+    Adopted silver has no months, and joining dimensions too large to broadcast would mix them.
+    """
+    by_file = isinstance(orders, Version) and orders.is_laid_out and dimensions.isLocal()
+    if isinstance(orders, Version):
+        orders = orders.rows_by_file() if by_file else orders.rows
+    return fact.emptied().add(fact_rows(orders, dimensions), tally=tally, distributed=by_file)[0]
+
+
 def _rebuilt(
-    warehouse: Warehouse, orders: DataFrame, dimensions: DataFrame, run_time: datetime
+    warehouse: Warehouse, orders: DataFrame | Version, dimensions: DataFrame, run_time: datetime
 ) -> GoldTables:
     star, added = published_gold(warehouse), _fact_tally()
-    tables, lookups, (fact, _) = run_together(
+    tables, lookups, fact = run_together(
         warehouse.spark,
         lambda: _draft_dimensions(star, dimensions),
         lambda: _fingerprint(dimensions),
-        lambda: star.fact.emptied().add(fact_rows(orders, dimensions), tally=added),
+        lambda: _draft_fact(star.fact, orders, dimensions, added),
     )
     latest = _log_misses(warehouse, added, run_time)
     return GoldTables(tables, fact.noting(lookups=lookups, latest_load=latest))

@@ -78,7 +78,8 @@ def operational_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from the raw lines, then count and log every table's rows."""
     warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_lines")
-    orders = silver.write_silver(warehouse, None, RUN_TIME, full_refresh=True).rows
+    silver.write_silver(warehouse, None, RUN_TIME, full_refresh=True)
+    orders = warehouse.silver.current()
     gold.rebuild_gold(warehouse, orders, read_table(spark, data_dir, "master_members"), RUN_TIME)
     return monitoring.record_row_counts(warehouse, RUN_TIME)
 

@@ -96,6 +96,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def one_file_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with all its settings, whose scans never give a task two files."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    copy.conf.set("spark.sql.files.openCostInBytes", task_bytes)
+    return copy
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -15,6 +15,7 @@ import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -28,7 +29,7 @@ from starmill.operators.contracts import require_same_columns
 from starmill.operators.fields import union_all
 from starmill.operators.key_filters import KeySet
 from starmill.schemas import DATE, STRING, columns
-from starmill.session import literal_rows
+from starmill.session import literal_rows, one_file_per_task
 from starmill.sources.folders import Folder
 
 OWN_FOLDERS = "data"
@@ -109,6 +110,17 @@ class Version:
         """The rows of this version, which stay the same when the table changes later."""
         return self.prunable_rows.select(*self.schema.names)
 
+    @property
+    def is_laid_out(self) -> bool:
+        """Whether there are rows, and all of them lie in the folders of their partitions."""
+        return bool(self.parts) and all(part.partition for part in self.parts)
+
+    def rows_by_file(self) -> DataFrame:
+        """The rows, with a task per file. It reads no more than one task wrote of one partition."""
+        table = copy(self.table)
+        table.spark = one_file_per_task(table.spark)
+        return replace(self, table=table).rows
+
     @property
     def last_upsert(self) -> Upsert | None:
         """What the latest upsert did, as long as its rows still lie in their own folders."""
@@ -129,12 +141,20 @@ class Version:
         return replace(self, schema=self.table.schema, parts=())
 
     def add(
-        self, rows: DataFrame, batch: str | None = None, tally: Tally | None = None
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        tally: Tally | None = None,
+        distributed: bool = False,
     ) -> tuple[Version, DataFrame]:
-        """A draft with more rows, and those rows as stored. Differing columns are refused."""
+        """A draft with more rows, and those rows as stored. Differing columns are refused.
+
+        Rows that are ``distributed`` by partition already are written by the tasks that hold them.
+        """
         require_same_columns(self.schema, rows.schema)
         name = f"{OWN_FOLDERS}/write={uuid.uuid4().hex}"
-        rows = self.table.distribute(rows.select(*self.schema.names))
+        rows = rows.select(*self.schema.names)
+        rows = rows if distributed else self.table.distribute(rows)
         written = self.table.save(tally.watch(rows) if tally else rows, name)
         added = replace(self, parts=tuple(part._replace(batch=batch) for part in written))
         return replace(self, parts=self.parts + added.parts) if self.parts else added, added.rows

@@ -3,6 +3,7 @@ import json
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tests.support import (
     files_read,
     interrupted_at,
     interrupted_writing,
+    local_path,
     plan_of,
     put_file,
     put_master_files,
@@ -155,6 +157,28 @@ def test_updates_equal_a_rebuild_on_odd_rows(
     assert updated_ids() == [None, None, *"abcd"]
 
 
+def test_stored_silver_becomes_the_fact_file_by_file_unshuffled(spark, warehouse, members):
+    names = ["Aland", "Nowhere", "Aland", "", "Aland"]
+    lines = [feed_line(str(n), f"{n % 12 + 1}/15/2024", country=names[n % 5]) for n in range(60)]
+    orders = silver_rows(spark, *lines)
+    nulls = dict.fromkeys(["order_id", "order_date", "country_raw"], F.lit(None))
+    stored = warehouse.silver.replace(union_all([orders, orders, orders.withColumns(nulls)]))
+    version, settings = warehouse.silver.current(), spark.conf.getAll
+    with actions_run(spark) as actions:
+        fact = gold.rebuild_gold(warehouse, version, members, RUN_TIME).fact
+
+    (written,) = (rows for rows in actions if times_read([rows], version))
+    assert "Exchange" not in plan_of(written)
+    assert written.rdd.getNumPartitions() == len(stored.inputFiles()) == 13
+    assert spark.conf.getAll == settings
+    joined = gold.with_totals(gold.with_members(stored, gold.dimensions_of(members)))
+    assert bag(fact.rows) == bag(joined, *fact.schema.names)
+    for folder in fact.folders:
+        (file,) = local_path(folder).glob("*.parquet")
+        keys = pq.ParquetFile(file).read()["country_key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_a_failed_update_leaves_the_star_and_the_mark(spark, warehouse, members):
     warehouse.bronze.append(bronze_rows(spark, feed_line("1")))
     nightly.update_star(warehouse, members, at("2025-06-30"))

@@ -10,7 +10,7 @@ from starmill.operators import cells
 from starmill.operators.contracts import contract_report
 from starmill.operators.dedup import keep_latest
 from starmill.operators.fields import conform
-from starmill.operators.joins import as_lookup, join_skewed, look_up, sized_for_join
+from starmill.operators.joins import INLINE_ROWS, as_lookup, join_skewed, look_up, sized_for_join
 from starmill.operators.keys import count_by
 from starmill.operators.key_filters import KeyFilter, KeySet
 from starmill.operators.ordering import number_rows, sort_evenly, with_totals_before
@@ -161,3 +161,21 @@ def test_a_filtered_key_set_takes_null_repeated_and_no_keys(spark, wanted):
     rows, found = literal_rows(spark, zip(stored), schema), set(wanted) - {None}
     assert values(keys.matching(rows), "key") == [key for key in stored if key in found]
     assert values(keys.others(rows), "key") == [key for key in stored if key not in found]
+
+
+@pytest.mark.parametrize(
+    ("entries", "inlined"),
+    [
+        ([], True),
+        ([("a", None)], True),
+        ([("a", "1"), ("", "2"), (None, "3"), ("b", None)], True),
+        ([("a", "1"), ("a", "2")], False),
+        ([(str(n), "1") for n in range(INLINE_ROWS + 1)], False),
+    ],
+)
+def test_an_inlined_lookup_equals_the_join(spark, entries, inlined):
+    rows = literal_rows(spark, zip(["a", "a", "A", "a ", "", None, "b", "7"]), columns(key=STRING))
+    lookup = as_lookup(literal_rows(spark, entries, columns(key=STRING, value=STRING)))
+    found = look_up(rows, lookup, [("key", lookup)], inline=True)
+    assert ("Join" not in plan_of(found)) == inlined
+    assert bag(found) == bag(look_up(rows, lookup, [("key", lookup)]))
